@@ -61,7 +61,8 @@ def clean_area_label(label: ColumnOrName, marker: str) -> Column:
 def number(value: ColumnOrName) -> Column:
     """The value as a double if it is a finite decimal numeral; null for ``-``, ``1,250``, ``40 MW`` or ``NaN``."""
     parsed = first_match(value, _NUMERAL, 1).cast("double")
-    return F.nullif(F.nullif(parsed, F.lit(math.inf)), F.lit(-math.inf))
+    # Modulo infinity keeps every finite value and turns an overflow into NaN, without parsing twice.
+    return F.nanvl(parsed % math.inf, F.lit(None))
 
 
 def fuel_name(fuel_type: ColumnOrName) -> Column:

@@ -4,3 +4,26 @@ A query that stands for a job writes that job's outputs to a scratch folder; cal
 ``streaming`` to keep them. Each ``*_sql`` module restates its neighbour's results in DuckDB SQL, as an
 independent definition for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "workbooks", "archive", "listings", "reports", "stations", "demand", "generation", "forecasts", "streams", "steps",
+)
+
+
+def find_queries(*topics: str) -> dict[str, Query]:
+    """The queries of some topics, or of all, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in topics or TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,7 +2,7 @@
 
 from gridledger.queries import terms_sql as t
 
-FOLDER_COVERAGE = f"""
+STREAM_COVERAGE = f"""
     WITH {t.DATED_FILES}, days AS (
         SELECT folder_id, file_date, lead(file_date) OVER (PARTITION BY folder_id ORDER BY file_date) - file_date - 1 AS gap
         FROM dated_files GROUP BY 1, 2)
@@ -10,20 +10,20 @@ FOLDER_COVERAGE = f"""
         end_date - start_date + 1 - held_days AS missing_days, coalesce(max(gap), 0)::INT AS longest_gap
     FROM days GROUP BY folder_id"""
 
-DOWNLOAD_QUEUE = f"""
+STREAM_DOWNLOAD_QUEUE = f"""
     WITH {t.LINKS}
     SELECT folder_id, file_name, link AS url, page_id
     FROM linked_pages JOIN downloads USING (page_id) ANTI JOIN report_files USING (folder_id, file_name)
     WHERE feed = 'daily' QUALIFY row_number() OVER (PARTITION BY folder_id, file_name ORDER BY page_no, pos, page_id) = 1"""
 
-WEEKLY_FUEL_COST = f"""
+STREAM_WEEKLY_FUEL_COST = f"""
     WITH {t.REGISTERED_PLANTS}
     SELECT grid_id, fuel, date_trunc('week', report_date)::DATE AS week_start, count(*) AS plant_days,
         coalesce(sum(energy_kwh) FILTER (energy_kwh > 0), 0) AS energy_kwh,
         coalesce(sum(fuel_cost) FILTER (fuel_cost > 0), 0) AS fuel_cost
     FROM registered_plants GROUP BY ALL"""
 
-SHORTAGE_EPISODES = f"""
+STREAM_SHORTAGE_ALERTS = f"""
     WITH days AS (
         SELECT grid_id, area, report_date, max(demand - supply) AS shortfall,
             report_date - lag(report_date) OVER (PARTITION BY grid_id, area ORDER BY report_date) AS step
@@ -33,7 +33,7 @@ SHORTAGE_EPISODES = f"""
     FROM (SELECT *, count(*) FILTER (step > 2) OVER (PARTITION BY grid_id, area ORDER BY report_date) AS episode FROM days)
     GROUP BY grid_id, area, episode"""
 
-REPORT_MATCHES = f"""
+STREAM_SUPPLY_VS_OUTPUT = f"""
     WITH a AS (
         SELECT grid_id, file_id, report_date, count(*) AS n, sum(supply) FILTER (supply >= 0) AS supply
         FROM (SELECT DISTINCT * FROM area_history) WHERE {t.keyed("area")} GROUP BY ALL),
