@@ -120,10 +120,11 @@ def _walk_by_joins(nodes: DataFrame, groups: Sequence[str]) -> DataFrame:
             break
         onward = hops.toDF(*by_link, "onward")
         hops = materialize(hops.join(onward, by_link).select(*by_node, F.col("onward").alias("link")))
-    next_steps = reached.toDF(*by_link, "next_step")
+    visited = nodes.join(reached, by_node)
+    next_steps = visited.select(*by_node, "step").toDF(*by_link, "next_step")
     ending = (
         F.when(F.col("link").isNull(), "no_link")
         .when(F.col("next_step").isNull(), "dead_link")
         .when(F.col("next_step") <= F.col("step"), "loop")
     )
-    return nodes.join(reached, by_node).join(next_steps, by_link, "left").withColumn("ending", ending).drop("next_step")
+    return visited.join(next_steps, by_link, "left").withColumn("ending", ending).drop("next_step")

@@ -1,12 +1,14 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample tables at several sizes."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from gridledger.session import build_session
+from gridledger.sources import versioned
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -44,3 +46,24 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which a job is stopped just before, or just after, it commits to the named table."""
+    publish = versioned.publish
+
+    @contextmanager
+    def stopping(table: str, after_commit: bool = False):
+        def publish_or_stop(spark, path, write):
+            is_fatal = f"/{table}/versions/" in path
+            if after_commit or not is_fatal:
+                publish(spark, path, write)
+            if is_fatal:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(versioned, "publish", publish_or_stop)
+            yield
+
+    return stopping
