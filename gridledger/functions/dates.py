@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridledger.functions.text import ColumnOrName, first_match, stripped
+from gridledger.functions.columns import ColumnOrName
+from gridledger.functions.text import first_match, stripped
 
 # Year, month and day anywhere in a file name.
 NAME_DATE_PATTERN = r"\d{4}[-._]\d{2}[-._]\d{2}"

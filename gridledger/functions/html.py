@@ -10,7 +10,8 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridledger.functions.text import ColumnOrName, first_match
+from gridledger.functions.columns import ColumnOrName
+from gridledger.functions.text import first_match
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 # Comments, scripts and other tags are matched only to step over whatever they contain.

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridledger.functions.text import SPACE, ColumnOrName
+from gridledger.functions.columns import ColumnOrName
+from gridledger.functions.text import SPACE
 
 WORKBOOK_EXTENSIONS = (".xls", ".xlsm")
 

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from gridledger.functions.columns import ColumnOrName
 
 # The characters with Unicode's White_Space property, as a list and as a pattern.
 WHITE_SPACE = "".join(
@@ -43,9 +43,9 @@ def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
-def contains_any_case(text: ColumnOrName, phrase: str) -> Column:
-    """Whether the text contains the phrase. The length test spares most cells the pattern match."""
-    return (F.octet_length(text) >= len(phrase)) & F.rlike(text, F.lit(_any_case(phrase)))
+def contains_any_case(text: ColumnOrName, *phrases: str) -> Column:
+    """Whether the text contains one of the phrases. The length test spares most cells the pattern match."""
+    return (F.octet_length(text) >= min(map(len, phrases))) & F.rlike(text, F.lit(_any_case(*phrases)))
 
 
 def is_total(name: ColumnOrName) -> Column:
@@ -71,5 +71,5 @@ def fuel_name(fuel_type: ColumnOrName) -> Column:
     return F.when(~fuel.isin("", "0"), fuel).otherwise(UNKNOWN_FUEL)
 
 
-def _any_case(phrase: str) -> str:
-    return "(?i)" + re.escape(phrase)
+def _any_case(*phrases: str) -> str:
+    return "(?i)" + "|".join(map(re.escape, phrases))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridledger.functions.text import ColumnOrName
+from gridledger.functions.columns import ColumnOrName
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 _PARTS = rf"(?s)^((?:{_SCHEME})?(?://[^/?#]*+)?)([^?#]*+)(.*)"

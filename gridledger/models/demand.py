@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.dates import date_spine, day_literal
+from gridledger.operators.groups import apply_per_group
 from gridledger.operators.history import AREA, AREA_DAY
 from gridledger.session import ship_with_tasks
 
@@ -42,8 +43,7 @@ _MODEL_SCHEMA = """
 def fit(areas: DataFrame, before: date) -> DataFrame:
     """Coefficients for each area that has at least ``MIN_READINGS`` positive demands before the given day."""
     readings = areas.where((F.col("demand") > 0) & (F.col("report_date") < day_literal(before)))
-    fitted = readings.select(*AREA_DAY, "demand").groupBy(*AREA).applyInArrow(_fit_series, _MODEL_SCHEMA)
-    return fitted.where(F.col("readings") >= MIN_READINGS)
+    return apply_per_group(readings.select(*AREA_DAY, "demand"), AREA, _fit_series, _MODEL_SCHEMA, order=["report_date"])
 
 
 def forecast(model: DataFrame, start: date, days: int) -> DataFrame:
@@ -84,8 +84,9 @@ def _prediction(day: str) -> list[Column]:
     return [F.exp(middle).alias("forecast"), F.exp(middle - margin).alias("low"), F.exp(middle + margin).alias("high")]
 
 
-def _fit_series(series: pa.Table) -> pa.Table:
-    series = series.sort_by("report_date")
+def _fit_series(series: pa.RecordBatch) -> pa.RecordBatch | None:
+    if len(series) < MIN_READINGS:
+        return None
     day_numbers = series["report_date"].cast(pa.int32()).to_numpy()
     demand = series["demand"].to_numpy()
     # Day 0 was a Thursday, and Monday is weekday 0.
@@ -109,7 +110,7 @@ def _fit_series(series: pa.Table) -> pa.Table:
         "spread": np.median(np.abs(residuals)) * _SIGMA_PER_MAD * optimism,
         "latest_by_weekday": [latest.get(weekday, demand[-1]) for weekday in range(7)],
     }
-    return pa.table({name: series[name][:1] for name in AREA} | {name: [value] for name, value in learned.items()})
+    return pa.record_batch({name: series[name][:1] for name in AREA} | {name: [value] for name, value in learned.items()})
 
 
 def _robust_ridge(design: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

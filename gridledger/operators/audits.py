@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions.columns import once
 from gridledger.functions.dates import cell_date, date_from_name
 from gridledger.functions.names import canonical_file_name
 from gridledger.functions.text import is_total, number
@@ -78,7 +79,7 @@ def revision_changes(cells: DataFrame, files: DataFrame, layout: ReportLayout =
     """The cells that changed each time a folder received another report for the same day."""
     day = ["folder_id", "report_date"]
     dates = cells.where(extraction.is_plant_date_cell(layout.plants))
-    dates = dates.select("file_id", cell_date("value").alias("report_date")).dropna()
+    dates = dates.select("file_id", once(cell_date("value")).alias("report_date")).dropna()
     issues = slice_in_order(dates.join(files, "file_id").select(*day, *_ARRIVAL), *day, *_ARRIVAL)
     pairs = with_previous(issues, day, _ARRIVAL, "file_id", "previous_file_id").dropna()
     revision = ["file_id", "previous_file_id", "report_date"]
@@ -107,7 +108,8 @@ def untyped_plant_records(cells: DataFrame, layout: ReportLayout = STANDARD) ->
 
 def reconcile_subtotals(cells: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
     """Each printed subtotal beside the sum of the stations listed since the subtotal before it."""
-    rows = as_numbers(extraction.station_list(cells, layout.stations), CAPACITIES)
+    table = extraction.station_table(cells, layout.stations)
+    rows = as_numbers(extraction.station_list_from(table, layout.stations), CAPACITIES)
     above = Window.partitionBy("file_id").orderBy("row_idx").rowsBetween(Window.unboundedPreceding, -1)
     is_subtotal = F.col("label").isNotNull()
     is_station = ~is_subtotal & ~is_total("power_station")
@@ -136,8 +138,8 @@ def check_load_shed(area_rows: DataFrame) -> DataFrame:
         .when(F.col("supply") > F.col("demand"), "oversupplied")
         .when(F.abs(F.col("demand") - F.col("supply") - F.col("load_shed")) >= TOLERANCE, "unbalanced")
     )
-    checked = area_rows.select("file_id", "row_idx", "report_date", *AREA_FIELDS, finding.alias("finding"))
-    return checked.where("finding IS NOT NULL")
+    rows = area_rows.select(once(F.struct("file_id", "row_idx", "report_date", *AREA_FIELDS)).alias("row"))
+    return rows.select("row.*").withColumn("finding", finding).where("finding IS NOT NULL")
 
 
 def reserve_margins(area_rows: DataFrame, station_rows: DataFrame, files: DataFrame) -> DataFrame:

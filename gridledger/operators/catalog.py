@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions import names
+from gridledger.functions.columns import once
 from gridledger.functions.dates import date_from_messy_name, date_from_name, date_from_prefix
 from gridledger.operators.keys import first_per_key, latest_per_key
 
@@ -34,8 +35,8 @@ def propose_names(files: DataFrame, overrides: DataFrame | None = None, strict:
     )
     return (
         with_override(files, overrides)
-        .withColumn("status", rule)
-        .withColumn("target", target)
+        .withColumn("status", once(rule))
+        .withColumn("target", once(target))
         .withColumn("status", F.coalesce("status", F.nvl2("target", F.lit("renamed"), F.lit("unparsed"))))
         .drop("override")
     )
@@ -51,7 +52,7 @@ def name_catalog(files: DataFrame, overrides: DataFrame | None = None, strict: b
     slot = ["folder_id", "target"]
     # A file's own name sorts before every claim on it, as a claim without a claimant.
     held = files.select("folder_id", F.col("file_name").alias("target"))
-    claims = proposals.where(~names.is_canonical_name("file_name")).select(*slot, "file_name", "file_id")
+    claims = proposals.where(is_claim).select(*slot, "file_name", "file_id")
     owners = first_per_key(claims.unionByName(held, allowMissingColumns=True), slot, "file_name")
     granted = owners.where("file_id IS NOT NULL").select("file_id", F.lit(True).alias("granted"))
     status = F.when(is_claim & F.col("granted").isNull(), "collision").otherwise(F.col("status"))

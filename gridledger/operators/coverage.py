@@ -6,6 +6,7 @@ Files are reduced to distinct folder-days before any window, so a folder's size
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions.columns import once
 from gridledger.functions.dates import NAME_DATE_PATTERN, date_from_name, date_spine, month_of
 from gridledger.operators.ordering import running_totals, slice_in_order
 from gridledger.operators.runs import as_spans, span_days, with_gap_after
@@ -15,7 +16,7 @@ _FOLDER = ["folder_id"]
 
 def dated_files(files: DataFrame) -> DataFrame:
     """The files whose names hold a date, with that ``file_date``."""
-    return files.withColumn("file_date", date_from_name("file_name")).where("file_date IS NOT NULL")
+    return files.withColumn("file_date", once(date_from_name("file_name"))).where("file_date IS NOT NULL")
 
 
 def impossible_names(files: DataFrame) -> DataFrame:

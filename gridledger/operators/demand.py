@@ -11,12 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridledger.functions.columns import once
 from gridledger.functions.dates import month_of
+from gridledger.operators.groups import apply_per_group
 from gridledger.operators.history import AREA, AREA_DAY
 from gridledger.operators.runs import as_spans, chain_spans
-from gridledger.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 LOAD_DURATION_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
@@ -146,9 +145,22 @@ def decompose(areas: DataFrame) -> DataFrame:
 
 
 def outliers(areas: DataFrame, radius: int = 14, min_neighbours: int = 7, factor: float = 2.0) -> DataFrame:
-    """The readings that are off by more than ``factor`` from the median of the days around them."""
-    around = F.concat(*[F.collect_list("demand").over(side) for side in (_days(-radius, -1), _days(1, radius))])
-    readings = _with_day_number(areas.where("demand IS NOT NULL")).withColumn("around", F.sort_array(around))
+    """The readings that are off by more than ``factor`` from the median of the days around them.
+
+    A series is cut into blocks of ``radius`` days, so a reading's neighbours all lie in three blocks. Where
+    those vary by less than ``factor``, as nearly all do, no median needs computing.
+    """
+    blocks = (
+        areas.where("demand IS NOT NULL")
+        .repartition(*AREA)
+        .groupBy(*AREA, F.floor(F.unix_date("report_date") / radius).alias("block"))
+        .agg(F.collect_list(F.struct("report_date", "demand")).alias("own"))
+    )
+    nearby = F.collect_list("own").over(Window.partitionBy(*AREA).orderBy("block").rangeBetween(-1, 1))
+    blocks = blocks.withColumn("nearby", F.flatten(nearby))
+    uneven = blocks.where(F.array_max("nearby.demand") > F.array_min("nearby.demand") * factor)
+    around = F.filter("nearby", lambda other: F.abs(F.datediff(other["report_date"], "report_date")).between(1, radius))
+    readings = uneven.select(*AREA, "nearby", F.inline("own")).withColumn("around", once(F.sort_array(around["demand"])))
     judged = readings.select(
         *AREA_DAY, "demand", _middle("around").alias("local_median"), F.size("around").cast("bigint").alias("neighbours")
     )
@@ -165,8 +177,7 @@ def smooth(areas: DataFrame, level_gain: float = 0.2, weekday_gain: float = 0.1)
     through each area's series.
     """
 
-    def smooth_series(series: pa.Table) -> pa.Table:
-        series = series.sort_by("report_date")
+    def smooth_series(series: pa.RecordBatch) -> pa.RecordBatch:
         demands = series["demand"].to_numpy().tolist()
         level, factors = demands[0], [1.0] * 7
         forecasts, levels = [], []
@@ -178,7 +189,8 @@ def smooth(areas: DataFrame, level_gain: float = 0.2, weekday_gain: float = 0.1)
         return series.append_column("expected", pa.array(forecasts)).append_column("level", pa.array(levels))
 
     readings = areas.where("demand > 0").select(*AREA_DAY, "demand")
-    return readings.groupBy(*AREA).applyInArrow(smooth_series, f"{readings.schema.toDDL()}, expected double, level double")
+    schema = f"{readings.schema.toDDL()}, expected double, level double"
+    return apply_per_group(readings, AREA, smooth_series, schema, order=["report_date"])
 
 
 def load_duration(areas: DataFrame, percents: Sequence[int] = LOAD_DURATION_PERCENTS, accuracy: int = 1000) -> DataFrame:

@@ -1,7 +1,8 @@
 """The three datasets of a daily report: area rows, station rows and plant records.
 
-Each extractor scans the cells once, discards what it does not need, and shuffles once, by file.
-A sheet that fails the extractor's ``*_fault`` rule gives no rows; ``validation`` logs such sheets.
+Each takes two steps. ``*_table`` scans the cells once, discards what it does not need, and shuffles once,
+by file, into one line per sheet row or column. ``*_from`` shapes those lines into the dataset. A sheet that
+fails the ``*_fault`` rule gives no rows; its status line lets a job log it without decoding it again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,48 +23,54 @@ from gridledger.layout import (
 from gridledger.operators import sheets
 
 
-def area_cells(cells: DataFrame, layout: AreaLayout = STANDARD.areas) -> DataFrame:
-    """The cells that decide a file's area rows: the block's columns and beyond, the date's column and the captions."""
-    column = F.col("col_idx")
-    is_caption = contains_any_case("value", layout.anchor) | contains_any_case("value", layout.date_marker)
-    matters = column.isNull() | (column >= layout.first_column) | (column == layout.date_column) | is_caption
-    return cells.where((F.col("sheet") == layout.sheet) & matters)
+def area_rows(cells: DataFrame, layout: AreaLayout = STANDARD.areas, typed: bool = True) -> DataFrame:
+    """Demand, supply and load shed per area and file. Without ``typed``, the measures stay as found."""
+    return area_rows_from(area_table(cells, layout), layout, typed)
 
 
-def area_sheet_rows(cells: DataFrame, layout: AreaLayout = STANDARD.areas) -> DataFrame:
-    """Sheet rows as text, each with its sheet's ``width``, ``anchor_row``, ``date_row`` and ``report_date``."""
+def area_table(cells: DataFrame, layout: AreaLayout = STANDARD.areas) -> DataFrame:
+    """The area columns of sheet rows, with the sheet's ``width``, ``anchor_row``, ``date_row`` and ``report_date``."""
+    is_caption = contains_any_case("value", layout.anchor, layout.date_marker)
+    matters = (F.col("col_idx") >= layout.first_column) | may_be_area_date(layout) | is_caption | F.isnull("col_idx")
     rows = sheets.sheet_table(
-        area_cells(cells, layout),
-        columns={**layout.columns, "date_text": layout.date_column},
+        cells.where((F.col("sheet") == layout.sheet) & matters),
+        columns={**layout.columns, "report_date": layout.date_column},
         phrases={"anchor_row": layout.anchor, "date_row": layout.date_marker},
     )
     rows = rows.withColumns({name: sheets.find_anchor(name) for name in ("anchor_row", "date_row")})
-    report_date = sheets.broadcast_cell(cell_date("date_text"), at=F.col("row_idx") == F.col("date_row"))
-    return rows.withColumn("report_date", report_date).drop("date_text")
+    return rows.withColumn("report_date", sheets.broadcast_cell(cell_date("report_date"), F.expr("row_idx = date_row")))
+
+
+def may_be_area_date(layout: AreaLayout = STANDARD.areas) -> Column:
+    """Whether a cell is in the date's column and long enough to be a date, which few of that column's figures are."""
+    return (F.col("col_idx") == layout.date_column) & (F.octet_length("value") >= len("1/1/2000"))
 
 
 def area_fault(layout: AreaLayout = STANDARD.areas) -> Column:
     """Why a sheet has no area rows. A sheet without a date row is fine, but one with an unreadable date is not."""
     return (
-        F.when(F.col("anchor_row").isNull(), "anchor_missing")
+        F.when(F.isnull("anchor_row"), "anchor_missing")
         .when(F.col("width") < layout.min_width, "sheet_too_small")
-        .when(F.col("date_row").isNotNull() & F.col("report_date").isNull(), "bad_report_date")
+        .when(F.isnotnull("date_row") & F.isnull("report_date"), "bad_report_date")
     )
 
 
-def area_rows(cells: DataFrame, layout: AreaLayout = STANDARD.areas, typed: bool = True) -> DataFrame:
-    """Demand, supply and load shed per area and file. Without ``typed``, the measures stay as found."""
-    rows = area_sheet_rows(cells, layout).where(area_fault(layout).isNull())
-    block = sheets.slice_block(rows, "anchor_row", layout.offset, layout.height)
-    block = sheets.drop_blank_rows(block, ["area", "demand", "supply"])
-    block = block.select(*sheets.file_columns(cells), "row_idx", *AREA_FIELDS, "report_date")
+def area_rows_from(table: DataFrame, layout: AreaLayout = STANDARD.areas, typed: bool = True) -> DataFrame:
+    """The area rows in an ``area_table``."""
+    block = sheets.slice_block(_usable(table, area_fault(layout)), "anchor_row", layout.offset, layout.height)
+    block = sheets.drop_blank_rows(block, ["area", "demand", "supply"]).drop("anchor_row", "date_row")
     return sheets.as_numbers(block, AREA_MEASURES) if typed else block
 
 
-def station_cells(cells: DataFrame, layout: StationLayout = STANDARD.stations) -> DataFrame:
-    """The sheet's cells, with values only in the station columns; the others just show the sheet's width."""
-    in_list = F.col("col_idx").between(layout.first_column, layout.min_width - 1)
-    return _values_only_where(cells.where(F.col("sheet") == layout.sheet), in_list)
+def station_rows(cells: DataFrame, layout: StationLayout = STANDARD.stations, typed: bool = True) -> DataFrame:
+    """The stations of each file, with the labels of the nearest subtotals as ``area_above`` and ``area_below``."""
+    return station_rows_from(station_table(cells, layout), layout, typed)
+
+
+def station_table(cells: DataFrame, layout: StationLayout = STANDARD.stations) -> DataFrame:
+    """The station columns of all sheet rows, with the sheet's ``width``."""
+    is_read = F.col("col_idx").between(layout.first_column, layout.min_width - 1)
+    return sheets.sheet_table(_sheet_cells(cells, layout.sheet, is_read), layout.columns)
 
 
 def station_fault(layout: StationLayout = STANDARD.stations) -> Column:
@@ -71,31 +78,34 @@ def station_fault(layout: StationLayout = STANDARD.stations) -> Column:
     return F.when(F.col("width") < layout.min_width, "sheet_too_small")
 
 
-def station_table(cells: DataFrame, layout: StationLayout = STANDARD.stations) -> DataFrame:
-    """Every row below the header of the station list, as text."""
-    rows = sheets.sheet_table(station_cells(cells, layout), layout.columns)
-    return rows.where(station_fault(layout).isNull() & (F.col("row_idx") >= layout.first_row)).drop("width")
+def station_list_from(table: DataFrame, layout: StationLayout = STANDARD.stations) -> DataFrame:
+    """The named rows below the header of a ``station_table``, totals included. A subtotal has its area as ``label``."""
+    rows = _usable(table, station_fault(layout)).where(F.col("row_idx") >= layout.first_row)
+    named = sheets.drop_blank_rows(rows, ["power_station"])
+    return named.withColumn("label", sheets.subtotal_label("power_station", layout.subtotal_marker))
 
 
-def station_list(cells: DataFrame, layout: StationLayout = STANDARD.stations) -> DataFrame:
-    """The named rows of the station list, totals included. A subtotal row has its area as ``label``."""
-    rows = sheets.drop_blank_rows(station_table(cells, layout), ["power_station"])
-    return rows.withColumn("label", sheets.subtotal_label("power_station", layout.subtotal_marker))
-
-
-def station_rows(cells: DataFrame, layout: StationLayout = STANDARD.stations, typed: bool = True) -> DataFrame:
-    """The stations of each file, with the labels of the nearest subtotals as ``area_above`` and ``area_below``."""
-    rows = station_list(cells, layout).withColumns(
+def station_rows_from(table: DataFrame, layout: StationLayout = STANDARD.stations, typed: bool = True) -> DataFrame:
+    """The station rows in a ``station_table``."""
+    rows = station_list_from(table, layout).withColumns(
         {"area_above": sheets.carry_label("label"), "area_below": sheets.carry_label("label", from_below=True)}
     )
     stations = sheets.drop_total_rows(rows.where("label IS NULL"), "power_station").drop("label")
     return sheets.as_numbers(stations, CAPACITIES) if typed else stations
 
 
-def plant_cells(cells: DataFrame, layout: PlantLayout = STANDARD.plants) -> DataFrame:
-    """The sheet's cells, with values only in the rows that are read; the others just show the sheet's size."""
-    is_read = F.col("row_idx").isin(layout.date_row, *layout.rows.values())
-    return _values_only_where(cells.where(F.col("sheet") == layout.sheet), is_read)
+def plant_records(cells: DataFrame, layout: PlantLayout = STANDARD.plants, typed: bool = True) -> DataFrame:
+    """One record per plant column of each file, blank and total columns included.
+
+    Without ``typed``, the measures and ``report_date`` stay as found.
+    """
+    return plant_records_from(plant_table(cells, layout), layout, typed)
+
+
+def plant_table(cells: DataFrame, layout: PlantLayout = STANDARD.plants) -> DataFrame:
+    """The date, name and measure rows of all non-blank sheet columns, with the sheet's ``height``."""
+    rows = {"report_date": layout.date_row, **layout.rows}
+    return sheets.transposed_table(_sheet_cells(cells, layout.sheet, F.col("row_idx").isin(*rows.values())), rows)
 
 
 def plant_fault(layout: PlantLayout = STANDARD.plants) -> Column:
@@ -109,19 +119,18 @@ def is_plant_date_cell(layout: PlantLayout = STANDARD.plants) -> Column:
     return at_position & (F.col("sheet") == layout.sheet)
 
 
-def plant_records(cells: DataFrame, layout: PlantLayout = STANDARD.plants, typed: bool = True) -> DataFrame:
-    """One record per plant column of each file, blank and total columns included.
-
-    Without ``typed``, the measures and ``report_date`` stay as found.
-    """
-    records = sheets.transposed_table(plant_cells(cells, layout), {"report_date": layout.date_row, **layout.rows})
+def plant_records_from(table: DataFrame, layout: PlantLayout = STANDARD.plants, typed: bool = True) -> DataFrame:
+    """The plant records in a ``plant_table``."""
     date = cell_date("report_date") if typed else F.col("report_date")
-    records = records.withColumn("report_date", sheets.broadcast_cell(date, at=F.col("col_idx") == layout.date_column))
-    records = records.where(plant_fault(layout).isNull()).drop("height")
-    records = sheets.fill_blank_columns(records, list(layout.rows), layout.first_column)
+    dated = table.withColumn("report_date", sheets.broadcast_cell(date, F.col("col_idx") == layout.date_column))
+    records = sheets.fill_blank_columns(_usable(dated, plant_fault(layout)), list(layout.rows), layout.first_column)
     return sheets.as_numbers(records, PLANT_MEASURES) if typed else records
 
 
-def _values_only_where(cells: DataFrame, is_read: Column) -> DataFrame:
-    """Blank the values of unread cells before they are shuffled. Status rows keep theirs."""
-    return cells.withColumn("value", F.when(~is_read, None).otherwise(F.col("value")))
+def _sheet_cells(cells: DataFrame, sheet: str, is_read: Column) -> DataFrame:
+    """One sheet's cells. Those that are not read only show the sheet's size, so their values are not shuffled."""
+    return cells.where(F.col("sheet") == sheet).withColumn("value", F.when(~is_read, None).otherwise(F.col("value")))
+
+
+def _usable(table: DataFrame, fault: Column) -> DataFrame:
+    return table.where(fault.isNull()).drop("width", "height", "status", "detail")

@@ -5,7 +5,7 @@ name and day. The registry and the fuel rates are joined without a hint: Spark b
 if their measured size allows it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.dates import month_of, week_of
@@ -167,8 +167,10 @@ def running_plant_sketches(plant_history: DataFrame, log2_registers: int = 13) -
 
 def running_plant_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct plants per grid and month, per grid, per month and overall, from the sketches alone."""
-    return sketches.cube("grid_id", "month").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("plants"))
+    merged = sketches.cube("grid_id", "month").agg(F.hll_union_agg("sketch").alias("sketch"))
+    # A sketch that was never merged estimates from the order of its inputs; a union with itself forgets that.
+    return merged.select("grid_id", "month", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("plants"))
 
 
-def _by_plant_and_month(plants: DataFrame):
+def _by_plant_and_month(plants: DataFrame) -> GroupedData:
     return plants.groupBy(*PLANT, month_of("report_date").alias("month"))

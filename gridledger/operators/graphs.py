@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.operators.groups import apply_per_group
 from gridledger.operators.keys import salted_join
 from gridledger.session import ship_with_tasks
 from gridledger.sources.storage import materialize
@@ -23,7 +24,7 @@ MAX_ROWS_IN_TASK = 200_000
 def connected_components(edges: DataFrame, groups: Sequence[str], max_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """For undirected edges ``(node, other)``, each ``node`` on an edge and the lowest node of its ``component``."""
     small, large = _split_by_size(edges.select(*groups, "node", "other").where("node <> other"), groups, max_in_task)
-    stars = small.groupBy(*groups).applyInArrow(_stars_in_task, small.schema)
+    stars = apply_per_group(small, groups, _stars_in_task, small.schema)
     if large is not None:
         stars = stars.unionByName(_stars_by_joins(large, groups))
     return stars.withColumnRenamed("other", "component")
@@ -37,7 +38,7 @@ def follow_links(nodes: DataFrame, groups: Sequence[str], max_in_task: int = MAX
     """
     small, large = _split_by_size(nodes, groups, max_in_task)
     walked = small.withColumns({"step": F.lit(None).cast("int"), "ending": F.lit(None).cast("string")})
-    walks = small.groupBy(*groups).applyInArrow(_walk_in_task, walked.schema)
+    walks = apply_per_group(small, groups, _walk_in_task, walked.schema)
     return walks if large is None else walks.unionByName(_walk_by_joins(large, groups))
 
 
@@ -51,7 +52,7 @@ def _split_by_size(rows: DataFrame, groups: Sequence[str], limit: int) -> tuple[
     return rows.join(large, list(groups), "left_anti"), materialize(rows.join(large, list(groups), "left_semi"))
 
 
-def _stars_in_task(edges: pa.Table) -> pa.Table:
+def _stars_in_task(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Union-find over one group, in which the lower root always wins."""
     parents = {}
 
@@ -91,7 +92,7 @@ def _stars_by_joins(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
             return stars
 
 
-def _walk_in_task(nodes: pa.Table) -> pa.Table:
+def _walk_in_task(nodes: pa.RecordBatch) -> pa.RecordBatch:
     row_of = {node: row for row, node in enumerate(nodes["node"].to_pylist())}
     links = nodes["link"].to_pylist()
     row = next((row for row, is_start in enumerate(nodes["is_start"].to_pylist()) if is_start), None)

@@ -64,28 +64,31 @@ def reconcile_loads(
 ) -> DataFrame:
     """The files that were loaded without being listed, listed without being loaded, or loaded twice."""
 
-    def row_copies(history: DataFrame, position: str, name: str) -> DataFrame:
-        return history.groupBy("file_id", position).agg(F.count("*").alias(name)).drop(position)
+    def row_counts(history: DataFrame, position: str, name: str) -> DataFrame:
+        """Count a file's positions in 64-bit masks, which unlike a distinct count shrink before the shuffle."""
+        different = F.expr(f"bit_count(bit_or(shiftleft(1L, {position} & 63)))")
+        blocks = history.groupBy("file_id", F.shiftright(position, 6).alias("block"))
+        return blocks.agg(F.count("*").alias(name), (F.count("*") > different).alias("repeats"))
 
     # Each table reduces to evidence per file, and one aggregation stands in for four outer joins.
     evidence = union_by_name(
         files.select("file_id", F.struct("folder_id", "file_name").alias("listing")),
         workbooks.select("file_id"),
         cells.select("file_id").distinct(),
-        row_copies(area_history, "row_idx", "area_rows"),
-        row_copies(plant_history, "col_idx", "plant_rows"),
+        row_counts(area_history, "row_idx", "area_rows"),
+        row_counts(plant_history, "col_idx", "plant_rows"),
     )
     per_file = evidence.groupBy("file_id").agg(
         F.max("listing").alias("listing"),
         F.bool_or(F.col("listing").isNull()).alias("loaded"),
-        F.max(F.greatest("area_rows", "plant_rows")).alias("most_copies"),
+        F.bool_or("repeats").alias("repeats"),
         F.coalesce(F.sum("area_rows"), F.lit(0)).alias("area_rows"),
         F.coalesce(F.sum("plant_rows"), F.lit(0)).alias("plant_rows"),
     )
     finding = (
         F.when(F.col("listing").isNull(), "unlisted")
         .when(~F.col("loaded") & has_extension("listing.file_name"), "never_loaded")
-        .when(F.col("most_copies") > 1, "loaded_twice")
+        .when(F.col("repeats"), "loaded_twice")
     )
     findings = per_file.select("file_id", "listing.*", finding.alias("finding"), "area_rows", "plant_rows")
     return findings.where("finding IS NOT NULL")

@@ -49,8 +49,9 @@ def salted_join(
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Use every core for costly work on an input too small to be split that far. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, key) if estimated_bytes < cores * _SPLIT_BYTES else rows
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return rows.repartition(cores, key) if input_bytes < cores * _SPLIT_BYTES else rows
 
 
 def union_by_name(*batches: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.text import UNKNOWN_FUEL, fuel_name, squeezed
 from gridledger.operators.graphs import connected_components
-from gridledger.operators.history import keyed
+from gridledger.operators.history import PLANT_DAY, keyed
 from gridledger.operators.keys import union_by_name
 from gridledger.operators.registry import registry_entries
 from gridledger.operators.spellings import typo_links
@@ -59,17 +59,16 @@ def station_lineage(
 def station_profiles(plant_rows: DataFrame, station_rows: DataFrame, registry: DataFrame, files: DataFrame) -> DataFrame:
     """Per station: its names, zone, life span, typical output and attributes, and the handovers at either end."""
     rows = keyed(plant_rows, "power_plant_name").join(files.select("file_id", "folder_id"), "file_id", "left")
-    days = rows.groupBy("grid_id", squeezed("power_plant_name").alias("node"), "report_date").agg(
-        F.collect_set("power_plant_name").alias("names"),
-        F.min("folder_id").alias("folder_id"),
-        F.max(F.greatest("day_peak", "evening_peak")).alias("peak"),
+    days = rows.groupBy(*PLANT_DAY).agg(
+        F.min("folder_id").alias("folder_id"), F.max(F.greatest("day_peak", "evening_peak")).alias("peak")
     )
+    days = materialize(days.withColumn("node", squeezed("power_plant_name")))
     nearby = Window.partitionBy(*_NODE).orderBy(F.unix_date("report_date")).rangeBetween(-STRAY_DAYS, STRAY_DAYS)
     lives = (
         days.withColumn("steady_day", F.when(F.count("*").over(nearby) > 1, F.col("report_date")))
         .groupBy(*_NODE)
         .agg(
-            F.array_distinct(F.flatten(F.collect_set("names"))).alias("names"),
+            F.collect_set("power_plant_name").alias("names"),
             F.mode("folder_id", deterministic=True).alias("folder_id"),
             F.coalesce(F.min("steady_day"), F.min("report_date")).alias("first_day"),
             F.coalesce(F.max("steady_day"), F.max("report_date")).alias("last_day"),
@@ -77,7 +76,7 @@ def station_profiles(plant_rows: DataFrame, station_rows: DataFrame, registry: D
         )
     )
     next_day = F.lead("report_date").over(Window.partitionBy(*_ZONE).orderBy("report_date"))
-    calendar = rows.select(*_ZONE, "report_date").distinct()
+    calendar = days.select(*_ZONE, "report_date").distinct()
     calendar = calendar.select(*_ZONE, F.col("report_date").alias("last_day"), next_day.alias("gone_on"))
     return lives.join(calendar, [*_ZONE, "last_day"], "left").join(_attributes(station_rows, registry), _NODE, "left")
 

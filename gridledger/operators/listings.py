@@ -6,13 +6,15 @@ Pages are parsed where they are read, so only their links are ever shuffled. Not
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions.columns import ColumnOrName, once
 from gridledger.functions.dates import date_from_messy_name, date_from_name
 from gridledger.functions.html import anchor_tags, attribute, decode_entities
-from gridledger.functions.text import ColumnOrName, stripped
+from gridledger.functions.text import stripped
 from gridledger.functions.urls import resolve_urls, url_file_name
 from gridledger.operators.graphs import follow_links
 from gridledger.operators.keys import first_per_key, latest_per_key, spread
 from gridledger.operators.ordering import slice_in_order, with_previous
+from gridledger.sources.storage import materialize
 
 DAILY, MONTHLY = "daily", "monthly"
 # The last page of each feed that a download run visits.
@@ -84,7 +86,8 @@ def monthly_manifest(pages: DataFrame, last_page: int = LAST_MONTHLY_PAGE) -> Da
 def link_changes(pages: DataFrame) -> DataFrame:
     """The links of every fetch, and how many were ``added`` and ``removed`` since that page's previous fetch."""
     page, order = [*_LISTING, "page_no"], ["fetched_at", "page_id"]
-    sliced = slice_in_order(page_links(pages).drop("url"), *page, *order)
+    # Slicing reads its input twice, and the pages should be parsed only once.
+    sliced = slice_in_order(materialize(page_links(pages).drop("url")), *page, *order)
     return with_previous(sliced, page, order, "download_urls", "previous_urls").select(
         "page_id",
         "download_urls",
@@ -96,7 +99,7 @@ def link_changes(pages: DataFrame) -> DataFrame:
 
 def recovery_links(pages: DataFrame, files: DataFrame) -> DataFrame:
     """A link for each day that a folder's listing offers and the folder holds under no spelling at all."""
-    day = F.coalesce(date_from_name("file_name"), date_from_messy_name("file_name")).alias("missing_date")
+    day = once(F.coalesce(date_from_name("file_name"), date_from_messy_name("file_name"))).alias("missing_date")
     links = download_links(current_pages(pages, DAILY))
     links = links.withColumn("file_name", F.replace("file_name", F.lit("%20"), F.lit(" ")))
     sightings = links.select("folder_id", day, F.struct("page_no", "pos", "url").alias("link"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.columns import once
 from gridledger.functions.dates import month_from_name, month_of
 from gridledger.operators.keys import union_by_name
 from gridledger.operators.listings import MONTHLY, current_pages, download_links
@@ -15,9 +16,9 @@ _MONTH = ["grid_id", "month"]
 
 def monthly_reports(pages: DataFrame, folders: DataFrame) -> DataFrame:
     """Each month for which a folder's listing links a report, with the ``url`` of the first such link."""
-    month = month_from_name(F.replace("file_name", F.lit("%20"), F.lit(" "))).alias("month")
-    links = download_links(current_pages(pages, MONTHLY))
-    reports = links.groupBy("folder_id", month).agg(F.min_by("url", F.struct("page_no", "pos")).alias("url"))
+    month = month_from_name(F.replace("file_name", F.lit("%20"), F.lit(" ")))
+    links = download_links(current_pages(pages, MONTHLY)).withColumn("month", once(month))
+    reports = links.groupBy("folder_id", "month").agg(F.min_by("url", F.struct("page_no", "pos")).alias("url"))
     return reports.where("month IS NOT NULL").join(folders.select("folder_id", "grid_id"), "folder_id")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridledger.functions.columns import look_up, once
 from gridledger.functions.dates import cell_date, date_from_messy_name, date_from_name
 from gridledger.functions.text import ascii_lower, contains_any_case
 from gridledger.layout import AREA_MEASURES, PLANT_MEASURES, STANDARD, ReportLayout
@@ -114,9 +115,9 @@ def _with_cause(located: DataFrame, outlines: DataFrame, layout: ReportLayout) -
     is_area, is_date = F.col("dataset") == AREAS, F.col("field") == _DATE
     expected_start = (
         F.when(is_area & is_date, F.array("date_row", F.lit(areas.date_column)))
-        .when(is_area, F.array(F.col("anchor_row") + areas.offset, _index_of("field", areas.columns)))
+        .when(is_area, F.array(F.col("anchor_row") + areas.offset, look_up("field", areas.columns)))
         .when(is_date, F.lit([plants.date_row, plants.date_column]))
-        .otherwise(F.array(_index_of("field", plants.rows), F.lit(plants.first_column)))
+        .otherwise(F.array(look_up("field", plants.rows), F.lit(plants.first_column)))
     )
     moved = F.when(F.array("start_row", "start_column") != expected_start, ~is_date)
     figures_moved = F.max(moved).over(Window.partitionBy(*_PART))
@@ -156,12 +157,8 @@ def _read_fields(cells: DataFrame, located: DataFrame, block_height: int) -> Dat
 def _labels(cells: DataFrame) -> DataFrame:
     """Text cells with a ``label``: their letters and digits only, so that punctuation and case may vary."""
     label = ascii_lower(F.regexp_replace("value", r"[^\p{L}\p{M}\p{N}]+", ""))
-    return cells.where("kind = 'text'").withColumn("label", label).drop("kind")
+    return cells.where("kind = 'text'").withColumn("label", once(label)).drop("kind")
 
 
 def _field_at(index: Column, fields: Mapping[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(fields.values())), F.lit(list(fields)))[index]
-
-
-def _index_of(field: str, fields: Mapping[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(fields)), F.lit(list(fields.values())))[F.col(field)]
+    return look_up(index, {position: name for name, position in fields.items()})

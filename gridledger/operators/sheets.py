@@ -2,6 +2,8 @@
 
 Each function works on one sheet per ``file_id``. Columns other than those of a cell describe its
 file, and are carried along. All windows span a single sheet, which the spreadsheet format bounds.
+
+The decoder's status row becomes a *status line*: one without an index, with a ``status`` and ``detail``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -90,8 +92,9 @@ def _pivot(
     cells: DataFrame, along: str, across: str, fields: Mapping[str, int], extent: str, flags: Sequence[Column]
 ) -> DataFrame:
     """Group by file and the ``along`` index. The one shuffle, by file, also serves all later windows."""
-    position, value = F.col(across), F.col("value")
-    picked = [F.max(F.when(position == index, value)).alias(name) for name, index in fields.items()]
+    picked = [f"max(if({across} = {index}, value, NULL)) AS {name}" for name, index in fields.items()]
+    status = [f"max(if({across} IS NULL, kind, NULL)) AS status", f"max(if({across} IS NULL, value, NULL)) AS detail"]
+    aggregates = map(F.expr, [f"max({across}) + 1 AS {extent}", *picked, *status])
     keys = dict.fromkeys(["file_id", along, *file_columns(cells)])
-    lines = cells.repartition("file_id").groupBy(*keys).agg(F.max(across).alias(extent), *picked, *flags)
-    return lines.withColumn(extent, F.max(extent).over(Window.partitionBy("file_id")) + 1)
+    lines = cells.repartition("file_id").groupBy(*keys).agg(*aggregates, *flags)
+    return lines.withColumn(extent, F.zeroifnull(F.max(extent).over(Window.partitionBy("file_id"))))

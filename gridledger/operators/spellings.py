@@ -42,11 +42,23 @@ def typo_links(forms: DataFrame) -> DataFrame:
     lowest of its pattern is enough. A pattern has at most one form per character that can fill the blank.
     """
     form, position = F.col("node"), F.col("position")
-    long_enough = forms.where(F.length(form) >= MIN_TYPO_LENGTH)
-    positions = long_enough.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(form))))
+    candidates = _sharing_a_half(forms.where(F.length(form) >= MIN_TYPO_LENGTH))
+    positions = candidates.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(form))))
     replaceable = ~F.contains(F.lit("0123456789"), F.substr(form, position + 1, F.lit(1)))
     edits = positions.withColumn("replaced", F.explode(F.sequence(F.lit(0), replaceable.cast("int"))))
     pattern = F.concat(F.left(form, position), F.lit(" "), F.substr(form, position + F.col("replaced") + 1))
     filed = edits.select("grid_id", "node", pattern.alias("pattern"))
     lowest = F.min("node").over(Window.partitionBy("pattern", "grid_id"))
     return filed.select("grid_id", "node", lowest.alias("other")).where("node <> other").distinct()
+
+
+def _sharing_a_half(forms: DataFrame) -> DataFrame:
+    """Keep the few forms that could have a partner: one typo leaves either the first or the last half intact."""
+    halves = [
+        F.xxhash64("grid_id", shorter_length, end("node", F.shiftright(shorter_length, 1)))
+        for shorter_length in (F.length("node"), F.length("node") - 1)
+        for end in (F.left, F.right)
+    ]
+    filed = forms.withColumn("half", F.explode(F.array(halves)))
+    shared = filed.groupBy("half").count().where("count > 1")
+    return salted_join(filed, shared, ["half"], "node").select(forms.columns).distinct()

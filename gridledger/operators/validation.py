@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridledger.functions.columns import look_up
 from gridledger.functions.dates import cell_date, date_from_prefix, day_literal
 from gridledger.functions.names import WORKBOOK_EXTENSIONS, has_extension
 from gridledger.functions.text import contains_any_case
@@ -19,6 +20,13 @@ from gridledger.sources.workbooks import OK, decode_workbooks
 
 DEFAULT_START_DATE = date(2019, 1, 1)
 
+_DETAILS = {
+    "bad_name_date": "the name does not start with a valid yyyy-MM-dd date",
+    "anchor_missing": "no cell holds the caption of the area block",
+    "sheet_too_small": "the sheet ends before the last row or column that is needed",
+    "bad_report_date": "the cell beside the date caption holds no date",
+}
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -26,7 +34,7 @@ class Intake:
 
     job: str
     sheet: str
-    needed_cells: Callable[[DataFrame], DataFrame]
+    tabulate: Callable[[DataFrame], DataFrame]
     sheet_fault: Callable[[], Column]
     extensions: Sequence[str] | None = WORKBOOK_EXTENSIONS
     start_date: date | None = None
@@ -50,22 +58,22 @@ class Intake:
 def area_intake(layout: ReportLayout = STANDARD) -> Intake:
     """Area rows come from ``.xlsm`` files."""
     part = layout.areas
-    cells, fault = partial(extraction.area_cells, layout=part), partial(extraction.area_fault, part)
-    return Intake("area", part.sheet, cells, fault, extensions=(".xlsm",))
+    table, fault = partial(extraction.area_table, layout=part), partial(extraction.area_fault, part)
+    return Intake("area", part.sheet, table, fault, extensions=(".xlsm",))
 
 
 def generation_intake(start_date: date | None = DEFAULT_START_DATE, layout: ReportLayout = STANDARD) -> Intake:
     """Plant records come from workbooks whose names start with a day from ``start_date`` on."""
     part = layout.plants
-    cells, fault = partial(extraction.plant_cells, layout=part), partial(extraction.plant_fault, part)
-    return Intake("generation", part.sheet, cells, fault, start_date=start_date)
+    table, fault = partial(extraction.plant_table, layout=part), partial(extraction.plant_fault, part)
+    return Intake("generation", part.sheet, table, fault, start_date=start_date)
 
 
 def registry_intake(layout: ReportLayout = STANDARD) -> Intake:
     """Stations come from all workbooks."""
     part = layout.stations
-    cells, fault = partial(extraction.station_cells, layout=part), partial(extraction.station_fault, part)
-    return Intake("registry", part.sheet, cells, fault)
+    table, fault = partial(extraction.station_table, layout=part), partial(extraction.station_fault, part)
+    return Intake("registry", part.sheet, table, fault)
 
 
 def all_intakes(start_date: date = DEFAULT_START_DATE, layout: ReportLayout = STANDARD) -> list[Intake]:
@@ -73,6 +81,11 @@ def all_intakes(start_date: date = DEFAULT_START_DATE, layout: ReportLayout = ST
     return [area_intake(layout), generation_intake(start_date, layout), registry_intake(layout)]
 
 
+def intake_flags(intakes: Sequence[Intake]) -> dict[str, Column]:
+    """A ``for_<job>`` column per job that tells whether it opens the file."""
+    return {f"for_{intake.job}": intake.opens() for intake in intakes}
+
+
 def decode_for(workbooks: DataFrame, intakes: Sequence[Intake], carry: Sequence[str] = ()) -> DataFrame:
     """Decode just the files and sheets that the jobs need, with ``file_id``, ``file_name`` and ``carry``.
 
@@ -95,7 +108,7 @@ def sheet_outlines(cells: DataFrame, layout: ReportLayout = STANDARD) -> DataFra
     on_area_sheet = F.col("sheet") == areas.sheet
     is_anchor = on_area_sheet & contains_any_case("value", areas.anchor)
     is_date_marker = on_area_sheet & contains_any_case("value", areas.date_marker)
-    may_be_date = on_area_sheet & (F.col("col_idx") == areas.date_column) & (F.octet_length("value") >= len("1/1/2000"))
+    may_be_date = on_area_sheet & extraction.may_be_area_date(areas)
     sheet = [*file_columns(cells), "sheet"]
     parts = cells.groupBy(
         *sheet,
@@ -122,8 +135,8 @@ def sheet_outlines(cells: DataFrame, layout: ReportLayout = STANDARD) -> DataFra
     )
 
 
-def skip_log(decoded: DataFrame, intakes: Sequence[Intake], layout: ReportLayout = STANDARD) -> DataFrame:
-    """One row per job and file that it must skip, with the first ``reason`` that applies and a ``detail``."""
+def skip_log(outlines: DataFrame, intakes: Sequence[Intake]) -> DataFrame:
+    """From sheet outlines, one row per job and file that it must skip, with the first ``reason`` and a ``detail``."""
 
     def verdict(intake: Intake) -> Column:
         reason = (
@@ -134,11 +147,16 @@ def skip_log(decoded: DataFrame, intakes: Sequence[Intake], layout: ReportLayout
         applies = (F.col("sheet") == intake.sheet) & intake.considers()
         return F.struct(F.lit(intake.job).alias("job"), F.when(applies, reason).alias("reason"))
 
-    detail = F.coalesce(
-        F.when(F.col("reason") == "bad_name_date", "the name does not start with a valid yyyy-MM-dd date"),
-        F.when(F.col("reason") == "bad_report_date", F.format_string("no date in row %d", "date_row")),
-        "detail",
-        F.format_string("sheet %s has %d rows and %d columns", "sheet", "height", "width"),
-    )
-    verdicts = sheet_outlines(decoded, layout).select("*", F.inline(F.array(*map(verdict, intakes))))
-    return verdicts.where("reason IS NOT NULL").select("job", "file_id", "file_name", "reason", detail.alias("detail"))
+    detail = F.coalesce(look_up("reason", _DETAILS), "detail").alias("detail")
+    verdicts = outlines.select("*", F.inline(F.array(*map(verdict, intakes))))
+    return verdicts.where("reason IS NOT NULL").select("job", "file_id", "file_name", "reason", detail)
+
+
+def tabulate_for(workbooks: DataFrame, intake: Intake, carry: Sequence[str]) -> DataFrame:
+    """Decode workbooks into one job's sheet table, from which both its rows and its skip log follow."""
+    return intake.tabulate(decode_for(workbooks, [intake], carry))
+
+
+def skip_log_from(table: DataFrame, intake: Intake) -> DataFrame:
+    """One job's skip log. The status lines of its sheet table serve as outlines."""
+    return skip_log(table.where("status IS NOT NULL").withColumn("sheet", F.lit(intake.sheet)), [intake])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import catalog, coverage, listings
-from gridledger.operators.validation import DEFAULT_START_DATE, all_intakes
+from gridledger.operators.validation import DEFAULT_START_DATE, all_intakes, intake_flags
 from gridledger.session import run_together
 from gridledger.sources.archive import Archive, open_archive, scan_folders
 from gridledger.sources.storage import write_table
@@ -19,7 +19,7 @@ def catalog_files(
     start_date: date = DEFAULT_START_DATE,
 ) -> DataFrame:
     """List folders of reports into a ``file_catalog`` table, marking which extractions would open each file."""
-    flags = {f"for_{intake.job}": intake.opens() for intake in all_intakes(start_date)}
+    flags = intake_flags(all_intakes(start_date))
     return write_table(scan_folders(spark, path, folders).drop("content").withColumns(flags), f"{output}/file_catalog")
 
 

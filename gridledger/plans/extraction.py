@@ -57,12 +57,14 @@ class Registry(NamedTuple):
 
 
 def extract_cells(spark: SparkSession, archive: Archive, output: str, sheets: Sequence[str] = REPORT_SHEETS) -> DataFrame:
-    """Decode the named sheets of every workbook into a ``cells`` table, with a ``rejects`` table beside it."""
+    """Decode the named sheets of every workbook into a ``cells`` table, with a ``rejects`` table beside it.
+
+    The stored cells keep their status rows, so that a job reading them can still tell why a file gave nothing.
+    """
     workbooks = spread(open_archive(spark, archive), "file_id").select("file_id", "grid_id", "content")
-    with cached(decode_workbooks(workbooks, sheets)) as decoded:
-        cells = write_table(cells_of(decoded), f"{output}/cells")
-        write_table(rejects_of(decoded), f"{output}/rejects")
-    return cells
+    decoded = write_table(decode_workbooks(workbooks, sheets), f"{output}/cells")
+    write_table(rejects_of(decoded), f"{output}/rejects")
+    return cells_of(decoded)
 
 
 def extract_area_demand(
@@ -70,12 +72,12 @@ def extract_area_demand(
 ) -> DataFrame:
     """Extract demand and supply per area from the ``.xlsm`` files into ``area_demand_supply.csv``."""
 
-    def extract(cells: DataFrame) -> DataFrame:
-        rows = extraction.area_rows(cells.drop("file_name"), layout.areas, typed)
+    def extract(table: DataFrame) -> DataFrame:
+        rows = extraction.area_rows_from(table, layout.areas, typed)
         return rows.select("file_id", "row_idx", "grid_id", *AREA_HEADERS)
 
     workbooks, intake = open_archive(spark, archive), validation.area_intake(layout)
-    return _run(workbooks, intake, layout, ["grid_id"], extract, output, {"area_demand_supply": AREA_HEADERS})
+    return _run(workbooks, intake, ["grid_id"], extract, output, {"area_demand_supply": AREA_HEADERS})
 
 
 def extract_plant_generation(
@@ -88,13 +90,13 @@ def extract_plant_generation(
 ) -> DataFrame:
     """Extract energy, cost and peaks per plant from files dated ``start_date`` or later into ``plant_generation.csv``."""
 
-    def extract(cells: DataFrame) -> DataFrame:
+    def extract(table: DataFrame) -> DataFrame:
         file_date = date_from_prefix("file_name").alias("file_date")
-        records = extraction.plant_records(cells, layout.plants, typed)
+        records = extraction.plant_records_from(table, layout.plants, typed)
         return records.select("file_id", "col_idx", "grid_id", file_date, *_PLANT_FIELDS)
 
     workbooks, intake = open_archive(spark, archive), validation.generation_intake(start_date, layout)
-    return _run(workbooks, intake, layout, ["grid_id"], extract, output, {"plant_generation": GENERATION_HEADERS})
+    return _run(workbooks, intake, ["grid_id"], extract, output, {"plant_generation": GENERATION_HEADERS})
 
 
 def extract_latest_generation(
@@ -105,13 +107,13 @@ def extract_latest_generation(
     The file is taken whatever its name, and no older file stands in for one that cannot be used.
     """
 
-    def extract(cells: DataFrame) -> DataFrame:
-        records = extraction.plant_records(cells.drop("file_name"), layout.plants, typed)
+    def extract(table: DataFrame) -> DataFrame:
+        records = extraction.plant_records_from(table, layout.plants, typed)
         return records.select("folder_id", "col_idx", "file_id", *_PLANT_FIELDS)
 
     newest = latest_per_key(open_archive(spark, archive), ["folder_id"], "modified_at", "file_id")
     intake = replace(validation.generation_intake(None, layout), extensions=None)
-    return _run(newest, intake, layout, ["folder_id"], extract, output, {"latest_generation": GENERATION_HEADERS})
+    return _run(newest, intake, ["folder_id"], extract, output, {"latest_generation": GENERATION_HEADERS})
 
 
 def build_station_registry(
@@ -124,12 +126,12 @@ def build_station_registry(
 ) -> Registry:
     """Write each station as first seen to ``station_registry.csv``, and its file to ``new_stations.csv``."""
 
-    def extract(cells: DataFrame) -> DataFrame:
-        return first_seen(extraction.station_rows(cells, layout.stations, typed), area_from_below)
+    def extract(table: DataFrame) -> DataFrame:
+        return first_seen(extraction.station_rows_from(table, layout.stations, typed), area_from_below)
 
     workbooks, intake = open_archive(spark, archive), validation.registry_intake(layout)
     datasets = {"station_registry": REGISTRY_HEADERS, "new_stations": NEW_STATION_HEADERS}
-    rows = _run(workbooks, intake, layout, ["grid_id"], extract, output, datasets)
+    rows = _run(workbooks, intake, ["grid_id"], extract, output, datasets)
     return Registry(
         stations=rows.select("file_id", "row_idx", "grid_id", *STATION_FIELDS, "area"),
         log=rows.select("grid_id", "file_id", *NEW_STATION_HEADERS),
@@ -145,26 +147,25 @@ def quarantine_workbooks(
 ) -> DataFrame:
     """Check the workbooks for all three extractions in one pass, and write those to skip to ``skipped_files``."""
     intakes = validation.all_intakes(start_date, layout)
-    decoded = validation.decode_for(open_archive(spark, archive), intakes)
-    return write_table(validation.skip_log(decoded, intakes, layout), f"{output}/skipped_files")
+    outlines = validation.sheet_outlines(validation.decode_for(open_archive(spark, archive), intakes), layout)
+    return write_table(validation.skip_log(outlines, intakes), f"{output}/skipped_files")
 
 
 def _run(
     workbooks: DataFrame,
     intake: validation.Intake,
-    layout: ReportLayout,
     carry: Sequence[str],
     extract: Callable[[DataFrame], DataFrame],
     output: str,
     datasets: Mapping[str, Mapping[str, str]],
 ) -> DataFrame:
     """Decode once; write the extracted rows as a table named like the first dataset, then the CSVs and the log."""
-    table = next(iter(datasets))
-    with cached(intake.needed_cells(validation.decode_for(workbooks, [intake], carry))) as decoded:
-        rows = write_table(extract(cells_of(decoded)), f"{output}/{table}")
+    path = f"{output}/{next(iter(datasets))}"
+    with cached(validation.tabulate_for(workbooks, intake, carry)) as table:
+        rows = write_table(extract(table), path)
         run_together(
             workbooks.sparkSession,
-            lambda: write_table(validation.skip_log(decoded, [intake], layout), f"{output}/{table}_skipped"),
+            lambda: write_table(validation.skip_log_from(table, intake), f"{path}_skipped"),
             *[partial(write_csv, rows, f"{output}/{name}.csv", headers) for name, headers in datasets.items()],
         )
     return rows

@@ -7,12 +7,12 @@ folder merge into it, rewriting only the months they touch.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.layout import PLANT_MEASURES, STANDARD, ReportLayout
 from gridledger.operators import extraction, generation, history
-from gridledger.operators.keys import latest_per_key, salted_join, union_by_name
+from gridledger.operators.keys import latest_per_key, union_by_name
 from gridledger.session import run_together
 from gridledger.sources.storage import materialize, write_table
 from gridledger.sources.versioned import VersionedTable, by_month
@@ -59,7 +59,7 @@ def reload_plant_history(
     """
     spark = plant_history.sparkSession
     table = VersionedTable(spark, f"{output}/plant_records", by_month("report_date"))
-    day, issue = ["folder_id", "report_date"], F.struct("modified_at", "file_id")
+    day = ["folder_id", "report_date"]
     columns = ["file_id", "col_idx", *day, "power_plant_name", *PLANT_MEASURES, "modified_at"]
     listed = files.select("file_id", "folder_id", "modified_at")
     seed = plant_history.where("report_date IS NOT NULL").distinct().join(listed, "file_id")
@@ -68,9 +68,10 @@ def reload_plant_history(
     _, incoming = run_together(spark, lambda: table.create(seed), lambda: materialize(extracted))
 
     def combine(rows: DataFrame) -> DataFrame:
-        winners = rows.where("modified_at IS NOT NULL").groupBy(day).agg(F.max(issue).alias("winner"))
-        judged = salted_join(rows, winners, day, "file_id", "left")
-        return judged.where(F.col("winner").isNull() | (issue == F.col("winner"))).select(columns).distinct()
+        reported = rows.where("modified_at IS NOT NULL")
+        latest = latest_per_key(reported, day, "modified_at", "file_id", keep_ties=True)
+        untouched = rows.where("modified_at IS NULL").join(reported.select(day), day, "left_anti")
+        return latest.distinct().unionByName(untouched)
 
     run_together(
         spark,
@@ -84,8 +85,8 @@ def append_batches(batches: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Write each batch with only its own columns under ``batch=<name>``, and read them back as one dataset."""
     spark = next(iter(batches.values())).sparkSession
     writes = [partial(write_table, rows, f"{output}/batch={name}") for name, rows in batches.items()]
-    stored = zip(batches, run_together(spark, *writes))
-    return union_by_name(*[rows.select(F.lit(name).alias("batch"), "*") for name, rows in stored])
+    schema = union_by_name(*run_together(spark, *writes)).withColumn("batch", F.lit("")).schema
+    return spark.read.schema(schema).parquet(output)
 
 
 def append_area_extracts(
@@ -103,14 +104,13 @@ def append_area_extracts(
 
 
 def validate_plant_history(plant_history: DataFrame, output: str) -> DataFrame:
-    """Split loaded records into ``clean_plant_records`` and ``quarantined_plant_records``; count them per outcome."""
-    judged = materialize(history.with_outcome(plant_history))
-    clean, quarantined = run_together(
-        plant_history.sparkSession,
-        lambda: write_table(judged.where("outcome = 'clean'").drop("outcome"), f"{output}/clean_plant_records"),
-        lambda: write_table(judged.where("outcome <> 'clean'"), f"{output}/quarantined_plant_records"),
-    )
-    published = clean.withColumn("outcome", F.lit("clean")).unionByName(quarantined)
+    """Judge every loaded record, and count them per grid and outcome.
+
+    One write replaces both tables: ``validated_plant_records/verdict=clean`` and ``verdict=quarantined``.
+    """
+    verdict = F.when(F.col("outcome") == "clean", "clean").otherwise("quarantined")
+    judged = history.with_outcome(plant_history).withColumn("verdict", verdict)
+    published = write_table(judged, f"{output}/validated_plant_records", partition_by=["verdict"])
     return published.groupBy("grid_id", "outcome").agg(
         F.count("*").alias("records"), F.count_distinct("file_id").alias("files")
     )
@@ -122,6 +122,6 @@ def count_running_plants(plant_history: DataFrame, output: str) -> DataFrame:
     return generation.running_plant_counts(sketches)
 
 
-def _no_arrival():
+def _no_arrival() -> Column:
     """Seeded rows have no arrival time, which ranks them below every report."""
     return F.lit(None).cast("timestamp_ntz")

@@ -43,33 +43,34 @@ def refresh_archive(
     listing = (workbooks if files is None else files).select("file_id", "folder_id", "grid_id", "file_name")
     kept = catalog.tidy_files(run.table("name_catalog", catalog.name_catalog(listing, overrides)))
 
-    intakes = area, generation, registry = validation.all_intakes(start_date, layout)
-    renamed = workbooks.select("file_id", "content").join(kept, "file_id")
+    intakes = validation.all_intakes(start_date, layout)
+    flags = validation.intake_flags(intakes)
+    renamed = workbooks.select("file_id", "content").join(kept, "file_id").withColumns(flags)
     missing, decoded = run_together(
         spark,
         lambda: run.table("missing_days", coverage.missing_days(kept)),
-        lambda: run.table("decoded", validation.decode_for(renamed, intakes, ["folder_id", "grid_id"])),
+        lambda: run.table("cells", validation.decode_for(renamed, intakes, ["folder_id", "grid_id", *flags])),
     )
 
-    def cells_for(intake: validation.Intake) -> DataFrame:
-        return cells_of(decoded).where(F.col("sheet") == intake.sheet).where(intake.opens())
+    def cells_where(flag: str) -> DataFrame:
+        return cells_of(decoded).where(flag).drop(*flags)
 
     def extract_areas() -> DataFrame:
-        rows = extraction.area_rows(cells_for(area).drop("file_name"), layout.areas)
+        rows = extraction.area_rows(cells_where("for_area").drop("file_name"), layout.areas)
         return run.table("area_demand_supply", rows, {"area_demand_supply": AREA_HEADERS})
 
     def extract_plants() -> DataFrame:
-        records = extraction.plant_records(cells_for(generation).drop("file_name"), layout.plants)
+        records = extraction.plant_records(cells_where("for_generation").drop("file_name"), layout.plants)
         return run.table("plant_generation", records, {"plant_generation": GENERATION_HEADERS})
 
     def extract_stations() -> DataFrame:
-        rows = run.table("station_rows", extraction.station_rows(cells_for(registry), layout.stations))
+        rows = run.table("station_rows", extraction.station_rows(cells_where("for_registry"), layout.stations))
         datasets = {"station_registry": REGISTRY_HEADERS, "new_stations": NEW_STATION_HEADERS}
         run.table("station_registry", first_seen(rows), datasets)
         return rows.select("folder_id", "power_station").distinct()
 
     def log_skips() -> DataFrame:
-        return run.table("skipped_files", validation.skip_log(decoded, intakes, layout))
+        return run.table("skipped_files", validation.skip_log(validation.sheet_outlines(decoded, layout), intakes))
 
     areas, plants, stations, _ = run_together(spark, extract_areas, extract_plants, extract_stations, log_skips)
     counted = {

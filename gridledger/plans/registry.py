@@ -50,7 +50,7 @@ def update_station_versions(cells: DataFrame, files: DataFrame, output: str, lay
     sightings = VersionedTable(spark, f"{output}/station_sightings", by_month("file_date"))
     versions = VersionedTable(spark, f"{output}/station_versions")
     incoming = registry.dated_sightings(extraction.station_rows(cells, layout.stations), files)
-    sightings.merge(incoming, registry.daily_sightings)
+    sightings.merge(materialize(incoming) if sightings.version else incoming, registry.daily_sightings)
 
     if not versions.version:
         versions.replace_partitions(registry.versions(sightings.read()), str(sightings.version))

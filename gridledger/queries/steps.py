@@ -150,19 +150,19 @@ def coerce_cell_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each report's area caption and date caption."""
-    return _area_sheet_rows(spark, data_dir).select("file_id", "anchor_row", "date_row").distinct().dropna(thresh=2)
+    return _area_table(spark, data_dir).select("file_id", "anchor_row", "date_row").distinct().dropna(thresh=2)
 
 
 def attach_report_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date beside each report's date caption; null where that cell holds none."""
-    rows = _area_sheet_rows(spark, data_dir).where("row_idx = date_row")
+    rows = _area_table(spark, data_dir).where("row_idx = date_row")
     return rows.select("file_id", "date_row", "report_date")
 
 
 def slice_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank rows of each area block as text, even from sheets that the extract would skip."""
     areas = STANDARD.areas
-    block = sheets.slice_block(_area_sheet_rows(spark, data_dir), "anchor_row", areas.offset, areas.height)
+    block = sheets.slice_block(_area_table(spark, data_dir), "anchor_row", areas.offset, areas.height)
     return sheets.drop_blank_rows(block, AREA_FIELDS).select("file_id", "row_idx", *AREA_FIELDS)
 
 
@@ -185,20 +185,19 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-blank rows below the header of each station list, as text."""
-    rows = extraction.station_table(_cells(spark, data_dir))
+    rows = extraction.station_table(_cells(spark, data_dir)).where(F.col("row_idx") >= STANDARD.stations.first_row)
     return sheets.drop_blank_rows(rows, STATION_FIELDS).select("file_id", "row_idx", *STATION_FIELDS)
 
 
 def select_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rows above each station list hold in its columns, to check that the positions still fit the names."""
-    stations = STANDARD.stations
-    heading = extraction.station_cells(_cells(spark, data_dir)).where(F.col("row_idx") < stations.first_row)
-    return sheets.sheet_table(heading, stations.columns).select("file_id", "row_idx", *STATION_FIELDS)
+    heading = _cells(spark, data_dir).where(F.col("row_idx") < STANDARD.stations.first_row)
+    return extraction.station_table(heading).select("file_id", "row_idx", *STATION_FIELDS)
 
 
 def drop_null_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each station list that have a name."""
-    return extraction.station_list(_cells(spark, data_dir)).select(*_STATION_ROW)
+    return _station_list(spark, data_dir).select(*_STATION_ROW)
 
 
 def drop_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +207,7 @@ def drop_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_area_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subtotal row and the area it names."""
-    return extraction.station_list(_cells(spark, data_dir)).where("label IS NOT NULL").select(*_STATION_ROW, "label")
+    return _station_list(spark, data_dir).where("label IS NOT NULL").select(*_STATION_ROW, "label")
 
 
 def carry_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,5 +259,9 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_cells")
 
 
-def _area_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.area_sheet_rows(_cells(spark, data_dir))
+def _area_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.area_table(_cells(spark, data_dir))
+
+
+def _station_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.station_list_from(extraction.station_table(_cells(spark, data_dir)))

@@ -51,7 +51,7 @@ SINK_CSV = """
 
 SCAN_SHEET_TABLE = f"""
     WITH {t.EXTRACTS}
-    SELECT * EXCLUDE (grid_id) FROM station_texts WHERE coalesce(power_station, {t.STATION_ATTRIBUTES}) IS NOT NULL"""
+    SELECT * FROM forecast_rows WHERE row_idx >= 6 AND coalesce(power_station, {t.STATION_ATTRIBUTES}) IS NOT NULL"""
 SELECT_BY_POSITION = f"WITH {t.EXTRACTS} SELECT * FROM forecast_rows WHERE row_idx < 6"
 DROP_NULL_KEY = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station FROM station_list"
 DROP_TOTAL_ROWS = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station FROM station_rows"

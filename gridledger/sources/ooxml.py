@@ -7,7 +7,10 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
+from string import ascii_uppercase
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -15,11 +18,7 @@ from gridledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Row, column, type and text of a cell. The type is the format's own (``n``, ``b``, ``e``, ``d``, or one
-# of its text types), or the workbook's epoch for a number that is shown as a date.
-StoredCell = tuple[int, int, str, str]
 EPOCH_1900, EPOCH_1904 = "1900", "1904"
-
 LEGACY_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
 # A file that unzips to more than this is reported as unreadable instead of exhausting a worker's memory.
 MAX_UNZIPPED_BYTES = 1 << 30
@@ -28,9 +27,24 @@ MAX_UNZIPPED_BYTES = 1 << 30
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
+_MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 1 << 18
+
+
+class StoredCells(NamedTuple):
+    """A sheet's cells as parallel lists.
+
+    A type is the format's own (``n``, ``b``, ``e``, ``d`` or one of its text types), or the workbook's
+    epoch for a number that is shown as a date.
+    """
 
+    rows: list[int]
+    columns: list[int]
+    types: list[str]
+    texts: list[str]
 
-def read_sheets(content: bytes, names: Sequence[str]) -> dict[str, list[StoredCell]]:
+
+def read_sheets(content: bytes, names: Sequence[str]) -> dict[str, StoredCells]:
     """The non-blank cells of those named sheets that the workbook has. Raises if it is not intact."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         if sum(member.file_size for member in package.infolist()) > MAX_UNZIPPED_BYTES:
@@ -71,9 +85,15 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _joined_text(item: ElementTree.Element) -> str:
-    """Plain or rich text as one string, without phonetic hints."""
-    holders = (piece for piece in item if not piece.tag.endswith("rPh"))
-    return "".join(node.text or "" for piece in holders for node in piece.iter() if node.tag[-2:] in ("}t", "t"))
+    """Plain text (``t``) and rich-text runs (``r``) as one string. Phonetic hints are left out."""
+    text = ""
+    for piece in item:
+        tag = piece.tag.rpartition("}")[2]
+        if tag == "t":
+            text += piece.text or ""
+        elif tag == "r":
+            text += _joined_text(piece)
+    return text
 
 
 def _date_styles(styles: ElementTree.Element) -> list[str]:
@@ -86,36 +106,52 @@ def _date_styles(styles: ElementTree.Element) -> list[str]:
     return [str(index) for index, number_format in enumerate(formats) if is_date.get(number_format)]
 
 
-def _stored_cells(xml: io.BufferedIOBase, strings: list[str], number_types: dict[str, str]) -> list[StoredCell]:
-    """Read a sheet row by row. A row or cell without an address follows the one before it."""
-    cells = []
+def _stored_cells(xml: BinaryIO, strings: list[str], number_types: dict[str, str]) -> StoredCells:
+    """Read a sheet's non-blank cells. A row or cell without an address follows the one before it."""
+    rows, columns, types, texts = [], [], [], []
+    column_of = cache(_column_index)
     row_idx = -1
-    for _, row in ElementTree.iterparse(xml):
-        if not row.tag.endswith("row"):
-            continue
+    for row in _rows(xml):
         namespace = row.tag.removesuffix("row")
-        cell_tag, value_tag, inline_tag = f"{namespace}c", f"{namespace}v", f"{namespace}is"
-        row_idx = int(row.get("r", row_idx + 2)) - 1
-        col_idx = -1
-        for cell in row.findall(cell_tag):
+        value_tag = f"{namespace}v"
+        row_idx, col_idx = int(row.get("r", row_idx + 2)) - 1, -1
+        for cell in row.findall(f"{namespace}c"):
             address = cell.get("r")
-            col_idx = _column_index(address) if address else col_idx + 1
+            col_idx = column_of(address.rstrip("0123456789")) if address else col_idx + 1
             stored_type, text = cell.get("t", "n"), cell.findtext(value_tag)
             if stored_type == "n":
                 stored_type = number_types.get(cell.get("s", "0"), "n")
             elif stored_type == "s" and text:
                 text = strings[int(text)]
             elif stored_type == "inlineStr":
-                text = "".join(map(_joined_text, cell.findall(inline_tag)))
+                text = "".join(map(_joined_text, cell.findall(f"{namespace}is")))
             if text:
-                cells.append((row_idx, col_idx, stored_type, text))
-        row.clear()
-    return cells
-
-
-def _column_index(address: str) -> int:
-    """``A7`` is in column 0, ``AA7`` in column 26."""
+                rows.append(row_idx)
+                columns.append(col_idx)
+                types.append(stored_type)
+                texts.append(text)
+    return StoredCells(rows, columns, types, texts)
+
+
+def _rows(xml: BinaryIO) -> Iterator[ElementTree.Element]:
+    """Parse a chunk at a time and let go of finished rows, at a third of the cost of ``iterparse``."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    while chunk := xml.read(_CHUNK_BYTES):
+        for rows in document.iterfind("*/{*}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+        parser.feed(chunk)
+    parser.close()
+    for rows in document.iterfind("*/{*}sheetData"):
+        yield from rows
+
+
+def _column_index(letters: str) -> int:
+    """``A`` is column 0, and ``AA`` column 26."""
     column = 0
-    for letter in address.rstrip("0123456789"):
-        column = column * 26 + ord(letter) - ord("A") + 1
+    for letter in letters:
+        column = column * 26 + ascii_uppercase.index(letter) + 1
+    if not 0 < column <= _MAX_COLUMNS:
+        raise ValueError(f"no sheet has a column {letters!r}")
     return column - 1

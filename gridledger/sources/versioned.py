@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridledger.functions.columns import ColumnOrName
 from gridledger.functions.dates import month_of
-from gridledger.functions.text import ColumnOrName
-from gridledger.sources.storage import SharedPath, cached, publish
+from gridledger.sources.storage import SharedPath, publish
 
 DEFAULT_BUCKETS = 8
 
@@ -38,7 +38,7 @@ class _Manifest:
     version: int = 0
     tag: str | None = None
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
 
 
@@ -75,7 +75,7 @@ class VersionedTable:
         if not self.version:
             raise FileNotFoundError(f"no table has been written at {self._path}")
         live = self._manifest.folders
-        folders = [folder for name in (live if partitions is None else partitions) for folder in live.get(name, [])]
+        folders = live.values() if partitions is None else [live[name] for name in partitions if name in live]
         reader = self._spark.read.schema(StructType.fromJson(self._manifest.schema))
         return reader.parquet(*[f"{self._path}/{folder}" for folder in folders])
 
@@ -85,42 +85,42 @@ class VersionedTable:
             self.replace_partitions(rows)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows, rewriting nothing."""
-        self._commit(rows, tag, keep_stored=True)
+        """Add rows as a partition of their own, rewriting nothing. For tables without a partition expression."""
+        if self._partition is not None:
+            raise ValueError("a partitioned table takes new rows through merge")
+        self._commit(rows, tag, f"append-{self.version + 1}")
 
     def replace_partitions(self, rows: DataFrame, tag: str | None = None) -> None:
         """Replace each partition in which ``rows`` has a row, and leave the others alone."""
-        self._commit(rows, tag, keep_stored=False)
+        self._commit(rows, tag, "all")
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str | None = None) -> None:
-        """Rewrite the partitions that ``incoming`` touches as ``combine`` of their stored and incoming rows."""
-        if self._is_repeat(tag):
-            return
-        if not self.partitions():
-            self.replace_partitions(combine(incoming), tag)
-            return
-        with cached(incoming):
+        """Rewrite the partitions that ``incoming`` touches as ``combine`` of their stored and incoming rows.
+
+        ``incoming`` is read twice, first only for the columns that decide its partitions.
+        """
+        if self.partitions():
             # One value per month or bucket, however many rows arrive.
             touched = [name for (name,) in incoming.select(self._partition).distinct().collect()]
-            self.replace_partitions(combine(self.read(touched).unionByName(incoming)), tag)
+            incoming = self.read(touched).unionByName(incoming)
+        self.replace_partitions(combine(incoming), tag)
 
-    def summarize(self, source: "VersionedTable", summary: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep this table equal to ``summary`` of a source that is partitioned alike, redoing only what changed."""
-        changed = source.partitions(changed_after=int(self.tag or 0))
-        self.replace_partitions(summary(source.read(changed)), str(source.version))
+    def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep this table equal to ``derive`` of a source, reading only what changed there since the last call.
 
-    def _is_repeat(self, tag: str | None) -> bool:
-        return tag is not None and tag == self.tag
+        The two must be partitioned alike, or both grow by appending.
+        """
+        changes = derive(source.read(source.partitions(changed_after=int(self.tag or 0))))
+        commit = self.append if self._partition is None else self.replace_partitions
+        commit(changes, str(source.version))
 
-    def _commit(self, rows: DataFrame, tag: str | None, keep_stored: bool) -> None:
-        if self._is_repeat(tag):
+    def _commit(self, rows: DataFrame, tag: str | None, sole_partition: str) -> None:
+        if tag is not None and tag == self.tag:
             return
         version = self.version + 1
-        folders, changed_in = dict(self._manifest.folders), dict(self._manifest.changed_in)
-        for name, folder in self._write(rows, f"data/{version}-{uuid.uuid4().hex}").items():
-            folders[name] = [*folders.get(name, []), folder] if keep_stored else [folder]
-            changed_in[name] = version
-        manifest = _Manifest(version, tag, rows.schema.jsonValue(), folders, changed_in)
+        written = self._write(rows, f"data/{version}-{uuid.uuid4().hex}", sole_partition)
+        changed_in = self._manifest.changed_in | dict.fromkeys(written, version)
+        manifest = _Manifest(version, tag, rows.schema.jsonValue(), self._manifest.folders | written, changed_in)
         publish(
             self._spark,
             f"{self._path}/versions/{version:012d}.json",
@@ -128,12 +128,12 @@ class VersionedTable:
         )
         self._manifest = manifest
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str, sole_partition: str) -> dict[str, str]:
         """Write rows to a fresh folder, and return where each partition went."""
         path = f"{self._path}/{folder}"
         if self._partition is None:
             rows.write.parquet(path)
-            return {"all": folder}
+            return {sole_partition: folder}
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         partitioned = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
         partitioned.write.partitionBy(_PARTITION).parquet(path)

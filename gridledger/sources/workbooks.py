@@ -5,7 +5,7 @@ coordinates; its ``kind`` is ``ok``, ``sheet_missing``, ``unreadable`` or ``unsu
 its ``value`` says more. So a bad file is data like any other, and never fails a task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridledger.functions.columns import once
 from gridledger.layout import REPORT_SHEETS
 from gridledger.session import ship_with_tasks
-from gridledger.sources.ooxml import EPOCH_1900, EPOCH_1904, LEGACY_SIGNATURE, read_sheets
+from gridledger.sources.ooxml import EPOCH_1900, EPOCH_1904, LEGACY_SIGNATURE, StoredCells, read_sheets
 
 ship_with_tasks(__name__)
 
@@ -81,22 +82,27 @@ def _unpack(batches: Iterator[pa.RecordBatch], sheets: Sequence[str]) -> Iterato
 
 def _file_rows(content: bytes, sheets: Sequence[str]) -> pa.RecordBatch:
     if content.startswith(LEGACY_SIGNATURE):
-        return _as_batch({name: [(None, None, UNSUPPORTED_FORMAT, "legacy binary workbook")] for name in sheets})
+        return _as_batch(sheets, {}, UNSUPPORTED_FORMAT, "legacy binary workbook")
     try:
-        found = read_sheets(content, sheets)
-        missing = {name: [(None, None, SHEET_MISSING, f"no sheet named {name!r}")] for name in sheets}
-        return _as_batch(missing | {name: [(None, None, OK, None), *cells] for name, cells in found.items()})
+        return _as_batch(sheets, read_sheets(content, sheets), SHEET_MISSING, "no sheet has exactly this name")
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as many unrelated error types of the zip, zlib and XML layers.
-        return _as_batch({name: [(None, None, UNREADABLE, ascii(error))] for name in sheets})
+        return _as_batch(sheets, {}, UNREADABLE, ascii(error))
 
 
-def _as_batch(rows_by_sheet: dict[str, list[tuple]]) -> pa.RecordBatch:
-    return pa.concat_batches(
-        [pa.record_batch([pa.repeat(name, len(rows)), *zip(*rows)], _STORED) for name, rows in rows_by_sheet.items()]
-    )
+def _as_batch(sheets: Sequence[str], found: Mapping[str, StoredCells], fault: str, detail: str) -> pa.RecordBatch:
+    """Each sheet's status row and cells. A sheet that was not found gets the ``fault`` as its status."""
+    names, rows, columns, types, texts = [], [], [], [], []
+    for name in sheets:
+        cells = found.get(name, StoredCells([], [], [], []))
+        names += [name] * (len(cells.rows) + 1)
+        rows += [None, *cells.rows]
+        columns += [None, *cells.columns]
+        types += [OK if name in found else fault, *cells.types]
+        texts += [None if name in found else detail, *cells.texts]
+    return pa.record_batch([names, rows, columns, types, texts], _STORED)
 
 
 def _typed(stored: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ def _typed(stored: DataFrame) -> DataFrame:
         .when((F.col("kind") != "error") & ~text.isin(*NULL_TOKENS), text)
     )
     dated = stored.withColumn("moment", _moment(stored_type, text))
-    return dated.withColumn("kind", kind).withColumn("value", value).drop("moment")
+    return dated.withColumn("kind", kind).withColumn("value", once(value)).drop("moment")
 
 
 def _moment(stored_type: Column, text: Column) -> Column:

@@ -16,7 +16,7 @@ def maintain_coverage(files: DataFrame, checkpoint: str, output: str) -> DataFra
 
     def apply(batch: DataFrame, tag: str | None) -> None:
         spans.merge(coverage.held_days(batch), lambda rows: chain_spans(rows, ["folder_id"]), tag)
-        summary.summarize(spans, coverage.coverage_summary)
+        summary.follow(spans, coverage.coverage_summary)
 
     return catch_up(files.select("folder_id", "file_name"), checkpoint, apply, summary)
 

@@ -24,7 +24,7 @@ def maintain_weekly_fuel_cost(
 
     def apply(batch: DataFrame, tag: str | None) -> None:
         days.merge(batch, history.current_plants, tag)
-        weeks.summarize(days, lambda plants: generation.weekly_fuel_cost(plants, known_stations))
+        weeks.follow(days, lambda plants: generation.weekly_fuel_cost(plants, known_stations))
 
     records = history.keyed(plant_history, "power_plant_name")
     records = records.select(*history.PLANT_DAY, "loaded_at", "file_id", "col_idx", "energy_kwh", "fuel_cost")
@@ -44,7 +44,7 @@ def maintain_shortage_episodes(area_history: DataFrame, checkpoint: str, output:
     def apply(batch: DataFrame, tag: str | None) -> None:
         alerts = as_spans(batch.groupBy(*history.AREA_DAY).agg(worst), "report_date")
         spans.merge(alerts, lambda rows: chain_spans(rows, history.AREA, worst), tag)
-        episodes.summarize(
+        episodes.follow(
             spans, lambda rows: chain_spans(rows, history.AREA, alert_days, worst, max_step=EPISODE_STEP_DAYS)
         )
 
@@ -75,7 +75,7 @@ def maintain_report_matches(area_history: DataFrame, plant_history: DataFrame, c
 
     def apply(batch: DataFrame, tag: str | None) -> None:
         seen.merge(batch, lambda rows: rows.distinct(), tag)
-        matches.summarize(seen, match)
+        matches.follow(seen, match)
 
     both = union_by_name(
         history.keyed(area_history, "area").select(*report, "row_idx", "supply"),

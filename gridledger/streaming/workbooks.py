@@ -9,37 +9,27 @@ from gridledger.layout import STANDARD, STATION_ATTRIBUTES, ReportLayout
 from gridledger.operators import extraction, history, validation
 from gridledger.operators.keys import spread, union_by_name
 from gridledger.operators.registry import STATION
-from gridledger.session import run_together
 from gridledger.sources.storage import cached
 from gridledger.sources.versioned import VersionedTable, by_bucket, by_month
-from gridledger.sources.workbooks import OK, cells_of, decode_workbooks, rejects_of
+from gridledger.sources.workbooks import OK, decode_workbooks, rejects_of
 from gridledger.streaming.runner import catch_up
 
 
 def ingest_cells(workbooks: DataFrame, checkpoint: str, output: str, layout: ReportLayout = STANDARD) -> DataFrame:
-    """Append new workbooks to ``cells``, ``rejects`` and ``ingested_files``; return what is stored per file."""
-    spark = workbooks.sparkSession
-    cells, rejects, files = (VersionedTable(spark, f"{output}/{name}") for name in ("cells", "rejects", "ingested_files"))
+    """Append new workbooks to the ``cells`` and ``rejects`` tables, and return what is stored for each file."""
+    cells, rejects = (VersionedTable(workbooks.sparkSession, f"{output}/{name}") for name in ("cells", "rejects"))
     sheets = {"forecast_cells": layout.areas.sheet, "generation_cells": layout.plants.sheet}
 
-    def store_content(batch: DataFrame, tag: str | None) -> None:
-        contents = spread(batch, "file_id").select("file_id", "grid_id", "content")
-        with cached(decode_workbooks(contents, [*sheets.values(), layout.stations.sheet])) as decoded:
-            cells.append(cells_of(decoded), tag)
-            rejects.append(rejects_of(decoded), tag)
-
     def apply(batch: DataFrame, tag: str | None) -> None:
-        run_together(spark, lambda: store_content(batch, tag), lambda: files.append(batch.drop("content"), tag))
+        cells.append(decode_workbooks(spread(batch, "file_id"), [*sheets.values(), layout.stations.sheet]), tag)
+        rejects.follow(cells, rejects_of)
 
-    stored = union_by_name(
-        catch_up(workbooks, checkpoint, apply, files).select("file_id"),
-        rejects.read().select("file_id", "reason"),
-        cells.read().groupBy("file_id", "sheet").count(),
-    )
-    counts = [
-        F.sum(F.when(F.col("sheet") == sheet, F.col("count")).otherwise(0)).alias(name) for name, sheet in sheets.items()
-    ]
-    return stored.groupBy("file_id").agg(F.coalesce(F.max("reason"), F.lit(OK)).alias("status"), *counts)
+    stored = catch_up(workbooks.select("file_id", "grid_id", "content"), checkpoint, apply, cells)
+    # Status rows have no index, so a sheet without cells counts 0 rather than going missing.
+    per_sheet = stored.groupBy("file_id", "sheet").agg(F.count("row_idx").alias("cells"))
+    counts = [F.sum(F.when(F.col("sheet") == sheet, F.col("cells"))).alias(name) for name, sheet in sheets.items()]
+    status = F.coalesce(F.max("reason"), F.lit(OK)).alias("status")
+    return union_by_name(per_sheet, rejects.read()).groupBy("file_id").agg(status, *counts)
 
 
 def maintain_area_demand(
@@ -48,11 +38,11 @@ def maintain_area_demand(
     """Keep ``area_demand`` at the latest reported demand and supply of each area and day."""
     table = VersionedTable(workbooks.sparkSession, f"{output}/area_demand", by_month("report_date"))
 
-    def merge(cells: DataFrame, tag: str | None) -> None:
-        rows = history.keyed(extraction.area_rows(cells.drop("file_name"), layout.areas), "area")
+    def merge(lines: DataFrame, tag: str | None) -> None:
+        rows = history.keyed(extraction.area_rows_from(lines, layout.areas), "area").drop("file_name")
         table.merge(rows, history.latest_area_issues, tag)
 
-    apply = _decoding(validation.area_intake(layout), layout, merge, f"{output}/area_demand_skipped")
+    apply = _decoding(validation.area_intake(layout), merge, f"{output}/area_demand_skipped")
     return catch_up(workbooks, checkpoint, apply, table).select(*history.AREA_DAY, "demand", "supply", "file_id")
 
 
@@ -66,23 +56,23 @@ def maintain_station_registry(
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*STATION).agg(earliest, F.sum("files").alias("files")).select(*STATION, "earliest.*", "files")
 
-    def merge(cells: DataFrame, tag: str | None) -> None:
-        per_file = extraction.station_rows(cells, layout.stations).groupBy("file_id", *STATION).agg(earliest)
+    def merge(lines: DataFrame, tag: str | None) -> None:
+        per_file = extraction.station_rows_from(lines, layout.stations).groupBy("file_id", *STATION).agg(earliest)
         table.merge(per_file.select(*STATION, "earliest.*", F.lit(1).cast("bigint").alias("files")), combine, tag)
 
-    apply = _decoding(validation.registry_intake(layout), layout, merge, f"{output}/station_registry_skipped")
+    apply = _decoding(validation.registry_intake(layout), merge, f"{output}/station_registry_skipped")
     stations = catch_up(workbooks, checkpoint, apply, table)
     return stations.select(*STATION, *STATION_ATTRIBUTES, "file_id", "file_name", "files")
 
 
 def _decoding(
-    intake: validation.Intake, layout: ReportLayout, merge: Callable[[DataFrame, str | None], None], log_path: str
+    intake: validation.Intake, merge: Callable[[DataFrame, str | None], None], log_path: str
 ) -> Callable[[DataFrame, str | None], None]:
-    """A batch handler that decodes once, hands the cells to ``merge`` and logs the files it had to skip."""
+    """A batch handler that decodes once, hands the sheet table to ``merge`` and logs the files it had to skip."""
 
     def apply(batch: DataFrame, tag: str | None) -> None:
-        with cached(intake.needed_cells(validation.decode_for(batch, [intake], ["grid_id", "modified_at"]))) as decoded:
-            merge(cells_of(decoded), tag)
-            VersionedTable(batch.sparkSession, log_path).append(validation.skip_log(decoded, [intake], layout), tag)
+        with cached(validation.tabulate_for(batch, intake, ["grid_id", "modified_at"])) as lines:
+            merge(lines, tag)
+            VersionedTable(batch.sparkSession, log_path).append(validation.skip_log_from(lines, intake), tag)
 
     return apply

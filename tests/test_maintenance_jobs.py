@@ -62,12 +62,12 @@ def test_a_stop_between_registry_and_log_adds_and_logs_each_station_once(spark,
 
 def test_validation_keeps_every_replay_and_a_rerun_replaces_both_tables(spark, tmp_path):
     record = (1, 1, 1, day(0), "Alpha", *[1.0] * 6, moment())
+    tables = tmp_path / "validated_plant_records"
     counts = history.validate_plant_history(table(spark, "plant_history", [record] * 25_001), str(tmp_path))
     assert rows_of(counts) == [(1, "clean", 1, 1), (1, "replayed", 25_000, 1)]
-    assert spark.read.parquet(str(tmp_path / "quarantined_plant_records")).count() == 25_000
+    assert rows_of(spark.read.parquet(str(tables / "verdict=quarantined"))) == [(*record, "replayed")] * 25_000
     history.validate_plant_history(table(spark, "plant_history", [record]), str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path / "clean_plant_records"))) == [record]
-    assert spark.read.parquet(str(tmp_path / "quarantined_plant_records")).isEmpty()
+    assert rows_of(spark.read.parquet(str(tables))) == [(*record, "clean", "clean")]
 
 
 def test_batches_are_stored_with_their_own_columns_and_matched_by_name(spark, tmp_path):

@@ -61,25 +61,25 @@ def test_a_stop_before_the_manifest_leaves_the_old_table(open_table, readings, m
     assert rows_of(open_table().read(), "value") == [(2,), (2,)]
 
 
-def test_a_repeated_tag_is_applied_once(open_table, readings):
+def test_a_repeated_tag_is_applied_once(spark, tmp_path, readings):
     for tag in ("first", "first", "second"):
-        open_table().append(readings((0, 1)), tag)
-    assert open_table().read().count() == 2
+        VersionedTable(spark, str(tmp_path)).append(readings((0, 1)), tag)
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 2
 
 
 def test_a_second_writer_is_refused(open_table, readings):
     one, another = open_table(), open_table()
-    one.append(readings((0, 1)))
+    one.create(readings((0, 1)))
     with pytest.raises(FileExistsError):
-        another.append(readings((0, 2)))
+        another.create(readings((0, 2)))
 
 
 def test_a_summary_catches_up_with_several_changes(open_table, readings):
     for batch in ([(0, 1), (70, 1)], [(0, 2)], [(40, 3)]):
-        open_table().append(readings(*batch))
+        open_table().merge(readings(*batch), lambda rows: rows)
         if len(batch) == 2:
-            open_table("summary").summarize(open_table(), highest)
-    open_table("summary").summarize(open_table(), highest)
+            open_table("summary").follow(open_table(), highest)
+    open_table("summary").follow(open_table(), highest)
     assert rows_of(open_table("summary").read()) == [(day(0), 2), (day(40), 3), (day(70), 1)]
 
 
