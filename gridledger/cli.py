@@ -21,6 +21,8 @@ from gridledger.streaming.workbooks import ingest_cells
 
 _OVERRIDES_CSV = "override_id bigint, file_name string, target string"
 
+_Option = Callable[[argparse.ArgumentParser], object]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result."""
@@ -32,10 +34,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridledger", description="Turn power-grid reports into tables with Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def option(flag: str, **settings) -> Callable[[argparse.ArgumentParser], object]:
+    def option(flag: str, **settings) -> _Option:
         return lambda command: command.add_argument(flag, **settings)
 
-    def command(name: str, job: Callable[..., DataFrame], *options: Callable[[argparse.ArgumentParser], object]) -> None:
+    def command(name: str, job: Callable[..., DataFrame], *options: _Option) -> None:
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(job=job)
@@ -46,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     source = option("--archive", required=True, help="a folder of reports, a pattern of folders, a file or a table")
     data_dir = option("--data-dir", required=True, help="folder of the input tables")
     pages = option("--pages", required=True, help="Parquet table of fetched listing pages")
-    since = option("--start-date", type=date.fromisoformat, default=DEFAULT_START_DATE, help="first day of generation data")
+    since = option("--start-date", type=date.fromisoformat, default=DEFAULT_START_DATE, help="first generation file")
     overrides = option("--overrides", help="Parquet table, or CSV headed override_id,file_name,target")
     raw = option("--raw", dest="typed", action="store_false", help="keep figures as found instead of as numbers")
     start = option("--start", type=date.fromisoformat, required=True, help="first day to forecast")

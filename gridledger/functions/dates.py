@@ -1,6 +1,6 @@
 """Reading dates from file names and cells. A day that is not in the years 1 to 9999 gives null."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,6 +90,13 @@ def date_spine(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.explode(F.sequence(start, end))
 
 
+def days_from(start: date, days: int) -> Column:
+    """A generator of one row for each of ``days`` days from ``start`` on."""
+    if days < 1:
+        raise ValueError(f"the number of days must be at least 1, not {days}")
+    return date_spine(day_literal(start), day_literal(start + timedelta(days - 1)))
+
+
 def _rearranged(text: ColumnOrName, pattern: str, template: str) -> Column:
     return F.regexp_replace(first_match(text, pattern), pattern, template)
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from gridledger.functions.columns import ColumnOrName
 
 # The characters with Unicode's White_Space property, as a list and as a pattern.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+_SPACE_CODES = (
+    *range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _SPACE_CODES))
 SPACE = r"\p{IsWhite_Space}"
 
 UNKNOWN_FUEL = "unknown"

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.dates import date_spine, day_literal
+from gridledger.functions.dates import day_literal, days_from
 from gridledger.operators.groups import apply_per_group
 from gridledger.operators.history import AREA, AREA_DAY
 from gridledger.session import ship_with_tasks
@@ -34,6 +34,8 @@ _REWEIGHTINGS = 3
 _PERSISTENCE, _MEMORY = 0.85, 0.7
 # Half the width of an 80% range in standard deviations, and a standard deviation in median deviations.
 _Z_80, _SIGMA_PER_MAD = 1.2816, 1.4826
+# This many days ahead, a forecast's error variance is twice that of the residuals.
+_VARIANCE_DOUBLING_DAYS = 45
 
 _MODEL_SCHEMA = """
     grid_id bigint, area string, readings bigint, last_date date, level double, trend double, wave array<double>,
@@ -43,13 +45,13 @@ _MODEL_SCHEMA = """
 def fit(areas: DataFrame, before: date) -> DataFrame:
     """Coefficients for each area that has at least ``MIN_READINGS`` positive demands before the given day."""
     readings = areas.where((F.col("demand") > 0) & (F.col("report_date") < day_literal(before)))
-    return apply_per_group(readings.select(*AREA_DAY, "demand"), AREA, _fit_series, _MODEL_SCHEMA, order=["report_date"])
+    readings = readings.select(*AREA_DAY, "demand")
+    return apply_per_group(readings, AREA, _fit_series, _MODEL_SCHEMA, order=["report_date"])
 
 
 def forecast(model: DataFrame, start: date, days: int) -> DataFrame:
     """Each modelled area's ``forecast`` and its 80% range for ``days`` days from ``start``."""
-    first = day_literal(start)
-    horizon = model.withColumn("forecast_date", date_spine(first, F.date_add(first, days - 1)))
+    horizon = model.withColumn("forecast_date", days_from(start, days))
     return horizon.select(*AREA, "forecast_date", "readings", *_prediction("forecast_date"))
 
 
@@ -77,10 +79,11 @@ def _prediction(day: str) -> list[Column]:
     terms = [function(angle * harmonic) for harmonic in _HARMONICS for function in (F.sin, F.cos)]
     wave = sum(F.col("wave")[index] * term for index, term in enumerate(terms))
     fading = F.pow(F.lit(_PERSISTENCE), ahead)
-    # The trend is not followed for more than a year past the data.
-    trend = F.col("trend") * F.least(ahead / _YEAR, F.lit(1.0))
+    # Neither the trend nor the range keeps growing for more than a year past the data.
+    reach = F.least(ahead, F.lit(_YEAR))
+    trend = F.col("trend") * reach / _YEAR
     middle = F.col("level") + trend + wave + F.get("weekday_effects", F.weekday(day)) + F.col("departure") * fading
-    margin = F.col("spread") * _Z_80
+    margin = F.col("spread") * _Z_80 * F.sqrt(1 + reach / _VARIANCE_DOUBLING_DAYS)
     return [F.exp(middle).alias("forecast"), F.exp(middle - margin).alias("low"), F.exp(middle + margin).alias("high")]
 
 
@@ -110,7 +113,8 @@ def _fit_series(series: pa.RecordBatch) -> pa.RecordBatch | None:
         "spread": np.median(np.abs(residuals)) * _SIGMA_PER_MAD * optimism,
         "latest_by_weekday": [latest.get(weekday, demand[-1]) for weekday in range(7)],
     }
-    return pa.record_batch({name: series[name][:1] for name in AREA} | {name: [value] for name, value in learned.items()})
+    area = {name: series[name][:1] for name in AREA}
+    return pa.record_batch(area | {name: [value] for name, value in learned.items()})
 
 
 def _robust_ridge(design: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,27 +1,28 @@
 """Forecasting how much of each fuel a grid will burn.
 
-Use drifts back from its most recent level to its usual one, as outages end, and follows the grid's weekly
-demand pattern as far as it did in the past. Levels are medians, so tenfold slips do not move them.
+Use drifts back from its latest level to its usual one, as outages end, and follows the grid's weekly
+demand pattern as far as it did in the past. Learning sees no use above twice the long-run median, so a
+tenfold slip cannot lift a forecast.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.dates import date_spine, day_literal
+from gridledger.functions.dates import day_literal, days_from
 from gridledger.operators.generation import daily_fuel_use
 from gridledger.operators.history import AREA
 
 FUEL = ("grid_id", "fuel")
 MIN_USES = 28
 
-# How many of the latest uses make the recent level, the baseline and the usual level.
-_RECENT_USES, _BASELINE_USES, _USUAL_USES = 3, 28, 84
-# The share of the recent departure that is left after one day.
-_PERSISTENCE = 0.8
+# How many of the latest uses make the usual level, and how many the long-run median.
+_USUAL_USES, _LONG_RUN_USES = 28, 84
+# The share of the latest departure that is more than noise, and the share of that left after each day.
+_SIGNAL, _PERSISTENCE = 0.6, 0.8
 # Pulls the sensitivity to demand towards 0 where the weekly pattern is too faint to measure it.
-_SENSITIVITY_PENALTY = 0.05
+_SENSITIVITY_PENALTY = 0.5
 
 
 def fuel_uses(plants: DataFrame, registry: DataFrame, rates: DataFrame) -> DataFrame:
@@ -30,37 +31,39 @@ def fuel_uses(plants: DataFrame, registry: DataFrame, rates: DataFrame) -> DataF
 
 
 def weekly_demand_pattern(areas: DataFrame, before: date) -> DataFrame:
-    """Per grid, the ``swings``: by what share demand lies above its usual level on each weekday, Monday being 0."""
+    """Per grid, seven ``swings`` from Monday on: by what share demand lies above its usual level on that weekday."""
     readings = areas.where((F.col("demand") > 0) & (F.col("report_date") < day_literal(before)))
     swing = F.ln(F.col("demand") / F.median("demand").over(Window.partitionBy(*AREA)))
     plausible = readings.withColumn("swing", swing).where("abs(swing) < ln(2)")
-    weekdays = plausible.groupBy("grid_id", F.weekday("report_date").alias("weekday")).agg(F.avg("swing").alias("swing"))
-    return weekdays.groupBy("grid_id").agg(F.map_from_entries(F.collect_list(F.struct("weekday", "swing"))).alias("swings"))
+    swings = [F.avg(F.when(F.weekday("report_date") == weekday, F.col("swing"))) for weekday in range(7)]
+    return plausible.groupBy("grid_id").agg(F.array(swings).alias("swings"))
 
 
 def fit(uses: DataFrame, demand_pattern: DataFrame, before: date) -> DataFrame:
     """Levels and sensitivity to demand for each grid and fuel with at least ``MIN_USES`` uses before the given day."""
-    latest_first = Window.partitionBy(*FUEL).orderBy(F.desc("report_date"))
 
-    def latest(count: int):
-        return F.when(F.col("age") <= count, F.col("fuel_used"))
+    def latest(count: int, column: str) -> Column:
+        return F.when(F.col("age") <= count, F.col(column))
 
+    series = Window.partitionBy(*FUEL)
     past = (
         uses.where(F.col("report_date") < day_literal(before))
         .join(demand_pattern, "grid_id", "left")
-        .withColumn("age", F.row_number().over(latest_first))
-        .withColumn("usual", F.median(latest(_USUAL_USES)).over(Window.partitionBy(*FUEL)))
+        .withColumn("age", F.row_number().over(series.orderBy(F.desc("report_date"))))
+        .withColumn("long_run", F.median(latest(_LONG_RUN_USES, "fuel_used")).over(series))
+        .withColumn("believed", F.least("fuel_used", F.col("long_run") * 2))
     )
-    departure = F.try_divide("fuel_used", "usual") - 1
-    departure, swing = F.when(F.abs(departure) < 0.5, departure), F.col("swings")[F.weekday("report_date")]
-    sensitivity = F.regr_sxy(departure, swing) / (F.regr_sxx(departure, swing) + _SENSITIVITY_PENALTY)
+    departure = F.try_divide("believed", "long_run") - 1
+    swing = F.get("swings", F.weekday("report_date"))
+    usual = latest(_USUAL_USES, "believed")
     model = past.groupBy(*FUEL).agg(
         F.count("*").alias("uses"),
         F.max("report_date").alias("last_date"),
-        F.avg(latest(_BASELINE_USES)).alias("baseline"),
-        F.first("usual").alias("usual"),
-        F.median(latest(_RECENT_USES)).alias("recent"),
-        sensitivity.alias("sensitivity"),
+        F.avg(latest(_USUAL_USES, "fuel_used")).alias("baseline"),
+        # Halfway between a typical day and an average one, which includes outages.
+        ((F.median(usual) + F.avg(usual)) / 2).alias("usual"),
+        F.max(latest(1, "believed")).alias("last_use"),
+        (F.regr_sxy(departure, swing) / (F.regr_sxx(departure, swing) + _SENSITIVITY_PENALTY)).alias("sensitivity"),
         F.first("swings").alias("swings"),
     )
     return model.where(F.col("uses") >= MIN_USES)
@@ -68,9 +71,8 @@ def fit(uses: DataFrame, demand_pattern: DataFrame, before: date) -> DataFrame:
 
 def forecast(model: DataFrame, start: date, days: int) -> DataFrame:
     """The ``forecast`` and the plain-average ``baseline`` of each grid and fuel for ``days`` days from ``start``."""
-    first = day_literal(start)
-    fading = F.pow(F.lit(_PERSISTENCE), F.datediff("forecast_date", "last_date"))
-    level = F.col("usual") + (F.col("recent") - F.col("usual")) * fading
-    weekly = 1 + F.zeroifnull(F.col("sensitivity") * F.col("swings")[F.weekday("forecast_date")])
-    horizon = model.withColumn("forecast_date", date_spine(first, F.date_add(first, days - 1)))
+    fading = _SIGNAL * F.pow(F.lit(_PERSISTENCE), F.datediff("forecast_date", "last_date"))
+    level = F.col("usual") + (F.col("last_use") - F.col("usual")) * fading
+    weekly = 1 + F.zeroifnull(F.col("sensitivity") * F.get("swings", F.weekday("forecast_date")))
+    horizon = model.withColumn("forecast_date", days_from(start, days))
     return horizon.select(*FUEL, "forecast_date", "baseline", F.greatest(level * weekly, F.lit(0.0)).alias("forecast"))

@@ -1,61 +1,20 @@
-"""Checks of decoded reports against themselves, their names and each other."""
+"""Checks of each decoded report against itself and its name."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.columns import once
-from gridledger.functions.dates import cell_date, date_from_name
+from gridledger.functions.dates import date_from_name
 from gridledger.functions.names import canonical_file_name
 from gridledger.functions.text import is_total, number
 from gridledger.layout import AREA_FIELDS, AREA_MEASURES, CAPACITIES, PLANT_MEASURES, STANDARD, ReportLayout
 from gridledger.operators import extraction
-from gridledger.operators.history import keyed
-from gridledger.operators.keys import latest_per_key, salt, union_by_name
-from gridledger.operators.ordering import slice_in_order, with_previous
-from gridledger.operators.registry import STATION, daily_sightings, dated_sightings
+from gridledger.operators.outlines import report_outlines
 from gridledger.operators.sheets import as_numbers
-from gridledger.operators.validation import sheet_outlines
-from gridledger.sources.storage import materialize
 
 # Printed figures that differ by less than this many MW agree.
 TOLERANCE = 0.01
 
-_ARRIVAL = ("modified_at", "file_id")
-
-
-def report_outlines(cells: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
-    """One row per file: the shape of its two sheets and the date on each. What is absent is null."""
-
-    def on_sheet(sheet: str, name: str):
-        return F.max(F.when(F.col("sheet") == sheet, F.col(name)))
-
-    areas, plants = layout.areas.sheet, layout.plants.sheet
-    return (
-        sheet_outlines(cells, layout)
-        .groupBy("file_id")
-        .agg(
-            on_sheet(areas, "width").alias("forecast_width"),
-            on_sheet(areas, "anchor_row").alias("anchor_row"),
-            on_sheet(areas, "date_row").alias("date_row"),
-            on_sheet(plants, "height").alias("generation_height"),
-            on_sheet(areas, "report_date").alias("area_date"),
-            on_sheet(plants, "plant_date").alias("plant_date"),
-        )
-    )
-
-
-def layout_changes(cells: DataFrame, files: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
-    """Each folder's first report, and every report whose layout differs from the one that arrived before it."""
-    shape = F.struct("forecast_width", "anchor_row", "date_row", "generation_height").alias("shape")
-    reports = report_outlines(cells, layout).join(files, "file_id")
-    reports = reports.select("folder_id", *_ARRIVAL, F.struct("file_id", shape).alias("report"))
-    sliced = slice_in_order(reports, "folder_id", *_ARRIVAL)
-    return (
-        with_previous(sliced, ["folder_id"], _ARRIVAL, "report", "previous")
-        .where("report.shape IS DISTINCT FROM previous.shape")
-        .select("file_id", "folder_id", F.col("previous.file_id").alias("previous_file_id"), "report.shape.*")
-    )
-
 
 def check_report_dates(cells: DataFrame, tidy_files: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
     """Compare each report's name with the dates inside it. A report is named after the day that follows its own."""
@@ -75,30 +34,6 @@ def check_report_dates(cells: DataFrame, tidy_files: DataFrame, layout: ReportLa
     )
 
 
-def revision_changes(cells: DataFrame, files: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
-    """The cells that changed each time a folder received another report for the same day."""
-    day = ["folder_id", "report_date"]
-    dates = cells.where(extraction.is_plant_date_cell(layout.plants))
-    dates = dates.select("file_id", once(cell_date("value")).alias("report_date")).dropna()
-    issues = slice_in_order(dates.join(files, "file_id").select(*day, *_ARRIVAL), *day, *_ARRIVAL)
-    pairs = with_previous(issues, day, _ARRIVAL, "file_id", "previous_file_id").dropna()
-    revision = ["file_id", "previous_file_id", "report_date"]
-    # Once stored, the few reissued files have a known size, so Spark can keep all other cells out of the shuffle.
-    sides = materialize(pairs.select(*revision, F.explode(F.array("file_id", "previous_file_id")).alias("side")))
-    is_new = F.col("side") == F.col("file_id")
-    return (
-        cells.withColumnRenamed("file_id", "side")
-        .where("value IS NOT NULL")
-        .join(sides, "side")
-        .groupBy("file_id", "sheet", "row_idx", "col_idx", "previous_file_id", "report_date")
-        .agg(
-            F.max(F.when(~is_new, F.col("value"))).alias("old_value"),
-            F.max(F.when(is_new, F.col("value"))).alias("new_value"),
-        )
-        .where("old_value IS DISTINCT FROM new_value")
-    )
-
-
 def untyped_plant_records(cells: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
     """Plant records as found, with a count of the measures that reading them as numbers would lose."""
     records = extraction.plant_records(cells, layout.plants, typed=False).withColumnRenamed("report_date", "date_text")
@@ -140,77 +75,3 @@ def check_load_shed(area_rows: DataFrame) -> DataFrame:
     )
     rows = area_rows.select(once(F.struct("file_id", "row_idx", "report_date", *AREA_FIELDS)).alias("row"))
     return rows.select("row.*").withColumn("finding", finding).where("finding IS NOT NULL")
-
-
-def reserve_margins(area_rows: DataFrame, station_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Available capacity against demand per grid and day, both from each folder's latest usable report."""
-    demand = keyed(area_rows, "area").where("demand > 0").groupBy("file_id", "grid_id", "report_date")
-    demand = demand.agg(F.sum("demand").alias("demand"))
-    available = F.sum(F.greatest("present_capacity", F.lit(0.0))).alias("present_capacity")
-    reports = demand.join(station_rows.groupBy("file_id").agg(available), "file_id", "left")
-    reports = reports.join(files.select("folder_id", *_ARRIVAL), "file_id")
-    return (
-        latest_per_key(reports, ["folder_id", "report_date"], *_ARRIVAL)
-        .groupBy("grid_id", "report_date")
-        .agg(
-            F.count("*").alias("reports"),
-            F.sum("demand").alias("demand"),
-            F.zeroifnull(F.sum("present_capacity")).alias("present_capacity"),
-        )
-        .withColumn("cover", F.col("present_capacity") / F.col("demand"))
-    )
-
-
-def peaks_over_capacity(plant_records: DataFrame, station_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The plant records whose peak exceeds the capacity last declared for that station on or before their day.
-
-    This is an as-of join. Declarations and the distinct days asked about meet on one timeline per station,
-    which the calendar bounds; the records, of which a day may have any number, join the answers under a salt.
-    """
-    listed = keyed(plant_records, "power_plant_name").join(files, "file_id", "left_semi")
-    records = listed.select(
-        "file_id",
-        "col_idx",
-        "grid_id",
-        "power_plant_name",
-        "report_date",
-        F.greatest("day_peak", "evening_peak").alias("peak"),
-        salt(plant_records, "file_id").alias("salt"),
-    )
-    records = materialize(records).where("peak IS NOT NULL")
-    question = ["grid_id", "power_plant_name", "report_date", "salt"]
-    declared = daily_sightings(dated_sightings(station_rows, files).where("present_capacity IS NOT NULL"))
-    declaration = F.struct("present_capacity", F.col("file_date").alias("declared_on"))
-    declared = declared.select(*STATION, "file_date", declaration).toDF(*question[:3], "declaration")
-    timeline = Window.partitionBy("grid_id", "power_plant_name").orderBy("report_date")
-    answers = union_by_name(records.select(question).distinct(), declared)
-    answers = answers.withColumn("declaration", F.last("declaration", ignorenulls=True).over(timeline))
-    exceeding = records.join(answers, question).where("peak > declaration.present_capacity")
-    return exceeding.select(*records.drop("salt").columns, "declaration.*")
-
-
-def profile_cells(cells: DataFrame) -> DataFrame:
-    """What each grid puts into each sheet, by kind of cell. Each distinct value is parsed only once."""
-    group = ["grid_id", "sheet", "kind"]
-    values = cells.groupBy(*group, "value").count().withColumn("number", number("value"))
-
-    def cells_where(condition: str):
-        return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
-
-    files = cells.groupBy(*group).agg(F.count("*").alias("cells"), F.count_distinct("file_id").alias("files"))
-    profile = values.groupBy(*group).agg(
-        cells_where("value IS NULL").alias("null_values"),
-        F.count("value").alias("distinct_values"),
-        cells_where("number IS NOT NULL").alias("numeric_values"),
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
-        F.max(F.length("value")).alias("max_length"),
-    )
-    return files.join(profile, group)
-
-
-def frequent_texts(cells: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The texts that make up at least ``min_share`` of all text cells, counted exactly."""
-    counts = cells.where("kind = 'text' AND value IS NOT NULL").groupBy("value").agg(F.count("*").alias("occurrences"))
-    counts = counts.withColumn("total", counts.agg(F.sum("occurrences")).scalar())
-    return counts.where(F.col("occurrences") / F.col("total") >= min_share)

@@ -82,11 +82,15 @@ def name_readings(files: DataFrame) -> DataFrame:
 
 def audit_overrides(overrides: DataFrame, files: DataFrame) -> DataFrame:
     """What each hand-entered correction really does, so that stale and mistaken ones can be cleaned up."""
-    in_force = latest_per_key(overrides, _NAME_IN_FOLDER, "override_id").select("override_id", F.lit(1).alias("in_force"))
+
+    def held_as(name: str) -> DataFrame:
+        return files.select("folder_id", F.col("file_name").alias(name), F.lit(True).alias(f"{name}_held"))
+
+    latest = latest_per_key(overrides, _NAME_IN_FOLDER, "override_id")
     target_date = date_from_name("target")
     finding = (
         F.when(F.col("in_force").isNull(), "overruled")
-        .when(F.col("file_held").isNull(), "unused")
+        .when(F.col("file_name_held").isNull(), "unused")
         .when(names.is_canonical_name("file_name"), "ignored")
         .when(~names.is_canonical_name("target") | target_date.isNull(), "bad_target")
         .when(F.col("target_held").isNotNull(), "target_held")
@@ -94,11 +98,10 @@ def audit_overrides(overrides: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("parsed_date") == target_date, "same_date")
         .otherwise("needed")
     )
-    held = files.select(*_NAME_IN_FOLDER, "file_id")
     return (
-        overrides.join(in_force, "override_id", "left")
-        .join(held.toDF("folder_id", "file_name", "file_held"), _NAME_IN_FOLDER, "left")
-        .join(held.toDF("folder_id", "target", "target_held"), ["folder_id", "target"], "left")
+        overrides.join(latest.select("override_id", F.lit(True).alias("in_force")), "override_id", "left")
+        .join(held_as("file_name"), _NAME_IN_FOLDER, "left")
+        .join(held_as("target"), ["folder_id", "target"], "left")
         .withColumn("parsed_date", date_from_messy_name("file_name"))
         .select("override_id", "folder_id", "file_name", "target", "parsed_date", finding.alias("finding"))
     )
@@ -107,8 +110,9 @@ def audit_overrides(overrides: DataFrame, files: DataFrame) -> DataFrame:
 def audit_copies(files: DataFrame) -> DataFrame:
     """Each numbered copy beside its original, to show which copies can be dropped without loss."""
     copies = files.where(names.is_copy_name("file_name")).withColumn("original_name", names.original_name("file_name"))
-    originals = files.select(*_NAME_IN_FOLDER, "file_id", "size_bytes")
-    originals = originals.toDF("folder_id", "original_name", "original_file_id", "original_size")
+    originals = files.selectExpr(
+        "folder_id", "file_name AS original_name", "file_id AS original_file_id", "size_bytes AS original_size"
+    )
     finding = (
         F.when(F.col("original_file_id").isNull(), "no_original")
         .when(F.col("size_bytes") == F.col("original_size"), "same_size")

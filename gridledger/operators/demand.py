@@ -160,9 +160,12 @@ def outliers(areas: DataFrame, radius: int = 14, min_neighbours: int = 7, factor
     blocks = blocks.withColumn("nearby", F.flatten(nearby))
     uneven = blocks.where(F.array_max("nearby.demand") > F.array_min("nearby.demand") * factor)
     around = F.filter("nearby", lambda other: F.abs(F.datediff(other["report_date"], "report_date")).between(1, radius))
-    readings = uneven.select(*AREA, "nearby", F.inline("own")).withColumn("around", once(F.sort_array(around["demand"])))
-    judged = readings.select(
-        *AREA_DAY, "demand", _middle("around").alias("local_median"), F.size("around").cast("bigint").alias("neighbours")
+    readings = uneven.select(*AREA, "nearby", F.inline("own"))
+    judged = readings.withColumn("around", once(F.sort_array(around["demand"]))).select(
+        *AREA_DAY,
+        "demand",
+        _middle("around").alias("local_median"),
+        F.size("around").cast("bigint").alias("neighbours"),
     )
     median = F.col("local_median")
     direction = F.when(F.col("demand") > median * factor, "high").when(F.col("demand") < median / factor, "low")
@@ -193,7 +196,9 @@ def smooth(areas: DataFrame, level_gain: float = 0.2, weekday_gain: float = 0.1)
     return apply_per_group(readings, AREA, smooth_series, schema, order=["report_date"])
 
 
-def load_duration(areas: DataFrame, percents: Sequence[int] = LOAD_DURATION_PERCENTS, accuracy: int = 1000) -> DataFrame:
+def load_duration(
+    areas: DataFrame, percents: Sequence[int] = LOAD_DURATION_PERCENTS, accuracy: int = 1000
+) -> DataFrame:
     """Each grid's load-duration curve, from a mergeable sketch whose rank error is at most ``1 / accuracy``."""
     curve = F.percentile_approx("demand", [percent / 100 for percent in percents], accuracy)
     grids = areas.where("demand > 0").groupBy("grid_id").agg(F.count("*").alias("readings"), curve.alias("curve"))

@@ -33,9 +33,8 @@ def similar_reports(cells: DataFrame, threshold: float = 0.8, bands: int = 18, b
     proposes pairs of families, and each is then measured exactly. A pair of similarity ``s`` is found with
     probability ``1 - (1 - s ** band_size) ** bands``: by default 99.9% at 0.8, and always at 1.
     """
-    figures = cells.where("kind = 'number' AND value <> '0'").select(
-        "file_id", "grid_id", F.concat_ws(":", "row_idx", "col_idx", F.length("sheet"), "sheet", "value").alias("figure")
-    )
+    figure = F.concat_ws(":", "row_idx", "col_idx", F.length("sheet"), "sheet", "value").alias("figure")
+    figures = cells.where("kind = 'number' AND value <> '0'").select("file_id", "grid_id", figure)
     members = materialize(_signatures(figures, bands, band_size))
     families = members.groupBy("family").agg(
         F.min("file_id").alias("file_id"), F.count("*").alias("size"), F.first("buckets").alias("buckets")
@@ -57,7 +56,7 @@ def _signatures(figures: DataFrame, bands: int, band_size: int) -> DataFrame:
 def _candidates(families: DataFrame) -> DataFrame:
     """The pairs of families that share a bucket. A crowded bucket is paired up by many tasks."""
     entries = families.select(F.explode("buckets").alias("bucket"), "family", "file_id")
-    others = entries.toDF("bucket", "other_family", "other_file_id")
+    others = _as_other(entries, "family", "file_id")
     pairs = salted_join(entries, others, ["bucket"], "file_id").where("file_id < other_file_id")
     return pairs.drop("bucket").distinct()
 
@@ -66,7 +65,7 @@ def _measure(candidates: DataFrame, figures: DataFrame) -> DataFrame:
     """The exact similarity of each candidate pair. Only the figures of their files are gathered, file by file."""
     involved = candidates.select(F.explode(F.array("file_id", "other_file_id")).alias("file_id")).distinct()
     sets = figures.join(involved, "file_id", "left_semi").groupBy("file_id").agg(F.collect_list("figure").alias("set"))
-    pairs = candidates.join(sets, "file_id").join(sets.toDF("other_file_id", "other_set"), "other_file_id")
+    pairs = candidates.join(sets, "file_id").join(_as_other(sets, "file_id", "set"), "other_file_id")
     shared = F.size(F.array_intersect("set", "other_set"))
     similarity = shared / (F.size("set") + F.size("other_set") - shared)
     return pairs.select("family", "other_family", similarity.alias("similarity"))
@@ -75,7 +74,7 @@ def _measure(candidates: DataFrame, figures: DataFrame) -> DataFrame:
 def _member_pairs(family_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Spell pairs of families out as pairs of files, spreading a large family over many tasks."""
     one_side = salted_join(members.select("family", "file_id", "grid_id"), family_pairs, ["family"], "file_id")
-    others = members.select("family", "file_id").toDF("other_family", "other_file_id")
+    others = _as_other(members.select("family", "file_id"), "family", "file_id")
     return (
         salted_join(others, one_side, ["other_family"], "other_file_id")
         .where("family <> other_family OR file_id < other_file_id")
@@ -86,3 +85,7 @@ def _member_pairs(family_pairs: DataFrame, members: DataFrame) -> DataFrame:
             "similarity",
         )
     )
+
+
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})

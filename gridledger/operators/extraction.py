@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gridledger.functions.dates import cell_date
 from gridledger.functions.text import contains_any_case
 from gridledger.layout import (
-    AREA_FIELDS,
     AREA_MEASURES,
     CAPACITIES,
     PLANT_MEASURES,
@@ -34,11 +33,14 @@ def area_table(cells: DataFrame, layout: AreaLayout = STANDARD.areas) -> DataFra
     matters = (F.col("col_idx") >= layout.first_column) | may_be_area_date(layout) | is_caption | F.isnull("col_idx")
     rows = sheets.sheet_table(
         cells.where((F.col("sheet") == layout.sheet) & matters),
-        columns={**layout.columns, "report_date": layout.date_column},
-        phrases={"anchor_row": layout.anchor, "date_row": layout.date_marker},
+        columns={**layout.columns, "date_text": layout.date_column},
+        phrases={"is_anchor": layout.anchor, "is_date_row": layout.date_marker},
+    )
+    return (
+        rows.withColumns({"anchor_row": sheets.find_anchor("is_anchor"), "date_row": sheets.find_anchor("is_date_row")})
+        .withColumn("report_date", sheets.broadcast_cell(cell_date("date_text"), F.expr("row_idx = date_row")))
+        .drop("is_anchor", "is_date_row", "date_text")
     )
-    rows = rows.withColumns({name: sheets.find_anchor(name) for name in ("anchor_row", "date_row")})
-    return rows.withColumn("report_date", sheets.broadcast_cell(cell_date("report_date"), F.expr("row_idx = date_row")))
 
 
 def may_be_area_date(layout: AreaLayout = STANDARD.areas) -> Column:

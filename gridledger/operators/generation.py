@@ -74,11 +74,12 @@ def capacity_factors(plants: DataFrame, registry: DataFrame) -> DataFrame:
     months = _by_plant_and_month(plants.where("energy_kwh >= 0"))
     months = months.agg(F.count("*").alias("days"), F.sum("energy_kwh").alias("energy_kwh"))
     capacity = F.col("installed_capacity")
+    full_output = F.when(capacity > 0, capacity * KWH_PER_MW_DAY * F.col("days"))
     return with_registry_entry(months, registry).select(
         *months.columns,
         F.col("entry_id").isNotNull().alias("registered"),
         capacity,
-        F.when(capacity > 0, F.col("energy_kwh") / (capacity * KWH_PER_MW_DAY * F.col("days"))).alias("capacity_factor"),
+        (F.col("energy_kwh") / full_output).alias("capacity_factor"),
     )
 
 

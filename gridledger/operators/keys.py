@@ -35,7 +35,7 @@ def salt(rows: DataFrame, spread_by: str) -> Column:
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which no task gets all the ``rows`` of one key.
+    """An inner, left or anti join in which no task gets all the ``rows`` of one key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join key.
     Here ``other`` is repeated once per salt that its key really has, so rare keys cost nothing extra.

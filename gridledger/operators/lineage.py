@@ -2,7 +2,7 @@
 
 A *handover* is a zone's reporting day on which some names have gone and others are new. Stations are
 matched only within one handover, by capacity, output, area, fuel and name together. Names that differ
-only in case or white space count as one station, called a ``node`` here.
+only in case or white space count as one station, which is a ``node`` of the lineage graph.
 """
 
 import math
@@ -14,12 +14,12 @@ from gridledger.functions.text import UNKNOWN_FUEL, fuel_name, squeezed
 from gridledger.operators.graphs import connected_components
 from gridledger.operators.history import PLANT_DAY, keyed
 from gridledger.operators.keys import union_by_name
-from gridledger.operators.registry import registry_entries
+from gridledger.operators.registry import STATION, registry_entries
 from gridledger.operators.spellings import typo_links
-from gridledger.sources.storage import materialize
+from gridledger.sources.storage import materialize, materialize_all
 
-# Two capacities, or two typical outputs, agree if the smaller is at least this share of the larger.
-CAPACITY_AGREEMENT, OUTPUT_AGREEMENT = 0.9, 0.7
+# Two sizes agree if the smaller is at least this share of the larger.
+AGREEMENT = {"capacity": 0.9, "output": 0.7}
 # The least mean agreement of name, capacity, output and area at which two stations are taken as one.
 MIN_SCORE = 0.6
 # A day this far from a station's other days is taken for a typing slip, such as swapped day and month.
@@ -28,22 +28,20 @@ STRAY_DAYS = 7
 _NODE = ["grid_id", "node"]
 _ZONE = ["grid_id", "folder_id"]
 _HANDOVER = [*_ZONE, "changed_on"]
-_LINK = ["grid_id", "node", "other", "predecessor", "relation", "changed_on", "score"]
 
 
-def station_lineage(
-    plant_rows: DataFrame, station_rows: DataFrame, registry: DataFrame, files: DataFrame
-) -> DataFrame:
+def station_lineage(plant_rows: DataFrame, station_rows: DataFrame, registry: DataFrame, files: DataFrame) -> DataFrame:
     """Every plant name with its ``lineage``, a key shared by all names of one station through time.
 
     A name has one row per ``predecessor``, with the ``relation`` (``renamed``, ``split`` or ``merged``), the
     day of the change and a ``score`` up to 1; or one row with nulls there. Typos join a lineage too.
     """
-    profiles = materialize(station_profiles(plant_rows, station_rows, registry, files))
-    links = materialize(successions(profiles))
-    edges = links.select(*_NODE, "other").unionByName(typo_links(profiles.select(*_NODE)))
+    days, attributes = materialize_all(_station_days(plant_rows, files), _attributes(station_rows, registry))
+    stations = materialize(_lives(days).join(attributes, _NODE, "left"))
+    links, typos = materialize_all(_successions(stations), typo_links(stations.select(_NODE)))
+    components = connected_components(links.select(typos.columns).union(typos), ["grid_id"])
     return (
-        profiles.join(connected_components(edges, ["grid_id"]), _NODE, "left")
+        stations.join(components, _NODE, "left")
         .join(links, _NODE, "left")
         .select(
             "grid_id",
@@ -51,18 +49,24 @@ def station_lineage(
             F.coalesce("component", "node").alias("lineage"),
             "first_day",
             "last_day",
-            *_LINK[3:],
+            "predecessor",
+            "relation",
+            "changed_on",
+            "score",
         )
     )
 
 
-def station_profiles(plant_rows: DataFrame, station_rows: DataFrame, registry: DataFrame, files: DataFrame) -> DataFrame:
-    """Per station: its names, zone, life span, typical output and attributes, and the handovers at either end."""
-    rows = keyed(plant_rows, "power_plant_name").join(files.select("file_id", "folder_id"), "file_id", "left")
-    days = rows.groupBy(*PLANT_DAY).agg(
-        F.min("folder_id").alias("folder_id"), F.max(F.greatest("day_peak", "evening_peak")).alias("peak")
-    )
-    days = materialize(days.withColumn("node", squeezed("power_plant_name")))
+def _station_days(plant_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per name and day, with its peak and the folder that reported it."""
+    peak = F.max(F.greatest("day_peak", "evening_peak")).alias("peak")
+    days = keyed(plant_rows, "power_plant_name").groupBy(*PLANT_DAY).agg(peak, F.max("file_id").alias("file_id"))
+    located = days.join(files.select("file_id", "folder_id"), "file_id", "left").drop("file_id")
+    return located.withColumn("node", squeezed("power_plant_name"))
+
+
+def _lives(days: DataFrame) -> DataFrame:
+    """Per station: its names, zone, first and last day, typical output, and the zone's first day without it."""
     nearby = Window.partitionBy(*_NODE).orderBy(F.unix_date("report_date")).rangeBetween(-STRAY_DAYS, STRAY_DAYS)
     lives = (
         days.withColumn("steady_day", F.when(F.count("*").over(nearby) > 1, F.col("report_date")))
@@ -75,103 +79,108 @@ def station_profiles(plant_rows: DataFrame, station_rows: DataFrame, registry: D
             F.median(F.when(F.col("peak") > 0, F.col("peak"))).alias("output"),
         )
     )
-    next_day = F.lead("report_date").over(Window.partitionBy(*_ZONE).orderBy("report_date"))
-    calendar = days.select(*_ZONE, "report_date").distinct()
-    calendar = calendar.select(*_ZONE, F.col("report_date").alias("last_day"), next_day.alias("gone_on"))
-    return lives.join(calendar, [*_ZONE, "last_day"], "left").join(_attributes(station_rows, registry), _NODE, "left")
-
-
-def successions(profiles: DataFrame) -> DataFrame:
-    """Links from each new station (``node``) to those it succeeds (``other``). Renamings are settled first."""
-    traits = F.struct("node", F.array_min("names").alias("name"), "area", "fuel", "capacity", "output")
-    sides = F.array(
-        F.struct(F.lit(False).alias("is_new"), F.col("gone_on").alias("changed_on")),
-        F.struct(F.lit(True).alias("is_new"), F.col("first_day").alias("changed_on")),
-    )
-    events = profiles.select(*_ZONE, "node", traits.alias("station"), F.inline(sides)).dropna(subset=_HANDOVER)
-    renamings = materialize(_renamings(events))
-    settled = renamings.select("grid_id", F.stack(F.lit(2), "node", F.lit(True), "other", F.lit(False)))
-    unsettled = events.join(settled.toDF(*_NODE, "is_new"), [*_NODE, "is_new"], "left_anti")
-    return renamings.unionByName(_splits_and_mergers(unsettled))
+    zone_days = days.select(*_ZONE, F.col("report_date").alias("last_day")).distinct()
+    zone_days = zone_days.withColumn("gone_on", F.lead("last_day").over(Window.partitionBy(_ZONE).orderBy("last_day")))
+    return lives.join(zone_days, [*_ZONE, "last_day"], "left")
 
 
 def _attributes(station_rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """The area, fuel and capacity that reports and registry most often give each station."""
+    """Each station's area, fuel and capacity, from its commonest description in reports and registry that has one."""
     stated = union_by_name(station_rows.withColumnRenamed("area_below", "area"), registry_entries(registry))
+    descriptions = stated.groupBy(*STATION, "area", "fuel_type", "installed_capacity").count()
     values = {
         "area": F.col("area"),
         "fuel": F.nullif(fuel_name("fuel_type"), F.lit(UNKNOWN_FUEL)),
         "capacity": F.when(F.col("installed_capacity") > 0, F.col("installed_capacity")),
     }
-    usual = [F.mode(value, deterministic=True).alias(name) for name, value in values.items()]
-    return stated.groupBy("grid_id", squeezed("power_station").alias("node")).agg(*usual)
+    commonest = [
+        F.max_by(value, F.when(value.isNotNull(), F.struct("count", value))).alias(name)
+        for name, value in values.items()
+    ]
+    return descriptions.groupBy("grid_id", squeezed("power_station").alias("node")).agg(*commonest)
 
 
-def _renamings(events: DataFrame) -> DataFrame:
-    """Pair a gone and a new station that are each other's best match. Only those of a similar size ever meet."""
+def _successions(stations: DataFrame) -> DataFrame:
+    """Links from each new station (``node``) to those it succeeds (``other``). Renamings are settled first."""
+    station = F.struct("node", F.array_min("names").alias("name"), "area", "fuel", *AGREEMENT)
+    gone = stations.select(*_ZONE, F.col("gone_on").alias("changed_on"), "node", station.alias("old")).dropna()
+    arrived = stations.select(*_ZONE, F.col("first_day").alias("changed_on"), "node", station.alias("new")).dropna()
+    renamings = materialize(_renamings(gone, arrived))
+    gone = gone.join(renamings.select("grid_id", F.col("other").alias("node")), _NODE, "left_anti")
+    return renamings.union(_splits_and_mergers(gone, arrived.join(renamings, _NODE, "left_anti")))
+
 
-    def bands(*steps: int) -> Column:
-        keys = [
-            F.struct(F.lit(size), F.floor(F.ln(f"station.{size}") / -math.log(agreement)) + step)
-            for size, agreement in (("capacity", CAPACITY_AGREEMENT), ("output", OUTPUT_AGREEMENT))
+def _renamings(gone: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Pair a gone and a new station that are each other's best match.
+
+    Sizes that agree lie in the same or in adjacent bands of a log scale, so only those ever meet.
+    """
+
+    def in_bands(stations: DataFrame, side: str, steps: list[int]) -> DataFrame:
+        bands = [
+            F.struct(F.lit(size), F.floor(F.ln(f"{side}.{size}") / -math.log(share)) + step)
+            for size, share in AGREEMENT.items()
             for step in steps
         ]
-        return F.inline(F.array(keys)).alias("size", "band")
-
-    old = events.where("NOT is_new").select(*_HANDOVER, F.col("station").alias("old"), bands(-1, 0, 1))
-    new = events.where("is_new").select(*_HANDOVER, F.col("station").alias("new"), bands(0))
-    capacity, output = (_ratio(f"old.{size}", f"new.{size}") for size in ("capacity", "output"))
-    name = 1 - F.levenshtein("old.node", "new.node") / F.greatest(F.length("old.node"), F.length("new.node"))
-    evidence = [name, capacity, output, (F.col("old.area") == F.col("new.area")).cast("double")]
-    score = sum(map(F.zeroifnull, evidence)) / sum(item.isNotNull().cast("int") for item in evidence)
+        return stations.select(*_HANDOVER, side, F.inline(F.array(bands)).alias("size", "band"))
+
+    capacity, output = (_ratio("old", "new", size) for size in AGREEMENT)
+    name = 1 - F.try_divide(F.levenshtein("old.node", "new.node"), F.greatest(*map(F.length, ["old.node", "new.node"])))
+    evidence = [name, capacity, output, F.expr("double(old.area = new.area)")]
+    score = F.try_divide(sum(map(F.zeroifnull, evidence)), sum(item.isNotNull().cast("int") for item in evidence))
     pairs = (
-        old.join(new, [*_HANDOVER, "size", "band"])
+        in_bands(gone, "old", [-1, 0, 1])
+        .join(in_bands(arrived, "new", [0]), [*_HANDOVER, "size", "band"])
         .where("coalesce(old.area = new.area, true) AND coalesce(old.fuel = new.fuel, true)")
-        .where((capacity >= CAPACITY_AGREEMENT) | (output >= OUTPUT_AGREEMENT))
-        .select(*_link(F.lit("renamed"), score))
-        .where(F.col("score") >= MIN_SCORE)
-        .distinct()
+        .where((capacity >= AGREEMENT["capacity"]) | (output >= AGREEMENT["output"]))
     )
+    links = _links(pairs, "renamed", score).where(F.col("score") >= MIN_SCORE).distinct()
     places = [
         F.row_number().over(Window.partitionBy("grid_id", end).orderBy(F.desc("score"), "node", "other"))
         for end in ("node", "other")
     ]
-    return pairs.withColumn("place", F.greatest(*places)).where("place = 1").drop("place")
+    return links.withColumn("place", F.greatest(*places)).where("place = 1").drop("place")
 
 
-def _splits_and_mergers(events: DataFrame) -> DataFrame:
-    """Link one station to several in the same area and handover if their sizes add up to its own."""
-    place = [*_HANDOVER, "area"]
-    events = events.withColumn("area", F.coalesce("station.area", F.lit("")))
+def _splits_and_mergers(gone: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Link one station to several in the same area and handover if their sizes add up to its own.
 
-    def side(is_new: bool) -> Column:
-        station = F.when(F.col("is_new") == is_new, F.col("station"))
+    The stations of a handover stand on two sheets of one zone, which bounds the window.
+    """
+    place = Window.partitionBy(*_HANDOVER, F.coalesce("old.area", "new.area"))
+
+    def summed(side: str) -> Column:
+        stations = F.count(side).over(place)
         sizes = [
-            F.when(F.count(station[size]) == F.count(station), F.sum(station[size])).alias(size)
-            for size in ("capacity", "output")
+            F.when(F.count(f"{side}.{size}").over(place) == stations, F.sum(f"{side}.{size}").over(place)).alias(size)
+            for size in AGREEMENT
         ]
-        return F.struct(F.count(station).alias("stations"), F.min(station).alias("first"), *sizes)
-
-    capacity, output = (_ratio(f"before.{size}", f"after.{size}") for size in ("capacity", "output"))
-    changes = events.groupBy(*place).agg(side(False).alias("before"), side(True).alias("after"))
-    changes = changes.where(F.coalesce(capacity >= CAPACITY_AGREEMENT, output >= OUTPUT_AGREEMENT))
-    parts = events.join(changes, place).where(
-        "is_new AND before.stations = 1 AND after.stations > 1 OR NOT is_new AND before.stations > 1 AND after.stations = 1"
+        return F.struct(stations.alias("stations"), F.min(side).over(place).alias("first"), *sizes)
+
+    capacity, output = (_ratio("before", "after", size) for size in AGREEMENT)
+    changes = union_by_name(gone, arrived).withColumns({"before": summed("old"), "after": summed("new")})
+    balanced = changes.where(F.coalesce(capacity >= AGREEMENT["capacity"], output >= AGREEMENT["output"]))
+    splits = balanced.where("new IS NOT NULL AND before.stations = 1 AND after.stations > 1")
+    mergers = balanced.where("old IS NOT NULL AND before.stations > 1 AND after.stations = 1")
+    score = F.coalesce(capacity, output)
+    return _links(splits.withColumn("old", F.col("before.first")), "split", score).union(
+        _links(mergers.withColumn("new", F.col("after.first")), "merged", score)
     )
-    is_split = F.col("is_new")
-    ends = {
-        "old": F.when(is_split, F.col("before.first")).otherwise(F.col("station")),
-        "new": F.when(is_split, F.col("station")).otherwise(F.col("after.first")),
-    }
-    relation = F.when(is_split, "split").otherwise("merged")
-    return parts.withColumns(ends).select(*_link(relation, F.coalesce(capacity, output)))
 
 
-def _link(relation: Column, score: Column) -> list[Column]:
-    values = ["grid_id", "new.node", "old.node", "old.name", relation, "changed_on", score]
-    return [(F.col(value) if isinstance(value, str) else value).alias(name) for value, name in zip(values, _LINK)]
+def _links(pairs: DataFrame, relation: str, score: Column) -> DataFrame:
+    return pairs.select(
+        "grid_id",
+        "new.node",
+        F.col("old.node").alias("other"),
+        F.col("old.name").alias("predecessor"),
+        F.lit(relation).alias("relation"),
+        "changed_on",
+        score.alias("score"),
+    )
 
 
-def _ratio(one: str, another: str) -> Column:
+def _ratio(one: str, another: str, size: str) -> Column:
     """The smaller of two positive sizes over the larger; null if either is unknown."""
-    return F.least(F.col(one) / F.col(another), F.col(another) / F.col(one))
+    ratio = F.col(f"{one}.{size}") / F.col(f"{another}.{size}")
+    return F.when(ratio > 1, 1 / ratio).otherwise(ratio)

@@ -29,7 +29,8 @@ def running_totals(
     The group columns must not be null.
     """
     part = [*groups, SLICE]
-    slices = Window.partitionBy(*groups or [F.lit(0)]).orderBy(SLICE)
+    # This window sees one row per slice. Without groups, an always-true key spares the log a false warning.
+    slices = Window.partitionBy(*groups or [F.col(SLICE) >= 0]).orderBy(SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = sliced.groupBy(*part).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])

@@ -15,8 +15,8 @@ from gridledger.functions.text import ascii_lower, contains_any_case
 from gridledger.layout import AREA_MEASURES, PLANT_MEASURES, STANDARD, ReportLayout
 from gridledger.operators.extraction import area_fault, plant_fault
 from gridledger.operators.keys import first_per_key
+from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.sheets import as_numbers
-from gridledger.operators.validation import sheet_outlines
 from gridledger.sources.storage import materialize
 
 AREAS, PLANTS = "area", "plant"

@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.columns import look_up
-from gridledger.functions.dates import cell_date, date_from_prefix, day_literal
+from gridledger.functions.dates import date_from_prefix, day_literal
 from gridledger.functions.names import WORKBOOK_EXTENSIONS, has_extension
-from gridledger.functions.text import contains_any_case
 from gridledger.layout import STANDARD, ReportLayout
 from gridledger.operators import extraction
 from gridledger.operators.keys import spread
-from gridledger.operators.sheets import file_columns
 from gridledger.sources.workbooks import OK, decode_workbooks
 
 DEFAULT_START_DATE = date(2019, 1, 1)
@@ -98,43 +96,6 @@ def decode_for(workbooks: DataFrame, intakes: Sequence[Intake], carry: Sequence[
     return decode_workbooks(files, [intake.sheet for intake in intakes])
 
 
-def sheet_outlines(cells: DataFrame, layout: ReportLayout = STANDARD) -> DataFrame:
-    """One row per file and sheet: its size, captions, dates, and the decoder's ``status`` and ``detail`` if known.
-
-    The area date is the cell beside a caption, so rows that hold either are kept apart at first. All
-    other cells of a sheet collapse into one row before the shuffle.
-    """
-    areas, row = layout.areas, F.col("row_idx")
-    on_area_sheet = F.col("sheet") == areas.sheet
-    is_anchor = on_area_sheet & contains_any_case("value", areas.anchor)
-    is_date_marker = on_area_sheet & contains_any_case("value", areas.date_marker)
-    may_be_date = on_area_sheet & extraction.may_be_area_date(areas)
-    sheet = [*file_columns(cells), "sheet"]
-    parts = cells.groupBy(
-        *sheet,
-        F.when(is_date_marker | may_be_date, row).alias("notable_row"),
-        F.when(row.isNull(), F.col("kind")).alias("status"),
-        F.when(row.isNull(), F.col("value")).alias("detail"),
-    ).agg(
-        F.max("row_idx").alias("last_row"),
-        F.max("col_idx").alias("last_column"),
-        F.min(F.when(is_anchor, row)).alias("anchor_row"),
-        F.min(F.when(is_date_marker, row)).alias("date_row"),
-        F.min(F.when(may_be_date, cell_date("value"))).alias("area_date"),
-        F.min(F.when(extraction.is_plant_date_cell(layout.plants), cell_date("value"))).alias("plant_date"),
-    )
-    return parts.groupBy(*sheet).agg(
-        F.max("status").alias("status"),
-        F.max("detail").alias("detail"),
-        F.coalesce(F.max("last_row") + 1, F.lit(0)).alias("height"),
-        F.coalesce(F.max("last_column") + 1, F.lit(0)).alias("width"),
-        F.min("anchor_row").alias("anchor_row"),
-        F.min("date_row").alias("date_row"),
-        F.min_by("area_date", "date_row").alias("report_date"),
-        F.min("plant_date").alias("plant_date"),
-    )
-
-
 def skip_log(outlines: DataFrame, intakes: Sequence[Intake]) -> DataFrame:
     """From sheet outlines, one row per job and file that it must skip, with the first ``reason`` and a ``detail``."""
 

@@ -17,6 +17,7 @@ from gridledger.functions.dates import date_from_prefix
 from gridledger.layout import PLANT_MEASURES, REPORT_SHEETS, STANDARD, STATION_FIELDS, ReportLayout
 from gridledger.operators import extraction, validation
 from gridledger.operators.keys import latest_per_key, spread
+from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.registry import first_seen
 from gridledger.session import run_together
 from gridledger.sources.archive import Archive, open_archive
@@ -56,7 +57,9 @@ class Registry(NamedTuple):
     log: DataFrame
 
 
-def extract_cells(spark: SparkSession, archive: Archive, output: str, sheets: Sequence[str] = REPORT_SHEETS) -> DataFrame:
+def extract_cells(
+    spark: SparkSession, archive: Archive, output: str, sheets: Sequence[str] = REPORT_SHEETS
+) -> DataFrame:
     """Decode the named sheets of every workbook into a ``cells`` table, with a ``rejects`` table beside it.
 
     The stored cells keep their status rows, so that a job reading them can still tell why a file gave nothing.
@@ -88,7 +91,7 @@ def extract_plant_generation(
     typed: bool = True,
     layout: ReportLayout = STANDARD,
 ) -> DataFrame:
-    """Extract energy, cost and peaks per plant from files dated ``start_date`` or later into ``plant_generation.csv``."""
+    """Extract energy, cost and peaks per plant, from ``start_date`` on, into ``plant_generation.csv``."""
 
     def extract(table: DataFrame) -> DataFrame:
         file_date = date_from_prefix("file_name").alias("file_date")
@@ -147,7 +150,7 @@ def quarantine_workbooks(
 ) -> DataFrame:
     """Check the workbooks for all three extractions in one pass, and write those to skip to ``skipped_files``."""
     intakes = validation.all_intakes(start_date, layout)
-    outlines = validation.sheet_outlines(validation.decode_for(open_archive(spark, archive), intakes), layout)
+    outlines = sheet_outlines(validation.decode_for(open_archive(spark, archive), intakes), layout)
     return write_table(validation.skip_log(outlines, intakes), f"{output}/skipped_files")
 
 

@@ -9,7 +9,7 @@ from gridledger.functions.dates import day_literal
 from gridledger.models import demand, fuel_cost, fuel_need, fuel_type, operating_groups
 from gridledger.operators.history import PLANT, PLANT_DAY, current_areas, current_plants
 from gridledger.session import run_together
-from gridledger.sources.storage import materialize, write_table
+from gridledger.sources.storage import materialize, materialize_all, write_table
 
 
 def forecast_demand(area_history: DataFrame, output: str, start: date, days: int = 7) -> DataFrame:
@@ -35,14 +35,14 @@ def forecast_fuel_need(
     days: int = 14,
 ) -> DataFrame:
     """Write each grid's expected use of each fuel to ``fuel_need_forecast``, beside the actual use where known."""
-    uses, pattern = run_together(
-        plant_history.sparkSession,
-        lambda: materialize(fuel_need.fuel_uses(current_plants(plant_history), known_stations, fuel_rates)),
-        lambda: materialize(fuel_need.weekly_demand_pattern(current_areas(area_history), start)),
+    uses, pattern = materialize_all(
+        fuel_need.fuel_uses(current_plants(plant_history), known_stations, fuel_rates),
+        fuel_need.weekly_demand_pattern(current_areas(area_history), start),
     )
+    actuals = uses.withColumnsRenamed({"report_date": "forecast_date", "fuel_used": "actual"})
     key = [*fuel_need.FUEL, "forecast_date"]
     forecast = fuel_need.forecast(fuel_need.fit(uses, pattern, start), start, days)
-    compared = forecast.join(uses.toDF(*key, "actual"), key, "left").select(*key, "actual", "baseline", "forecast")
+    compared = forecast.join(actuals, key, "left").select(*key, "actual", "baseline", "forecast")
     return write_table(compared, f"{output}/fuel_need_forecast")
 
 

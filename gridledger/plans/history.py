@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridledger.layout import PLANT_MEASURES, STANDARD, ReportLayout
 from gridledger.operators import extraction, generation, history
-from gridledger.operators.keys import latest_per_key, union_by_name
+from gridledger.operators.keys import latest_per_key, salted_join, union_by_name
 from gridledger.session import run_together
 from gridledger.sources.storage import materialize, write_table
 from gridledger.sources.versioned import VersionedTable, by_month
@@ -68,9 +68,9 @@ def reload_plant_history(
     _, incoming = run_together(spark, lambda: table.create(seed), lambda: materialize(extracted))
 
     def combine(rows: DataFrame) -> DataFrame:
-        reported = rows.where("modified_at IS NOT NULL")
+        seeded, reported = rows.where("modified_at IS NULL"), rows.where("modified_at IS NOT NULL")
         latest = latest_per_key(reported, day, "modified_at", "file_id", keep_ties=True)
-        untouched = rows.where("modified_at IS NULL").join(reported.select(day), day, "left_anti")
+        untouched = salted_join(seeded, reported.select(day).distinct(), day, "file_id", "left_anti")
         return latest.distinct().unionByName(untouched)
 
     run_together(

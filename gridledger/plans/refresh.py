@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridledger.layout import STANDARD, ReportLayout
 from gridledger.operators import catalog, coverage, extraction, validation
 from gridledger.operators.keys import union_by_name
+from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.registry import first_seen
 from gridledger.plans.extraction import AREA_HEADERS, GENERATION_HEADERS, NEW_STATION_HEADERS, REGISTRY_HEADERS
 from gridledger.session import run_together
@@ -70,7 +71,7 @@ def refresh_archive(
         return rows.select("folder_id", "power_station").distinct()
 
     def log_skips() -> DataFrame:
-        return run.table("skipped_files", validation.skip_log(validation.sheet_outlines(decoded, layout), intakes))
+        return run.table("skipped_files", validation.skip_log(sheet_outlines(decoded, layout), intakes))
 
     areas, plants, stations, _ = run_together(spark, extract_areas, extract_plants, extract_stations, log_skips)
     counted = {

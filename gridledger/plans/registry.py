@@ -31,7 +31,9 @@ def extend_registry(
     spark = known_stations.sparkSession
     table, log = VersionedTable(spark, f"{output}/registry"), VersionedTable(spark, f"{output}/new_station_log")
     workbooks = files.where(has_extension("file_name")).select("file_id", "file_name")
-    seen = registry.first_seen(extraction.station_rows(cells, layout.stations).join(workbooks, "file_id"), area_from_below)
+    listed = extraction.station_rows(cells, layout.stations).join(workbooks, "file_id")
+    seen = registry.first_seen(listed, area_from_below)
+    # The stored registry has the columns of both kinds of entry; those that a row lacks are null.
     seed = union_by_name(known_stations, seen.limit(0))
     _, seen = run_together(spark, lambda: table.create(seed), lambda: materialize(seen))
     table.append(registry.unknown_stations(seen, table.read()).to(table.read().schema))
@@ -41,7 +43,9 @@ def extend_registry(
     return table.read().select(*_ENTRY_COLUMNS)
 
 
-def update_station_versions(cells: DataFrame, files: DataFrame, output: str, layout: ReportLayout = STANDARD) -> DataFrame:
+def update_station_versions(
+    cells: DataFrame, files: DataFrame, output: str, layout: ReportLayout = STANDARD
+) -> DataFrame:
     """Merge decoded reports, however late, into ``station_sightings`` and bring ``station_versions`` up to date.
 
     Versions that began before the first changed month sum up all earlier sightings, so those are not read again.

@@ -50,9 +50,11 @@ MISSING_DATE_RANGES = f"""
 
 MONTHLY_COVERAGE = f"""
     WITH {t.DATED_FILES},
-    held AS (SELECT grid_id, folder_id, file_date, min(modified_at)::DATE - file_date AS delay FROM dated_files GROUP BY 1, 2, 3),
+    held AS (SELECT grid_id, folder_id, file_date, min(modified_at)::DATE - file_date AS delay FROM dated_files
+        GROUP BY 1, 2, 3),
     expected AS (
-        SELECT grid_id, folder_id, unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE AS file_date
+        SELECT grid_id, folder_id, unnest(generate_series(min(file_date), max(file_date), INTERVAL 1 DAY))::DATE
+            AS file_date
         FROM held GROUP BY 1, 2)
     SELECT grid_id, {t.month("file_date")} AS month, count(*) AS expected_days, count(delay) AS held_days,
         count(delay) / count(*) AS coverage, count(*) FILTER (delay > 0) AS late_days, max(delay)::INT AS max_delay
@@ -60,7 +62,8 @@ MONTHLY_COVERAGE = f"""
 
 SORTED_REPORT_DATES = f"""
     WITH {t.DATED_FILES}
-    SELECT file_id, folder_id, file_name, file_date, row_number() OVER (ORDER BY file_date, file_name, file_id) AS position,
+    SELECT file_id, folder_id, file_name, file_date,
+        row_number() OVER (ORDER BY file_date, file_name, file_id) AS position,
         row_number() OVER (PARTITION BY folder_id ORDER BY file_date, file_name, file_id) AS folder_position
     FROM dated_files"""
 
@@ -71,8 +74,10 @@ LOAD_RECONCILIATION = f"""
         SELECT file_id, true AS is_loaded FROM (SELECT file_id FROM workbooks UNION SELECT file_id FROM sheet_cells
             UNION SELECT file_id FROM areas UNION SELECT file_id FROM plants))
     SELECT file_id, folder_id, file_name,
-        CASE WHEN file_name IS NULL THEN 'unlisted' WHEN is_loaded IS NULL AND {t.is_workbook("file_name")} THEN 'never_loaded'
+        CASE WHEN file_name IS NULL THEN 'unlisted' WHEN is_loaded IS NULL
+            AND {t.is_workbook("file_name")} THEN 'never_loaded'
             WHEN a.n > a.different OR p.n > p.different THEN 'loaded_twice' END AS finding,
         coalesce(a.n, 0) AS area_rows, coalesce(p.n, 0) AS plant_rows
-    FROM report_files FULL JOIN loaded USING (file_id) LEFT JOIN areas a USING (file_id) LEFT JOIN plants p USING (file_id)
+    FROM report_files FULL JOIN loaded USING (file_id)
+    LEFT JOIN areas a USING (file_id) LEFT JOIN plants p USING (file_id)
     WHERE finding IS NOT NULL"""

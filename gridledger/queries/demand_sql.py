@@ -29,7 +29,8 @@ GRID_DAILY_BALANCE = f"""
 
 AREA_DEMAND_ROLLUP = f"""
     WITH {t.CURRENT_AREAS}
-    SELECT CASE grouping(grid_id, area, month) WHEN 0 THEN 'month' WHEN 1 THEN 'area' WHEN 3 THEN 'grid' ELSE 'all' END AS level,
+    SELECT CASE grouping(grid_id, area, month) WHEN 0 THEN 'month' WHEN 1 THEN 'area' WHEN 3 THEN 'grid'
+        ELSE 'all' END AS level,
         grid_id, area, month, count(*) AS readings, avg(demand) AS mean_demand, max(demand) AS max_demand,
         sum(least(demand, supply)) / sum(demand) AS served_share
     FROM (SELECT *, {t.month("report_date")} AS month FROM current_areas WHERE demand > 0 AND supply >= 0)
@@ -42,7 +43,8 @@ DEMAND_GAP_FILL = f"""
         FROM readings GROUP BY 1, 2)
     SELECT d.grid_id, d.area, day AS report_date,
         CASE WHEN day = a.report_date THEN a.demand
-            ELSE a.demand + (b.demand - a.demand) * (day - a.report_date) / (b.report_date - a.report_date) END AS demand,
+            ELSE a.demand + (b.demand - a.demand) * (day - a.report_date) / (b.report_date - a.report_date) END
+                AS demand,
         day <> a.report_date AS filled
     FROM days d
     ASOF JOIN readings a ON a.grid_id = d.grid_id AND a.area = d.area AND d.day >= a.report_date
@@ -71,7 +73,8 @@ SHORTAGE_SPELLS = f"""
 PEAK_DEMAND_DAYS = f"""
     WITH {t.CURRENT_AREAS}
     SELECT grid_id, area, year(report_date)::INT AS year,
-        (row_number() OVER (PARTITION BY grid_id, area, year(report_date) ORDER BY demand DESC, report_date))::INT AS position,
+        (row_number() OVER (PARTITION BY grid_id, area, year(report_date) ORDER BY demand DESC, report_date))::INT
+            AS position,
         report_date, demand, supply, demand / sum(demand) OVER (PARTITION BY grid_id, report_date) AS grid_share
     FROM current_areas WHERE demand > 0 QUALIFY position <= 3"""
 
@@ -80,11 +83,13 @@ DEMAND_YEAR_OVER_YEAR = f"""
         SELECT grid_id, area, {t.month("report_date")} AS month, count(*) AS readings, median(demand) AS median_demand
         FROM current_areas WHERE demand > 0 GROUP BY ALL)
     SELECT m.*, e.median_demand AS last_year_median, m.median_demand / e.median_demand AS growth_factor
-    FROM months m LEFT JOIN months e ON e.grid_id = m.grid_id AND e.area = m.area AND e.month + INTERVAL 1 YEAR = m.month"""
+    FROM months m LEFT JOIN months e ON e.grid_id = m.grid_id AND e.area = m.area
+        AND e.month + INTERVAL 1 YEAR = m.month"""
 
 DEMAND_DECOMPOSITION = f"""
     WITH {t.CURRENT_AREAS}, trends AS (
-        SELECT grid_id, area, report_date, demand, CASE WHEN count(*) OVER week = 7 THEN avg(demand) OVER week END AS trend
+        SELECT grid_id, area, report_date, demand,
+            CASE WHEN count(*) OVER week = 7 THEN avg(demand) OVER week END AS trend
         FROM current_areas WHERE demand > 0
         WINDOW week AS (PARTITION BY grid_id, area ORDER BY report_date RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING))
     SELECT *, median(demand / trend) OVER (PARTITION BY grid_id, area, isodow(report_date)) AS weekday_factor,
@@ -93,9 +98,11 @@ DEMAND_DECOMPOSITION = f"""
 
 DEMAND_OUTLIERS = f"""
     WITH {t.CURRENT_AREAS}, judged AS (
-        SELECT grid_id, area, report_date, demand, median(demand) OVER around AS local_median, count(*) OVER around AS neighbours
+        SELECT grid_id, area, report_date, demand, median(demand) OVER around AS local_median,
+            count(*) OVER around AS neighbours
         FROM current_areas WHERE demand IS NOT NULL
         WINDOW around AS (
-            PARTITION BY grid_id, area ORDER BY report_date RANGE BETWEEN 14 PRECEDING AND 14 FOLLOWING EXCLUDE CURRENT ROW))
+            PARTITION BY grid_id, area ORDER BY report_date RANGE BETWEEN 14 PRECEDING
+                AND 14 FOLLOWING EXCLUDE CURRENT ROW))
     SELECT *, CASE WHEN demand > 2 * local_median THEN 'high' WHEN 2 * demand < local_median THEN 'low' END AS direction
     FROM judged WHERE neighbours >= 7 AND local_median > 0 AND direction IS NOT NULL"""

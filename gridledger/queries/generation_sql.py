@@ -55,10 +55,12 @@ FUEL_MIX_MONTHLY = f"""
 
 PLANT_CAPACITY_FACTOR = f"""
     WITH {t.REGISTERED_PLANTS}, months AS (
-        SELECT grid_id, power_plant_name, {t.month("report_date")} AS month, count(*) AS days, sum(energy_kwh) AS energy_kwh,
+        SELECT grid_id, power_plant_name, {t.month("report_date")} AS month, count(*) AS days,
+            sum(energy_kwh) AS energy_kwh,
             entry_id IS NOT NULL AS registered, installed_capacity
         FROM registered_plants WHERE energy_kwh >= 0 GROUP BY ALL)
-    SELECT *, CASE WHEN installed_capacity > 0 THEN energy_kwh / (installed_capacity * 24000 * days) END AS capacity_factor
+    SELECT *, CASE WHEN installed_capacity > 0 THEN energy_kwh / (installed_capacity * 24000 * days) END
+        AS capacity_factor
     FROM months"""
 
 MERIT_ORDER = f"""
@@ -73,9 +75,12 @@ MERIT_ORDER = f"""
 PEAK_FORECAST_ACCURACY = f"""
     WITH {t.CURRENT_PLANTS}, pairs AS (
         SELECT grid_id, power_plant_name, unnest(['day', 'evening']) AS peak,
-            unnest([a.forecast_day_peak, a.forecast_evening_peak]) AS forecast, unnest([b.day_peak, b.evening_peak]) AS actual
-        FROM current_plants a JOIN current_plants b USING (grid_id, power_plant_name) WHERE b.report_date = a.report_date + 1)
-    SELECT grid_id, power_plant_name, peak, count(*) AS pairs, avg(forecast) AS mean_forecast, avg(actual) AS mean_actual,
+            unnest([a.forecast_day_peak, a.forecast_evening_peak]) AS forecast,
+            unnest([b.day_peak, b.evening_peak]) AS actual
+        FROM current_plants a JOIN current_plants b USING (grid_id, power_plant_name)
+        WHERE b.report_date = a.report_date + 1)
+    SELECT grid_id, power_plant_name, peak, count(*) AS pairs, avg(forecast) AS mean_forecast,
+        avg(actual) AS mean_actual,
         avg(abs(forecast - actual)) AS mae, sqrt(avg((forecast - actual) ** 2)) AS rmse
     FROM pairs WHERE forecast >= 0 AND actual >= 0 GROUP BY ALL"""
 
@@ -83,7 +88,9 @@ PLANT_OUTAGE_SPELLS = f"""
     WITH {t.CURRENT_PLANTS}, readings AS (
         SELECT *, lag(report_date) OVER plant AS before, lead(report_date) OVER plant AS after,
             count(*) FILTER (energy_kwh > 0) OVER plant AS runs
-        FROM current_plants WHERE energy_kwh >= 0 WINDOW plant AS (PARTITION BY grid_id, power_plant_name ORDER BY report_date))
-    SELECT grid_id, power_plant_name, min(report_date) AS start_date, max(report_date) AS end_date, count(*) AS idle_readings,
+        FROM current_plants WHERE energy_kwh >= 0
+        WINDOW plant AS (PARTITION BY grid_id, power_plant_name ORDER BY report_date))
+    SELECT grid_id, power_plant_name, min(report_date) AS start_date, max(report_date) AS end_date,
+        count(*) AS idle_readings,
         first(before ORDER BY report_date) AS last_run, last(after ORDER BY report_date) AS back_on
     FROM readings WHERE energy_kwh = 0 GROUP BY grid_id, power_plant_name, runs"""

@@ -17,7 +17,8 @@ def daily_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked monthly report."""
-    return archive.plan_monthly_downloads(read_table(spark, data_dir, "listing_pages"), scratch_folder(spark, "monthly"))
+    pages = read_table(spark, data_dir, "listing_pages")
+    return archive.plan_monthly_downloads(pages, scratch_folder(spark, "monthly"))
 
 
 def listing_page_links(spark: SparkSession, data_dir: str) -> DataFrame:

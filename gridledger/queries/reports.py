@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import audits, catalog, duplicates, recovery
+from gridledger.operators import audits, capacity, catalog, duplicates, profiling, recovery, revisions
 from gridledger.operators.extraction import area_rows, plant_records, station_rows
 from gridledger.sources.tables import read_table, read_tables
 
@@ -20,7 +20,7 @@ def report_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports in which a folder's sheet layout changed."""
-    return audits.layout_changes(*read_tables(spark, data_dir, "sheet_cells", "report_files"))
+    return revisions.layout_changes(*read_tables(spark, data_dir, "sheet_cells", "report_files"))
 
 
 def shifted_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def shifted_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that changed when a day's report was issued again."""
-    return audits.revision_changes(*read_tables(spark, data_dir, "sheet_cells", "report_files"))
+    return revisions.revision_changes(*read_tables(spark, data_dir, "sheet_cells", "report_files"))
 
 
 def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,20 +51,20 @@ def load_shed_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def reserve_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available station capacity against area demand, per grid and day."""
     cells, files = read_tables(spark, data_dir, "sheet_cells", "report_files")
-    return audits.reserve_margins(area_rows(cells), station_rows(cells), files)
+    return capacity.reserve_margins(area_rows(cells), station_rows(cells), files)
 
 
 def peak_over_declared_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plant peaks above the capacity that was last declared for the station."""
     cells, files = read_tables(spark, data_dir, "sheet_cells", "report_files")
-    return audits.peaks_over_capacity(plant_records(cells), station_rows(cells), files)
+    return capacity.peaks_over_capacity(plant_records(cells), station_rows(cells), files)
 
 
 def cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of values that each grid puts into each sheet."""
-    return audits.profile_cells(read_table(spark, data_dir, "sheet_cells"))
+    return profiling.profile_cells(read_table(spark, data_dir, "sheet_cells"))
 
 
 def frequent_cell_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common labels and placeholders, as candidates for captions and null tokens."""
-    return audits.frequent_texts(read_table(spark, data_dir, "sheet_cells"))
+    return profiling.frequent_texts(read_table(spark, data_dir, "sheet_cells"))

@@ -7,7 +7,8 @@ RAW_PLANT_RECORDS = f"""
     SELECT file_id, col_idx, date_text, power_plant_name, {t.PLANT_MEASURES},
         (list_count([{t.PLANT_MEASURES}]) - readable)::INT AS unreadable_measures
     FROM plant_texts
-    JOIN (SELECT file_id, col_idx, list_count([{t.PLANT_MEASURES}]) AS readable FROM plant_records) USING (file_id, col_idx)"""
+    JOIN (SELECT file_id, col_idx, list_count([{t.PLANT_MEASURES}]) AS readable
+        FROM plant_records) USING (file_id, col_idx)"""
 
 REPORT_DATE_CHECK = f"""
     WITH {t.OUTLINES}, {t.NAME_CATALOG}, dates AS (
@@ -33,7 +34,8 @@ REPORT_REVISION_DIFF = f"""
     pairs AS (
         SELECT file_id, plant_date AS report_date,
             lag(file_id) OVER (PARTITION BY folder_id, plant_date ORDER BY modified_at, file_id) AS previous_file_id
-        FROM outlines JOIN report_files USING (file_id) WHERE plant_date IS NOT NULL QUALIFY previous_file_id IS NOT NULL),
+        FROM outlines JOIN report_files USING (file_id) WHERE plant_date IS NOT NULL
+        QUALIFY previous_file_id IS NOT NULL),
     earlier AS (
         SELECT p.file_id, sheet, row_idx, col_idx, value AS old_value
         FROM pairs p JOIN sheet_cells c ON c.file_id = p.previous_file_id),
@@ -46,10 +48,12 @@ SUBTOTAL_RECONCILIATION = f"""
     WITH {t.EXTRACTS}, sections AS (
         SELECT t.file_id, t.row_idx, t.label AS area, count(s.row_idx) AS stations,
             t.installed_capacity AS stated_installed, t.present_capacity AS stated_present,
-            coalesce(sum(s.installed_capacity), 0) AS summed_installed, coalesce(sum(s.present_capacity), 0) AS summed_present
+            coalesce(sum(s.installed_capacity), 0) AS summed_installed,
+            coalesce(sum(s.present_capacity), 0) AS summed_present
         FROM subtotals t LEFT JOIN station_rows s ON s.file_id = t.file_id AND s.subtotal_row = t.row_idx GROUP BY ALL)
     SELECT *, coalesce(
-        abs(stated_installed - summed_installed) < 0.01 AND abs(stated_present - summed_present) < 0.01, false) AS agrees
+        abs(stated_installed - summed_installed) < 0.01 AND abs(stated_present - summed_present) < 0.01,
+        false) AS agrees
     FROM sections"""
 
 LOAD_SHED_CHECK = f"""
@@ -68,7 +72,8 @@ RESERVE_MARGIN = f"""
     chosen AS (
         SELECT u.* FROM usable u JOIN report_files USING (file_id)
         QUALIFY row_number() OVER (PARTITION BY folder_id, report_date ORDER BY modified_at DESC, file_id DESC) = 1),
-    available AS (SELECT file_id, sum(present_capacity) AS capacity FROM station_rows WHERE present_capacity > 0 GROUP BY ALL)
+    available AS (SELECT file_id, sum(present_capacity) AS capacity FROM station_rows WHERE present_capacity > 0
+        GROUP BY ALL)
     SELECT grid_id, report_date, count(*) AS reports, sum(demand) AS demand,
         coalesce(sum(capacity), 0) AS present_capacity, coalesce(sum(capacity), 0) / sum(demand) AS cover
     FROM chosen LEFT JOIN available USING (file_id) GROUP BY 1, 2"""
@@ -86,7 +91,8 @@ PEAK_OVER_DECLARED_CAPACITY = f"""
 
 CELL_PROFILE = f"""
     SELECT grid_id, sheet, kind, count(*) AS cells, count(DISTINCT file_id) AS files,
-        count(*) - count(value) AS null_values, count(DISTINCT value) AS distinct_values, count(number) AS numeric_values,
+        count(*) - count(value) AS null_values, count(DISTINCT value) AS distinct_values,
+        count(number) AS numeric_values,
         min(number) AS min_number, max(number) AS max_number, max(length(value))::INT AS max_length
     FROM (SELECT *, {t.number("value")} AS number FROM sheet_cells) GROUP BY ALL"""
 

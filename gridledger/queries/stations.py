@@ -53,4 +53,5 @@ def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant name linked to its predecessors across renamings, splits and mergers."""
     tables = read_tables(spark, data_dir, "sheet_cells", "plant_history", "known_stations", "report_files")
     cells, plant_history, known, files = tables
-    return lineage.station_lineage(union_by_name(plant_history, plant_records(cells)), station_rows(cells), known, files)
+    plant_rows = union_by_name(plant_history, plant_records(cells))
+    return lineage.station_lineage(plant_rows, station_rows(cells), known, files)

@@ -15,7 +15,8 @@ STATION_SIGHTINGS = f"""
 
 REGISTRY_EXTEND = f"""
     WITH {t.EXTRACTS}
-    SELECT NULL::BIGINT AS entry_id, file_id, row_idx, s.grid_id, power_station, {t.STATION_ATTRIBUTES}, area_above AS area
+    SELECT NULL::BIGINT AS entry_id, file_id, row_idx, s.grid_id, power_station, {t.STATION_ATTRIBUTES},
+        area_above AS area
     FROM station_rows s ANTI JOIN known_stations USING (grid_id, power_station) JOIN report_files USING (file_id)
     WHERE {t.is_workbook("file_name")}
     QUALIFY rank() OVER (PARTITION BY s.grid_id, power_station ORDER BY file_name, file_id) = 1
@@ -24,12 +25,14 @@ REGISTRY_EXTEND = f"""
 STATION_VERSIONS = f"""
     WITH {t.EXTRACTS}, {t.DATED_FILES},
     daily AS (
-        SELECT s.*, file_date, ({t.STATION_ATTRIBUTES}) AS attributes FROM station_rows s JOIN dated_files USING (file_id)
+        SELECT s.*, file_date, ({t.STATION_ATTRIBUTES}) AS attributes
+        FROM station_rows s JOIN dated_files USING (file_id)
         QUALIFY row_number() OVER (
             PARTITION BY s.grid_id, power_station, file_date ORDER BY modified_at DESC, file_id DESC, row_idx) = 1),
     changes AS (
         SELECT * FROM daily
-        QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY grid_id, power_station ORDER BY file_date))
+        QUALIFY attributes IS DISTINCT FROM lag(attributes)
+            OVER (PARTITION BY grid_id, power_station ORDER BY file_date))
     SELECT grid_id, power_station, (row_number() OVER station)::INT AS version, file_date AS valid_from,
         lead(file_date) OVER station AS valid_to, {t.STATION_ATTRIBUTES}
     FROM changes WINDOW station AS (PARTITION BY grid_id, power_station ORDER BY file_date)"""
@@ -47,16 +50,20 @@ CAPACITY_CUBE = f"""
 
 STATION_NAME_GROUPS = rf"""
     WITH RECURSIVE names AS (
-        SELECT *, {t.lower(f"regexp_replace(name, '{t.SPACE}', '', 'g')")} AS form, regexp_replace(name, '\D', '', 'g') AS digits
-        FROM (SELECT grid_id, power_station AS name FROM known_stations UNION SELECT grid_id, power_plant_name FROM plant_history)
+        SELECT *, {t.lower(f"regexp_replace(name, '{t.SPACE}', '', 'g')")} AS form,
+            regexp_replace(name, '\D', '', 'g') AS digits
+        FROM (SELECT grid_id, power_station AS name FROM known_stations UNION SELECT grid_id, power_plant_name
+            FROM plant_history)
         WHERE NOT {t.mentions("name", "total")}),
     linked AS MATERIALIZED (
         SELECT grid_id, a.name, b.name AS other FROM names a JOIN names b USING (grid_id, digits)
         WHERE a.form = b.form OR least(length(a.form), length(b.form)) >= 8 AND list_bool_or([
-            a.form[:i] = b.form[:i] AND (a.form[i + 2:] IN (b.form[i + 1:], b.form[i + 2:]) OR a.form[i + 1:] = b.form[i + 2:])
+            a.form[:i] = b.form[:i] AND (a.form[i + 2:] IN (b.form[i + 1:], b.form[i + 2:])
+                OR a.form[i + 1:] = b.form[i + 2:])
             FOR i IN range(length(a.form) + 1)])),
     reached AS (
         SELECT * FROM linked
-        UNION SELECT r.grid_id, r.name, l.other FROM reached r JOIN linked l ON l.grid_id = r.grid_id AND l.name = r.other)
+        UNION SELECT r.grid_id, r.name, l.other
+        FROM reached r JOIN linked l ON l.grid_id = r.grid_id AND l.name = r.other)
     SELECT *, count(*) OVER (PARTITION BY grid_id, group_name) AS group_size
     FROM (SELECT grid_id, name, min(other) AS group_name FROM reached GROUP BY ALL)"""

@@ -37,7 +37,8 @@ def url_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily pages that a download run visits."""
     pages = read_table(spark, data_dir, "listing_pages")
-    return listings.visited_pages(pages, listings.DAILY, listings.LAST_DAILY_PAGE).select("folder_id", "page_no", "page_id")
+    visited = listings.visited_pages(pages, listings.DAILY, listings.LAST_DAILY_PAGE)
+    return visited.select("folder_id", "page_no", "page_id")
 
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The shared vocabulary of the DuckDB statements: scalar snippets, and ``WITH`` clauses for derived tables."""
 
 SPACE = r"[\t-\r\x{85}\p{Z}]"
-PLANT_MEASURES = "energy_kwh, fuel_cost, day_peak, evening_peak, forecast_day_peak, forecast_evening_peak"
+_MEASURES = ("energy_kwh", "fuel_cost", "day_peak", "evening_peak", "forecast_day_peak", "forecast_evening_peak")
+PLANT_MEASURES = ", ".join(_MEASURES)
 STATION_ATTRIBUTES = "fuel_type, producer, installed_capacity, present_capacity"
 
 
@@ -117,7 +118,8 @@ DATED_FILES = f"""dated_files AS (
     SELECT *, {name_date("file_name")} AS file_date FROM report_files WHERE file_date IS NOT NULL)"""
 
 FOLDER_DAYS = f"""{DATED_FILES},
-    bounds AS (SELECT folder_id, min(file_date) AS start_date, max(file_date) AS end_date FROM dated_files GROUP BY ALL),
+    bounds AS (SELECT folder_id, min(file_date) AS start_date, max(file_date) AS end_date FROM dated_files
+        GROUP BY ALL),
     spine AS (SELECT folder_id, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day FROM bounds),
     missing AS (SELECT folder_id, day AS missing_date FROM spine EXCEPT SELECT folder_id, file_date FROM dated_files)"""
 
@@ -129,8 +131,10 @@ NAME_CATALOG = f"""overridden AS (
     proposals AS (
         SELECT *,
             CASE WHEN {is_canonical("file_name")} THEN 'canonical' WHEN override IS NOT NULL THEN 'override'
-                WHEN {is_copy("file_name")} THEN 'copy' WHEN by_date IS NOT NULL THEN 'renamed' ELSE 'unparsed' END AS rule,
-            CASE rule WHEN 'canonical' THEN file_name WHEN 'override' THEN override WHEN 'renamed' THEN by_date END AS target
+                WHEN {is_copy("file_name")} THEN 'copy' WHEN by_date IS NOT NULL THEN 'renamed'
+                    ELSE 'unparsed' END AS rule,
+            CASE rule WHEN 'canonical' THEN file_name WHEN 'override' THEN override
+                WHEN 'renamed' THEN by_date END AS target
         FROM parsed),
     judged AS (
         SELECT *, CASE WHEN rule IN ('override', 'renamed') AND (
@@ -139,7 +143,8 @@ NAME_CATALOG = f"""overridden AS (
             ) THEN 'collision' ELSE rule END AS status
         FROM proposals p),
     name_catalog AS (
-        SELECT *, CASE WHEN status IN ('override', 'renamed') THEN target WHEN status <> 'copy' THEN file_name END AS tidy_name
+        SELECT *, CASE WHEN status IN ('override', 'renamed') THEN target
+            WHEN status <> 'copy' THEN file_name END AS tidy_name
         FROM judged)"""
 
 OUTLINES = f"""shapes AS (
@@ -171,10 +176,12 @@ EXTRACTS = f"""{OUTLINES},
         FROM area_texts),
     forecast_rows AS (
         SELECT file_id, row_idx, {at("col_idx", 0)} AS power_station, {at("col_idx", 1)} AS fuel_type,
-            {at("col_idx", 2)} AS producer, {at("col_idx", 3)} AS installed_capacity, {at("col_idx", 4)} AS present_capacity
+            {at("col_idx", 2)} AS producer, {at("col_idx", 3)} AS installed_capacity,
+            {at("col_idx", 4)} AS present_capacity
         FROM sheet_cells WHERE sheet = 'Forecast' GROUP BY ALL),
     station_texts AS (
-        SELECT r.*, grid_id FROM forecast_rows r JOIN outlines USING (file_id) WHERE forecast_width >= 5 AND row_idx >= 6),
+        SELECT r.*, grid_id FROM forecast_rows r JOIN outlines USING (file_id)
+        WHERE forecast_width >= 5 AND row_idx >= 6),
     station_list AS (
         SELECT * REPLACE (
             {number("installed_capacity")} AS installed_capacity, {number("present_capacity")} AS present_capacity)
@@ -190,15 +197,17 @@ EXTRACTS = f"""{OUTLINES},
         WHERE NOT {mentions("s.power_station", "total")}),
     plant_texts AS (
         SELECT * FROM (
-            SELECT file_id, unnest(range(1, generation_width))::INT AS col_idx, grid_id, date_text, plant_date AS report_date
+            SELECT file_id, unnest(range(1, generation_width))::INT AS col_idx, grid_id, date_text,
+                plant_date AS report_date
             FROM outlines WHERE generation_height >= 36
         ) LEFT JOIN (
             SELECT file_id, col_idx, {at("row_idx", 2)} AS power_plant_name,
-                {", ".join(f"{at('row_idx', row)} AS {name}" for row, name in enumerate(PLANT_MEASURES.split(", "), 30))}
+                {", ".join(f"{at('row_idx', row)} AS {name}" for row, name in enumerate(_MEASURES, 30))}
             FROM sheet_cells WHERE sheet = 'YesterdayGen' GROUP BY ALL
         ) USING (file_id, col_idx)),
     plant_records AS (
-        SELECT * REPLACE ({", ".join(f"{number(name)} AS {name}" for name in PLANT_MEASURES.split(", "))}) FROM plant_texts)"""
+        SELECT * REPLACE ({", ".join(f"{number(name)} AS {name}" for name in _MEASURES)})
+        FROM plant_texts)"""
 
 
 def _attribute(name: str) -> str:

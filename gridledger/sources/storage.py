@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.session import run_together
+
 
 class SharedPath:
     """A path on any file system that the session can reach, opened with the session's own credentials."""
@@ -90,6 +93,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent results side by side."""
+    return run_together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes read them. Lost blocks are recomputed."""

@@ -10,7 +10,7 @@ from gridledger.streaming.runner import catch_up
 
 
 def maintain_coverage(files: DataFrame, checkpoint: str, output: str) -> DataFrame:
-    """Keep ``folder_coverage`` current as files arrive. Its state, ``held_spans``, is one row per unbroken run of days."""
+    """Keep ``folder_coverage`` current. Its state, ``held_spans``, is one row per unbroken run of days."""
     spans = VersionedTable(files.sparkSession, f"{output}/held_spans", by_bucket("folder_id"))
     summary = VersionedTable(files.sparkSession, f"{output}/folder_coverage", by_bucket("folder_id"))
 

@@ -53,7 +53,9 @@ def maintain_shortage_episodes(area_history: DataFrame, checkpoint: str, output:
     return catch_up(severe, checkpoint, apply, episodes)
 
 
-def maintain_report_matches(area_history: DataFrame, plant_history: DataFrame, checkpoint: str, output: str) -> DataFrame:
+def maintain_report_matches(
+    area_history: DataFrame, plant_history: DataFrame, checkpoint: str, output: str
+) -> DataFrame:
     """Keep ``report_matches`` current: each report's supply beside its evening output, however long a side takes."""
     spark = area_history.sparkSession
     seen = VersionedTable(spark, f"{output}/report_rows", by_month("report_date"))

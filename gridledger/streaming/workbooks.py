@@ -54,7 +54,8 @@ def maintain_station_registry(
     earliest = F.min(F.struct("file_name", "file_id", "row_idx", *STATION_ATTRIBUTES)).alias("earliest")
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*STATION).agg(earliest, F.sum("files").alias("files")).select(*STATION, "earliest.*", "files")
+        stations = rows.groupBy(*STATION).agg(earliest, F.sum("files").alias("files"))
+        return stations.select(*STATION, "earliest.*", "files")
 
     def merge(lines: DataFrame, tag: str | None) -> None:
         per_file = extraction.station_rows_from(lines, layout.stations).groupBy("file_id", *STATION).agg(earliest)

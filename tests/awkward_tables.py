@@ -10,41 +10,28 @@ from tests.support import day, moment, store_table
 GRID_OF_FOLDER = {1: 1, 2: 1, 3: 2, 4: -5}
 AREAS = ["North", "north", "North ", "", "Émile", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "SubTOTAL", None]
 PLANTS = [
-    "Alder Works No.1", "Alder Works No.2", "alder  works no.1", "Aldor Works No.1", "Aldor Work No.1", "Aldor Work No.",
-    "Ash", "Asp", "Ash\xa0", "", " ", 'Birch, "B" \\', "Кедр Station", "Кеда Station", "Teetotal", "701", None,
+    "Alder Works No.1", "Alder Works No.2", "alder  works no.1", "Aldor Works No.1", "Aldor Work No.1",
+    "Aldor Work No.", "Ash", "Asp", "Ash\xa0", "", " ", 'Birch, "B" \\', "Кедр Station", "Кеда Station", "Teetotal",
+    "701", None,
 ]
 FUELS = ["Gas", " GAS", "Coal", "Solar", "0", "", "Peat", "NA", None]
+PRODUCERS = ["A", "a,\r\nb", "", None]
 FIGURES = [0.0, 0.0, 10.0, 10.0, 12.5, 40.0, 100.0, 1000.0, -3.0, None]
 CELL_FIGURES = [0, 10, 10, 12.5, 40, 100, -3, " 7 ", "1e2", "1e999", "-", "1,250", None]
 
 
 def store_awkward_tables(folder: Path, seed: int) -> None:
+    """Write all input tables, each shuffled and in two files."""
     random = Random(seed)
     files = _files(random)
     tables = {
-        "report_folders": [
-            (key, grid, f"/archive/{key}", _page_url(key, "daily", 1), random.choice([None, _page_url(key, "monthly", 1)]))
-            for key, grid in {**GRID_OF_FOLDER, 9: 9}.items()
-        ],
+        "report_folders": _folders(random),
         "report_files": files,
-        "name_overrides": [
-            (key, folder_id, random.choice([name, name, _name(random)]), random.choice([f"{day(key % 9)}.xls", _name(random)]))
-            for key, (_, folder_id, _, name, _, _) in enumerate(random.choices(files[:60], k=70))
-        ],
-        "workbooks": [
-            (key, folder_id, grid, name, arrival, random.choice([b"", b"a", b"b", b"b "]))
-            for key, folder_id, grid, name, _, arrival in files[50:90]
-        ],
-        "sheet_cells": [
-            row
-            for key, _, grid, *_ in [*files[:70], (9_000, 1, 1)]
-            for row in _with_null_values(random, reports.cell_rows(key, awkward_report(random), grid))
-        ],
+        "name_overrides": _overrides(random, files[:60]),
+        "workbooks": _workbooks(random, files[50:90]),
+        "sheet_cells": _cells(random, files[:70]),
         "listing_pages": _pages(random),
-        "known_stations": [
-            (key, *map(random.choice, [[1, 2], PLANTS[:-1], AREAS, FUELS, FIGURES, FIGURES, ["A", "a,\r\nb", "", None]]))
-            for key in random.sample(range(100), 40)
-        ],
+        "known_stations": _stations(random),
         "area_history": _history(random, AREAS, measures=2, days=[*range(-3, 40), *range(361, 375)]),
         "plant_history": _history(random, PLANTS, measures=6, days=list(range(-3, 12))),
         "fuel_rates": [("gas", "m3", 0.25), ("coal", None, 0.5), ("solar", None, 0.0), ("unknown", "kg", 1.0)],
@@ -58,13 +45,18 @@ def store_awkward_tables(folder: Path, seed: int) -> None:
 def awkward_report(random: Random) -> dict[str, reports.Sheet]:
     """A report with junk values, of which whole rows, columns or sheets may be missing."""
     pick = random.choice
+
+    def figures(count: int) -> list:
+        return random.choices(CELL_FIGURES, k=count)
+
     labels = [*PLANTS, "North Area Total", "AREA TOTAL", "Grand total"]
-    stations = [(pick(labels), pick(FUELS[:2]), pick(["A", None]), *random.choices(CELL_FIGURES, k=2)) for _ in range(14)]
-    areas = [(pick(AREAS) or None, *random.choices(CELL_FIGURES, k=3)) for _ in range(random.randrange(12))]
-    plants = [pick([(pick(PLANTS), *random.choices(CELL_FIGURES, k=6))] * 5 + [()]) for _ in range(random.randrange(9))]
+    stations = [(pick(labels), pick(FUELS[:2]), pick(["A", None]), *figures(2)) for _ in range(14)]
+    areas = [(pick(AREAS) or None, *figures(3)) for _ in range(random.randrange(12))]
+    plants = [pick([(pick(PLANTS), *figures(6))] * 5 + [()]) for _ in range(random.randrange(9))]
     own_day = day(random.randrange(5))
     days = [own_day] * 6 + [day(0), f"{own_day:%m/%d/%Y}", "13.1.2018", "2-JAN-2018", "soon", None]
-    forecast, generation = reports.forecast_sheet(stations, areas, pick(days)), reports.generation_sheet(plants, pick(days))
+    forecast = reports.forecast_sheet(stations, areas, pick(days))
+    generation = reports.generation_sheet(plants, pick(days))
     forecast |= pick([{}] * 6 + [{(18, 2): "see AREA WISE DEMAND (yesterday)"}, {(50, 14): "area wise demand"}])
     generation |= pick([{}] * 4 + [{(9, 12): "note"}, {(40, 0): "note"}])
     width, lost_row = pick([4, 5, 11, 12] + [99] * 12), pick([20, 35, 40] + [-1] * 12)
@@ -75,26 +67,57 @@ def awkward_report(random: Random) -> dict[str, reports.Sheet]:
     return {name: {at: value for at, value in sheet.items() if value != ""} for name, sheet in sheets.items()}
 
 
-def _with_null_values(random: Random, cells: list[tuple]) -> list[tuple]:
-    return [(*cell[:-1], None) if random.random() < 0.03 else cell for cell in cells]
-
-
 def _name(random: Random) -> str:
     own_day = day(random.choice([*range(8), 30, 95]))
-    stems = [f"{own_day}"] * 5 + [f"{own_day} (1)", f"{own_day}(22)", f"x_{own_day:%Y.%m_%d}", "2018-02-30", "notes", ".(1)"]
+    stems = [f"{own_day}"] * 5 + [f"{own_day} (1)", f"{own_day}(22)", f"x_{own_day:%Y.%m_%d}"]
+    stems += ["2018-02-30", "notes", ".(1)"]
     stems += [f"{title}{own_day:{form}}" for title, form in product(["Daily Report ", "é"], ["%d-%m-%Y", "%d.%m.%y"])]
     stems += [f"{own_day:%d%m-%Y}", f"{own_day:%d-%m%Y}", "daily_report 29-02-2018", "0000-01-01"]
     return random.choice(stems) + random.choice([".xlsm"] * 4 + [".xls", ".XLSM", ".pdf", ""])
 
 
 def _files(random: Random) -> list[tuple]:
-    named = list(dict.fromkeys((random.choice([1, 1, 2, 3]), _name(random)) for _ in range(200))) + [(4, "2018-01-01")]
+    named = [*dict.fromkeys((random.choice([1, 1, 2, 3]), _name(random)) for _ in range(200)), (4, "2018-01-01")]
+    sizes, arrivals = [0, 5, 5, 6], [moment(-525_000), moment(0), moment(1)]
     return [
-        (key, folder, GRID_OF_FOLDER[folder], name, random.choice([0, 5, 5, 6]), moment(random.choice([-525_000, 0, 1])))
+        (key, folder, GRID_OF_FOLDER[folder], name, random.choice(sizes), random.choice(arrivals))
         for key, (folder, name) in zip(random.sample(range(300), len(named)), named)
     ]
 
 
+def _folders(random: Random) -> list[tuple]:
+    return [
+        (key, grid, f"/{key}", _page_url(key, "daily", 1), random.choice([None, _page_url(key, "monthly", 1)]))
+        for key, grid in {**GRID_OF_FOLDER, 9: 9}.items()
+    ]
+
+
+def _overrides(random: Random, files: list[tuple]) -> list[tuple]:
+    entries = []
+    for key, (_, folder, _, name, _, _) in enumerate(random.choices(files, k=70)):
+        source = random.choice([name, name, _name(random)])
+        entries.append((key, folder, source, random.choice([f"{day(key % 9)}.xls", _name(random)])))
+    return entries
+
+
+def _workbooks(random: Random, files: list[tuple]) -> list[tuple]:
+    contents = [b"", b"a", b"b", b"b "]
+    return [(key, folder, grid, name, time, random.choice(contents)) for key, folder, grid, name, _, time in files]
+
+
+def _cells(random: Random, files: list[tuple]) -> list[tuple]:
+    unlisted_file, rows = (9_000, 1, 1), []
+    for key, _, grid, *_ in [*files, unlisted_file]:
+        cells = reports.cell_rows(key, awkward_report(random), grid)
+        rows += [(*cell[:-1], None) if random.random() < 0.03 else cell for cell in cells]
+    return rows
+
+
+def _stations(random: Random) -> list[tuple]:
+    columns = [[1, 2], PLANTS[:-1], AREAS, FUELS, FIGURES, FIGURES, PRODUCERS]
+    return [(key, *map(random.choice, columns)) for key in random.sample(range(100), 40)]
+
+
 def _history(random: Random, names: list, measures: int, days: list[int]) -> list[tuple]:
     rows = []
     for file_id in random.sample(range(400), 4 * len(days)):
@@ -117,8 +140,9 @@ def _pages(random: Random) -> list[tuple]:
         for _ in range(random.choice([0, 1, 1, 1, 2, 3])):
             names = [_name(random).replace(" ", random.choice([" ", "%20"])) for _ in range(random.randrange(5))]
             following = random.choice([page_no + 1] * 6 + [page_no, 1, 131])
-            pager = f'<a class="{random.choice(["page-link"] * 12 + ["page-link off"])}" rel=next '
-            html = "".join(random.choice(forms).format(name) for name in names) + f'{pager}href="?a=1&amp;page={following}">'
+            pager_class = random.choice(["page-link"] * 12 + ["page-link off"])
+            html = "".join(random.choice(forms).format(name) for name in names)
+            html += f'<a class="{pager_class}" rel=next href="?a=1&amp;page={following}">'
             url = _page_url(folder, feed, random.choice([page_no] * 9 + [2]))
             pages.append((folder, feed, page_no, url, moment(random.randrange(2)), random.choice([html] * 20 + [None])))
     return [(key, *page) for key, page in zip(random.sample(range(1000), len(pages)), pages)]

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from xml.sax.saxutils import escape, quoteattr
 
@@ -24,7 +24,7 @@ def forecast_sheet(
     """Stations from row 6, the caption in row 20 with area rows from 23, and the date in row 40."""
     sheet = {(20, 9): "Area wise Demand", (40, 1): "Actual (Yesterday)", (40, 3): day}
     sheet |= _block([("Zone", "Needed", "Served", "Shed"), *areas], 22, 9) | _block(stations, 6, 0)
-    return without(sheet, lambda row, column: False)
+    return _non_blank(sheet)
 
 
 def generation_sheet(plants: Sequence[Sequence] = (("Alpha", 1, 2, 3, 4, 5, 6),), day: object = REPORT_DAY) -> Sheet:
@@ -32,16 +32,16 @@ def generation_sheet(plants: Sequence[Sequence] = (("Alpha", 1, 2, 3, 4, 5, 6),)
     labels = ("Plant", "Energy", "Fuel bill", "Day high", "Evening high", "Next day high", "Next evening high")
     rows = (2, 30, 31, 32, 33, 34, 35)
     sheet = {(row, column): value for column, plant in enumerate([labels, *plants]) for row, value in zip(rows, plant)}
-    return without(sheet | {(1, 0): day}, lambda row, column: False)
+    return _non_blank(sheet | {(1, 0): day})
 
 
 def report(forecast: Sheet | None = None, generation: Sheet | None = None) -> dict[str, Sheet]:
     return {"Forecast": forecast or forecast_sheet(), "YesterdayGen": generation or generation_sheet()}
 
 
-def without(sheet: Sheet, is_removed) -> Sheet:
-    """The sheet less its blank cells and those at the positions that ``is_removed`` picks."""
-    return {position: value for position, value in sheet.items() if value is not None and not is_removed(*position)}
+def without(sheet: Sheet, is_removed: Callable[[int, int], bool]) -> Sheet:
+    """The sheet less the cells at the positions that ``is_removed`` picks."""
+    return {position: value for position, value in sheet.items() if not is_removed(*position)}
 
 
 def cell_rows(file_id: int, sheets: Mapping[str, Sheet], grid_id: int = 1) -> list[tuple]:
@@ -64,16 +64,19 @@ def workbook(sheets: Mapping[str, Sheet]) -> bytes:
     return package({name: _sheet_data(sheet) for name, sheet in sheets.items()})
 
 
-def package(sheet_data: Mapping[str, str], strings: str = "", styles: str = _DATE_STYLES, properties: str = "") -> bytes:
+def package(
+    sheet_data: Mapping[str, str], strings: str = "", styles: str = _DATE_STYLES, properties: str = ""
+) -> bytes:
     """A workbook from hand-written XML. Sheet parts are numbered against the order of the sheets."""
     numbered = dict(enumerate(reversed(list(sheet_data))))
     sheets = "".join(f'<sheet name={quoteattr(name)} r:id="s{n}"/>' for n, name in reversed(numbered.items()))
     related = [(f"s{n}", "worksheet", f"worksheets/sheet{n}.xml") for n in numbered]
     related += [("t", "sharedStrings", "/xl/strings.xml"), ("f", "styles", "styles.xml")]
+    book = f'<workbook {MAIN} xmlns:r="{RELATIONS}">{properties}<sheets>{sheets}</sheets></workbook>'
     return zipped(
         {
             "_rels/.rels": _relations([("b", "officeDocument", "xl/workbook.xml")]),
-            "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{RELATIONS}">{properties}<sheets>{sheets}</sheets></workbook>',
+            "xl/workbook.xml": book,
             "xl/_rels/workbook.xml.rels": _relations(related),
             "xl/strings.xml": f"<sst {MAIN}>{strings}</sst>",
             "xl/styles.xml": f"<styleSheet {MAIN}>{styles}</styleSheet>",
@@ -93,6 +96,10 @@ def zipped(parts: Mapping[str, str | bytes]) -> bytes:
     return content.getvalue()
 
 
+def _non_blank(sheet: Sheet) -> Sheet:
+    return {position: value for position, value in sheet.items() if value is not None}
+
+
 def _block(rows: Sequence[Sequence], top: int, left: int) -> Sheet:
     return {(r, c): value for r, row in enumerate(rows, top) for c, value in enumerate(row, left)}
 

@@ -66,8 +66,8 @@ def test_names_follow_the_first_rule_that_applies(spark):
 
 
 def test_coverage_lists_missing_days_in_order_and_impossible_names(spark, tmp_path):
-    files = listing(spark, "2020_03_03", "2020-02-27.xlsm", "2020-02-27.xls", "x_2020.03.01.pdf", "2020-02-30.xlsm", "notes")
-    report = archive.report_coverage(spark, files, str(tmp_path))
+    names = ["2020_03_03", "2020-02-27.xlsm", "2020-02-27.xls", "x_2020.03.01.pdf", "2020-02-30.xlsm", "notes"]
+    report = archive.report_coverage(spark, listing(spark, *names), str(tmp_path))
     missing = [date(2020, 2, 28), date(2020, 2, 29), date(2020, 3, 2)]
     assert report.collect() == [(1, date(2020, 2, 27), date(2020, 3, 3), day) for day in missing]
     assert stored_in_order(tmp_path / "coverage", "missing_date") == missing
@@ -80,12 +80,15 @@ def test_the_sorted_list_is_written_in_position_order(spark, data_dir, tmp_path)
 
 
 def test_daily_manifest_skips_held_and_repeated_names_and_the_monthly_does_not(spark, tmp_path):
-    hrefs = ["/download/a.xls", "/download/b.xls?v=1#top", "/download/old/b.xls", "/Download/c.xls", "d%20e.xls?download"]
+    hrefs = ["/download/a.xls", "/download/b.xls?v=1#top", "/download/old/b.xls", "/Download/c.xls"]
+    hrefs.append("d%20e.xls?download")
     html = "<a>" + "".join(f'<a href="{href}">' for href in hrefs)
     url = "https://reports.example/list"
-    pages = table(spark, "listing_pages", [(n, 1, feed, 1, url, moment(), html) for n, feed in enumerate(["daily", "monthly"])])
+    fetches = [(n, 1, feed, 1, url, moment(), html) for n, feed in enumerate(["daily", "monthly"])]
+    pages = table(spark, "listing_pages", fetches)
 
     daily = archive.plan_daily_downloads(spark, pages, listing(spark, "a.xls"), str(tmp_path))
     assert rows_of(daily, "pos", "file_name") == [(1, "b.xls"), (3, "d%20e.xls")]
-    assert archive.plan_daily_downloads(spark, pages, listing(spark, "a.xls", "b.xls", "d%20e.xls"), str(tmp_path)).isEmpty()
+    all_held = listing(spark, "a.xls", "b.xls", "d%20e.xls")
+    assert archive.plan_daily_downloads(spark, pages, all_held, str(tmp_path)).isEmpty()
     assert archive.plan_monthly_downloads(pages, str(tmp_path)).count() == 4

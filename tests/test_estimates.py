@@ -26,7 +26,8 @@ def assert_near_rank(values: list[float], value: float, share: float, error: flo
 
 
 def test_load_duration_points_are_close_in_rank(spark, large_dir):
-    sql = f"WITH {t.CURRENT_AREAS} SELECT grid_id, list(demand ORDER BY demand) FROM current_areas WHERE demand > 0 GROUP BY 1"
+    sql = f"""WITH {t.CURRENT_AREAS}
+        SELECT grid_id, list(demand ORDER BY demand) FROM current_areas WHERE demand > 0 GROUP BY 1"""
     demands = dict(open_database(large_dir).sql(sql).fetchall())
     curves = rows_of(demand.approx_load_duration(spark, large_dir))
     assert len(curves) == 9 * len(demands)
@@ -80,7 +81,7 @@ def test_near_duplicates_in_the_sample(spark, data_dir):
 
 def test_near_duplicates_around_the_threshold_and_among_many_copies(spark):
     random = Random(6)
-    cells = [(900 + n, 1, "S", 0, 0, kind, value) for n, (kind, value) in enumerate([("number", "0"), ("text", "1")] * 2)]
+    cells = [(900 + n, 1, "S", 0, 0, *no_figure) for n, no_figure in enumerate([("number", "0"), ("text", "1")] * 2)]
     for file_id in range(120):
         changed = random.sample(range(45), random.choice([0, 0, 1, 3, 5, 6]))
         values = [f"{row}.{file_id}1" if row in changed else str(row + 1) for row in range(45)] + [None, "0"]

@@ -88,7 +88,8 @@ def test_area_csv_is_overwritten_down_to_its_header(spark, tmp_path):
 
 def test_another_edition_is_read_by_its_own_layout(spark, tmp_path):
     areas = AreaLayout("Plan", "Load by zone", offset=1, height=1, first_column=0, date_marker="As of", date_column=1)
-    sheet = {(0, 0): "As of", (0, 1): REPORT_DAY, (2, 0): "Load by zone", (3, 0): "Bay", (3, 1): 5, (3, 2): 4, (4, 0): "x"}
+    sheet = {(0, 0): "As of", (0, 1): REPORT_DAY, (2, 0): "Load by zone"}
+    sheet |= {(3, 0): "Bay", (3, 1): 5, (3, 2): 4, (4, 0): "x"}
     workbooks = workbook_table(spark, {"a.xlsm": {"Plan": sheet}})
     rows = extraction.extract_area_demand(spark, workbooks, str(tmp_path), layout=replace(STANDARD, areas=areas))
     assert rows_of(rows) == [(0, 3, 1, "Bay", 5.0, 4.0, REPORT_DAY)]
@@ -168,7 +169,8 @@ def test_refresh_resumes_after_a_stop_without_redoing_or_half_publishing(spark,
     assert finished and all(path.stat().st_mtime_ns == written for path, written in finished.items())
     assert csv_lines(output / "new_stations.csv")[1] == ["2021-03-05.xlsm,Alpha"]
     assert len(list(output.glob("*.csv"))) == 4
-    assert rows_of(spark.read.parquet(str(output / "skipped_files")), "job") == [("area",), ("generation",), ("registry",)]
+    log = spark.read.parquet(str(output / "skipped_files"))
+    assert rows_of(log, "job") == [("area",), ("generation",), ("registry",)]
     with pytest.raises(ValueError, match="another start date"):
         refresh.refresh_archive(spark, folder, str(output), date(2020, 1, 1))
 
@@ -197,7 +199,8 @@ FROM_THE_CELLS = {
         SELECT job, file_id, file_name, CASE
             WHEN job = 'generation' THEN CASE
                 WHEN {t.prefix_date("file_name")} IS NULL THEN 'bad_name_date' WHEN NOT ({_RECENT}) THEN NULL
-                WHEN generation_height IS NULL THEN 'sheet_missing' WHEN generation_height < 36 THEN 'sheet_too_small' END
+                WHEN generation_height IS NULL THEN 'sheet_missing'
+                WHEN generation_height < 36 THEN 'sheet_too_small' END
             WHEN forecast_width IS NULL THEN 'sheet_missing'
             WHEN job = 'registry' THEN CASE WHEN forecast_width < 5 THEN 'sheet_too_small' END
             WHEN anchor_row IS NULL THEN 'anchor_missing' WHEN forecast_width < 12 THEN 'sheet_too_small'
@@ -228,13 +231,15 @@ def twin_dir(tmp_path_factory) -> str:
     folder, random = tmp_path_factory.mktemp("twins"), Random(11)
     workbooks, cells = [], []
     for key in range(80):
-        stem = random.choice([f"2019-01-{key % 33:02d} {key}", f"2018-12-31 {key}", f"R{key} {key % 20 + 1:02d}-01-2019"])
-        name, sheets = stem + random.choice([".xlsm"] * 4 + [".xls", ".xlsx", " (1).xlsm"]), awkward_report(random)
+        stems = [f"2019-01-{key % 33:02d} {key}", f"2018-12-31 {key}", f"R{key} {key % 20 + 1:02d}-01-2019"]
+        name = random.choice(stems) + random.choice([".xlsm"] * 4 + [".xls", ".xlsx", " (1).xlsm"])
+        sheets = awkward_report(random)
         workbooks.append((key, key % 8, key % 2, name, moment(random.randrange(3)), reports.workbook(sheets)))
         cells += reports.cell_rows(key, sheets, key % 2)
     store_table(folder, "workbooks", workbooks)
     store_table(folder, "sheet_cells", cells)
-    store_table(folder, "report_files", [(*row[:4], 1, row[4]) for row in workbooks[3:]] + [(99, 1, 1, "x", 0, moment())])
+    listed = [(*row[:4], 1, row[4]) for row in workbooks[3:]]
+    store_table(folder, "report_files", [*listed, (99, 1, 1, "x", 0, moment())])
     store_table(folder, "name_overrides", [(1, 5, workbooks[5][3], "2019-02-02.xlsm")])
     store_table(folder, "report_folders", [(key, key % 2, f"/{key}", None, None) for key in range(1, 10)])
     return str(folder)

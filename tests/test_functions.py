@@ -113,8 +113,8 @@ def test_urls_resolve_like_the_examples_of_rfc_3986(check):
 
 
 def test_url_file_names(check):
-    cases = {"http://a/d/x%20y.xls;v=1?p=/q#r/s": "x%20y.xls", "http://a/d;v/x y": "x y", "http://a/d/": "", "http://a": ""}
-    check(urls.url_file_name, cases)
+    cases = {"http://a/d/x%20y.xls;v=1?p=/q#r/s": "x%20y.xls", "http://a/d;v/x y": "x y"}
+    check(urls.url_file_name, cases | {"http://a/d/": "", "http://a": ""})
 
 
 def test_entities_in_attribute_values(check):

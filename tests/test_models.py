@@ -110,7 +110,8 @@ def test_fuel_need_forecast_is_no_worse_than_an_average(spark, sample_dir):
 
 def test_fuel_costs_are_predicted_about_as_well_as_noise_allows(spark, sample_dir):
     sql = f"""WITH {t.CURRENT_PLANTS}, rated AS (
-            SELECT *, energy_kwh * median(fuel_cost / energy_kwh) FILTER (report_date < '{HOLD_OUT_START}' AND fuel_cost > 0)
+            SELECT *, energy_kwh * median(fuel_cost / energy_kwh)
+                FILTER (report_date < '{HOLD_OUT_START}' AND fuel_cost > 0)
                 OVER (PARTITION BY grid_id, power_plant_name) AS baseline
             FROM current_plants WHERE energy_kwh > 0)
         SELECT grid_id, power_plant_name, report_date, energy_kwh, fuel_cost, baseline FROM rated
@@ -124,7 +125,8 @@ def test_fuel_costs_are_predicted_about_as_well_as_noise_allows(spark, sample_di
 def test_a_stored_cost_model_prices_new_records(spark, tmp_path):
     bills = [(n, 1, 1, day(n), "Alpha", 100.0, 2000.0 if n == 3 else 200.0, *[None] * 4, moment()) for n in range(9)]
     forecasts.price_fuel(table(spark, "plant_history", bills), str(tmp_path), day(9))
-    records = frame(spark, "grid_id bigint, power_plant_name string, energy_kwh double", [(1, "Alpha", 50.0), (2, "Alpha", 1.0)])
+    schema = "grid_id bigint, power_plant_name string, energy_kwh double"
+    records = frame(spark, schema, [(1, "Alpha", 50.0), (2, "Alpha", 1.0)])
     priced = fuel_cost.price(records, spark.read.parquet(str(tmp_path / "fuel_cost_model")))
     assert_same_rows(rows_of(priced), [(1, "Alpha", 50.0, 100.0, 100.0)])
 
@@ -138,19 +140,22 @@ def test_fuel_types_of_held_out_plants(spark, sample_dir):
 def test_operating_groups_explain_most_of_the_variation(spark, sample_dir):
     rows = np.array([row[2:] for row in rows_of(queries.plant_operating_groups(spark, sample_dir))])
     points, clusters = rows[:, :3], rows[:, 3]
-    scatter = [((group - group.mean(axis=0)) ** 2).sum() for group in (points, *[points[clusters == n] for n in range(4)])]
-    assert set(clusters) == {0, 1, 2, 3} and sum(scatter[1:]) <= 0.3 * scatter[0]
+    groups = [points[clusters == cluster] for cluster in range(4)]
+    assert set(clusters) == {0, 1, 2, 3}
+    assert sum(len(group) * group.var(axis=0).sum() for group in groups) <= 0.3 * len(points) * points.var(axis=0).sum()
 
 
 def test_held_out_figures_change_no_prediction(spark, data_dir, tmp_path):
-    plants, areas, known, rates = read_tables(spark, data_dir, "plant_history", "area_history", "known_stations", "fuel_rates")
+    plants, areas = read_tables(spark, data_dir, "plant_history", "area_history")
+    known, rates = read_tables(spark, data_dir, "known_stations", "fuel_rates")
     is_tested = F.expr("entry_id % 5 = 0 AND fuel_type <> '0'")
 
     def predictions(plant_history, area_history, registry) -> list[list[tuple]]:
         output, start = str(tmp_path), HOLD_OUT_START
+        needs = forecasts.forecast_fuel_need(plant_history, area_history, known, rates, output, start)
         return [
             rows_of(forecasts.backtest_demand(area_history, output, start).drop("actual")),
-            rows_of(forecasts.forecast_fuel_need(plant_history, area_history, known, rates, output, start).drop("actual")),
+            rows_of(needs.drop("actual")),
             rows_of(forecasts.price_fuel(plant_history, output, start).where("report_date < '2018-12-15'")),
             rows_of(spark.read.parquet(f"{output}/fuel_cost_model")),
             rows_of(forecasts.infer_fuel_types(plants, registry, output).drop("fuel")),
@@ -175,7 +180,8 @@ def test_models_give_finite_answers_on_degenerate_series(spark, tmp_path):
     }
     points = [(n, place, name, *shape(n)) for place, (name, shape) in enumerate(shapes.items()) for n in range(30)]
     areas = table(spark, "area_history", [(n, place, 1, d, name, v, v, moment()) for n, place, name, d, v in points])
-    plants = table(spark, "plant_history", [(n, place, place, d, "P", *[v] * 6, moment()) for n, place, _, d, v in points])
+    records = [(n, place, place, d, "P", *[v] * 6, moment()) for n, place, _, d, v in points]
+    plants = table(spark, "plant_history", records)
     known = table(spark, "known_stations", [(n, n, "P", None, "Gas", 0.0, None, None) for n in range(5)])
     rates, output = table(spark, "fuel_rates", [("gas", None, 0.5)]), str(tmp_path)
 

@@ -6,7 +6,7 @@ from gridledger.operators import extraction, lineage, monthly, recovery
 from gridledger.queries import reports as report_queries
 from gridledger.queries import stations as station_queries
 from gridledger.queries import terms_sql as t
-from tests.reports import REPORT_DAY, cell_rows, forecast_sheet, generation_sheet, report, without
+from tests.reports import REPORT_DAY, cell_rows, forecast_sheet, generation_sheet, report
 from tests.support import day, frame, moment, open_database, rows_of, table
 
 

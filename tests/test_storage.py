@@ -84,9 +84,10 @@ def test_a_summary_catches_up_with_several_changes(open_table, readings):
 
 
 _AWKWARD_TEXT = st.none() | st.text(st.sampled_from(list(" \t\r\n\"',\\#0NAé\x00\xa0")))
+_FINITE = st.floats(allow_nan=False, allow_infinity=False)
 
 
-@given(st.lists(st.tuples(_AWKWARD_TEXT, st.floats(allow_nan=False, allow_infinity=False), _AWKWARD_TEXT), min_size=100))
+@given(st.lists(st.tuples(_AWKWARD_TEXT, _FINITE, _AWKWARD_TEXT), min_size=100))
 def test_csv_loses_nothing_but_empty_text(spark, tmp_path, values):
     rows = frame(spark, "id int, first string, figure double, last string", [(n, *row) for n, row in enumerate(values)])
     write_csv(rows, str(tmp_path / "rows.csv"))

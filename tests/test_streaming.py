@@ -1,5 +1,6 @@
 """Incremental jobs give the same result whatever the arrival order, the batch boundaries and the stops."""
 
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -85,8 +86,9 @@ def test_ingest_counts_what_it_stored_and_never_rereads_a_file(feed, tmp_path):
 def test_an_older_issue_fills_in_but_never_overwrites(spark, feed, tmp_path):
     newer = report(forecast_sheet(areas=[("North", 2, None)]))
     older = report(forecast_sheet(areas=[("North", 1, 1), ("South", 1, 1), ("Total", 2, 2)]))
-    feed(workbooks.maintain_area_demand, "workbooks", [arrival(1, "b.xlsm", 5, newer), arrival(2, "cut.xlsm", 9, b"PK")])
-    table = feed(workbooks.maintain_area_demand, "workbooks", [arrival(3, "a.xlsm", 0, older), arrival(4, "c.xls", 9, older)])
+    deliver = partial(feed, workbooks.maintain_area_demand, "workbooks")
+    deliver([arrival(1, "b.xlsm", 5, newer), arrival(2, "cut.xlsm", 9, b"PK")])
+    table = deliver([arrival(3, "a.xlsm", 0, older), arrival(4, "c.xls", 9, older)])
     assert table == [(1, "North", REPORT_DAY, 2.0, None, 1), (1, "South", REPORT_DAY, 1.0, 1.0, 3)]
     log = VersionedTable(spark, str(tmp_path / "output" / "area_demand_skipped")).read()
     assert rows_of(log, "file_name", "reason") == [("cut.xlsm", "unreadable")]
