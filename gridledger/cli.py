@@ -27,11 +27,13 @@ _Option = Callable[[argparse.ArgumentParser], object]
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
-    options.pop("job")(build_session(), **options).show(truncate=False)
+    job, settings = options.pop("job"), dict(setting.split("=", 1) for setting in options.pop("conf"))
+    job(build_session(settings=settings), **options).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridledger", description="Turn power-grid reports into tables with Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def option(flag: str, **settings) -> _Option:

@@ -28,9 +28,9 @@ def by_month(day: ColumnOrName) -> Column:
     return month_of(day).cast("string")
 
 
-def by_bucket(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Partition by a hash of the keys. A table keeps its number of buckets for life."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
+def by_bucket(key: str, buckets: int) -> Column:
+    """Partition by a hash of the key. A table keeps its number of buckets for life."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,13 @@ class VersionedTable:
         reader = self._spark.read.schema(StructType.fromJson(self._manifest.schema))
         return reader.parquet(*[f"{self._path}/{folder}" for folder in folders])
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier changes that hold no live partition any more, for a retention job to remove."""
+        live = {folder.split("/")[1] for folder in self._manifest.folders.values()}
+        written = SharedPath(self._spark, f"{self._path}/data").children() if self.version else []
+        finished = [name for name in written if int(name.partition("-")[0]) <= self.version]
+        return sorted(f"{self._path}/data/{name}" for name in finished if name not in live)
+
     def create(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it exists already."""
         if not self.version:

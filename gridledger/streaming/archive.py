@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from gridledger.operators import coverage, listings
 from gridledger.operators.runs import chain_spans
-from gridledger.sources.versioned import VersionedTable, by_bucket
+from gridledger.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_bucket
 from gridledger.streaming.runner import catch_up
 
 
-def maintain_coverage(files: DataFrame, checkpoint: str, output: str) -> DataFrame:
+def maintain_coverage(files: DataFrame, checkpoint: str, output: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep ``folder_coverage`` current. Its state, ``held_spans``, is one row per unbroken run of days."""
-    spans = VersionedTable(files.sparkSession, f"{output}/held_spans", by_bucket("folder_id"))
-    summary = VersionedTable(files.sparkSession, f"{output}/folder_coverage", by_bucket("folder_id"))
+    spans = VersionedTable(files.sparkSession, f"{output}/held_spans", by_bucket("folder_id", buckets))
+    summary = VersionedTable(files.sparkSession, f"{output}/folder_coverage", by_bucket("folder_id", buckets))
 
     def apply(batch: DataFrame, tag: str | None) -> None:
         spans.merge(coverage.held_days(batch), lambda rows: chain_spans(rows, ["folder_id"]), tag)

@@ -7,7 +7,7 @@ from gridledger.functions.dates import week_of
 from gridledger.operators import generation, history
 from gridledger.operators.keys import union_by_name
 from gridledger.operators.runs import as_spans, chain_spans, span_days
-from gridledger.sources.versioned import VersionedTable, by_bucket, by_month
+from gridledger.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_bucket, by_month
 from gridledger.streaming.runner import catch_up
 
 # Alerting days at most this far apart belong to one episode.
@@ -31,14 +31,16 @@ def maintain_weekly_fuel_cost(
     return catch_up(records, checkpoint, apply, weeks)
 
 
-def maintain_shortage_episodes(area_history: DataFrame, checkpoint: str, output: str) -> DataFrame:
+def maintain_shortage_episodes(
+    area_history: DataFrame, checkpoint: str, output: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep ``shortage_episodes`` current: chains of days on which an area got under 90% of its demand.
 
     A correction withdraws no alert. The state, ``alert_spans``, is one row per unbroken run of alerting days.
     """
     spark = area_history.sparkSession
-    spans = VersionedTable(spark, f"{output}/alert_spans", by_bucket("grid_id"))
-    episodes = VersionedTable(spark, f"{output}/shortage_episodes", by_bucket("grid_id"))
+    spans = VersionedTable(spark, f"{output}/alert_spans", by_bucket("grid_id", buckets))
+    episodes = VersionedTable(spark, f"{output}/shortage_episodes", by_bucket("grid_id", buckets))
     worst, alert_days = F.max("worst_shortfall").alias("worst_shortfall"), F.sum(span_days()).alias("alert_days")
 
     def apply(batch: DataFrame, tag: str | None) -> None:

@@ -10,7 +10,7 @@ from gridledger.operators import extraction, history, validation
 from gridledger.operators.keys import spread, union_by_name
 from gridledger.operators.registry import STATION
 from gridledger.sources.storage import cached
-from gridledger.sources.versioned import VersionedTable, by_bucket, by_month
+from gridledger.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_bucket, by_month
 from gridledger.sources.workbooks import OK, decode_workbooks, rejects_of
 from gridledger.streaming.runner import catch_up
 
@@ -47,10 +47,10 @@ def maintain_area_demand(
 
 
 def maintain_station_registry(
-    workbooks: DataFrame, checkpoint: str, output: str, layout: ReportLayout = STANDARD
+    workbooks: DataFrame, checkpoint: str, output: str, buckets: int = DEFAULT_BUCKETS, layout: ReportLayout = STANDARD
 ) -> DataFrame:
     """Keep ``station_registry`` at each station's row in the lowest-named file, and count the files that list it."""
-    table = VersionedTable(workbooks.sparkSession, f"{output}/station_registry", by_bucket("grid_id"))
+    table = VersionedTable(workbooks.sparkSession, f"{output}/station_registry", by_bucket("grid_id", buckets))
     earliest = F.min(F.struct("file_name", "file_id", "row_idx", *STATION_ATTRIBUTES)).alias("earliest")
 
     def combine(rows: DataFrame) -> DataFrame:

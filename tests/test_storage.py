@@ -59,6 +59,8 @@ def test_a_stop_before_the_manifest_leaves_the_old_table(open_table, readings, m
     assert rows_of(open_table().read(), "value") == [(1,), (1,)]
     open_table().merge(readings((0, 2), (40, 2)), highest)
     assert rows_of(open_table().read(), "value") == [(2,), (2,)]
+    superseded, live_files = open_table().superseded_folders(), open_table().read().inputFiles()
+    assert len(superseded) == 2 and not any(folder in file for folder in superseded for file in live_files)
 
 
 def test_a_repeated_tag_is_applied_once(spark, tmp_path, readings):
