@@ -53,10 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     since = option("--start-date", type=date.fromisoformat, default=DEFAULT_START_DATE, help="first generation file")
     overrides = option("--overrides", help="Parquet table, or CSV headed override_id,file_name,target")
     raw = option("--raw", dest="typed", action="store_false", help="keep figures as found instead of as numbers")
+    below = option("--area-from-below", action="store_true", help="label stations by the subtotal below them")
     start = option("--start", type=date.fromisoformat, required=True, help="first day to forecast")
     days = option("--days", type=int, default=7, help="number of days to forecast")
 
-    command("refresh", _refresh, source, since, overrides)
+    command("refresh", _refresh, source, since, overrides, below)
     command("list-files", archive.catalog_files, option("--path", required=True, help="folder or pattern"), since)
     command("names", _names, source, overrides, option("--strict", action="store_true", help="refuse doubtful dates"))
     command("coverage", archive.report_coverage, source)
@@ -64,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     command("areas", extraction.extract_area_demand, source, raw)
     command("generation", extraction.extract_plant_generation, source, since, raw)
     command("latest-generation", extraction.extract_latest_generation, source, raw)
-    command("registry", _registry, source, raw, option("--area-from-below", action="store_true"))
+    command("registry", _registry, source, raw, below)
     command("validate", extraction.quarantine_workbooks, source, since)
     command("daily-downloads", _daily, pages, source, option("--last-page", type=int, default=LAST_DAILY_PAGE))
     command("monthly-downloads", _monthly, pages, option("--last-page", type=int, default=LAST_MONTHLY_PAGE))

@@ -12,10 +12,11 @@ from gridledger.functions.text import UNKNOWN_FUEL
 from gridledger.operators.generation import KWH_PER_MW_DAY
 from gridledger.operators.history import PLANT
 from gridledger.operators.registry import with_registry_entry
+from gridledger.sources.storage import materialize
 
 MIN_DAYS = 14
-# The model knows this many of the commonest fuels, which bounds what is sent to every task.
-MAX_FUELS = 256
+# About this many fuels are sent to the tasks at a time. A registry with more takes further passes.
+FUELS_PER_PASS = 1000
 # One labelled plant in this many is held out for testing.
 TEST_EVERY = 5
 
@@ -56,11 +57,10 @@ def fit(traits: DataFrame) -> DataFrame:
     # On a grid of 2,001 steps, an exact quartile needs little memory however many plants burn the fuel.
     quartiles = [F.percentile(F.when(F.abs(name) <= 10, F.round(name, 2)), [0.25, 0.5, 0.75]) for name in TRAITS]
     fuels = traits.where("role = 'train'").groupBy("fuel")
-    fuels = fuels.agg(F.count("*").alias("plants"), F.array(quartiles).alias("quartiles"))
-    return fuels.orderBy(F.desc("plants"), "fuel").limit(MAX_FUELS)
+    return fuels.agg(F.count("*").alias("plants"), F.array(quartiles).alias("quartiles"))
 
 
-def predict(traits: DataFrame, model: DataFrame) -> DataFrame:
+def predict(traits: DataFrame, model: DataFrame, fuels_per_pass: int = FUELS_PER_PASS) -> DataFrame:
     """Add the likeliest fuel as ``predicted_fuel``; null only if the model knows no fuel."""
 
     def surprise(trait: Column, quartiles: Column) -> Column:
@@ -74,6 +74,12 @@ def predict(traits: DataFrame, model: DataFrame) -> DataFrame:
         total = F.aggregate(surprises, -F.ln(fuel["plants"]), lambda so_far, next_one: so_far + next_one)
         return F.struct(total.alias("surprise"), fuel["fuel"].alias("fuel"))
 
-    fuels = model.agg(F.collect_list(F.struct("fuel", "plants", "quartiles"))).scalar()
-    likeliest = F.array_min(F.transform("predicted_fuel", ranked))["fuel"]
-    return traits.withColumn("predicted_fuel", fuels).withColumn("predicted_fuel", likeliest)
+    passes = model.count() // fuels_per_pass + 1
+    scored = traits.withColumn("best", F.lit(None))
+    for index in range(passes):
+        share = model.where(F.pmod(F.xxhash64("fuel"), F.lit(passes)) == index)
+        fuels = share.agg(F.collect_list(F.struct("fuel", "plants", "quartiles"))).scalar()
+        best = F.least("best", F.array_min(F.transform("fuels", ranked)))
+        scored = materialize(scored) if index else scored
+        scored = scored.withColumn("fuels", fuels).withColumn("best", best).drop("fuels")
+    return scored.select(*traits.columns, F.col("best.fuel").alias("predicted_fuel"))

@@ -161,7 +161,7 @@ def outliers(areas: DataFrame, radius: int = 14, min_neighbours: int = 7, factor
     uneven = blocks.where(F.array_max("nearby.demand") > F.array_min("nearby.demand") * factor)
     around = F.filter("nearby", lambda other: F.abs(F.datediff(other["report_date"], "report_date")).between(1, radius))
     readings = uneven.select(*AREA, "nearby", F.inline("own"))
-    judged = readings.withColumn("around", once(F.sort_array(around["demand"]))).select(
+    checked = readings.withColumn("around", once(F.sort_array(around["demand"]))).select(
         *AREA_DAY,
         "demand",
         _middle("around").alias("local_median"),
@@ -169,8 +169,8 @@ def outliers(areas: DataFrame, radius: int = 14, min_neighbours: int = 7, factor
     )
     median = F.col("local_median")
     direction = F.when(F.col("demand") > median * factor, "high").when(F.col("demand") < median / factor, "low")
-    judged = judged.where((F.col("neighbours") >= min_neighbours) & (median > 0))
-    return judged.withColumn("direction", direction).where("direction IS NOT NULL")
+    checked = checked.where((F.col("neighbours") >= min_neighbours) & (median > 0))
+    return checked.withColumn("direction", direction).where("direction IS NOT NULL")
 
 
 def smooth(areas: DataFrame, level_gain: float = 0.2, weekday_gain: float = 0.1) -> DataFrame:

@@ -30,11 +30,11 @@ def similar_reports(cells: DataFrame, threshold: float = 0.8, bands: int = 18, b
     """The pairs of a grid's files whose non-zero figures have a Jaccard similarity of at least ``threshold``.
 
     Files with equal figures form a *family* and are compared as one. MinHash banding (Broder, 1997)
-    proposes pairs of families, and each is then measured exactly. A pair of similarity ``s`` is found with
-    probability ``1 - (1 - s ** band_size) ** bands``: by default 99.9% at 0.8, and always at 1.
+    proposes pairs of families, and each is then measured on all its figures. A pair of similarity ``s`` is
+    found with probability ``1 - (1 - s ** band_size) ** bands``: by default 99.9% at 0.8, and always at 1.
     """
-    figure = F.concat_ws(":", "row_idx", "col_idx", F.length("sheet"), "sheet", "value").alias("figure")
-    figures = cells.where("kind = 'number' AND value <> '0'").select("file_id", "grid_id", figure)
+    figure = F.xxhash64("sheet", "row_idx", "col_idx", "value")
+    figures = cells.where("kind = 'number' AND value <> '0'").withColumn("figure", figure)
     members = materialize(_signatures(figures, bands, band_size))
     families = members.groupBy("family").agg(
         F.min("file_id").alias("file_id"), F.count("*").alias("size"), F.first("buckets").alias("buckets")
@@ -46,19 +46,20 @@ def similar_reports(cells: DataFrame, threshold: float = 0.8, bands: int = 18, b
 
 def _signatures(figures: DataFrame, bands: int, band_size: int) -> DataFrame:
     """Per file, a 128-bit fingerprint of its figures as ``family`` and one bucket per band, in one aggregation."""
-    hashed = figures.withColumn("hash", F.xxhash64("figure"))
-    minima = [f"min(xxhash64(hash, {seed}))" for seed in range(bands * band_size)]
+    minima = [f"min(xxhash64({seed}, figure))" for seed in range(bands * band_size)]
     buckets = [F.expr(f"xxhash64(grid_id, {', '.join(minima[band::bands])})") for band in range(bands)]
-    family = F.concat_ws(":", "grid_id", F.bit_xor("hash"), F.bit_xor(F.xxhash64(F.lit(1), "figure")))
-    return hashed.groupBy("file_id", "grid_id").agg(family.alias("family"), F.array(buckets).alias("buckets"))
+    second_hash = F.xxhash64("value", "col_idx", "row_idx", "sheet")
+    family = F.concat_ws(":", "grid_id", F.bit_xor("figure"), F.bit_xor(second_hash))
+    return figures.groupBy("file_id", "grid_id").agg(family.alias("family"), F.array(buckets).alias("buckets"))
 
 
 def _candidates(families: DataFrame) -> DataFrame:
-    """The pairs of families that share a bucket. A crowded bucket is paired up by many tasks."""
-    entries = families.select(F.explode("buckets").alias("bucket"), "family", "file_id")
-    others = _as_other(entries, "family", "file_id")
+    """The pairs of families that share a bucket, each from the first they share. Many tasks share a crowded one."""
+    entries = families.select(F.explode("buckets").alias("bucket"), "buckets", "family", "file_id")
+    others = _as_other(entries, "buckets", "family", "file_id")
     pairs = salted_join(entries, others, ["bucket"], "file_id").where("file_id < other_file_id")
-    return pairs.drop("bucket").distinct()
+    first_meetings = pairs.where(F.array_intersect("buckets", "other_buckets")[0] == F.col("bucket"))
+    return first_meetings.select("family", "file_id", "other_family", "other_file_id")
 
 
 def _measure(candidates: DataFrame, figures: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Connected components and link walks over many separate graphs, one per group.
 
-Most groups are tiny, and rounds of joins would be wasted on them. So each group's size is counted
+Most groups are tiny, and repeated joins would be wasted on them. So each group's size is counted
 first: a small group is solved inside one task, and a large one by joins that double their reach on
 every pass. Both ways give the same answer.
 """

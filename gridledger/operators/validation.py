@@ -99,7 +99,7 @@ def decode_for(workbooks: DataFrame, intakes: Sequence[Intake], carry: Sequence[
 def skip_log(outlines: DataFrame, intakes: Sequence[Intake]) -> DataFrame:
     """From sheet outlines, one row per job and file that it must skip, with the first ``reason`` and a ``detail``."""
 
-    def verdict(intake: Intake) -> Column:
+    def decision(intake: Intake) -> Column:
         reason = (
             F.when(intake.badly_named(), "bad_name_date")
             .when(F.col("status") != OK, F.col("status"))
@@ -109,8 +109,8 @@ def skip_log(outlines: DataFrame, intakes: Sequence[Intake]) -> DataFrame:
         return F.struct(F.lit(intake.job).alias("job"), F.when(applies, reason).alias("reason"))
 
     detail = F.coalesce(look_up("reason", _DETAILS), "detail").alias("detail")
-    verdicts = outlines.select("*", F.inline(F.array(*map(verdict, intakes))))
-    return verdicts.where("reason IS NOT NULL").select("job", "file_id", "file_name", "reason", detail)
+    decisions = outlines.select("*", F.inline(F.array(*map(decision, intakes))))
+    return decisions.where("reason IS NOT NULL").select("job", "file_id", "file_name", "reason", detail)
 
 
 def tabulate_for(workbooks: DataFrame, intake: Intake, carry: Sequence[str]) -> DataFrame:

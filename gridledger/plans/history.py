@@ -104,13 +104,13 @@ def append_area_extracts(
 
 
 def validate_plant_history(plant_history: DataFrame, output: str) -> DataFrame:
-    """Judge every loaded record, and count them per grid and outcome.
+    """Check every loaded record, and count them per grid and outcome.
 
-    One write replaces both tables: ``validated_plant_records/verdict=clean`` and ``verdict=quarantined``.
+    One write replaces both tables: ``validated_plant_records/decision=clean`` and ``decision=quarantined``.
     """
-    verdict = F.when(F.col("outcome") == "clean", "clean").otherwise("quarantined")
-    judged = history.with_outcome(plant_history).withColumn("verdict", verdict)
-    published = write_table(judged, f"{output}/validated_plant_records", partition_by=["verdict"])
+    decision = F.when(F.col("outcome") == "clean", "clean").otherwise("quarantined")
+    checked = history.with_outcome(plant_history).withColumn("decision", decision)
+    published = write_table(checked, f"{output}/validated_plant_records", partition_by=["decision"])
     return published.groupBy("grid_id", "outcome").agg(
         F.count("*").alias("records"), F.count_distinct("file_id").alias("files")
     )

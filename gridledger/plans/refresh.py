@@ -32,6 +32,7 @@ def refresh_archive(
     overrides: DataFrame | None = None,
     files: DataFrame | None = None,
     folders: DataFrame | None = None,
+    area_from_below: bool = False,
     layout: ReportLayout = STANDARD,
 ) -> DataFrame:
     """Name, check and extract an archive, and return what each folder yielded.
@@ -39,7 +40,7 @@ def refresh_archive(
     ``files`` is the full listing if ``archive`` holds only the workbooks still to be decoded.
     ``folders`` names the folders to summarise, including those without any file.
     """
-    run = _Run(spark, output, f"{start_date} {layout}")
+    run = _Run(spark, output, f"{start_date=} {area_from_below=} {layout=}")
     workbooks = open_archive(spark, archive)
     listing = (workbooks if files is None else files).select("file_id", "folder_id", "grid_id", "file_name")
     kept = catalog.tidy_files(run.table("name_catalog", catalog.name_catalog(listing, overrides)))
@@ -67,7 +68,7 @@ def refresh_archive(
     def extract_stations() -> DataFrame:
         rows = run.table("station_rows", extraction.station_rows(cells_where("for_registry"), layout.stations))
         datasets = {"station_registry": REGISTRY_HEADERS, "new_stations": NEW_STATION_HEADERS}
-        run.table("station_registry", first_seen(rows), datasets)
+        run.table("station_registry", first_seen(rows, area_from_below), datasets)
         return rows.select("folder_id", "power_station").distinct()
 
     def log_skips() -> DataFrame:
@@ -92,7 +93,7 @@ class _Run:
         self._folder = folder
         path = self._once("settings.txt", lambda staging: SharedPath(spark, staging).create_text(settings))
         if SharedPath(spark, path).read_text() != settings:
-            raise ValueError(f"{folder} holds a run with another start date or layout; use a new output folder")
+            raise ValueError(f"{folder} holds a run with another start date or other options; use a new output folder")
 
     def table(self, name: str, rows: DataFrame, datasets: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
         """Publish a table and any CSV datasets made from it, and return the table as stored."""

@@ -97,7 +97,7 @@ DEMAND_DECOMPOSITION = f"""
     FROM trends"""
 
 DEMAND_OUTLIERS = f"""
-    WITH {t.CURRENT_AREAS}, judged AS (
+    WITH {t.CURRENT_AREAS}, checked AS (
         SELECT grid_id, area, report_date, demand, median(demand) OVER around AS local_median,
             count(*) OVER around AS neighbours
         FROM current_areas WHERE demand IS NOT NULL
@@ -105,4 +105,4 @@ DEMAND_OUTLIERS = f"""
             PARTITION BY grid_id, area ORDER BY report_date RANGE BETWEEN 14 PRECEDING
                 AND 14 FOLLOWING EXCLUDE CURRENT ROW))
     SELECT *, CASE WHEN demand > 2 * local_median THEN 'high' WHEN 2 * demand < local_median THEN 'low' END AS direction
-    FROM judged WHERE neighbours >= 7 AND local_median > 0 AND direction IS NOT NULL"""
+    FROM checked WHERE neighbours >= 7 AND local_median > 0 AND direction IS NOT NULL"""

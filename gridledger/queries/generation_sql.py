@@ -14,7 +14,7 @@ PLANT_HISTORY_RELOAD = f"""
     SELECT * FROM incoming UNION ALL SELECT * FROM seeded ANTI JOIN incoming USING (folder_id, report_date)"""
 
 PLANT_HISTORY_VALIDATION = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, CASE
             WHEN row_number() OVER (PARTITION BY file_id, col_idx) > 1 THEN 'replayed'
             WHEN report_date IS NULL THEN 'no_date'
@@ -26,7 +26,7 @@ PLANT_HISTORY_VALIDATION = f"""
             WHEN list_min([{t.PLANT_MEASURES}]) < 0 THEN 'negative'
             ELSE 'clean' END AS outcome
         FROM plant_history)
-    SELECT grid_id, outcome, count(*) AS records, count(DISTINCT file_id) AS files FROM judged GROUP BY ALL"""
+    SELECT grid_id, outcome, count(*) AS records, count(DISTINCT file_id) AS files FROM checked GROUP BY ALL"""
 
 AREA_SELF_SUFFICIENCY = f"""
     WITH {t.CURRENT_AREAS}, {t.REGISTERED_PLANTS}

@@ -53,9 +53,9 @@ def normalized(name: str) -> str:
 
 def _date(text: str, pattern: str, order: str, short_year: bool = False) -> str:
     """The date whose parts a pattern captures in the given order, such as ``dmy``."""
-    year, month_no, day = (f"try_cast(regexp_extract({text}, '{pattern}', {order.index(p) + 1}) AS INT)" for p in "ymd")
-    year = f"{year} + CASE WHEN {year} >= 69 THEN 1900 ELSE 2000 END" if short_year else f"nullif({year}, 0)"
-    return f"try(make_date({year}, {month_no}, {day}))"
+    year, month_no, day = (f"nullif(regexp_extract({text}, '{pattern}', {order.index(p) + 1}), '')" for p in "ymd")
+    year = f"CASE WHEN {year} >= '69' THEN '19' ELSE '20' END || {year}" if short_year else f"nullif({year}, '0000')"
+    return f"try_cast({year} || '-' || {month_no} || '-' || {day} AS DATE)"
 
 
 def name_date(name: str) -> str:
@@ -136,7 +136,7 @@ NAME_CATALOG = f"""overridden AS (
             CASE rule WHEN 'canonical' THEN file_name WHEN 'override' THEN override
                 WHEN 'renamed' THEN by_date END AS target
         FROM parsed),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN rule IN ('override', 'renamed') AND (
                 EXISTS (FROM proposals o WHERE o.folder_id = p.folder_id AND o.file_name = p.target)
                 OR file_name > min(file_name) OVER (PARTITION BY folder_id, target)
@@ -145,7 +145,7 @@ NAME_CATALOG = f"""overridden AS (
     name_catalog AS (
         SELECT *, CASE WHEN status IN ('override', 'renamed') THEN target
             WHEN status <> 'copy' THEN file_name END AS tidy_name
-        FROM judged)"""
+        FROM checked)"""
 
 OUTLINES = f"""shapes AS (
         SELECT file_id, grid_id,

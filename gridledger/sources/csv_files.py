@@ -32,7 +32,10 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a dataset with LF or CRLF line ends. A header or value that does not fit the schema is an error."""
+    """Read a dataset with LF or CRLF line ends. A header or value that does not fit the schema is an error.
+
+    In a file with CRLF line ends, a CRLF within quotes reads as LF. ``write_csv`` ends its lines with LF.
+    """
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
 
 

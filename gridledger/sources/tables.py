@@ -41,7 +41,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of the Parquet files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a new file whose time stamp is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder here, while a pattern may also match a single file.

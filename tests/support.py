@@ -27,9 +27,8 @@ def moment(minutes: int = 0) -> datetime:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    table = table.select(columns) if columns else table
-    return in_order(zip(*[column.to_pylist() for column in table.columns]))
+    fetched = _fetched(result).select(columns) if columns else _fetched(result)
+    return in_order(zip(*[column.to_pylist() for column in fetched.columns]))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -55,9 +54,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Same column names, types and rows as a DuckDB statement."""
-    actual, expected = result.toArrow(), pa.table(database.sql(sql))
+    actual, expected = _fetched(result), pa.table(database.sql(sql))
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(rows_of(actual), rows_of(expected))
@@ -97,6 +96,10 @@ def csv_lines(folder: Path) -> tuple[set[str], list[str]]:
     return {lines[0] for lines in parts}, sorted(line for lines in parts for line in lines[1:])
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)

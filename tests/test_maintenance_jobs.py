@@ -65,7 +65,7 @@ def test_validation_keeps_every_replay_and_a_rerun_replaces_both_tables(spark, t
     tables = tmp_path / "validated_plant_records"
     counts = history.validate_plant_history(table(spark, "plant_history", [record] * 25_001), str(tmp_path))
     assert rows_of(counts) == [(1, "clean", 1, 1), (1, "replayed", 25_000, 1)]
-    assert rows_of(spark.read.parquet(str(tables / "verdict=quarantined"))) == [(*record, "replayed")] * 25_000
+    assert rows_of(spark.read.parquet(str(tables / "decision=quarantined"))) == [(*record, "replayed")] * 25_000
     history.validate_plant_history(table(spark, "plant_history", [record]), str(tmp_path))
     assert rows_of(spark.read.parquet(str(tables))) == [(*record, "clean", "clean")]
 

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must not see it while they learn."""
+"""Models are scored on held-out data, and must not see it while they learn."""
 
 import math
 from collections import defaultdict
@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridledger.models import demand, fuel_cost
+from gridledger.models import demand, fuel_cost, fuel_type
 from gridledger.operators.demand import smooth
-from gridledger.operators.history import current_areas
+from gridledger.operators.history import current_areas, current_plants
 from gridledger.plans import forecasts
 from gridledger.queries import forecasts as queries
 from gridledger.queries import terms_sql as t
 from gridledger.queries.forecasts import FORECAST_START, HOLD_OUT_START
+from gridledger.sources.storage import materialize
 from gridledger.sources.tables import read_table, read_tables
 from tests.awkward_tables import store_awkward_tables
 from tests.support import assert_same_rows, day, frame, moment, open_database, rows_of, table
@@ -137,6 +138,13 @@ def test_fuel_types_of_held_out_plants(spark, sample_dir):
     assert fmean(fuel == predicted for role, fuel, predicted in rows if role == "test") >= 0.9
 
 
+def test_fuels_scored_in_several_passes_give_the_same_predictions(spark, data_dir):
+    plant_history, known = read_tables(spark, data_dir, "plant_history", "known_stations")
+    traits = materialize(fuel_type.plant_traits(current_plants(plant_history), known))
+    model = materialize(fuel_type.fit(traits))
+    assert rows_of(fuel_type.predict(traits, model, fuels_per_pass=3)) == rows_of(fuel_type.predict(traits, model))
+
+
 def test_operating_groups_explain_most_of_the_variation(spark, sample_dir):
     rows = np.array([row[2:] for row in rows_of(queries.plant_operating_groups(spark, sample_dir))])
     points, clusters = rows[:, :3], rows[:, 3]

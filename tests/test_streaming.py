@@ -1,5 +1,6 @@
 """Incremental jobs give the same result whatever the arrival order, the batch boundaries and the stops."""
 
+import os
 from functools import partial
 from random import Random
 
@@ -14,6 +15,9 @@ from tests import reports
 from tests.reports import REPORT_DAY, forecast_sheet, report
 from tests.support import assert_same_rows, day, moment, rows_of, store_table
 
+# The time stamp that a file restored from a backup might carry.
+LONG_AGO = 1_000_000_000
+
 # Per query: its job, the tables it streams, those it reads as fixed, and a table at whose commit to stop it.
 JOBS = {
     "incremental_ingest": (workbooks.ingest_cells, ["workbooks"], [], "cells"),
@@ -49,6 +53,8 @@ def test_shuffled_batches_with_a_stop_equal_one_run(spark, data_dir, tmp_path, s
     with stop_at(stopped_table, after_commit=True):
         run()
     deliver(2)
+    for path in tmp_path.glob("*.parquet/part-2.parquet"):
+        os.utime(path, (LONG_AGO, LONG_AGO))
     # Which sighting of a name is queued depends on what arrives first.
     resumed, at_once = (result.drop("url", "page_id") for result in (run(), getattr(streams, name)(spark, data_dir)))
     assert_same_rows(rows_of(resumed), rows_of(at_once))

@@ -1,9 +1,18 @@
-"""Decoding hand-written workbook XML. All contents, the damaged ones included, are made up for the tests."""
+"""Decoding workbooks. The hand-written contents, the damaged ones included, are made up for the tests."""
 
+import io
+import re
+import zipfile
+from datetime import datetime, timedelta
+from html import unescape
+
+import pyarrow.parquet as pq
+
+from gridledger.queries.workbooks import workbook_cells
 from gridledger.sources import ooxml
 from gridledger.sources.workbooks import NULL_TOKENS, cells_of, decode_workbooks, statuses_of
 from tests import reports
-from tests.support import frame, rows_of
+from tests.support import frame, in_order, rows_of
 
 
 def decode(spark, *contents, sheets=("Forecast",)):
@@ -112,3 +121,35 @@ def test_large_sheets_and_long_texts_come_through_whole(spark):
     tall = reports.workbook({"Forecast": {(row, 0): row for row in range(15_000)} | {(0, 1): "é" * 100_000}})
     cells = rows_of(cells_of(decode(spark, tall, tall, tall)), "file_id", "value")
     assert cells == sorted((file_id, str(value)) for file_id in range(3) for value in [*range(15_000), "é" * 100_000])
+
+
+def cells_by_pattern(content: bytes):
+    """A second, naive reader that knows just the markup and the three date styles of the sample workbooks."""
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        parts = {name.removeprefix("xl/"): package.read(name).decode() for name in package.namelist()}
+    book = parts.get("workbook.xml", "")
+    strings = re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)
+    epoch = datetime(1904, 1, 1) if 'date1904="1"' in book else datetime(1899, 12, 30)
+    for sheet, relation in re.findall(r'name="(Forecast|YesterdayGen)"[^>]*r:id="(\w+)"', book):
+        part = re.search(rf'Id="{relation}"[^>]*(worksheets/\w+\.xml)', parts["_rels/workbook.xml.rels"])[1]
+        for letters, row, marks, body in re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^/>]*)>(.*?)</c>', parts[part]):
+            body = strings[int(body[3:-4])] if 't="s"' in marks else body
+            kind, value = "text", unescape(re.sub("<f>.*?</f>|<[^>]*>", "", body))
+            if 't="e"' in marks:
+                kind, value = "error", None
+            elif 't="b"' in marks:
+                kind, value = "bool", str(value == "1")
+            elif re.fullmatch(' s="[123]"', marks):
+                kind, value = "date", str(epoch + timedelta(seconds=round(float(value) * 86_400)))
+            elif "t=" not in marks:
+                kind, value = "number", value.removesuffix(".0")
+            column = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters))) - 1
+            if value != "":
+                yield sheet, int(row) - 1, column, kind, None if value in NULL_TOKENS else value
+
+
+def test_sample_workbooks_agree_with_a_naive_reader(spark, data_dir):
+    contents = rows_of(pq.read_table(f"{data_dir}/workbooks.parquet"), "file_id", "content")
+    zipped = [(file_id, content) for file_id, content in contents if zipfile.is_zipfile(io.BytesIO(content))]
+    expected = [(file_id, *cell) for file_id, content in zipped for cell in cells_by_pattern(content)]
+    assert rows_of(workbook_cells(spark, data_dir)) == in_order(expected)
