@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.operators import catalog, coverage, listings
 from gridledger.operators.validation import DEFAULT_START_DATE, all_intakes, intake_flags
 from gridledger.session import run_together
-from gridledger.sources.archive import Archive, open_archive, scan_folders
+from gridledger.sources.archive import Archive, open_archive, scan_folders, with_folder_paths
 from gridledger.sources.storage import write_table
 
 
@@ -27,18 +27,18 @@ def catalog_names(
     spark: SparkSession, archive: Archive, output: str, overrides: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the date-based name that each file should have, or why it has none, to ``name_catalog``."""
-    files = open_archive(spark, archive).select("file_id", "folder_id", "file_name")
+    files = open_archive(spark, archive).drop("grid_id", "content", "size_bytes", "modified_at")
     names = catalog.name_catalog(files, overrides, strict).select(*files.columns, "target", "status")
     return write_table(names, f"{output}/name_catalog")
 
 
 def report_coverage(spark: SparkSession, archive: Archive, output: str) -> DataFrame:
     """Write each folder's span and missing days to ``coverage``, and misdated names to ``impossible_names``."""
-    files = open_archive(spark, archive).select("file_id", "folder_id", "file_name")
-    order = ["folder_id", "missing_date"]
+    files = open_archive(spark, archive).drop("content")
+    days, order = with_folder_paths(coverage.coverage(files), files), ["folder_id", "missing_date"]
     report, _ = run_together(
         spark,
-        lambda: write_table(coverage.coverage(files).orderBy(order), f"{output}/coverage"),
+        lambda: write_table(days.orderBy(order), f"{output}/coverage"),
         lambda: write_table(coverage.impossible_names(files), f"{output}/impossible_names"),
     )
     return report.orderBy(order)

@@ -5,7 +5,7 @@ per job. Beside its CSV, a job writes the same rows as a table, and a table ``<d
 the files it could not use. A bad file never stops a job.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -14,41 +14,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.functions.dates import date_from_prefix
-from gridledger.layout import PLANT_MEASURES, REPORT_SHEETS, STANDARD, STATION_FIELDS, ReportLayout
+from gridledger.layout import REPORT_SHEETS, STANDARD, STATION_FIELDS, ReportLayout
 from gridledger.operators import extraction, validation
 from gridledger.operators.keys import latest_per_key, spread
 from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.registry import first_seen
+from gridledger.plans import datasets
 from gridledger.session import run_together
 from gridledger.sources.archive import Archive, open_archive
-from gridledger.sources.csv_files import write_csv
 from gridledger.sources.storage import cached, write_table
 from gridledger.sources.workbooks import cells_of, decode_workbooks, rejects_of
 
-# The columns of each CSV dataset and their titles.
-AREA_HEADERS = {"area": "Area", "demand": "Demand", "supply": "Supply", "report_date": "Date"}
-GENERATION_HEADERS = {
-    "report_date": "date",
-    "power_plant_name": "power_plant_name",
-    "energy_kwh": "energy_produced(kWH)",
-    "fuel_cost": "fuel_cost",
-    "day_peak": "day_peak",
-    "evening_peak": "evening_peak",
-    "forecast_day_peak": "forecast_day_peak",
-    "forecast_evening_peak": "forecast_evening_peak",
-}
-REGISTRY_HEADERS = {
-    "power_station": "Power Station Name",
-    "fuel_type": "Fuel Type",
-    "producer": "Producer",
-    "installed_capacity": "Installed Capacity",
-    "present_capacity": "Present Capacity",
-    "area": "Area",
-}
-NEW_STATION_HEADERS = {"file_name": "File", "power_station": "Power Station Name"}
-
-_PLANT_FIELDS = ("report_date", "power_plant_name", *PLANT_MEASURES)
-
 
 class Registry(NamedTuple):
     """The stations as first seen, and the log of which file introduced each."""
@@ -77,10 +53,10 @@ def extract_area_demand(
 
     def extract(table: DataFrame) -> DataFrame:
         rows = extraction.area_rows_from(table, layout.areas, typed)
-        return rows.select("file_id", "row_idx", "grid_id", *AREA_HEADERS)
+        return rows.select("file_id", "row_idx", "grid_id", *datasets.AREAS.headers)
 
     workbooks, intake = open_archive(spark, archive), validation.area_intake(layout)
-    return _run(workbooks, intake, ["grid_id"], extract, output, {"area_demand_supply": AREA_HEADERS})
+    return _run(workbooks, intake, ["grid_id"], extract, output, [datasets.AREAS])
 
 
 def extract_plant_generation(
@@ -96,10 +72,10 @@ def extract_plant_generation(
     def extract(table: DataFrame) -> DataFrame:
         file_date = date_from_prefix("file_name").alias("file_date")
         records = extraction.plant_records_from(table, layout.plants, typed)
-        return records.select("file_id", "col_idx", "grid_id", file_date, *_PLANT_FIELDS)
+        return records.select("file_id", "col_idx", "grid_id", file_date, *datasets.GENERATION.headers)
 
     workbooks, intake = open_archive(spark, archive), validation.generation_intake(start_date, layout)
-    return _run(workbooks, intake, ["grid_id"], extract, output, {"plant_generation": GENERATION_HEADERS})
+    return _run(workbooks, intake, ["grid_id"], extract, output, [datasets.GENERATION])
 
 
 def extract_latest_generation(
@@ -112,11 +88,11 @@ def extract_latest_generation(
 
     def extract(table: DataFrame) -> DataFrame:
         records = extraction.plant_records_from(table, layout.plants, typed)
-        return records.select("folder_id", "col_idx", "file_id", *_PLANT_FIELDS)
+        return records.select("folder_id", "col_idx", "file_id", *datasets.GENERATION.headers)
 
     newest = latest_per_key(open_archive(spark, archive), ["folder_id"], "modified_at", "file_id")
     intake = replace(validation.generation_intake(None, layout), extensions=None)
-    return _run(newest, intake, ["folder_id"], extract, output, {"latest_generation": GENERATION_HEADERS})
+    return _run(newest, intake, ["folder_id"], extract, output, [datasets.LATEST_GENERATION])
 
 
 def build_station_registry(
@@ -133,11 +109,10 @@ def build_station_registry(
         return first_seen(extraction.station_rows_from(table, layout.stations, typed), area_from_below)
 
     workbooks, intake = open_archive(spark, archive), validation.registry_intake(layout)
-    datasets = {"station_registry": REGISTRY_HEADERS, "new_stations": NEW_STATION_HEADERS}
-    rows = _run(workbooks, intake, ["grid_id"], extract, output, datasets)
+    rows = _run(workbooks, intake, ["grid_id"], extract, output, [datasets.REGISTRY, datasets.NEW_STATIONS])
     return Registry(
         stations=rows.select("file_id", "row_idx", "grid_id", *STATION_FIELDS, "area"),
-        log=rows.select("grid_id", "file_id", *NEW_STATION_HEADERS),
+        log=rows.select("grid_id", "file_id", "file_name", "power_station"),
     )
 
 
@@ -160,15 +135,15 @@ def _run(
     carry: Sequence[str],
     extract: Callable[[DataFrame], DataFrame],
     output: str,
-    datasets: Mapping[str, Mapping[str, str]],
+    csvs: Sequence[datasets.CsvDataset],
 ) -> DataFrame:
     """Decode once; write the extracted rows as a table named like the first dataset, then the CSVs and the log."""
-    path = f"{output}/{next(iter(datasets))}"
+    path = f"{output}/{csvs[0].name}"
     with cached(validation.tabulate_for(workbooks, intake, carry)) as table:
         rows = write_table(extract(table), path)
         run_together(
             workbooks.sparkSession,
             lambda: write_table(validation.skip_log_from(table, intake), f"{path}_skipped"),
-            *[partial(write_csv, rows, f"{output}/{name}.csv", headers) for name, headers in datasets.items()],
+            *[partial(csv.write, rows, f"{output}/{csv.name}.csv") for csv in csvs],
         )
     return rows

@@ -16,10 +16,9 @@ from gridledger.operators import catalog, coverage, extraction, validation
 from gridledger.operators.keys import union_by_name
 from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.registry import first_seen
-from gridledger.plans.extraction import AREA_HEADERS, GENERATION_HEADERS, NEW_STATION_HEADERS, REGISTRY_HEADERS
+from gridledger.plans import datasets
 from gridledger.session import run_together
-from gridledger.sources.archive import Archive, open_archive
-from gridledger.sources.csv_files import write_csv
+from gridledger.sources.archive import Archive, open_archive, with_folder_paths
 from gridledger.sources.storage import SharedPath, publish
 from gridledger.sources.workbooks import cells_of
 
@@ -42,7 +41,7 @@ def refresh_archive(
     """
     run = _Run(spark, output, f"{start_date=} {area_from_below=} {layout=}")
     workbooks = open_archive(spark, archive)
-    listing = (workbooks if files is None else files).select("file_id", "folder_id", "grid_id", "file_name")
+    listing = (workbooks if files is None else files).drop("content", "size_bytes", "modified_at")
     kept = catalog.tidy_files(run.table("name_catalog", catalog.name_catalog(listing, overrides)))
 
     intakes = validation.all_intakes(start_date, layout)
@@ -59,16 +58,15 @@ def refresh_archive(
 
     def extract_areas() -> DataFrame:
         rows = extraction.area_rows(cells_where("for_area").drop("file_name"), layout.areas)
-        return run.table("area_demand_supply", rows, {"area_demand_supply": AREA_HEADERS})
+        return run.table(datasets.AREAS.name, rows, datasets.AREAS)
 
     def extract_plants() -> DataFrame:
         records = extraction.plant_records(cells_where("for_generation").drop("file_name"), layout.plants)
-        return run.table("plant_generation", records, {"plant_generation": GENERATION_HEADERS})
+        return run.table(datasets.GENERATION.name, records, datasets.GENERATION)
 
     def extract_stations() -> DataFrame:
         rows = run.table("station_rows", extraction.station_rows(cells_where("for_registry"), layout.stations))
-        datasets = {"station_registry": REGISTRY_HEADERS, "new_stations": NEW_STATION_HEADERS}
-        run.table("station_registry", first_seen(rows, area_from_below), datasets)
+        run.table(datasets.REGISTRY.name, first_seen(rows, area_from_below), datasets.REGISTRY, datasets.NEW_STATIONS)
         return rows.select("folder_id", "power_station").distinct()
 
     def log_skips() -> DataFrame:
@@ -82,7 +80,7 @@ def refresh_archive(
         "plant_records": plants,
         "stations": stations,
     }
-    return _count_per_folder(listing if folders is None else folders, counted)
+    return with_folder_paths(_count_per_folder(listing if folders is None else folders, counted), listing)
 
 
 class _Run:
@@ -95,11 +93,11 @@ class _Run:
         if SharedPath(spark, path).read_text() != settings:
             raise ValueError(f"{folder} holds a run with another start date or other options; use a new output folder")
 
-    def table(self, name: str, rows: DataFrame, datasets: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, *csvs: datasets.CsvDataset) -> DataFrame:
         """Publish a table and any CSV datasets made from it, and return the table as stored."""
         stored = self._spark.read.schema(rows.schema).parquet(self._once(name, rows.write.parquet))
-        for dataset, headers in (datasets or {}).items():
-            self._once(f"{dataset}.csv", partial(write_csv, stored, headers=headers))
+        for csv in csvs:
+            self._once(f"{csv.name}.csv", partial(csv.write, stored))
         return stored
 
     def _once(self, name: str, write: Callable[[str], object]) -> str:

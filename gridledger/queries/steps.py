@@ -10,8 +10,8 @@ from gridledger.functions import dates, names
 from gridledger.layout import AREA_FIELDS, STANDARD, STATION_FIELDS
 from gridledger.operators import catalog, coverage, extraction, listings, registry, sheets, validation
 from gridledger.operators.keys import spread, union_by_name
-from gridledger.plans.extraction import AREA_HEADERS
-from gridledger.sources.csv_files import read_csv, write_csv
+from gridledger.plans.datasets import AREAS
+from gridledger.sources.csv_files import read_csv
 from gridledger.sources.storage import scratch_folder
 from gridledger.sources.tables import read_table, read_tables
 from gridledger.sources.workbooks import decode_workbooks, rejects_of
@@ -169,7 +169,7 @@ def slice_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area rows that have an area, a demand or a supply, as text."""
-    return extraction.area_rows(_cells(spark, data_dir), typed=False).select("file_id", "row_idx", *AREA_HEADERS)
+    return extraction.area_rows(_cells(spark, data_dir), typed=False).select("file_id", "row_idx", *AREAS.headers)
 
 
 def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area history as a reader of its CSV dataset gets it."""
     path = f"{scratch_folder(spark, 'csv')}/area_history.csv"
-    write_csv(read_table(spark, data_dir, "area_history"), path, AREA_HEADERS)
+    AREAS.write(read_table(spark, data_dir, "area_history"), path)
     return read_csv(spark, path, "Area string, Demand double, Supply double, Date date")
 
 

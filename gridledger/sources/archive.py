@@ -47,6 +47,13 @@ def scan_folders(spark: SparkSession, path: str, folders: DataFrame | None = Non
     return files.join(folders.select(folder_path, "folder_id", "grid_id"), "folder_path")
 
 
+def with_folder_paths(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``folder_path`` to results about scanned folders, whose hashed ids tell a reader nothing."""
+    if "folder_path" not in files.columns:
+        return rows
+    return rows.join(files.select("folder_id", "folder_path").distinct(), "folder_id", "left")
+
+
 def _unescaped(uri: str) -> Column:
     """Undo percent-encoding. In a path, a plus sign is no space."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

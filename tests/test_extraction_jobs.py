@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from gridledger.layout import STANDARD, AreaLayout
-from gridledger.plans import extraction, refresh
+from gridledger.plans import datasets, extraction, refresh
 from gridledger.queries import terms_sql as t
 from gridledger.queries import workbooks as queries
 from tests import reports
@@ -152,20 +152,20 @@ def test_registry_keeps_all_rows_of_a_name_from_its_first_file(spark, tmp_path,
 def test_refresh_resumes_after_a_stop_without_redoing_or_half_publishing(spark, tmp_path, monkeypatch):
     contents = {"Daily Report 05-03-2021.xlsm": report(), "2021-03-08.xls": report(), "2021-03-08 (1).xls": report()}
     folder, output = archive_folder(tmp_path, contents | {"2021-03-09.xlsm": b"damaged"}), tmp_path / "out"
-    write_csv = refresh.write_csv
+    write_csv = datasets.write_csv
 
     def stop_after_writing(rows, path, headers):
         write_csv(rows, path, headers)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "write_csv", stop_after_writing)
+        patch.setattr(datasets, "write_csv", stop_after_writing)
         refresh.refresh_archive(spark, folder, str(output))
     assert not list(output.glob("*.csv"))
     finished = {path: path.stat().st_mtime_ns for path in output.glob("[!_]*/part-*")}
 
     summary = refresh.refresh_archive(spark, folder, str(output))
-    assert rows_of(summary.drop("folder_id")) == [(3, 2, 1, 2, 1)]
+    assert rows_of(summary.drop("folder_id")) == [(3, 2, 1, 2, 1, folder)]
     assert finished and all(path.stat().st_mtime_ns == written for path, written in finished.items())
     assert csv_lines(output / "new_stations.csv")[1] == ["2021-03-05.xlsm,Alpha"]
     assert len(list(output.glob("*.csv"))) == 4
