@@ -10,14 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.layout import REPORT_SHEETS
 from gridledger.operators.listings import LAST_DAILY_PAGE, LAST_MONTHLY_PAGE
 from gridledger.operators.validation import DEFAULT_START_DATE
-from gridledger.plans import archive, extraction, forecasts
+from gridledger.plans import archive, extraction, forecasts, history, registry
 from gridledger.plans.refresh import refresh_archive
 from gridledger.queries import find_queries
 from gridledger.session import build_session
+from gridledger.sources.archive import stream_archive
 from gridledger.sources.csv_files import read_csv
 from gridledger.sources.storage import write_table
 from gridledger.sources.tables import SCHEMAS, read_tables, stream_table
-from gridledger.streaming.workbooks import ingest_cells
+from gridledger.streaming.archive import maintain_coverage, maintain_download_queue
+from gridledger.streaming.history import maintain_report_matches, maintain_shortage_episodes, maintain_weekly_fuel_cost
+from gridledger.streaming.workbooks import ingest_cells, maintain_area_demand, maintain_station_registry
+
+# The jobs of ``update``, each with the input tables it reads.
+UPDATES = {
+    "area-history": (history.upsert_area_history, ["area_history", "sheet_cells", "report_files"]),
+    "plant-history": (history.reload_plant_history, ["plant_history", "sheet_cells", "report_files"]),
+    "plant-validation": (history.validate_plant_history, ["plant_history"]),
+    "registry": (registry.extend_registry, ["known_stations", "sheet_cells", "report_files"]),
+    "registry-export": (registry.export_registry, ["known_stations"]),
+    "station-versions": (registry.update_station_versions, ["sheet_cells", "report_files"]),
+}
+# The jobs of ``stream``, each with the input tables it reads as streams and those it reads whole.
+STREAMS = {
+    "area-demand": (maintain_area_demand, ["workbooks"], []),
+    "registry": (maintain_station_registry, ["workbooks"], []),
+    "coverage": (maintain_coverage, ["report_files"], []),
+    "download-queue": (maintain_download_queue, ["listing_pages"], ["report_files"]),
+    "weekly-fuel-cost": (maintain_weekly_fuel_cost, ["plant_history"], ["known_stations"]),
+    "shortage-episodes": (maintain_shortage_episodes, ["area_history"], []),
+    "report-matches": (maintain_report_matches, ["area_history", "plant_history"], []),
+}
 
 _OVERRIDES_CSV = "override_id bigint, file_name string, target string"
 
@@ -54,6 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     overrides = option("--overrides", help="Parquet table, or CSV headed override_id,file_name,target")
     raw = option("--raw", dest="typed", action="store_false", help="keep figures as found instead of as numbers")
     below = option("--area-from-below", action="store_true", help="label stations by the subtotal below them")
+    checkpoint = option("--checkpoint", required=True, help="folder that keeps the job's progress between runs")
+    batch_size = option("--files-per-batch", type=int, help="work through a backlog this many files at a time")
     start = option("--start", type=date.fromisoformat, required=True, help="first day to forecast")
     days = option("--days", type=int, default=7, help="number of days to forecast")
 
@@ -69,7 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", extraction.quarantine_workbooks, source, since)
     command("daily-downloads", _daily, pages, source, option("--last-page", type=int, default=LAST_DAILY_PAGE))
     command("monthly-downloads", _monthly, pages, option("--last-page", type=int, default=LAST_MONTHLY_PAGE))
-    command("ingest", _ingest, data_dir, option("--checkpoint", required=True, help="folder that keeps the progress"))
+    command("ingest", _ingest, source, checkpoint, batch_size)
+    command("update", _update, option("name", choices=UPDATES), data_dir)
+    command("stream", _stream, option("name", choices=STREAMS), data_dir, checkpoint, batch_size)
     command("forecast-demand", _forecast_demand, data_dir, start, days)
     command("forecast-fuel", _forecast_fuel, data_dir, start, days)
     command("query", _query, option("name", choices=sorted(find_queries()), metavar="name"), data_dir)
@@ -101,9 +128,22 @@ def _monthly(spark: SparkSession, pages: str, **options) -> DataFrame:
     return archive.plan_monthly_downloads(spark.read.parquet(pages), **options)
 
 
-def _ingest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def _ingest(spark: SparkSession, archive: str, files_per_batch: int | None, **options) -> DataFrame:
     """Decode the workbooks that have arrived since the last run."""
-    return ingest_cells(stream_table(spark, data_dir, "workbooks"), **options)
+    return ingest_cells(stream_archive(spark, archive, files_per_batch), **options)
+
+
+def _update(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    """Bring a stored table up to date from the input tables."""
+    job, tables = UPDATES[name]
+    return job(*read_tables(spark, data_dir, *tables), output)
+
+
+def _stream(spark: SparkSession, name: str, data_dir: str, files_per_batch: int | None, **options) -> DataFrame:
+    """Bring a stored table up to date from what has arrived in the input tables since the last run."""
+    job, streamed, whole = STREAMS[name]
+    streams = [stream_table(spark, data_dir, table, files_per_batch) for table in streamed]
+    return job(*streams, *read_tables(spark, data_dir, *whole), **options)
 
 
 def _forecast_demand(spark: SparkSession, data_dir: str, **options) -> DataFrame:

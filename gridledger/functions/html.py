@@ -1,7 +1,7 @@
 """Finding anchors and their attributes in fetched HTML.
 
 Every repetition in the patterns is possessive or lazy over single characters, so a page of any
-length is read without deep recursion.
+length is read in one pass and without deep recursion.
 """
 
 import json
@@ -14,12 +14,12 @@ from gridledger.functions.columns import ColumnOrName
 from gridledger.functions.text import first_match
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-# Comments, scripts and other tags are matched only to step over whatever they contain.
+# Comments, scripts, other tags' attributes and a cut-off anchor are matched only to step over whatever they contain.
 _MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
     r"|script(?=[\s/>]).*?(?:</script(?=[\s/>])|\z)"
-    rf"|a(?=[\s/])({_TAG_BODY})>"
-    rf"|[a-z][^>=]*+(?:(?==){_TAG_BODY}|\z))"
+    rf"|a(?=[\s/])(?:({_TAG_BODY})>|.*+)"
+    rf"|[a-z][^<>=]*+(?==){_TAG_BODY})"
 )
 _ATTRIBUTE = r"""[^\s/][^\s/=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+))?+"""
 _VALUE = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|(?<=[=\s])\S*+|)"""

@@ -40,7 +40,7 @@ def extract_cells(
 
     The stored cells keep their status rows, so that a job reading them can still tell why a file gave nothing.
     """
-    workbooks = spread(open_archive(spark, archive), "file_id").select("file_id", "grid_id", "content")
+    workbooks = spread(open_archive(spark, archive), "file_id").select("file_id", "grid_id", "file_name", "content")
     decoded = write_table(decode_workbooks(workbooks, sheets), f"{output}/cells")
     write_table(rejects_of(decoded), f"{output}/rejects")
     return cells_of(decoded)

@@ -11,7 +11,7 @@ from gridledger.sources.tables import read_table, read_tables
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank cell of the two report sheets."""
     workbooks = read_table(spark, data_dir, "workbooks")
-    return extraction.extract_cells(spark, workbooks, scratch_folder(spark, "cells")).drop("grid_id")
+    return extraction.extract_cells(spark, workbooks, scratch_folder(spark, "cells")).drop("grid_id", "file_name")
 
 
 def area_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,30 @@
 """Reading folders of report files as the ``report_files`` and ``workbooks`` tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gridledger.sources.storage import SharedPath
+from gridledger.sources.tables import SCHEMAS, file_stream
 
 # A table, or the path of a Parquet table, a folder, a pattern of folders or a single file.
 Archive = DataFrame | str
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def open_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     """One row per report file, whichever way the archive is given. A table's path ends in ``.parquet``."""
     if isinstance(archive, DataFrame):
         return archive
-    if archive.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(archive)
-    return scan_folders(spark, archive)
+    return spark.read.parquet(archive) if _is_table(archive) else scan_folders(spark, archive)
+
+
+def stream_archive(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The workbooks that arrive in a folder of reports, a pattern of such folders, or a table's folder."""
+    if _is_table(path):
+        return file_stream(spark, SCHEMAS["workbooks"], files_per_batch).parquet(path)
+    return _with_own_ids(_report_files(spark, file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch), path))
 
 
 def scan_folders(spark: SparkSession, path: str, folders: DataFrame | None = None) -> DataFrame:
@@ -27,12 +36,31 @@ def scan_folders(spark: SparkSession, path: str, folders: DataFrame | None = Non
     ``file_id`` is a hash of the path. ``folders`` gives the ``folder_id`` and ``grid_id`` of each
     ``folder_path``; without it, every folder is a grid of its own, with a hash for an id.
     """
+    files = _report_files(spark, spark.read, path)
+    if folders is None:
+        return _with_own_ids(files)
+    folder_path = F.rtrim(_without_scheme(F.col("folder_path")), F.lit("/")).alias("folder_path")
+    return files.join(folders.select(folder_path, "folder_id", "grid_id"), "folder_path")
+
+
+def with_folder_paths(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``folder_path`` to results about scanned folders, whose hashed ids tell a reader nothing."""
+    if "folder_path" not in files.columns:
+        return rows
+    return rows.join(files.select("folder_id", "folder_path").distinct(), "folder_id", "left")
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _report_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     # The recursive lookup only turns off partition discovery; the filter on depth keeps the listing flat.
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listed = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
     location = _without_scheme(_unescaped("_metadata.file_path"))
     name = F.substring_index(location, "/", -1)
     is_direct = F.regexp_count(location, F.lit("/")) <= SharedPath(spark, path).depth() + 1
-    files = listed.where(is_direct & ~name.rlike("^[._]") & (F.col("length") > 0)).select(
+    return listed.where(is_direct & ~name.rlike("^[._]") & (F.col("length") > 0)).select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_replace(location, r"/[^/]*\z", "").alias("folder_path"),
         name.alias("file_name"),
@@ -41,17 +69,10 @@ def scan_folders(spark: SparkSession, path: str, folders: DataFrame | None = Non
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )
-    if folders is None:
-        return files.withColumns(dict.fromkeys(["folder_id", "grid_id"], F.xxhash64("folder_path")))
-    folder_path = F.rtrim(_without_scheme(F.col("folder_path")), F.lit("/")).alias("folder_path")
-    return files.join(folders.select(folder_path, "folder_id", "grid_id"), "folder_path")
 
 
-def with_folder_paths(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``folder_path`` to results about scanned folders, whose hashed ids tell a reader nothing."""
-    if "folder_path" not in files.columns:
-        return rows
-    return rows.join(files.select("folder_id", "folder_path").distinct(), "folder_id", "left")
+def _with_own_ids(files: DataFrame) -> DataFrame:
+    return files.withColumns(dict.fromkeys(["folder_id", "grid_id"], F.xxhash64("folder_path")))
 
 
 def _unescaped(uri: str) -> Column:

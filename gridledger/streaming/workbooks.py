@@ -24,7 +24,7 @@ def ingest_cells(workbooks: DataFrame, checkpoint: str, output: str, layout: Rep
         cells.append(decode_workbooks(spread(batch, "file_id"), [*sheets.values(), layout.stations.sheet]), tag)
         rejects.follow(cells, rejects_of)
 
-    stored = catch_up(workbooks.select("file_id", "grid_id", "content"), checkpoint, apply, cells)
+    stored = catch_up(workbooks.select("file_id", "grid_id", "file_name", "content"), checkpoint, apply, cells)
     # Status rows have no index, so a sheet without cells counts 0 rather than going missing.
     per_sheet = stored.groupBy("file_id", "sheet").agg(F.count("row_idx").alias("cells"))
     counts = [F.sum(F.when(F.col("sheet") == sheet, F.col("cells"))).alias(name) for name, sheet in sheets.items()]

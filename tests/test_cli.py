@@ -1,8 +1,10 @@
 """Every subcommand runs and writes its dataset."""
 
+import inspect
+
 import pytest
 
-from gridledger.cli import main
+from gridledger.cli import STREAMS, UPDATES, main
 from tests import reports
 from tests.support import csv_lines
 
@@ -18,7 +20,9 @@ COMMANDS = {
     "validate --archive {archive}": "skipped_files",
     "daily-downloads --pages {data}/listing_pages.parquet --archive {data}/report_files.parquet": "daily_manifest",
     "monthly-downloads --pages {data}/listing_pages.parquet --last-page 1": "monthly_manifest",
-    "ingest --data-dir {data} --checkpoint {archive}-progress": "cells",
+    "ingest --archive {archive} --checkpoint {archive}-progress": "cells",
+    "update registry --data-dir {data}": "registry",
+    "stream download-queue --data-dir {data} --checkpoint {archive}-progress --files-per-batch 1": "download_queue",
     "forecast-demand --data-dir {data} --start 2018-12-01 --days 2": "demand_forecast",
     "forecast-fuel --data-dir {data} --start 2018-12-01": "fuel_need_forecast",
     "query capacity_cube --data-dir {data}": "capacity_cube",
@@ -45,3 +49,10 @@ def test_refresh_applies_corrections_from_a_csv(archive, tmp_path):
     corrections.write_text("override_id,file_name,target\n1,final.xlsm,2021-03-05.xlsm\n")
     main(["refresh", "--archive", str(archive), "--overrides", str(corrections), "--output", str(tmp_path / "out")])
     assert csv_lines(tmp_path / "out" / "plant_generation.csv")[1] == ["2021-03-04,Alpha,1,2,3,4,5,6"]
+
+
+def test_each_listed_job_gets_the_tables_it_asks_for():
+    parameter_of = {"sheet_cells": "cells", "report_files": "files", "listing_pages": "pages"}
+    for job, *groups in [*UPDATES.values(), *STREAMS.values()]:
+        given = [parameter_of.get(table, table) for group in groups for table in group]
+        assert list(inspect.signature(job).parameters)[: len(given)] == given

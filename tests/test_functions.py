@@ -152,5 +152,6 @@ def test_anchors_agree_with_an_html_parser(check):
 
 
 def test_very_long_pages_are_read_to_the_end(check):
-    filler = f"<!--{'-x' * 200_000}--><script>{'<' * 200_000}</script><p {'k=v ' * 50_000}>"
+    filler = f"<!--{'-x' * 200_000}--><script>{'<' * 200_000}</script>{'<b ' * 200_000}><p {'k=v ' * 50_000}>"
     check(hrefs, {f"{filler}<a {'k=v ' * 50_000}href=/last><!-- <a href=/no>": ["/last"]}, on_null=[])
+    check(hrefs, {f"<a href=/first>{'<a ' * 200_000}": ["/first"]}, on_null=[])

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridledger.queries import streams
+from gridledger.sources.archive import stream_archive
 from gridledger.sources.tables import read_table, stream_table
 from gridledger.sources.versioned import VersionedTable
 from gridledger.streaming import archive, history, workbooks
@@ -89,6 +90,23 @@ def test_ingest_counts_what_it_stored_and_never_rereads_a_file(feed, tmp_path):
     ]
 
 
+def test_a_folder_of_real_files_is_ingested_as_it_fills(spark, tmp_path):
+    folder = tmp_path / "reports"
+    (folder / "older").mkdir(parents=True)
+    (folder / "older" / "nested.xlsm").write_bytes(reports.workbook(report()))
+
+    def run():
+        stream = stream_archive(spark, str(folder))
+        return rows_of(workbooks.ingest_cells(stream, str(tmp_path / "checkpoint"), str(tmp_path)).drop("file_id"))
+
+    assert run() == []
+    (folder / "a 100%.xlsm").write_bytes(reports.workbook(report()))
+    assert run() == [("ok", 16, 15)]
+    (folder / "b+c é.xls").write_bytes(reports.LEGACY_WORKBOOK)
+    assert run() == [("ok", 16, 15), ("unsupported_format", 0, 0)]
+    assert set(rows_of(VersionedTable(spark, str(tmp_path / "rejects")).read(), "file_name")) == {("b+c é.xls",)}
+
+
 def test_an_older_issue_fills_in_but_never_overwrites(spark, feed, tmp_path):
     newer = report(forecast_sheet(areas=[("North", 2, None)]))
     older = report(forecast_sheet(areas=[("North", 1, 1), ("South", 1, 1), ("Total", 2, 2)]))
