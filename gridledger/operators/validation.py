@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +90,8 @@ def decode_for(workbooks: DataFrame, intakes: Sequence[Intake], carry: Sequence[
 
     A file that is only to be logged for its name is passed on without its content.
     """
-    considered = F.array_contains(F.array([intake.considers() for intake in intakes]), True)
-    opened = F.array_contains(F.array([intake.opens() for intake in intakes]), True)
+    considered = reduce(or_, [intake.considers() for intake in intakes])
+    opened = reduce(or_, [intake.opens() for intake in intakes])
     content = F.when(opened, F.col("content")).alias("content")
     files = spread(workbooks.where(considered), "file_id").select("file_id", "file_name", *carry, content)
     return decode_workbooks(files, [intake.sheet for intake in intakes])

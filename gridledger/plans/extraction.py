@@ -22,7 +22,7 @@ from gridledger.operators.registry import first_seen
 from gridledger.plans import datasets
 from gridledger.session import run_together
 from gridledger.sources.archive import Archive, open_archive
-from gridledger.sources.storage import cached, write_table
+from gridledger.sources.storage import materialize, write_table
 from gridledger.sources.workbooks import cells_of, decode_workbooks, rejects_of
 
 
@@ -139,11 +139,11 @@ def _run(
 ) -> DataFrame:
     """Decode once; write the extracted rows as a table named like the first dataset, then the CSVs and the log."""
     path = f"{output}/{csvs[0].name}"
-    with cached(validation.tabulate_for(workbooks, intake, carry)) as table:
-        rows = write_table(extract(table), path)
-        run_together(
-            workbooks.sparkSession,
-            lambda: write_table(validation.skip_log_from(table, intake), f"{path}_skipped"),
-            *[partial(csv.write, rows, f"{output}/{csv.name}.csv") for csv in csvs],
-        )
+    table = materialize(validation.tabulate_for(workbooks, intake, carry))
+    rows, _ = run_together(
+        workbooks.sparkSession,
+        lambda: write_table(extract(table), path),
+        lambda: write_table(validation.skip_log_from(table, intake), f"{path}_skipped"),
+    )
+    run_together(workbooks.sparkSession, *[partial(csv.write, rows, f"{output}/{csv.name}.csv") for csv in csvs])
     return rows

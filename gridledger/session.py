@@ -16,8 +16,6 @@ SESSION_DEFAULTS = {
     # A stored cell takes about two bytes, so a small file or shuffle block is already real work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Lets small cached results shrink to few partitions, and so to few output files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One job can need more than the default 100 generated classes, and a stream needs them again for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building a plan.

@@ -30,7 +30,9 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_STORED = pa.schema(zip(CELL_COLUMNS, [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string()]))
+_STORED = pa.schema(
+    {"sheet": "string", "row_idx": "int32", "col_idx": "int32", "stored_type": "string", "text": "string"}
+)
 _CELLS_PER_BATCH = 20_000
 _SECONDS_PER_DAY = 86_400
 # Days from 1899-12-30 to the 1904 epoch, to the start of the year 1 and to the end of the year 9999.
@@ -106,24 +108,28 @@ def _as_batch(sheets: Sequence[str], found: Mapping[str, StoredCells], fault: st
 
 
 def _typed(stored: DataFrame) -> DataFrame:
-    """Turn stored types and texts into kinds and values."""
-    stored_type, text, moment = F.col("kind"), F.col("value"), F.col("moment")
-    kind = (
+    """Turn stored types and texts into kinds and values. Status rows pass through."""
+    stored_type, text, moment, kind = map(F.col, ["stored_type", "text", "moment", "kind"])
+    kind_of_cell = (
         F.when(stored_type == "n", "number")
-        .when(F.col("row_idx").isNull(), stored_type)
+        .when(F.isnull("row_idx"), stored_type)
         .when(moment.isNotNull(), "date")
         .when(stored_type == "b", "bool")
         .when(stored_type.isin("e", "d", EPOCH_1900, EPOCH_1904), "error")
         .otherwise("text")
     )
     value = (
-        F.when(F.col("kind") == "number", F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text))
-        .when(F.col("kind") == "date", moment.cast("string"))
-        .when(F.col("kind") == "bool", F.when(text.isin("1", "true"), "True").otherwise("False"))
-        .when((F.col("kind") != "error") & ~text.isin(*NULL_TOKENS), text)
+        F.when(kind == "number", F.when(text.endswith(".0"), F.substring_index(text, ".", 1)).otherwise(text))
+        .when(kind == "date", moment.cast("string"))
+        .when(kind == "bool", F.when(text.isin("1", "true"), "True").otherwise("False"))
+        .when((kind != "error") & ~text.isin(*NULL_TOKENS), text)
+    )
+    return (
+        stored.withColumn("moment", _moment(stored_type, text))
+        .withColumn("kind", kind_of_cell)
+        .withColumn("value", once(value))
+        .drop("stored_type", "text", "moment")
     )
-    dated = stored.withColumn("moment", _moment(stored_type, text))
-    return dated.withColumn("kind", kind).withColumn("value", once(value)).drop("moment")
 
 
 def _moment(stored_type: Column, text: Column) -> Column:

@@ -9,7 +9,7 @@ from gridledger.layout import STANDARD, STATION_ATTRIBUTES, ReportLayout
 from gridledger.operators import extraction, history, validation
 from gridledger.operators.keys import spread, union_by_name
 from gridledger.operators.registry import STATION
-from gridledger.sources.storage import cached
+from gridledger.sources.storage import materialize
 from gridledger.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_bucket, by_month
 from gridledger.sources.workbooks import OK, decode_workbooks, rejects_of
 from gridledger.streaming.runner import catch_up
@@ -72,8 +72,8 @@ def _decoding(
     """A batch handler that decodes once, hands the sheet table to ``merge`` and logs the files it had to skip."""
 
     def apply(batch: DataFrame, tag: str | None) -> None:
-        with cached(validation.tabulate_for(batch, intake, ["grid_id", "modified_at"])) as lines:
-            merge(lines, tag)
-            VersionedTable(batch.sparkSession, log_path).append(validation.skip_log_from(lines, intake), tag)
+        lines = materialize(validation.tabulate_for(batch, intake, ["grid_id", "modified_at"]))
+        merge(lines, tag)
+        VersionedTable(batch.sparkSession, log_path).append(validation.skip_log_from(lines, intake), tag)
 
     return apply
