@@ -15,7 +15,9 @@ from gridledger.functions.columns import once
 from gridledger.functions.dates import month_of
 from gridledger.operators.groups import apply_per_group
 from gridledger.operators.history import AREA, AREA_DAY
+from gridledger.operators.keys import salted_join
 from gridledger.operators.runs import as_spans, chain_spans
+from gridledger.sources.storage import materialize_all
 
 LOAD_DURATION_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
@@ -114,8 +116,10 @@ def peak_days(areas: DataFrame, days: int = 3) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*AREA, "year").orderBy(F.desc("demand"), "report_date"))
     peaks = readings.withColumn("position", position).where(F.col("position") <= days)
     share = (F.col("demand") / F.col("grid_demand")).alias("grid_share")
-    peaks = peaks.join(grid_days, ["grid_id", "report_date"])
-    return peaks.select(*AREA, "year", "position", "report_date", "demand", "supply", share)
+    columns = [*AREA, "year", "position", "report_date", "demand", "supply"]
+    # All areas of a large grid may peak on the same day.
+    peaks, grid_days = materialize_all(peaks.select(columns), grid_days)
+    return salted_join(peaks, grid_days, ["grid_id", "report_date"], "area").select(*columns, share)
 
 
 def year_over_year(areas: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from gridledger.functions.text import ColumnOrName
 
 _SALT = "_salt"
+# Salts are hashed to partitions, so it takes several per partition for collisions to even out.
+_SALTS_PER_PARTITION = 8
 _SPLIT_BYTES = 128 << 20
 
 
@@ -29,7 +31,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str, keep_ties:
 def salt(rows: DataFrame, spread_by: str) -> Column:
     """A repeatable number that deals a key's rows out over all shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(spread_by), F.lit(partitions))
+    return F.pmod(F.xxhash64(spread_by), F.lit(partitions * _SALTS_PER_PARTITION))
 
 
 def salted_join(

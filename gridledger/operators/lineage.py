@@ -15,7 +15,7 @@ from gridledger.operators.graphs import connected_components
 from gridledger.operators.history import PLANT_DAY, keyed
 from gridledger.operators.keys import union_by_name
 from gridledger.operators.registry import STATION, registry_entries
-from gridledger.operators.spellings import typo_links
+from gridledger.operators.spellings import spelling_key, typo_links
 from gridledger.sources.storage import materialize, materialize_all
 
 # Two sizes agree if the smaller is at least this share of the larger.
@@ -37,8 +37,8 @@ def station_lineage(plant_rows: DataFrame, station_rows: DataFrame, registry: Da
     day of the change and a ``score`` up to 1; or one row with nulls there. Typos join a lineage too.
     """
     days, attributes = materialize_all(_station_days(plant_rows, files), _attributes(station_rows, registry))
-    stations = materialize(_lives(days).join(attributes, _NODE, "left"))
-    links, typos = materialize_all(_successions(stations), typo_links(stations.select(_NODE)))
+    stations = materialize(_lives(days).join(attributes, _NODE, "left").withColumn("name", F.array_min("names")))
+    links, typos = materialize_all(_successions(stations), typo_links(stations))
     components = connected_components(links.select(typos.columns).union(typos), ["grid_id"])
     return (
         stations.join(components, _NODE, "left")
@@ -62,7 +62,7 @@ def _station_days(plant_rows: DataFrame, files: DataFrame) -> DataFrame:
     peak = F.max(F.greatest("day_peak", "evening_peak")).alias("peak")
     days = keyed(plant_rows, "power_plant_name").groupBy(*PLANT_DAY).agg(peak, F.max("file_id").alias("file_id"))
     located = days.join(files.select("file_id", "folder_id"), "file_id", "left").drop("file_id")
-    return located.withColumn("node", squeezed("power_plant_name"))
+    return located.withColumn("node", spelling_key("power_plant_name"))
 
 
 def _lives(days: DataFrame) -> DataFrame:
@@ -97,12 +97,12 @@ def _attributes(station_rows: DataFrame, registry: DataFrame) -> DataFrame:
         F.max_by(value, F.when(value.isNotNull(), F.struct("count", value))).alias(name)
         for name, value in values.items()
     ]
-    return descriptions.groupBy("grid_id", squeezed("power_station").alias("node")).agg(*commonest)
+    return descriptions.groupBy("grid_id", spelling_key("power_station").alias("node")).agg(*commonest)
 
 
 def _successions(stations: DataFrame) -> DataFrame:
     """Links from each new station (``node``) to those it succeeds (``other``). Renamings are settled first."""
-    station = F.struct("node", F.array_min("names").alias("name"), "area", "fuel", *AGREEMENT)
+    station = F.struct("node", "name", "area", "fuel", *AGREEMENT)
     gone = stations.select(*_ZONE, F.col("gone_on").alias("changed_on"), "node", station.alias("old")).dropna()
     arrived = stations.select(*_ZONE, F.col("first_day").alias("changed_on"), "node", station.alias("new")).dropna()
     renamings = materialize(_renamings(gone, arrived))
@@ -125,7 +125,8 @@ def _renamings(gone: DataFrame, arrived: DataFrame) -> DataFrame:
         return stations.select(*_HANDOVER, side, F.inline(F.array(bands)).alias("size", "band"))
 
     capacity, output = (_ratio("old", "new", size) for size in AGREEMENT)
-    name = 1 - F.try_divide(F.levenshtein("old.node", "new.node"), F.greatest(*map(F.length, ["old.node", "new.node"])))
+    forms = squeezed("old.name"), squeezed("new.name")
+    name = 1 - F.try_divide(F.levenshtein(*forms), F.greatest(*map(F.length, forms)))
     evidence = [name, capacity, output, F.expr("double(old.area = new.area)")]
     score = F.try_divide(sum(map(F.zeroifnull, evidence)), sum(item.isNotNull().cast("int") for item in evidence))
     pairs = (

@@ -119,12 +119,12 @@ def _with_cause(located: DataFrame, outlines: DataFrame, layout: ReportLayout) -
         .when(is_date, F.lit([plants.date_row, plants.date_column]))
         .otherwise(F.array(look_up("field", plants.rows), F.lit(plants.first_column)))
     )
-    moved = F.when(F.array("start_row", "start_column") != expected_start, ~is_date)
-    figures_moved = F.max(moved).over(Window.partitionBy(*_PART))
+    moved, part = F.array("start_row", "start_column") != expected_start, Window.partitionBy(*_PART)
     cause = F.coalesce(
         F.when(F.col("sheet") != F.when(is_area, areas.sheet).otherwise(plants.sheet), "sheet_renamed"),
         F.when(is_area, area_fault(areas)).otherwise(plant_fault(plants)),
-        F.when(figures_moved, "figures_moved").when(~figures_moved, "date_moved"),
+        F.when(F.bool_or(moved & ~is_date).over(part), "figures_moved"),
+        F.when(F.bool_or(moved).over(part), "date_moved"),
     )
     return located.join(outlines, ["file_id", "sheet"]).select(*located.columns, cause.alias("cause"))
 

@@ -1,6 +1,6 @@
 """Grouping the different spellings of one station."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.text import squeezed
@@ -12,6 +12,8 @@ from gridledger.sources.storage import materialize
 # In a shorter name, one letter is too likely to make another station.
 MIN_TYPO_LENGTH = 8
 
+_MAX_KEY_LENGTH = 100
+
 
 def station_names(registry: DataFrame, plant_history: DataFrame) -> DataFrame:
     """The distinct ``name`` values of each grid's stations and plants, without totals."""
@@ -25,8 +27,8 @@ def spelling_groups(names: DataFrame) -> DataFrame:
     Names are linked if they differ only in case and white space, or beyond that by one typo that leaves
     their digits alone, so ``No.1`` and ``No.2`` stay apart. A group is whatever chains of links connect.
     """
-    names = materialize(names.withColumn("node", squeezed("name")))
-    components = connected_components(typo_links(names.select("grid_id", "node").distinct()), ["grid_id"])
+    names = materialize(names.withColumn("node", spelling_key("name")))
+    components = connected_components(typo_links(names), ["grid_id"])
     members = names.join(components, ["grid_id", "node"], "left")
     members = materialize(members.select("grid_id", "name", F.coalesce("component", "node").alias("component")))
     group = ["grid_id", "component"]
@@ -34,31 +36,46 @@ def spelling_groups(names: DataFrame) -> DataFrame:
     return salted_join(members, groups, group, "name").select("grid_id", "name", "group_name", "group_size")
 
 
-def typo_links(forms: DataFrame) -> DataFrame:
-    """Link the forms that are one edit apart, without comparing any pair.
+def spelling_key(name: str) -> Column:
+    """What names that differ only in case and white space have in common; a digest of it if that is long."""
+    form = squeezed(name)
+    return F.when(F.length(form) <= _MAX_KEY_LENGTH, form).otherwise(F.concat(F.lit("digest "), F.sha2(form, 256)))
+
+
+def typo_links(names: DataFrame) -> DataFrame:
+    """Link the keys (``node``) of the names that are one typo apart, without comparing any pair.
 
-    Each form is filed under every pattern made by putting a blank between two characters or in place of
-    a non-digit. Two forms share a pattern exactly if one typo separates them, so linking each form to the
-    lowest of its pattern is enough. A pattern has at most one form per character that can fill the blank.
+    A name is filed under every pattern made by putting a blank between two characters or in place of a
+    non-digit. Two names share a pattern exactly if one typo separates them, so linking each to the lowest
+    of its pattern is enough. A pattern has at most one key per character that can fill the blank.
     """
-    form, position = F.col("node"), F.col("position")
-    candidates = _sharing_a_half(forms.where(F.length(form) >= MIN_TYPO_LENGTH))
-    positions = candidates.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(form))))
-    replaceable = ~F.contains(F.lit("0123456789"), F.substr(form, position + 1, F.lit(1)))
-    edits = positions.withColumn("replaced", F.explode(F.sequence(F.lit(0), replaceable.cast("int"))))
-    pattern = F.concat(F.left(form, position), F.lit(" "), F.substr(form, position + F.col("replaced") + 1))
-    filed = edits.select("grid_id", "node", pattern.alias("pattern"))
-    lowest = F.min("node").over(Window.partitionBy("pattern", "grid_id"))
-    return filed.select("grid_id", "node", lowest.alias("other")).where("node <> other").distinct()
-
-
-def _sharing_a_half(forms: DataFrame) -> DataFrame:
-    """Keep the few forms that could have a partner: one typo leaves either the first or the last half intact."""
-    halves = [
-        F.xxhash64("grid_id", shorter_length, end("node", F.shiftright(shorter_length, 1)))
-        for shorter_length in (F.length("node"), F.length("node") - 1)
-        for end in (F.left, F.right)
-    ]
-    filed = forms.withColumn("half", F.explode(F.array(halves)))
-    shared = filed.groupBy("half").count().where("count > 1")
-    return salted_join(filed, shared, ["half"], "node").select(forms.columns).distinct()
+    lowest = F.min("node").over(Window.partitionBy("head", "tail", "grid_id"))
+    links = _patterns(names).select("grid_id", "node", lowest.alias("other"))
+    return links.where("node <> other").distinct()
+
+
+def _patterns(names: DataFrame) -> DataFrame:
+    """Each pattern as hashes of the text before and after its blank. Running hashes keep the work linear in length."""
+    forms = names.select("grid_id", "node", squeezed("name").alias("form")).where(F.length("form") >= MIN_TYPO_LENGTH)
+    # A closing digit cannot be replaced, and gives the blank at the very end a character to stand before.
+    characters = F.regexp_extract_all(F.concat("form", F.lit("0")), F.lit("(?s)."), 0)
+    letters = (
+        forms.distinct()
+        .repartition("grid_id", "node")
+        .withColumn("length", F.length("form"))
+        .select("grid_id", "node", "length", F.posexplode(characters).alias("position", "character"))
+    )
+    from_start = F.xxhash64("character", "position")
+    from_end = F.xxhash64("character", F.col("length") - F.col("position"))
+    name = Window.partitionBy("grid_id", "node").orderBy("position")
+    earlier = name.rowsBetween(Window.unboundedPreceding, -1)
+    whole = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cuts = letters.withColumns(
+        {
+            "head": F.zeroifnull(F.bit_xor(from_start).over(earlier)),
+            "rest": F.bit_xor(from_end).over(whole).bitwiseXOR(F.zeroifnull(F.bit_xor(from_end).over(earlier))),
+        }
+    )
+    inserted, replaced = F.col("rest"), F.col("rest").bitwiseXOR(from_end)
+    tails = F.when(F.col("character").between("0", "9"), F.array(inserted)).otherwise(F.array(inserted, replaced))
+    return cuts.select("grid_id", "node", "head", F.explode(tails).alias("tail"))

@@ -222,9 +222,8 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station rows whose name the registry lacks."""
-    cells, known = read_tables(spark, data_dir, "sheet_cells", "known_stations")
-    return registry.unknown_stations(extraction.station_rows(cells), known).select("grid_id", *_STATION_ROW)
+    """The station names in the reports that the registry lacks."""
+    return registry.unknown_stations(distinct_keys(spark, data_dir), read_table(spark, data_dir, "known_stations"))
 
 
 def first_seen_stations(spark: SparkSession, data_dir: str) -> DataFrame:

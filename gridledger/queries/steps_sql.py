@@ -58,10 +58,7 @@ DROP_TOTAL_ROWS = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station FRO
 CLEAN_AREA_LABEL = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station, label FROM subtotals"
 CARRY_AREA = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station, area_above AS area FROM station_rows"
 DISTINCT_KEYS = f"WITH {t.EXTRACTS} SELECT DISTINCT grid_id, power_station FROM station_rows"
-NEW_STATIONS = f"""
-    WITH {t.EXTRACTS}
-    SELECT grid_id, file_id, row_idx, power_station
-    FROM station_rows ANTI JOIN known_stations USING (grid_id, power_station)"""
+NEW_STATIONS = f"{DISTINCT_KEYS} ANTI JOIN known_stations USING (grid_id, power_station)"
 FIRST_SEEN_STATIONS = f"""
     WITH {t.EXTRACTS}
     SELECT s.grid_id, file_id, row_idx, power_station, file_name FROM station_rows s JOIN report_files USING (file_id)

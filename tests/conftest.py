@@ -51,6 +51,20 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    originals = {}
+
+    def set_value(key: str, value: object) -> None:
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield set_value
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """A context in which a job is stopped just before, or just after, it commits to the named table."""

@@ -1,10 +1,13 @@
 """Every subcommand runs and writes its dataset."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
 from gridledger.cli import STREAMS, UPDATES, main
+from gridledger.queries import find_queries
 from tests import reports
 from tests.support import csv_lines
 
@@ -56,3 +59,8 @@ def test_each_listed_job_gets_the_tables_it_asks_for():
     for job, *groups in [*UPDATES.values(), *STREAMS.values()]:
         given = [parameter_of.get(table, table) for group in groups for table in group]
         assert list(inspect.signature(job).parameters)[: len(given)] == given
+
+
+def test_the_documentation_lists_every_query():
+    listed = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listed, re.MULTILINE)) == set(find_queries())

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from gridledger.operators.duplicates import similar_reports
+from gridledger.operators.generation import running_plant_counts, running_plant_sketches
 from gridledger.queries import demand, generation, reports
 from gridledger.queries import terms_sql as t
 from gridledger.sources.tables import read_table
@@ -56,6 +57,16 @@ def test_running_plants_are_close_at_every_level(spark, large_dir):
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_a_large_estimate_is_unmoved_by_repeats_order_and_partitioning(spark):
+    def estimates(ids) -> list[tuple]:
+        plant = ["1L AS grid_id", "string(id) AS power_plant_name", "DATE '2018-01-01' AS report_date"]
+        return rows_of(running_plant_counts(running_plant_sketches(ids.selectExpr(*plant, "1D AS energy_kwh"))))
+
+    once = estimates(spark.range(0, 50_000, 1, 1))
+    assert once == estimates(spark.range(49_999, -1, -1, 1)) == estimates(spark.range(50_000).union(spark.range(9_000)))
+    assert [plants for *_, plants in once] == pytest.approx([50_000] * 4, rel=0.05)
+
+
 def all_similar_pairs(cells: list[tuple]) -> set[tuple]:
     figures = defaultdict(set)
     for file_id, grid_id, *position, kind, value in cells:

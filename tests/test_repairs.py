@@ -1,13 +1,15 @@
-"""Layout recovery, station lineage and monthly reconciliation on made-up cases with known answers."""
+"""Layout recovery, spelling groups, station lineage and monthly reconciliation on made-up cases with known answers."""
 
 from datetime import date
+from random import Random
 
-from gridledger.operators import extraction, lineage, monthly, recovery
+from gridledger.operators import extraction, lineage, monthly, recovery, spellings
 from gridledger.queries import reports as report_queries
 from gridledger.queries import stations as station_queries
 from gridledger.queries import terms_sql as t
+from gridledger.queries.stations_sql import STATION_NAME_GROUPS
 from tests.reports import REPORT_DAY, cell_rows, forecast_sheet, generation_sheet, report
-from tests.support import day, frame, moment, open_database, rows_of, table
+from tests.support import assert_matches_sql, day, frame, moment, open_database, rows_of, store_table, table
 
 
 def moved(sheet, down=0, right=0, from_row=0):
@@ -52,6 +54,26 @@ def test_recovery_covers_exactly_the_sample_generation_sheets_that_are_out_of_sh
     assert set(rows_of(recovered, "file_id")) == set(open_database(data_dir).sql(sql).fetchall())
 
 
+def test_spelling_groups_equal_those_from_comparing_all_pairs(spark, tmp_path):
+    random, names = Random(12), ["abcdefgh", "ab1cdefg2", "\N{GRINNING FACE}" * 8]
+    for _ in range(250):
+        name = random.choice(names)
+        for _ in range(random.choice([1, 1, 2])):
+            at = random.randint(0, len(name))
+            name = name[:at] + random.choice(["", "a", "B", "É", "é", "1", " "]) + name[at + random.randrange(2) :]
+        names.append(name)
+    store_table(tmp_path, "known_stations", [(n, 1 + (n % 9 == 0), name, *[None] * 5) for n, name in enumerate(names)])
+    store_table(tmp_path, "plant_history", [])
+    groups = station_queries.station_name_groups(spark, str(tmp_path))
+    assert_matches_sql(groups, open_database(tmp_path), STATION_NAME_GROUPS)
+
+
+def test_very_long_names_are_compared_to_their_end(spark):
+    names = ["x" * 100_000 + ending for ending in ("a", "b", "cc")] + ["y" * 200_000]
+    groups = spellings.spelling_groups(frame(spark, "grid_id bigint, name string", [(1, name) for name in names]))
+    assert [size for _, size in rows_of(groups, "name", "group_size")] == [2, 2, 1, 1]
+
+
 def test_lineage_follows_renamings_splits_and_mergers_but_not_coincidences(spark):
     # Name: area, capacity, first and last day. There is no report on day 10.
     lives = {

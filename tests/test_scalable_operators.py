@@ -4,12 +4,14 @@ from collections import defaultdict
 from itertools import accumulate
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridledger.operators.graphs import connected_components, follow_links
+from gridledger.operators.groups import apply_per_group
 from gridledger.operators.keys import salted_join
 from gridledger.operators.ordering import SLICE, running_totals, slice_in_order, with_previous
 from gridledger.operators.runs import chain_spans
@@ -19,13 +21,34 @@ from tests.support import day, frame, in_order, rows_of
 IN_TASK_LIMITS = [0, 30, 1000]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     rows = frame(spark, "key int, id int", [(key, n) for n, key in enumerate([1] * 200 + [2, 3, None])])
     other = frame(spark, "key int, label string", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")])
     assert rows_of(salted_join(rows, other, ["key"], "id", how)) == rows_of(rows.join(other, "key", how))
 
 
+def test_salted_join_deals_a_hot_key_out_over_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(8_000).withColumn("key", (F.col("id") > 9).cast("int"))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "id")
+    task_sizes = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(task_sizes) >= 4 and max(task_sizes) < (4_000,)
+
+
+def test_groups_that_span_arrow_batches_arrive_whole_and_in_order(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    sizes = {(key, name): size for key in range(2) for name, size in zip("abcde", [1, 3, 4, 13, 1])}
+    rows = frame(spark, "key int, name string, n int", [(*key, -n) for key, size in sizes.items() for n in range(size)])
+
+    def gather(group: pa.RecordBatch) -> pa.RecordBatch | None:
+        return group[:1].set_column(2, "n", pa.array([group["n"].to_pylist()])) if len(group) != 3 else None
+
+    gathered = apply_per_group(rows, ["key", "name"], gather, "key int, name string, n array<bigint>", order=["n"])
+    assert rows_of(gathered) == [(*key, list(range(1 - size, 1))) for key, size in sizes.items() if size != 3]
+
+
 def test_totals_and_neighbours_cross_slice_boundaries(spark):
     random = Random(3)
     rows = [(random.choice([1] * 8 + [2, 3]), n, random.randrange(9)) for n in range(300)] + [(4, 0, 5)]
