@@ -125,8 +125,7 @@ def _renamings(gone: DataFrame, arrived: DataFrame) -> DataFrame:
         return stations.select(*_HANDOVER, side, F.inline(F.array(bands)).alias("size", "band"))
 
     capacity, output = (_ratio("old", "new", size) for size in AGREEMENT)
-    forms = squeezed("old.name"), squeezed("new.name")
-    name = 1 - F.try_divide(F.levenshtein(*forms), F.greatest(*map(F.length, forms)))
+    name = _name_similarity("old.name", "new.name")
     evidence = [name, capacity, output, F.expr("double(old.area = new.area)")]
     score = F.try_divide(sum(map(F.zeroifnull, evidence)), sum(item.isNotNull().cast("int") for item in evidence))
     pairs = (
@@ -181,6 +180,12 @@ def _links(pairs: DataFrame, relation: str, score: Column) -> DataFrame:
     )
 
 
+def _name_similarity(one: str, another: str) -> Column:
+    """The share of their pairs of adjacent characters that two names have in common (Dice's coefficient)."""
+    pairs = [F.array_distinct(F.regexp_extract_all(squeezed(name), F.lit("(?=(..))"))) for name in (one, another)]
+    return F.try_divide(2 * F.size(F.array_intersect(*pairs)), sum(map(F.size, pairs)))
+
+
 def _ratio(one: str, another: str, size: str) -> Column:
     """The smaller of two positive sizes over the larger; null if either is unknown."""
     ratio = F.col(f"{one}.{size}") / F.col(f"{another}.{size}")
