@@ -20,7 +20,7 @@ MIN_USES = 28
 # How many of the latest uses make the usual level, and how many the long-run median.
 _USUAL_USES, _LONG_RUN_USES = 28, 84
 # The share of the latest departure that is more than noise, and the share of that left after each day.
-_SIGNAL, _PERSISTENCE = 0.6, 0.8
+_SIGNAL, _PERSISTENCE = 0.45, 0.8
 # Pulls the sensitivity to demand towards 0 where the weekly pattern is too faint to measure it.
 _SENSITIVITY_PENALTY = 0.5
 
