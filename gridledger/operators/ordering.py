@@ -5,7 +5,7 @@ consecutive ranges of the sort order. Each slice is handled alone, and only one
 and slice travels to the slices after it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ from gridledger.sources.storage import materialize
 SLICE = "_slice"
 
 
-def slice_in_order(rows: DataFrame, *order: str, slices: int | None = None) -> DataFrame:
+def slice_in_order(
+    rows: DataFrame, *order: str, slices: int | None = None, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Number the ranges of a sort order. The result is stored, as sampled bounds could differ on a second run."""
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return store(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(

@@ -1,8 +1,9 @@
 """Spark session defaults, and helpers for running work in a session."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -28,6 +29,19 @@ def build_session(app_name: str = "gridledger", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings for the length of a block. Whoever changed a setting puts it back."""
+    earlier = {key: value for key in settings if (value := spark.conf.get(key)) != settings[key]}
+    for key in earlier:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.session import run_together
+from gridledger.session import configured, run_together
+
+# Without this, shuffle files stay on the executors until the JVM happens to collect their owner.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class SharedPath:
@@ -22,6 +26,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._files.makeQualified(self._path).depth()
@@ -50,13 +58,6 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes away when the application ends; an existing one is an error."""
-        if self.exists():
-            raise FileExistsError(self._text)
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
     def rename(self, path: str) -> None:
         """Move to a path that must not exist yet."""
         target = SharedPath(self._spark, path)
@@ -66,19 +67,71 @@ class SharedPath:
             raise OSError(f"could not rename {self._text} to {path}")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+class _TemporaryFolder(SharedPath):
+    """A new, uniquely named folder under ``spark.checkpoint.dir``. It goes away when the application ends.
 
     Only a local session may leave the setting out; it then works in the machine's temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = f"file://{tempfile.gettempdir()}"
-    folder = f"{root.rstrip('/')}/gridledger-{label}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
-    return folder
+
+    def __init__(self, spark: SparkSession, label: str):
+        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        if not root:
+            if spark.sparkContext.master.partition("[")[0] != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = f"file://{tempfile.gettempdir()}"
+        super().__init__(spark, f"{root.rstrip('/')}/gridledger-{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+class Scratch:
+    """The intermediate tables of one piece of work; see ``scratch_tables``."""
+
+    def __init__(self) -> None:
+        self._folders: list[_TemporaryFolder] = []
+        self._homes: dict[DataFrame, _TemporaryFolder] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into shared storage, which cuts their lineage and outlives any executor."""
+        folder = _TemporaryFolder(rows.sparkSession, "stage")
+        self._folders.append(folder)
+        table = write_table(rows, f"{folder.qualified()}/rows")
+        self._homes[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free stored tables early, once their last reader has finished."""
+        for table in tables:
+            folder = self._homes.pop(table)
+            folder.remove()
+            self._folders.remove(folder)
+
+    def release_all(self) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
+    """A block whose stored tables are removed at its end, and whose shuffle files go as each action finishes.
+
+    A result that is to be read after the block must be written, or kept with ``materialize``.
+    """
+    scratch = Scratch()
+    try:
+        with configured(spark, _FREE_SHUFFLES):
+            yield scratch
+    finally:
+        scratch.release_all()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in shared storage that lasts as long as the application."""
+    return _TemporaryFolder(spark, label).qualified()
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +141,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch storage, which cuts their lineage and outlives any executor."""
+    """Compute rows once into shared storage, and keep them there for as long as the application runs."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
 
 
