@@ -52,7 +52,8 @@ def remove_repeated_windows(
         length = min(first_length, window)
         while size := passages.agg(F.sum("size")).first()[0]:
             level = _Level(length, window, math.ceil(size / bucket_bytes))
-            judged = passages.join(_cleared_windows(passages, level, bucket_bytes), "doc_id", "left")
+            # Storing the verdicts frees the shuffled windows before the texts are shuffled to meet them.
+            judged = passages.join(scratch.store(_cleared_windows(passages, level, bucket_bytes)), "doc_id", "left")
             if level.is_last:
                 removed = materialize(map_chunks(judged, partial(_removals, level), f"doc_id bigint, spans {SPANS}"))
                 break
