@@ -1,6 +1,6 @@
 """Finding test items in training documents: BM25 retrieval, then a check of question and answer.
 
-Items are indexed as *entries* of a few dozen terms. Every document is cut into overlapping passages, so that any entry
+Items are indexed as *entries* of a few terms. Every document is cut into overlapping passages, so that any entry
 fits wholly into one of them, and every passage is a query. It retrieves all entries whose BM25 score reaches a share
 of what the entry's own text would score. BM25 knows no word order, so each retrieved item is then verified by the
 n-grams that its question and its answer have in the document.
@@ -11,7 +11,7 @@ documents per part, and the documents are never shuffled.
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -40,13 +40,15 @@ _LEAKS = ", ".join(f"{name} {kind}" for name, kind in _LEAK_COLUMNS.items())
 class LeakRules(NamedTuple):
     """``min_score`` is the share of an entry's own score that retrieves it.
 
+    An excerpt of twice ``entry_terms`` always holds a whole entry, and so is sure to be retrieved.
+
     An *overlap* is the share of a part's terms that lie in an ``ngram`` which the document has too. A retrieved item
     has leaked if both overlaps reach ``min_overlap``, or if ``long_match`` of its terms are shared, wherever they lie.
     """
 
-    entry_terms: int = 32
-    passage_terms: int = 64
-    min_score: float = 0.7
+    entry_terms: int = 10
+    passage_terms: int = 20
+    min_score: float = 0.75
     ngram: int = 5
     min_overlap: float = 0.5
     long_match: int = 13
@@ -76,7 +78,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), part_terms: int = 1_000_000
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), part_terms: int = 500_000
 ) -> DataFrame:
     """One row per document and leaked item (``item_id``, ``question``, ``answer``), with its score and overlaps.
 
@@ -148,19 +150,34 @@ class _Searcher:
         self._items = items["item"].to_numpy()
         self._parts = [unlist(items[part].combine_chunks()) for part in ("question", "answer")]
         entries = run_bounds(postings["item"].to_numpy(), postings["entry"].to_numpy())
-        self._item_of_entry = np.searchsorted(self._items, postings["item"].to_numpy()[entries[:-1]])
+        impacts = postings["impact"].to_numpy()
+        # Entries with the greatest impacts come first, so the bounds fall as a query advances.
+        order = np.argsort(-np.maximum.reduceat(impacts, entries[:-1]))
+        self._item_of_entry = np.searchsorted(self._items, postings["item"].to_numpy()[entries[order]])
         vocabulary, terms = np.unique(postings["term"].to_numpy(), return_inverse=True)
         self._vocabulary = pd.Index(vocabulary.view(np.uint64))
-        self._index = BlockMaxIndex(terms, owners(entries), postings["impact"].to_numpy())
+        self._index = BlockMaxIndex(terms, np.argsort(order)[owners(entries)], impacts)
 
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
         terms = split_terms(chunk["text"])
         hashes = terms.hashes()
+
+        @cache
+        def ngrams(row: int, width: int) -> np.ndarray:
+            return np.sort(window_hashes(hashes[terms.bounds[row] : terms.bounds[row + 1]], width))
+
+        def shared_terms(part: np.ndarray, row: int) -> int:
+            """How many terms of the part lie in an n-gram that the document has too."""
+            if not (width := min(self._rules.ngram, len(part))):
+                return 0
+            wanted, held = window_hashes(part, width), ngrams(row, width)
+            is_shared = np.searchsorted(held, wanted) < np.searchsorted(held, wanted, "right")
+            return int(np.count_nonzero(np.convolve(is_shared, np.ones(width))))
+
         found = []
         for row, item, score in self._retrieve(hashes, terms.bounds).tolist():
-            text = hashes[terms.bounds[row] : terms.bounds[row + 1]]
             parts = [values[bounds[item] : bounds[item + 1]].to_numpy() for values, bounds in self._parts]
-            shared = [_shared_terms(part.view(np.uint64), text, self._rules.ngram) for part in parts]
+            shared = [shared_terms(part.view(np.uint64), row) for part in parts]
             overlaps = [count / len(part) if len(part) else None for count, part in zip(shared, parts)]
             has_both = all(overlap is None or overlap >= self._rules.min_overlap for overlap in overlaps)
             if has_both or sum(shared) >= self._rules.long_match:
@@ -189,12 +206,3 @@ class _Searcher:
         rows, items = np.searchsorted(passages, hits[:, 0], "right") - 1, self._item_of_entry[hits[:, 1]]
         hits = np.column_stack([rows, items, hits[:, 2]])[np.lexsort([-hits[:, 2], items, rows])]
         return hits[opens_run(hits[:, 0], hits[:, 1])]
-
-
-def _shared_terms(part: np.ndarray, text: np.ndarray, ngram: int) -> int:
-    """How many terms of the part lie in an n-gram that the text has too."""
-    width = min(ngram, len(part))
-    if not width:
-        return 0
-    is_shared = np.isin(window_hashes(part, width), window_hashes(text, width))
-    return int(np.count_nonzero(np.convolve(is_shared, np.ones(width))))

@@ -8,67 +8,78 @@ _LOW_HALF = 0xFFFFFFFF
 
 
 class BlockMaxIndex:
-    """Postings of (term, entry, impact), with the greatest impact of each list and of each block in it.
+    """Postings of (term, entry, impact), with the greatest impact in the rest of each list and in each of its blocks.
 
-    Terms and entries are numbered from 0, and impacts are positive integers.
+    Terms and entries are numbered from 0, and impacts are positive integers. A list's blocks are equal ranges of
+    entry numbers (Dimopoulos et al., 2013), so the block of an entry is found by a shift, without a search.
     """
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_size: int = 8):
-        # Every list ends in a posting past the last entry, so a search always lands in its own list.
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, blocks_per_posting: float = 4):
+        # Every list ends in a posting past the last entry, so a cursor never leaves its list.
         self._past_last = int(entries.max()) + 1
         every_term = np.arange(terms.max() + 1)
         terms = np.append(terms, every_term)
         entries = np.append(entries, np.full(len(every_term), self._past_last))
         order = np.lexsort([entries, terms])
-        self._entries, self._impacts = entries[order], np.append(impacts, np.zeros_like(every_term))[order]
-        self._list_keys = terms[order] << 32
-        self._posting_keys = self._list_keys | self._entries
+        terms, self._entries = terms[order], entries[order]
+        self._impacts = np.append(impacts, np.zeros_like(every_term))[order]
+        rest_maxima = np.maximum.accumulate((self._impacts - (terms << 32))[::-1])[::-1] & _LOW_HALF
 
-        lists = run_bounds(self._list_keys)
-        self._list_maxima = np.repeat(np.maximum.reduceat(self._impacts, lists[:-1]), np.diff(lists))
-        blocks = run_bounds(self._list_keys, ranges(0, np.diff(lists)) // block_size)
-        self._block_maxima = np.maximum.reduceat(self._impacts, blocks[:-1])
-        self._block_last_keys = self._posting_keys[blocks[1:] - 1]
+        lists = run_bounds(terms)
+        shifts = np.log2(self._past_last / (blocks_per_posting * np.diff(lists))).clip(0).astype(np.int64)
+        block_bounds = bounds_of((self._past_last >> shifts) + 1)
+        blocks = block_bounds[terms] + (self._entries >> shifts[terms])
+        self._block_starts = np.searchsorted(blocks, np.arange(block_bounds[-1]))
+        self._block_maxima = np.zeros(block_bounds[-1], np.int64)
+        np.maximum.at(self._block_maxima, blocks, self._impacts)
 
         # A cursor is a query's number followed by its posting's rank in entry order, so one sort lines all of them up.
-        self._by_rank = np.argsort(self._entries, kind="stable")
-        self._ranks = np.argsort(self._by_rank)
+        by_rank = np.argsort(self._entries, kind="stable")
+        self._ranks = np.argsort(by_rank)
         self._first_ranks = self._ranks[lists[:-1]]
         self._rank_limits = np.cumsum(np.bincount(self._entries))
+        self._entry_at, self._maximum_at = self._entries[by_rank], rest_maxima[by_rank]
+        self._shift_at, self._first_block_at = shifts[terms[by_rank]], block_bounds[terms[by_rank]]
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> np.ndarray:
         """For distinct pairs of query and term, rows of (query, entry, score) for all scores from ``threshold`` on."""
         found = [np.empty((0, 3), np.int64)]
         cursors = queries << 32 | self._first_ranks[terms]
         while len(cursors):
-            cursors, hits = self._step(np.sort(cursors), threshold)
+            cursors.sort()
+            cursors, hits = self._step(cursors, threshold)
             found.append(hits)
         return np.concatenate(found)
 
     def _step(self, cursors: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
         """Move every query past its pivot: the first entry at which the lists' maxima could reach the threshold."""
-        postings = self._by_rank[cursors & _LOW_HALF]
-        queries = run_bounds(cursors >> 32)
-        reach = bounds_of(self._list_maxima[postings])
+        ranks, queries = cursors & _LOW_HALF, run_bounds(cursors >> 32)
+        reach = bounds_of(self._maximum_at[ranks])
         pivots = np.searchsorted(reach, reach[queries[:-1]] + threshold) - 1
         is_alive = pivots < queries[1:]
         firsts, pivots, limits = queries[:-1][is_alive], pivots[is_alive], queries[1:][is_alive]
-        numbers, entries = cursors[pivots] >> 32, self._entries[postings[pivots]]
+        numbers, entries = cursors[pivots] >> 32, self._entry_at[ranks[pivots]]
         splits = np.searchsorted(cursors, (numbers << 32) + self._rank_limits[entries])
 
         # The blocks in which the pivot would lie give a tighter bound. If that falls short, all of them are skipped.
-        bounds = bounds_of(splits - firsts)
-        query, list_keys = owners(bounds), self._list_keys[postings[ranges(firsts, splits - firsts)]]
-        blocks = np.searchsorted(self._block_last_keys, list_keys | entries[query])
-        is_promising = np.add.reduceat(self._block_maxima[blocks], bounds[:-1]) >= threshold
-        after_blocks = np.minimum.reduceat(self._block_last_keys[blocks] & _LOW_HALF, bounds[:-1]) + 1
-        next_list = np.where(splits < limits, self._entries[postings[np.minimum(splits, limits - 1)]], self._past_last)
-        targets = np.where(is_promising, entries, np.minimum(after_blocks, next_list))
+        bounds, leading = bounds_of(splits - firsts), ranks[ranges(firsts, splits - firsts)]
+        query, shifts, first_blocks = owners(bounds), self._shift_at[leading], self._first_block_at[leading]
+        pivot_entries = entries[query]
+        block_reach = np.add.reduceat(self._block_maxima[first_blocks + (pivot_entries >> shifts)], bounds[:-1])
+        narrowest = np.minimum.reduceat(shifts, bounds[:-1])
+        next_list = np.where(splits < limits, self._entry_at[ranks[np.minimum(splits, limits - 1)]], self._past_last)
+        after_blocks = np.minimum((entries >> narrowest) + 1 << narrowest, next_list)
+        targets = np.where(block_reach >= threshold, entries, after_blocks)[query]
 
-        moved = np.searchsorted(self._posting_keys, list_keys | targets[query])
-        is_match = self._entries[moved] == entries[query]
-        scores = np.add.reduceat(self._impacts[moved] * is_match, bounds[:-1])
-        moved += is_match
-        advanced = (numbers[query] << 32 | self._ranks[moved])[self._entries[moved] < self._past_last]
-        hits = np.column_stack([numbers, entries, scores])[scores >= threshold]
+        moved = self._block_starts[first_blocks + (targets >> shifts)]
+        behind = np.flatnonzero(self._entries[moved] < targets)
+        while len(behind):
+            moved[behind] += 1
+            behind = behind[self._entries[moved[behind]] < targets[behind]]
+        matches = np.flatnonzero(self._entries[moved] == pivot_entries)
+        scores = np.bincount(query[matches], self._impacts[moved[matches]], len(entries)).astype(np.int64)
+        moved[matches] += 1
+        moved = self._ranks[moved]
+        advanced = ((numbers << 32)[query] | moved).compress(moved < self._rank_limits[-2])
+        hits = np.column_stack([column[scores >= threshold] for column in (numbers, entries, scores)])
         return np.append(advanced, cursors[ranges(splits, limits - splits)]), hits

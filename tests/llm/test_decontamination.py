@@ -13,14 +13,14 @@ from tests.support import frame, rows_of
 ITEMS = "item_id bigint, question string, answer string"
 
 
-@pytest.mark.parametrize(("block_size", "threshold"), [(1, 150), (4, 1), (4, 200), (8, 320), (64, 260), (8, 10**6)])
-def test_block_max_wand_retrieves_what_scoring_everything_retrieves(block_size, threshold):
+@pytest.mark.parametrize(("blocks", "threshold"), [(1, 150), (4, 1), (0.25, 200), (0.1, 320), (0.01, 260), (4, 10**6)])
+def test_block_max_wand_retrieves_what_scoring_everything_retrieves(blocks, threshold):
     draw = np.random.default_rng(threshold)
     density = 0.9 / np.arange(1, 61)[:, None] ** 0.7
     impacts = draw.integers(1, 100, (60, 300)) * (draw.random((60, 300)) < density)
     asks = draw.random((200, 60)) < draw.random((200, 1)) / 2
     scores = asks @ impacts
-    index = BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0], block_size)
+    index = BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0], blocks)
     expected = [[query, entry, scores[query, entry]] for query, entry in np.argwhere(scores >= threshold)]
     assert sorted(index.search(*np.nonzero(asks), threshold).tolist()) == expected
 
