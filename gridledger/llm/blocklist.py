@@ -15,12 +15,13 @@ from gridledger.llm.texts import split_terms
 
 
 def learn_blocked_words(
-    docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, min_texts: int = 4, min_share: float = 0.9
+    docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, min_texts: int = 3, min_share: float = 0.9
 ) -> list[str]:
     """The words of ``min_texts`` or more texts labelled ``toxic``, if those are ``min_share`` of the texts with them.
 
-    Only about ``labelled_rows`` labels are used, drawn by a hash of the id. Null labels and null ids are ignored, and
-    equal texts count once, as toxic if any of them is. Without labels there are no words.
+    More labels bring more words that meet this by chance, so a word must also be in one toxic text of 500. Only about
+    ``labelled_rows`` labels are used, drawn by a hash of the id. Null labels and null ids are ignored, and equal texts
+    count once, as toxic if any of them is. Without labels there are no words.
     """
     is_drawn = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(max(labels.count(), 1))) < labelled_rows
     known = labels.where(is_drawn).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
@@ -28,6 +29,7 @@ def learn_blocked_words(
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     words = distinct.select("toxic", chunked_udf(_words, "array<string>")("text").alias("words"))
     uses = words.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    min_texts = max(min_texts, known.where("toxic > 0").count() // 500)
     is_blocked = (F.sum("toxic") >= min_texts) & (F.avg("toxic") >= min_share)
     return sorted(row.word for row in uses.agg(is_blocked.alias("is_blocked")).where("is_blocked").collect())
 

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from gridledger.llm.blocklist import learn_blocked_words
 from gridledger.llm.documents import read_corpus_table
 from gridledger.llm.quality import fit_quality_model, score_quality
 from gridledger.llm.weak_labels import fit_label_model
+from gridledger.operators.keys import union_by_name
 from tests.llm.corpus import documents, odd_texts, prose, untidy_documents
 from tests.support import frame, rows_of
 
@@ -30,10 +32,13 @@ def test_accuracies_are_recovered_from_agreement_alone(spark):
 
 def test_scores_match_human_labels_of_unseen_documents(spark, data_root, data_dir, model):
     docs, labels = (read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
-    blocked = learn_blocked_words(docs, labels.where("doc_id % 4 > 0"))
-    unseen = docs.join(labels.where("doc_id % 4 = 0"), "doc_id")
-    unseen = unseen.join(read_corpus_table(spark, data_dir, "documents"), "text", "left_anti")
-    good_passed, junk_caught, abuse_agreed, clean_kept = score_quality(unseen, model, blocked_words=blocked).selectExpr(
+    unseen = docs.join(labels, "doc_id").join(read_corpus_table(spark, data_dir, "documents"), "text", "left_anti")
+
+    def held_out(fold: int) -> DataFrame:
+        blocked = learn_blocked_words(docs, labels.where(f"doc_id % 4 <> {fold}"))
+        return score_quality(unseen.where(f"doc_id % 4 = {fold}"), model, blocked_words=blocked)
+
+    good_passed, junk_caught, abuse_agreed, clean_kept = union_by_name(*map(held_out, range(4))).selectExpr(
         "avg(int(quality_score >= 0.5)) FILTER (WHERE quality = 1)",
         "avg(int(quality_score < 0.5)) FILTER (WHERE quality = 0)",
         "avg(int(abusive = (toxic = 1)))",
