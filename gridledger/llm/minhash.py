@@ -7,9 +7,10 @@ Documents that meet in a table are candidates, and every link is confirmed on th
 enough links to connect them, so pairs are tried in an order that keeps crowded buckets cheap:
 
 1. Equal sets become one.
-2. Each document is compared with one hub, the most typical member of its buckets. That settles most copies.
+2. Each document is compared with at most two hubs, the most typical members of its buckets. That settles most copies.
 3. A document with too few shingles in other groups cannot link with them. That settles shared boilerplate.
-4. Those still outside their bucket's main group take turns, in growing numbers, at meeting its other members.
+4. All candidates that are still in different groups meet in tiles of bounded size, which return only the links that
+   join groups. No row is made for a pair.
 """
 
 import math
@@ -22,22 +23,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.llm.arrays import bounds_of, lists, mix, opens_run, sums
+from gridledger.llm.arrays import bounds_of, lists, mix, opens_run, ranges, sums, unlist
 from gridledger.llm.components import components
 from gridledger.llm.documents import one_per_id, text_bytes
-from gridledger.llm.tasks import Columns, map_chunks
+from gridledger.llm.tasks import Columns, map_chunks, map_groups
 from gridledger.llm.texts import Texts, split_words, window_hashes
 from gridledger.sources.storage import Scratch, materialize, scratch_tables
 
 MINHASHES_PER_HALF = 3
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, set_key bigint, set_check bigint, halves array<bigint>"
+_LINKS = "doc_id bigint, other bigint"
 _SET = ["n_shingles", "set_key", "set_check"]
-_TURN_GROWTH = 64
+_SIDES = ["lefts", "rights"]
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-5, seed: int = 0
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    miss_rate: float = 1e-5,
+    block_shingles: int = 250_000,
+    seed: int = 0,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -47,7 +54,7 @@ def near_duplicate_groups(
 
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer words than a shingle is one shingle.
     Null and blank texts have none and link with nothing. Rows without an id are left out, rows that share one count
-    once, and other columns are ignored.
+    once, and other columns are ignored. A tile is two blocks of ``block_shingles``; no result depends on that.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -58,7 +65,7 @@ def near_duplicate_groups(
         sets = signed.where("n_shingles > 0").groupBy(*_SET)
         originals = scratch.store(sets.agg(F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves")))
         sides = [F.slice("halves", 1, halves).alias("lefts"), F.slice("halves", halves + 1, halves).alias("rights")]
-        search = _Search(scratch, Fraction(threshold).limit_denominator(1_000_000), shingle_words)
+        search = _Search(scratch, Fraction(threshold).limit_denominator(1_000_000), shingle_words, block_shingles)
         groups = search.groups(originals.select("doc_id", "n_shingles", *sides), texts)
         by_set = _with_component(originals, groups).select(*_SET, "component")
         found = signed.join(by_set, _SET, "left")
@@ -78,54 +85,53 @@ class _Search:
     Aggregates are stored before they are joined back, which lets Spark split the partition of a hot key.
     """
 
-    def __init__(self, scratch: Scratch, threshold: Fraction, shingle_words: int):
+    def __init__(self, scratch: Scratch, threshold: Fraction, shingle_words: int, block_shingles: int):
         self._scratch, self._store = scratch, scratch.store
-        self._threshold, self._shingle_words = threshold, shingle_words
+        self._threshold, self._shingle_words, self._block_shingles = threshold, shingle_words, block_shingles
 
     def groups(self, keyed: DataFrame, texts: DataFrame) -> DataFrame:
         keyed = self._contested(keyed.withColumn("component", F.col("doc_id")))
-        texts = self._store(texts.join(keyed, "doc_id", "left_semi"))
-        groups = components(self._confirmed(self._nearest_hubs(keyed), texts), self._scratch)
+        candidates = self._store(texts.join(self._store(self._with_hubs(keyed)), "doc_id"))
+        texts = candidates.select("doc_id", "text")
+        groups = components(self._hub_links(candidates), self._scratch)
 
-        keyed = self._contested(_with_component(keyed, groups))
+        keyed = _with_component(candidates.drop("text", "nearest_hub", "typicality"), groups)
+        keyed = self._contested(_with_component(keyed, groups, "top_hub", "home").drop("top_hub"))
         if keyed.isEmpty():
             return groups
-        members = self._members(self._within_reach(keyed, texts))
-        place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32) * F.col("crowd")
-        members = self._store(members.withColumn("turn", F.floor(F.log(float(_TURN_GROWTH), 1 + place))))
-        for turn in range(members.agg(F.max("turn") + 1).first()[0] or 0):
-            links = self._confirmed(self._outsider_pairs(members, groups, turn), texts)
-            if not links.isEmpty():
-                groups = components(groups.union(links), self._scratch)
-        return groups
+        tiles = self._tiles(self._within_reach(keyed, texts)).join(texts, "doc_id")
+        compare = partial(_compare_tile, self._shingle_words, self._threshold)
+        links = self._store(map_groups(tiles, ["low", "high"], compare, _LINKS))
+        return groups if links.isEmpty() else components(groups.union(links), self._scratch)
 
     def _contested(self, keyed: DataFrame) -> DataFrame:
         """Keep the halves that more than one ``component`` has, and the documents with such halves on both sides."""
-        sides = F.posexplode(F.array("lefts", "rights")).alias("side", "halves")
-        halves = keyed.select("doc_id", "n_shingles", "component", sides).withColumn("half", F.explode("halves"))
-        holders = halves.groupBy("half").agg(
-            F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("is_contested")
-        )
+        halves = _halves(keyed)
+        holders = halves.groupBy("half").agg(F.count("*").alias("holders"), _varies("component").alias("is_contested"))
         contested = halves.join(self._store(holders.where("is_contested").drop("is_contested")), "half")
-        kept = contested.groupBy("doc_id", "n_shingles", "component").agg(
-            F.collect_list(F.when(F.col("side") == 0, F.col("half"))).alias("lefts"),
-            F.collect_list(F.when(F.col("side") == 1, F.col("half"))).alias("rights"),
-            F.sum("holders").alias("typicality"),
-        )
+        sides = [F.collect_list(F.when(F.col("side") == n, F.col("half"))).alias(side) for n, side in enumerate(_SIDES)]
+        kept = contested.groupBy(keyed.drop(*_SIDES).columns).agg(*sides, F.sum("holders").alias("typicality"))
         return self._store(kept.where("size(lefts) > 0 AND size(rights) > 0"))
 
-    def _members(self, keyed: DataFrame) -> DataFrame:
-        """One row per document and table in which it is not alone, with the bucket's ``hub`` and ``crowd``."""
+    def _with_hubs(self, keyed: DataFrame) -> DataFrame:
+        """The documents that are not alone in every table, with the hub they meet most often and the most typical."""
         tables = keyed.withColumn("left", F.explode("lefts")).withColumn("right", F.explode("rights"))
-        members = tables.withColumn("bucket", F.xxhash64("left", "right")).drop("lefts", "rights", "left", "right")
-        most_typical = F.max(F.struct("typicality", "doc_id"))["doc_id"]
-        hubs = members.groupBy("bucket").agg(most_typical.alias("hub"), F.count("*").alias("crowd"))
-        return members.join(self._store(hubs.where("crowd > 1")), "bucket")
+        members = tables.select("doc_id", "typicality", F.xxhash64("left", "right").alias("bucket"))
+        hubs = members.groupBy("bucket").agg(
+            F.max(F.struct("typicality", "doc_id")).alias("hub"), F.count("*").alias("members")
+        )
+        met = members.join(self._store(hubs.where("members > 1").drop("members")), "bucket")
+        chosen = met.groupBy("doc_id", "hub").count().groupBy("doc_id").agg(
+            F.expr("max(struct(count, hub)) FILTER (WHERE hub.doc_id <> doc_id)")["hub"]["doc_id"].alias("nearest_hub"),
+            F.max("hub")["doc_id"].alias("top_hub"),
+        )
+        return keyed.join(chosen, "doc_id")
 
-    def _nearest_hubs(self, keyed: DataFrame) -> DataFrame:
-        """For each document, the hub that it meets in the most tables."""
-        meetings = self._members(keyed).where("doc_id <> hub").groupBy("doc_id", "hub").count()
-        return meetings.groupBy("doc_id").agg(F.max(F.struct("count", "hub"))["hub"].alias("other"))
+    def _hub_links(self, candidates: DataFrame) -> DataFrame:
+        hubs = F.explode(F.array_distinct(F.array("nearest_hub", "top_hub"))).alias("other")
+        pairs = candidates.select("doc_id", "text", hubs).where("doc_id <> other")
+        both = pairs.join(candidates.selectExpr("doc_id AS other", "text AS other_text"), "other")
+        return self._store(map_chunks(both, partial(_confirm, self._shingle_words, self._threshold), _LINKS))
 
     def _within_reach(self, keyed: DataFrame, texts: DataFrame) -> DataFrame:
         """Count as ``n_foreign`` the shingles that another component has too, and keep the documents with enough."""
@@ -133,34 +139,50 @@ class _Search:
         schema = "doc_id bigint, component bigint, shingles array<bigint>"
         sets = self._store(map_chunks(rows, partial(_list_shingles, self._shingle_words), schema))
         shingles = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-        holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_contested"))
+        holders = shingles.groupBy("shingle").agg(_varies("component").alias("is_contested"))
         foreign = shingles.join(self._store(holders.where("is_contested").select("shingle")), "shingle", "left_semi")
         counted = keyed.join(foreign.groupBy("doc_id").agg(F.count("*").alias("n_foreign")), "doc_id")
         return self._store(counted.where(_reaches(self._threshold, F.col("n_foreign"), F.col("n_shingles"))))
 
-    def _outsider_pairs(self, members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-        """Pair the members whose turn it is, unless they have joined the hub, with all they might link with."""
-        members = _with_component(members, groups)
-        due = _with_component(members.where(F.col("turn") == turn), groups, "hub", "hub_component")
-        one, other = due.where("component <> hub_component").alias("one"), members.alias("other")
-        most_shared = F.least("one.n_foreign", "other.n_foreign")
-        least_union = F.col("one.n_shingles") + F.col("other.n_shingles") - most_shared
-        pairs = one.join(other, "bucket").where("one.component <> other.component")
-        pairs = pairs.where(_reaches(self._threshold, most_shared, least_union))
-        ids = ["one.doc_id", "other.doc_id"]
-        return pairs.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other")).distinct()
+    def _tiles(self, keyed: DataFrame) -> DataFrame:
+        """Send each document to the tiles in which it may meet a candidate from another group.
+
+        The documents of one ``home``, the group of their top hub, are two parties: those in that group, who need not
+        meet each other, and the outsiders. A document visits all blocks of each party with which it shares a left
+        and a right half.
+        """
+        is_outsider = F.col("component") != F.col("home")
+        members = keyed.withColumn("party", F.xxhash64("home", is_outsider))
+        # Each document counts for a hundred shingles more, which bounds a block of short ones too.
+        blocks = F.ceil(F.sum(F.col("n_shingles") + 100) / self._block_shingles).alias("blocks")
+        members = self._store(members.join(self._store(members.groupBy("party").agg(blocks)), "party"))
+        hosts = self._store(_halves(members).selectExpr("half", "party AS host", "blocks AS host_blocks").distinct())
+        meetings = _halves(members).join(hosts, "half").where(is_outsider | (F.col("party") != F.col("host")))
+        visits = meetings.groupBy("doc_id", "host", "host_blocks").agg(_varies("side").alias("has_both"))
+        tiles = members.join(visits.where("has_both"), "doc_id").selectExpr(
+            "*",
+            "xxhash64(party, pmod(xxhash64(doc_id), blocks)) AS block",
+            "explode(sequence(0L, host_blocks - 1)) AS host_block",
+        )
+        ends = F.col("block"), F.xxhash64("host", "host_block")
+        carried = ["doc_id", "component", "n_foreign", *_SIDES, "block"]
+        return tiles.select(*carried, F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+
+
+def _halves(keyed: DataFrame) -> DataFrame:
+    sides = keyed.select(*keyed.drop(*_SIDES).columns, F.posexplode(F.array(*_SIDES)).alias("side", "half"))
+    return sides.withColumn("half", F.explode("half"))
+
 
-    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        both = pairs.join(texts, "doc_id").join(texts.toDF("other", "other_text"), "other")
-        confirm = partial(_confirm, self._shingle_words, self._threshold)
-        return self._store(map_chunks(both, confirm, "doc_id bigint, other bigint"))
+def _varies(name: str) -> Column:
+    return F.min(name) < F.max(name)
 
 
 def _with_component(rows: DataFrame, groups: DataFrame, key: str = "doc_id", name: str = "component") -> DataFrame:
     return rows.drop(name).join(groups.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
 
 
-def _reaches(threshold: Fraction, shared: Column | int, union: Column | int) -> Column | bool:
+def _reaches[Count: (Column, np.ndarray, int)](threshold: Fraction, shared: Count, union: Count) -> Count:
     return threshold.denominator * shared >= threshold.numerator * union
 
 
@@ -215,3 +237,36 @@ def _confirm(width: int, threshold: Fraction, pairs: pa.RecordBatch) -> Iterator
         shared = len(np.intersect1d(one, other, assume_unique=True))
         is_link.append(_reaches(threshold, shared, len(one) + len(other) - shared))
     yield {name: pairs[name].filter(is_link) for name in ("doc_id", "other")}
+
+
+def _compare_tile(width: int, threshold: Fraction, tile: pa.RecordBatch) -> Iterator[Columns]:
+    """Compare each document of one block with those of the other that share a table key but not yet its group."""
+    shingles = _Sets(*_flat_shingles(tile["text"], width))
+    sides = [_Sets(*unlist(tile[side])) for side in _SIDES]
+    sizes, n_foreign, groups = shingles.sizes, tile["n_foreign"].to_numpy(), tile["component"].to_numpy().copy()
+    ones, partners = (np.flatnonzero(tile["block"].to_numpy() == tile[end][0].as_py()) for end in ("low", "high"))
+    for one in ones:
+        most_shared = np.minimum(n_foreign[one], n_foreign[partners])
+        is_possible = _reaches(threshold, most_shared, sizes[one] + sizes[partners] - most_shared)
+        others = partners[is_possible & (groups[partners] != groups[one])]
+        for side in sides:
+            others = others[side.shared(one, others) > 0]
+        shared = shingles.shared(one, others)
+        linked = others[_reaches(threshold, shared, sizes[one] + sizes[others] - shared)]
+        groups[np.isin(groups, groups[linked])] = groups[one]
+    links = np.unique([tile["component"].to_numpy(), groups], axis=1)
+    yield dict(zip(("doc_id", "other"), links[:, links[0] != links[1]]))
+
+
+class _Sets:
+    """Lists of distinct values, numbered so that one can be held against many."""
+
+    def __init__(self, values: np.ndarray | pa.Array, bounds: np.ndarray):
+        distinct, self._members = np.unique(values, return_inverse=True)
+        self._bounds, self.sizes = bounds, np.diff(bounds)
+        self._last_holder = np.full(len(distinct), -1)
+
+    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
+        self._last_holder[self._members[self._bounds[one] : self._bounds[one + 1]]] = one
+        members = self._members[ranges(self._bounds[others], self.sizes[others])]
+        return sums(self._last_holder[members] == one, bounds_of(self.sizes[others]))

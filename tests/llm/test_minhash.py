@@ -21,7 +21,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert [root for doc_id, _, root, _ in found if 20 <= doc_id <= 26] == [20, 20, 22, 23, 24, 25, 24]
 
 
-def test_chains_crowds_and_boilerplate(spark):
+@pytest.mark.parametrize("block_shingles", [250_000, 3000])
+def test_chains_crowds_and_boilerplate(spark, block_shingles):
     draw, texts = random.Random(0), []
 
     def changed(base: list[str], count: int) -> list[str]:
@@ -35,7 +36,8 @@ def test_chains_crowds_and_boilerplate(spark):
     texts += crowd + [changed(text, 2) for text in crowd[:40]]
     texts += [words(60, 3) + words(draw.randint(4, 40), seed) for seed in range(100, 220)]
     corpus = dict(zip(draw.sample(range(10_000), len(texts)), map(" ".join, texts)))
-    assert rows_of(near_duplicate_groups(documents(spark, corpus))) == sorted(shingle_groups(corpus, "0.8"))
+    found = near_duplicate_groups(documents(spark, corpus), block_shingles=block_shingles)
+    assert rows_of(found) == sorted(shingle_groups(corpus, "0.8"))
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1.0])
