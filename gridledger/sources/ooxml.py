@@ -20,8 +20,6 @@ ship_with_tasks(__name__)
 
 EPOCH_1900, EPOCH_1904 = "1900", "1904"
 LEGACY_SIGNATURE = bytes.fromhex("D0CF11E0A1B11AE1")
-# A file that unzips to more than this is reported as unreadable instead of exhausting a worker's memory.
-MAX_UNZIPPED_BYTES = 1 << 30
 
 # The built-in number formats that show a date or time (ECMA-376 part 1, section 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -29,10 +27,11 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 _MAX_COLUMNS = 16_384
 _CHUNK_BYTES = 1 << 18
+_PIECE_CELLS, _PIECE_CHARACTERS = 20_000, 1 << 22
 
 
 class StoredCells(NamedTuple):
-    """A sheet's cells as parallel lists.
+    """Some of a sheet's cells as parallel lists.
 
     A type is the format's own (``n``, ``b``, ``e``, ``d`` or one of its text types), or the workbook's
     epoch for a number that is shown as a date.
@@ -44,30 +43,38 @@ class StoredCells(NamedTuple):
     texts: list[str]
 
 
-def read_sheets(content: bytes, names: Sequence[str]) -> dict[str, StoredCells]:
-    """The non-blank cells of those named sheets that the workbook has. Raises if it is not intact."""
+def read_sheets(content: bytes, names: Sequence[str]) -> Iterator[tuple[str, StoredCells]]:
+    """The non-blank cells of each named sheet that the workbook has, in one or more pieces of bounded size.
+
+    Raises, possibly after some pieces, if the workbook is not intact.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        if sum(member.file_size for member in package.infolist()) > MAX_UNZIPPED_BYTES:
-            raise ValueError(f"unzips to more than {MAX_UNZIPPED_BYTES} bytes")
         book_part = _related_parts(package, "").get("officeDocument", "xl/workbook.xml")
         book = ElementTree.fromstring(package.read(book_part))
         if not book.tag.endswith("workbook"):
             raise ValueError("a document, but no workbook")
         parts = _related_parts(package, book_part)
-        strings = [_joined_text(item) for item in _optional_part(package, parts.get("sharedStrings"))]
+        strings = _shared_strings(package, parts.get("sharedStrings"))
         epoch = EPOCH_1904 if any(element.get("date1904") in ("1", "true") for element in book) else EPOCH_1900
         number_types = dict.fromkeys(_date_styles(_optional_part(package, parts.get("styles"))), epoch)
 
-        sheets = {}
+        wanted = set(names)
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             relation = next(value for key, value in sheet.items() if key.endswith("}id"))
             with package.open(parts[relation]) as xml:
-                if sheet.get("name") in names:
-                    sheets[sheet.get("name")] = _stored_cells(xml, strings, number_types)
+                if (name := sheet.get("name")) in wanted:
+                    wanted.remove(name)
+                    yield from ((name, piece) for piece in _stored_cells(xml, strings, number_types))
                 else:
                     # Whether a file is intact must not depend on which of its sheets a job wants.
                     expat.ParserCreate().ParseFile(xml)
-        return sheets
+
+
+def _shared_strings(package: zipfile.ZipFile, part: str | None) -> list[str]:
+    if part not in package.namelist():
+        return []
+    with package.open(part) as xml:
+        return [_joined_text(item) for item in _children(xml, "*")]
 
 
 def _optional_part(package: zipfile.ZipFile, part: str | None) -> ElementTree.Element:
@@ -106,12 +113,12 @@ def _date_styles(styles: ElementTree.Element) -> list[str]:
     return [str(index) for index, number_format in enumerate(formats) if is_date.get(number_format)]
 
 
-def _stored_cells(xml: BinaryIO, strings: list[str], number_types: dict[str, str]) -> StoredCells:
+def _stored_cells(xml: BinaryIO, strings: list[str], number_types: dict[str, str]) -> Iterator[StoredCells]:
     """Read a sheet's non-blank cells. A row or cell without an address follows the one before it."""
     rows, columns, types, texts = [], [], [], []
     column_of = cache(_column_index)
-    row_idx = -1
-    for row in _rows(xml):
+    row_idx, characters = -1, 0
+    for row in _children(xml, "*/{*}sheetData"):
         namespace = row.tag.removesuffix("row")
         value_tag = f"{namespace}v"
         row_idx, col_idx = int(row.get("r", row_idx + 2)) - 1, -1
@@ -130,21 +137,25 @@ def _stored_cells(xml: BinaryIO, strings: list[str], number_types: dict[str, str
                 columns.append(col_idx)
                 types.append(stored_type)
                 texts.append(text)
-    return StoredCells(rows, columns, types, texts)
+                characters += len(text)
+                if len(rows) == _PIECE_CELLS or characters > _PIECE_CHARACTERS:
+                    yield StoredCells(rows, columns, types, texts)
+                    rows, columns, types, texts, characters = [], [], [], [], 0
+    yield StoredCells(rows, columns, types, texts)
 
 
-def _rows(xml: BinaryIO) -> Iterator[ElementTree.Element]:
-    """Parse a chunk at a time and let go of finished rows, at a third of the cost of ``iterparse``."""
+def _children(xml: BinaryIO, parent_path: str) -> Iterator[ElementTree.Element]:
+    """Parse a chunk at a time and let go of finished elements, at a third of the cost of ``iterparse``."""
     builder = ElementTree.TreeBuilder()
     document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     while chunk := xml.read(_CHUNK_BYTES):
-        for rows in document.iterfind("*/{*}sheetData"):
-            yield from rows[:-1]
-            del rows[:-1]
+        for parent in document.iterfind(parent_path):
+            yield from parent[:-1]
+            del parent[:-1]
         parser.feed(chunk)
     parser.close()
-    for rows in document.iterfind("*/{*}sheetData"):
-        yield from rows
+    for parent in document.iterfind(parent_path):
+        yield from parent
 
 
 def _column_index(letters: str) -> int:

@@ -5,7 +5,8 @@ coordinates; its ``kind`` is ``ok``, ``sheet_missing``, ``unreadable`` or ``unsu
 its ``value`` says more. So a bad file is data like any other, and never fails a task.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from gridledger.functions.columns import once
 from gridledger.layout import REPORT_SHEETS
 from gridledger.session import ship_with_tasks
-from gridledger.sources.ooxml import EPOCH_1900, EPOCH_1904, LEGACY_SIGNATURE, StoredCells, read_sheets
+from gridledger.sources.ooxml import EPOCH_1900, EPOCH_1904, LEGACY_SIGNATURE, read_sheets
 
 ship_with_tasks(__name__)
 
@@ -33,7 +34,9 @@ NULL_TOKENS = (
 _STORED = pa.schema(
     {"sheet": "string", "row_idx": "int32", "col_idx": "int32", "stored_type": "string", "text": "string"}
 )
-_CELLS_PER_BATCH = 20_000
+_BATCH_BYTES = 1 << 20
+# The cells of one file that are held back until it has proved intact. Any further ones are read a second time.
+_HELD_BYTES = 16 << 20
 _SECONDS_PER_DAY = 86_400
 # Days from 1899-12-30 to the 1904 epoch, to the start of the year 1 and to the end of the year 9999.
 _EPOCH_1904_DAY, _FIRST_DAY, _END_DAY = 1_462, -693_593, 2_958_466
@@ -44,10 +47,14 @@ def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = REPORT_SHEETS
 
     The bytes decide the format, not the file name. Legacy binary workbooks are not decoded.
     """
-    names = tuple(dict.fromkeys(sheets))
-    schema = StructType(workbooks.drop("content").schema.fields + from_arrow_schema(_STORED).fields)
-    stored = workbooks.mapInArrow(lambda batches: _unpack(batches, names), schema)
-    return _typed(stored)
+    return _decode(workbooks, sheets, with_cells=True)
+
+
+def workbook_faults(workbooks: DataFrame) -> DataFrame:
+    """Replace each ``content`` by its ``fault``: ``unreadable``, ``unsupported_format``, or null if it is intact."""
+    statuses = statuses_of(_decode(workbooks, REPORT_SHEETS, with_cells=False))
+    fault = F.when(F.col("status").isin(UNREADABLE, UNSUPPORTED_FORMAT), F.col("status")).alias("fault")
+    return statuses.where(F.col("sheet") == REPORT_SHEETS[0]).select(*workbooks.drop("content").columns, fault)
 
 
 def cells_of(decoded: DataFrame) -> DataFrame:
@@ -66,45 +73,65 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
     return statuses_of(decoded).where(F.col("status") != OK).withColumnRenamed("status", "reason")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], sheets: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Emit cells in small batches, as a batch of workbooks unzips to many times its size."""
+def _decode(workbooks: DataFrame, sheets: Sequence[str], with_cells: bool) -> DataFrame:
+    names = tuple(dict.fromkeys(sheets))
+    schema = StructType(workbooks.drop("content").schema.fields + from_arrow_schema(_STORED).fields)
+    return _typed(workbooks.mapInArrow(lambda batches: unpack(batches, names, with_cells), schema))
+
+
+def unpack(batches: Iterator[pa.RecordBatch], sheets: Sequence[str], with_cells: bool) -> Iterator[pa.RecordBatch]:
+    """The task's side of decoding. Cells leave in small batches, as a workbook unzips to many times its size."""
+
+    def joined(carried: pa.RecordBatch, pending: list[tuple[int, pa.RecordBatch]]) -> pa.RecordBatch:
+        owners, pieces = zip(*pending)
+        columns = carried.take(np.repeat(owners, list(map(len, pieces)))).columns + pa.concat_batches(pieces).columns
+        return pa.record_batch(columns, names=carried.column_names + _STORED.names)
+
     for batch in batches:
         carried = batch.drop_columns("content")
-        pending, owners, size = [], [], 0
+        pending, size = [], 0
         for index, content in enumerate(batch["content"]):
-            cells = _file_rows(content.as_py() or b"", sheets)
-            pending.append(cells)
-            owners.append(np.full(len(cells), index))
-            size += len(cells)
-            if size >= _CELLS_PER_BATCH or index == len(batch) - 1:
-                columns = carried.take(np.concatenate(owners)).columns + pa.concat_batches(pending).columns
-                yield pa.record_batch(columns, names=carried.column_names + _STORED.names)
-                pending, owners, size = [], [], 0
-
-
-def _file_rows(content: bytes, sheets: Sequence[str]) -> pa.RecordBatch:
+            statuses, cells = _read_file(content.as_py() or b"", sheets)
+            for piece in chain([statuses], cells if with_cells else []):
+                pending.append((index, piece))
+                size += piece.nbytes
+                if size >= _BATCH_BYTES:
+                    yield joined(carried, pending)
+                    pending, size = [], 0
+        if pending:
+            yield joined(carried, pending)
+
+
+def _read_file(content: bytes, sheets: Sequence[str]) -> tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]:
+    """A file's status rows and cells. It is read to its end first, so that a damaged file gives no cells at all."""
     if content.startswith(LEGACY_SIGNATURE):
-        return _as_batch(sheets, {}, UNSUPPORTED_FORMAT, "legacy binary workbook")
+        return _status_rows(sheets, (), UNSUPPORTED_FORMAT, "legacy binary workbook"), iter(())
+    found, held, size = set(), [], 0
     try:
-        return _as_batch(sheets, read_sheets(content, sheets), SHEET_MISSING, "no sheet has exactly this name")
+        for name, piece in _pieces(content, sheets):
+            found.add(name)
+            size += piece.nbytes
+            if size <= _HELD_BYTES:
+                held.append(piece)
     except MemoryError:
         raise
     except Exception as error:
         # Damaged bytes surface as many unrelated error types of the zip, zlib and XML layers.
-        return _as_batch(sheets, {}, UNREADABLE, ascii(error))
-
-
-def _as_batch(sheets: Sequence[str], found: Mapping[str, StoredCells], fault: str, detail: str) -> pa.RecordBatch:
-    """Each sheet's status row and cells. A sheet that was not found gets the ``fault`` as its status."""
-    names, rows, columns, types, texts = [], [], [], [], []
-    for name in sheets:
-        cells = found.get(name, StoredCells([], [], [], []))
-        names += [name] * (len(cells.rows) + 1)
-        rows += [None, *cells.rows]
-        columns += [None, *cells.columns]
-        types += [OK if name in found else fault, *cells.types]
-        texts += [None if name in found else detail, *cells.texts]
-    return pa.record_batch([names, rows, columns, types, texts], _STORED)
+        return _status_rows(sheets, (), UNREADABLE, ascii(error)), iter(())
+    rest = islice(_pieces(content, sheets), len(held), None) if size > _HELD_BYTES else ()
+    statuses = _status_rows(sheets, found, SHEET_MISSING, "no sheet has exactly this name")
+    return statuses, chain(held, (piece for _, piece in rest))
+
+
+def _pieces(content: bytes, sheets: Sequence[str]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for name, cells in read_sheets(content, sheets):
+        yield name, pa.record_batch([pa.repeat(name, len(cells.rows)), *cells], _STORED)
+
+
+def _status_rows(sheets: Sequence[str], found: Container[str], fault: str, detail: str) -> pa.RecordBatch:
+    """A sheet that was not found gets the ``fault`` as its status."""
+    rows = [(name, None, None, *((OK, None) if name in found else (fault, detail))) for name in sheets]
+    return pa.record_batch(list(map(list, zip(*rows))), _STORED)
 
 
 def _typed(stored: DataFrame) -> DataFrame:

@@ -10,14 +10,26 @@ from hypothesis import strategies as st
 from gridledger.operators.keys import latest_per_key
 from gridledger.sources import versioned
 from gridledger.sources.csv_files import read_csv, write_csv
-from gridledger.sources.storage import scratch_folder
+from gridledger.sources.storage import scratch_folder, scratch_tables
 from gridledger.sources.versioned import VersionedTable, by_month
 from tests.support import day, frame, rows_of
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    assert first != second and Path(first).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    assert first != second and first.startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
+
+
+def test_scratch_tables_go_when_released_or_with_their_block(spark):
+    def folder_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parents[1]
+
+    with pytest.raises(InterruptedError), scratch_tables(spark) as scratch:
+        early, late = scratch.store(spark.range(1)), scratch.store(spark.range(2))
+        scratch.release(early)
+        assert not folder_of(early).exists() and late.count() == 2
+        raise InterruptedError
+    assert not folder_of(late).exists() and folder_of(late).parent.exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():

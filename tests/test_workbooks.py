@@ -6,11 +6,11 @@ import zipfile
 from datetime import datetime, timedelta
 from html import unescape
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gridledger.queries.workbooks import workbook_cells
-from gridledger.sources import ooxml
-from gridledger.sources.workbooks import NULL_TOKENS, cells_of, decode_workbooks, statuses_of
+from gridledger.sources.workbooks import NULL_TOKENS, cells_of, decode_workbooks, statuses_of, unpack
 from tests import reports
 from tests.support import frame, in_order, rows_of
 
@@ -111,10 +111,25 @@ def test_bad_files_become_status_rows_and_harm_no_other(spark):
     assert rows_of(cells_of(decoded), "file_id", "value") == [(len(cases) - 1, "sound")]
 
 
-def test_an_oversized_file_is_reported_rather_than_unzipped(spark, monkeypatch):
-    monkeypatch.setattr(ooxml, "MAX_UNZIPPED_BYTES", 100)
-    [(status, detail)] = rows_of(statuses_of(decode(spark, reports.workbook(reports.report()))), "status", "detail")
-    assert status == "unreadable" and "more than 100 bytes" in detail
+def test_a_huge_unused_part_does_not_matter(spark):
+    content = io.BytesIO(reports.workbook({"Forecast": {(0, 0): "sound"}}))
+    with zipfile.ZipFile(content, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
+        with package.open("xl/media/picture.bmp", "w") as picture:
+            for _ in range(65):
+                picture.write(bytes(1 << 24))
+    assert rows_of(decode(spark, content.getvalue()), "kind", "value") == [("ok", None), ("text", "sound")]
+
+
+def test_a_huge_sheet_leaves_in_pieces_or_not_at_all():
+    rows, strings = '<row><c t="s"><v>0</v></c></row>' * 60_000, f"<si><t>{'x' * 1000}</t></si>"
+    contents = [reports.package({"Forecast": sheet}, strings) for sheet in (rows, f"{rows}<row>")]
+    batches = list(unpack(iter([pa.record_batch({"file_id": [0, 1], "content": contents})]), ["Forecast"], True))
+    assert len(batches) > 10 and max(batch.nbytes for batch in batches) < 6 << 20
+    assert rows_of(pa.Table.from_batches(batches), "file_id", "row_idx", "stored_type") == [
+        (0, None, "ok"),
+        *[(0, row, "s") for row in range(60_000)],
+        (1, None, "unreadable"),
+    ]
 
 
 def test_large_sheets_and_long_texts_come_through_whole(spark):
