@@ -11,7 +11,6 @@ from gridledger.functions.text import ColumnOrName
 _SALT = "_salt"
 # Salts are hashed to partitions, so it takes several per partition for collisions to even out.
 _SALTS_PER_PARTITION = 8
-_SPLIT_BYTES = 128 << 20
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, keep_ties: bool = False) -> DataFrame:
@@ -48,14 +47,6 @@ def salted_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly work on an input too small to be split that far. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    input_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return rows.repartition(cores, key) if input_bytes < cores * _SPLIT_BYTES else rows
-
-
 def union_by_name(*batches: DataFrame) -> DataFrame:
     """Append batches by column name. Duplicates stay, and a column that a batch lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)

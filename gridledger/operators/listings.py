@@ -12,7 +12,7 @@ from gridledger.functions.html import anchor_tags, attribute, decode_entities
 from gridledger.functions.text import stripped
 from gridledger.functions.urls import resolve_urls, url_file_name
 from gridledger.operators.graphs import follow_links
-from gridledger.operators.keys import first_per_key, latest_per_key, spread
+from gridledger.operators.keys import first_per_key, latest_per_key
 from gridledger.operators.ordering import slice_in_order, with_previous
 from gridledger.sources.storage import materialize
 
@@ -37,7 +37,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     def is_next(tag: Column) -> Column:
         return tag.contains(NEXT_CLASS) & (attribute(tag, "rel") == NEXT_REL) & (attribute(tag, "class") == NEXT_CLASS)
 
-    tagged = spread(pages, "page_id").withColumn("tags", anchor_tags("html"))
+    tagged = pages.withColumn("tags", anchor_tags("html"))
     links = {
         "download_urls": F.filter(urls("tags"), lambda url: url.contains(DOWNLOAD_MARKER)),
         "next_url": F.get(urls(F.filter("tags", is_next)), 0),

@@ -14,7 +14,6 @@ from gridledger.functions.dates import date_from_prefix, day_literal
 from gridledger.functions.names import WORKBOOK_EXTENSIONS, has_extension
 from gridledger.layout import STANDARD, ReportLayout
 from gridledger.operators import extraction
-from gridledger.operators.keys import spread
 from gridledger.sources.workbooks import OK, decode_workbooks
 
 DEFAULT_START_DATE = date(2019, 1, 1)
@@ -93,7 +92,7 @@ def decode_for(workbooks: DataFrame, intakes: Sequence[Intake], carry: Sequence[
     considered = reduce(or_, [intake.considers() for intake in intakes])
     opened = reduce(or_, [intake.opens() for intake in intakes])
     content = F.when(opened, F.col("content")).alias("content")
-    files = spread(workbooks.where(considered), "file_id").select("file_id", "file_name", *carry, content)
+    files = workbooks.where(considered).select("file_id", "file_name", *carry, content)
     return decode_workbooks(files, [intake.sheet for intake in intakes])
 
 

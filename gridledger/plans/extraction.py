@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.functions.dates import date_from_prefix
 from gridledger.layout import REPORT_SHEETS, STANDARD, STATION_FIELDS, ReportLayout
 from gridledger.operators import extraction, validation
-from gridledger.operators.keys import latest_per_key, spread
+from gridledger.operators.keys import latest_per_key
 from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.registry import first_seen
 from gridledger.plans import datasets
@@ -40,7 +40,7 @@ def extract_cells(
 
     The stored cells keep their status rows, so that a job reading them can still tell why a file gave nothing.
     """
-    workbooks = spread(open_archive(spark, archive), "file_id").select("file_id", "grid_id", "file_name", "content")
+    workbooks = open_archive(spark, archive).select("file_id", "grid_id", "file_name", "content")
     decoded = write_table(decode_workbooks(workbooks, sheets), f"{output}/cells")
     write_table(rejects_of(decoded), f"{output}/rejects")
     return cells_of(decoded)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridledger.functions import dates, names
 from gridledger.layout import AREA_FIELDS, STANDARD, STATION_FIELDS
 from gridledger.operators import catalog, coverage, extraction, listings, registry, sheets, validation
-from gridledger.operators.keys import spread, union_by_name
+from gridledger.operators.keys import union_by_name
 from gridledger.plans.datasets import AREAS
 from gridledger.sources.csv_files import read_csv
 from gridledger.sources.storage import scratch_folder
@@ -135,7 +135,7 @@ def filter_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoder's whole output: cells, and a status row per file and sheet."""
-    return decode_workbooks(spread(read_table(spark, data_dir, "workbooks"), "file_id").select("file_id", "content"))
+    return decode_workbooks(read_table(spark, data_dir, "workbooks").select("file_id", "content"))
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:

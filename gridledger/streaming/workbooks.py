@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger.layout import STANDARD, STATION_ATTRIBUTES, ReportLayout
 from gridledger.operators import extraction, history, validation
-from gridledger.operators.keys import spread, union_by_name
+from gridledger.operators.keys import union_by_name
 from gridledger.operators.registry import STATION
 from gridledger.sources.storage import materialize
 from gridledger.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_bucket, by_month
@@ -21,7 +21,7 @@ def ingest_cells(workbooks: DataFrame, checkpoint: str, output: str, layout: Rep
     sheets = {"forecast_cells": layout.areas.sheet, "generation_cells": layout.plants.sheet}
 
     def apply(batch: DataFrame, tag: str | None) -> None:
-        cells.append(decode_workbooks(spread(batch, "file_id"), [*sheets.values(), layout.stations.sheet]), tag)
+        cells.append(decode_workbooks(batch, [*sheets.values(), layout.stations.sheet]), tag)
         rejects.follow(cells, rejects_of)
 
     stored = catch_up(workbooks.select("file_id", "grid_id", "file_name", "content"), checkpoint, apply, cells)
