@@ -191,9 +191,9 @@ def scan_sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the rows above each station list hold in its columns, to check that the positions still fit the names."""
-    heading = _cells(spark, data_dir).where(F.col("row_idx") < STANDARD.stations.first_row)
-    return extraction.station_table(heading).select("file_id", "row_idx", *STATION_FIELDS)
+    """The data rows of both tables, named by position: five columns for stations, and all but load shed for areas."""
+    stations, areas = scan_sheet_table(spark, data_dir), slice_block(spark, data_dir).drop("load_shed")
+    return union_by_name(stations.selectExpr("'station' AS dataset", "*"), areas.selectExpr("'area' AS dataset", "*"))
 
 
 def drop_null_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ SINK_CSV = """
 SCAN_SHEET_TABLE = f"""
     WITH {t.EXTRACTS}
     SELECT * FROM forecast_rows WHERE row_idx >= 6 AND coalesce(power_station, {t.STATION_ATTRIBUTES}) IS NOT NULL"""
-SELECT_BY_POSITION = f"WITH {t.EXTRACTS} SELECT * FROM forecast_rows WHERE row_idx < 6"
+SELECT_BY_POSITION = f"""
+    SELECT 'station' AS dataset, * FROM ({SCAN_SHEET_TABLE})
+    UNION ALL BY NAME SELECT 'area' AS dataset, * EXCLUDE (load_shed) FROM ({SLICE_BLOCK})"""
 DROP_NULL_KEY = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station FROM station_list"
 DROP_TOTAL_ROWS = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station FROM station_rows"
 CLEAN_AREA_LABEL = f"WITH {t.EXTRACTS} SELECT file_id, row_idx, power_station, label FROM subtotals"
