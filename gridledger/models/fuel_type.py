@@ -2,7 +2,7 @@
 
 A naive Bayes classifier with heavy-tailed (Cauchy) likelihoods: each fuel is described by the median and
 spread of every trait, so neither a mislabelled plant nor one freak trait decides an outcome. Names and
-ids are no traits, and nothing is sampled, so equal training plants always give equal predictions.
+ids are no traits, and every value of every training plant counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -54,8 +54,8 @@ def plant_traits(plants: DataFrame, registry: DataFrame) -> DataFrame:
 
 def fit(traits: DataFrame) -> DataFrame:
     """Per fuel, its number of training ``plants`` and the ``quartiles`` of each trait among them."""
-    # On a grid of 2,001 steps, an exact quartile needs little memory however many plants burn the fuel.
-    quartiles = [F.percentile(F.when(F.abs(name) <= 10, F.round(name, 2)), [0.25, 0.5, 0.75]) for name in TRAITS]
+    # A sketch needs little memory however many plants burn the fuel, and is off by one rank in 10,000 at most.
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000) for name in TRAITS]
     fuels = traits.where("role = 'train'").groupBy("fuel")
     return fuels.agg(F.count("*").alias("plants"), F.array(quartiles).alias("quartiles"))
 

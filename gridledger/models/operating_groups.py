@@ -1,24 +1,19 @@
-"""Clustering plants by how they are run, such as base load, peaking or daytime only.
+"""Clustering plants by how they are run, such as base load, peaking or daytime only."""
 
-All three traits are shares from 0 to 1, so one aggregation condenses any number of plants into a small
-lattice of weighted points. K-means on that lattice costs no further pass over the plants, which makes
-many restarts affordable, and its result does not depend on how the data is partitioned.
-"""
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.generation import KWH_PER_MW_DAY
 from gridledger.operators.history import PLANT
+from gridledger.session import run_together
 
 TRAITS = ("running_share", "load_factor", "evening_share")
 MIN_DAYS = 14
 
-# Steps per trait, so the lattice has at most 33 ** 3 points.
-_LATTICE_STEPS = 32
-_RESTARTS, _MAX_PASSES = 20, 100
-
 
 def operating_traits(plants: DataFrame) -> DataFrame:
     """How often, how evenly and how late in the day each plant with at least ``MIN_DAYS`` sound rows runs."""
@@ -38,16 +33,14 @@ def operating_traits(plants: DataFrame) -> DataFrame:
     return traits.where((F.col("days") >= MIN_DAYS) & F.col("load_factor").isNotNull()).drop("days")
 
 
-def fit(traits: DataFrame, clusters: int = 4, seed: int = 0) -> list[list[float]]:
-    """The cluster centres in ascending order; fewer than asked for if the plants are that much alike."""
-    lattice = traits.groupBy(*[F.round(F.col(name) * _LATTICE_STEPS) / _LATTICE_STEPS for name in TRAITS]).count()
-    cells = np.array(sorted(lattice.collect()), dtype=float).reshape(-1, len(TRAITS) + 1)
-    points, weights = cells[:, :-1], cells[:, -1]
-    if len(points) <= clusters:
-        return points.tolist()
-    random = np.random.default_rng(seed)
-    _, centres = min(_weighted_k_means(points, weights, clusters, random) for _ in range(_RESTARTS))
-    return centres
+def fit(traits: DataFrame, clusters: int = 4, restarts: int = 4) -> list[list[float]]:
+    """The k-means centres of the best of several seeds, in ascending order; fewer if the plants are that much alike."""
+    if traits.isEmpty():
+        return []
+    points = traits.select(array_to_vector(F.array(*TRAITS)).alias("features"))
+    fits = [partial(KMeans(k=clusters, seed=seed, tol=0.0).fit, points) for seed in range(restarts)]
+    best = min(run_together(traits.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def assign(traits: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -60,25 +53,3 @@ def assign(traits: DataFrame, centres: list[list[float]]) -> DataFrame:
 def cluster_means(assigned: DataFrame) -> DataFrame:
     """The size and mean traits of each cluster."""
     return assigned.groupBy("cluster").agg(F.count("*").alias("plants"), *[F.avg(name).alias(name) for name in TRAITS])
-
-
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """One run of Lloyd's algorithm from k-means++ seeds. Returns the summed squared distance and the centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    seeds, chances = [], weights
-    for _ in range(clusters):
-        seeds.append(random.choice(len(points), p=chances / chances.sum()))
-        chances = weights * distances(points[seeds]).min(axis=1)
-    centres = points[seeds]
-    for _ in range(_MAX_PASSES):
-        members = np.eye(clusters)[distances(centres).argmin(axis=1)].T * weights
-        mass = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), sorted(centres.tolist())

@@ -138,6 +138,13 @@ def test_fuel_types_of_held_out_plants(spark, sample_dir):
     assert fmean(fuel == predicted for role, fuel, predicted in rows if role == "test") >= 0.9
 
 
+def test_fuel_types_do_not_depend_on_the_unit_of_money(spark, data_root, tmp_path):
+    plants, known = read_tables(spark, str(data_root / "sf0.1"), "plant_history", "known_stations")
+    plants = plants.withColumn("fuel_cost", F.col("fuel_cost") * 100_000)
+    tested = forecasts.infer_fuel_types(plants, known, str(tmp_path)).where("role = 'test'")
+    assert fmean(fuel == predicted for fuel, predicted in rows_of(tested, "fuel", "predicted_fuel")) >= 0.97
+
+
 def test_fuels_scored_in_several_passes_give_the_same_predictions(spark, data_dir):
     plant_history, known = read_tables(spark, data_dir, "plant_history", "known_stations")
     traits = materialize(fuel_type.plant_traits(current_plants(plant_history), known))
@@ -153,6 +160,18 @@ def test_operating_groups_explain_most_of_the_variation(spark, sample_dir):
     assert sum(len(group) * group.var(axis=0).sum() for group in groups) <= 0.3 * len(points) * points.var(axis=0).sum()
 
 
+def test_four_tight_groups_close_together_are_told_apart(spark, tmp_path):
+    ways = [(load, evening) for load in (0.802, 0.823) for evening in (49.0, 51.0)]
+    records = [
+        (n, plant, 1, day(n), f"P{plant}", load * 51 * 24_000, 1.0, 100 - evening, evening, None, None, moment())
+        for plant, (load, evening) in enumerate(ways * 30)
+        for n in range(14)
+    ]
+    groups = forecasts.group_plants(table(spark, "plant_history", records), str(tmp_path))
+    pairs = {(int(name[1:]) % 4, cluster) for name, cluster in rows_of(groups, "power_plant_name", "cluster")}
+    assert len(pairs) == 4 and {cluster for _, cluster in pairs} == {0, 1, 2, 3}
+
+
 def test_held_out_figures_change_no_prediction(spark, data_dir, tmp_path):
     plants, areas = read_tables(spark, data_dir, "plant_history", "area_history")
     known, rates = read_tables(spark, data_dir, "known_stations", "fuel_rates")
