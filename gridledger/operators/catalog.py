@@ -1,12 +1,12 @@
 """Giving each report one date-based name, and auditing names. No file is moved or deleted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions import names
 from gridledger.functions.columns import once
 from gridledger.functions.dates import date_from_messy_name, date_from_name, date_from_prefix
-from gridledger.operators.keys import first_per_key, latest_per_key
+from gridledger.operators.keys import latest_per_key
 
 _NAME_IN_FOLDER = ["folder_id", "file_name"]
 
@@ -47,16 +47,16 @@ def name_catalog(files: DataFrame, overrides: DataFrame | None = None, strict: b
 
     A file that already has the name keeps it. Otherwise the claimant with the lowest name gets it.
     """
-    proposals = propose_names(files, overrides, strict)
     is_claim = F.col("status").isin("override", "renamed")
-    slot = ["folder_id", "target"]
-    # A file's own name sorts before every claim on it, as a claim without a claimant.
-    held = files.select("folder_id", F.col("file_name").alias("target"))
-    claims = proposals.where(is_claim).select(*slot, "file_name", "file_id")
-    owners = first_per_key(claims.unionByName(held, allowMissingColumns=True), slot, "file_name")
-    granted = owners.where("file_id IS NOT NULL").select("file_id", F.lit(True).alias("granted"))
-    status = F.when(is_claim & F.col("granted").isNull(), "collision").otherwise(F.col("status"))
-    return proposals.join(granted, "file_id", "left").withColumn("status", status).drop("granted")
+    # Every file stands in the slot of its own name, and a claimant also in that of its target.
+    own, claimed = (
+        F.struct(F.col(name).alias("slot"), F.lit(name == "target").alias("claims")) for name in ("file_name", "target")
+    )
+    slots = F.inline(F.when(is_claim, F.array(own, claimed)).otherwise(F.array(own)))
+    place = F.row_number().over(Window.partitionBy("folder_id", "slot").orderBy("claims", "file_name"))
+    status = F.when(F.col("claims") & (F.col("place") > 1), "collision").otherwise(F.col("status"))
+    placed = propose_names(files, overrides, strict).select("*", slots).withColumn("place", place)
+    return placed.where(F.col("claims") == is_claim).withColumn("status", status).drop("slot", "claims", "place")
 
 
 def tidy_files(catalog: DataFrame) -> DataFrame:
