@@ -1,7 +1,7 @@
 """Jobs that maintain the stored area and plant tables.
 
-A stored table is seeded from the loaded history on the first run. Later runs with the same output
-folder merge into it, rewriting only the months they touch.
+A stored table is seeded from the loaded history. Later runs with the same output folder merge new reports and
+new history rows into it, rewriting only the months they touch. Rows that are set aside accumulate.
 """
 
 from collections.abc import Mapping
@@ -14,7 +14,7 @@ from gridledger.layout import PLANT_MEASURES, STANDARD, ReportLayout
 from gridledger.operators import extraction, generation, history
 from gridledger.operators.keys import latest_per_key, salted_join, union_by_name
 from gridledger.session import run_together
-from gridledger.sources.storage import materialize, write_table
+from gridledger.sources.storage import append_new, scratch_tables, write_table
 from gridledger.sources.versioned import VersionedTable, by_month
 
 
@@ -28,11 +28,13 @@ def upsert_area_history(
     """
     spark = area_history.sparkSession
     table = VersionedTable(spark, f"{output}/area_demand", by_month("report_date"))
-    issue = ["modified_at", "file_id", "row_idx"]
+    issue = ["modified_at", "loaded_at", "file_id", "row_idx"]
     columns = [*history.AREA_DAY, *issue, "demand", "supply", "change"]
-    seed = history.current_areas(area_history).withColumns({"modified_at": _no_arrival(), "change": F.lit("kept")})
+    seed = history.current_areas(area_history).withColumns({"modified_at": _no_time(), "change": F.lit("kept")})
+    if table.version:
+        seed = seed.join(table.read().where("change = 'updated'"), list(history.AREA_DAY), "left_anti")
+        seed = seed.join(table.read().where("change = 'kept'"), ["file_id", "row_idx", "loaded_at"], "left_anti")
     extracted = extraction.area_rows(cells, layout.areas).join(files.select("file_id", "modified_at"), "file_id")
-    _, incoming = run_together(spark, lambda: table.create(seed.select(columns)), lambda: materialize(extracted))
 
     def combine(rows: DataFrame) -> DataFrame:
         was_seeded, was_reported = F.bool_or(F.col("change") != "inserted"), F.bool_or(F.col("change") != "kept")
@@ -41,12 +43,15 @@ def upsert_area_history(
         merged = rows.groupBy(*history.AREA_DAY).agg(winner.alias("winner"), change.alias("change"))
         return merged.select(*history.AREA_DAY, "winner.*", "change")
 
-    updates = history.keyed(incoming, "area").withColumn("change", F.lit("inserted")).select(columns)
-    run_together(
-        spark,
-        lambda: table.merge(updates, combine),
-        lambda: write_table(history.unkeyed(incoming, "area"), f"{output}/unkeyed_area_rows"),
-    )
+    with scratch_tables(spark) as scratch:
+        seed, incoming = scratch.store_all(seed.select(columns), extracted)
+        updates = history.keyed(incoming, "area").withColumns({"loaded_at": _no_time(), "change": F.lit("inserted")})
+        unkeyed = history.unkeyed(incoming, "area")
+        run_together(
+            spark,
+            lambda: table.merge(seed.union(updates.select(columns)), combine),
+            lambda: append_new(unkeyed, f"{output}/unkeyed_area_rows", ["file_id", "row_idx"]),
+        )
     return table.read().select(*history.AREA_DAY, "demand", "supply", "file_id", "change")
 
 
@@ -59,13 +64,15 @@ def reload_plant_history(
     """
     spark = plant_history.sparkSession
     table = VersionedTable(spark, f"{output}/plant_records", by_month("report_date"))
-    day = ["folder_id", "report_date"]
-    columns = ["file_id", "col_idx", *day, "power_plant_name", *PLANT_MEASURES, "modified_at"]
+    record, day = ["file_id", "col_idx"], ["folder_id", "report_date"]
+    columns = [*record, *day, "power_plant_name", *PLANT_MEASURES, "modified_at"]
     listed = files.select("file_id", "folder_id", "modified_at")
     seed = plant_history.where("report_date IS NOT NULL").distinct().join(listed, "file_id")
-    seed = seed.withColumn("modified_at", _no_arrival()).select(columns)
+    seed = seed.withColumn("modified_at", _no_time()).select(columns)
+    if table.version:
+        reloaded_days = table.read().where("modified_at IS NOT NULL")
+        seed = seed.join(table.read(), record, "left_anti").join(reloaded_days, day, "left_anti").select(columns)
     extracted = extraction.plant_records(cells, layout.plants).join(listed, "file_id").select(columns)
-    _, incoming = run_together(spark, lambda: table.create(seed), lambda: materialize(extracted))
 
     def combine(rows: DataFrame) -> DataFrame:
         seeded, reported = rows.where("modified_at IS NULL"), rows.where("modified_at IS NOT NULL")
@@ -73,11 +80,13 @@ def reload_plant_history(
         untouched = salted_join(seeded, reported.select(day).distinct(), day, "file_id", "left_anti")
         return latest.distinct().unionByName(untouched)
 
-    run_together(
-        spark,
-        lambda: table.merge(incoming.where("report_date IS NOT NULL"), combine),
-        lambda: write_table(incoming.where("report_date IS NULL"), f"{output}/undated_plant_records"),
-    )
+    with scratch_tables(spark) as scratch:
+        seed, incoming = scratch.store_all(seed, extracted)
+        run_together(
+            spark,
+            lambda: table.merge(seed.union(incoming.where("report_date IS NOT NULL")), combine),
+            lambda: append_new(incoming.where("report_date IS NULL"), f"{output}/undated_plant_records", record),
+        )
     return table.read().drop("modified_at")
 
 
@@ -93,14 +102,15 @@ def append_area_extracts(
     area_history: DataFrame, cells: DataFrame, output: str, layout: ReportLayout = STANDARD
 ) -> DataFrame:
     """Append the loaded history and the dated and undated rows of decoded reports to ``area_batches``."""
-    extracted = materialize(extraction.area_rows(cells, layout.areas))
-    batches = {
-        "dated": extracted.where("report_date IS NOT NULL"),
-        "undated": extracted.where("report_date IS NULL").drop("report_date"),
-        "history": area_history,
-    }
     columns = ["batch", "file_id", "row_idx", "grid_id", "area", "demand", "supply", "load_shed"]
-    return append_batches(batches, f"{output}/area_batches").select(*columns, "report_date", "loaded_at")
+    with scratch_tables(cells.sparkSession) as scratch:
+        extracted = scratch.store(extraction.area_rows(cells, layout.areas))
+        batches = {
+            "dated": extracted.where("report_date IS NOT NULL"),
+            "undated": extracted.where("report_date IS NULL").drop("report_date"),
+            "history": area_history,
+        }
+        return append_batches(batches, f"{output}/area_batches").select(*columns, "report_date", "loaded_at")
 
 
 def validate_plant_history(plant_history: DataFrame, output: str) -> DataFrame:
@@ -122,6 +132,6 @@ def count_running_plants(plant_history: DataFrame, output: str) -> DataFrame:
     return generation.running_plant_counts(sketches)
 
 
-def _no_arrival() -> Column:
-    """Seeded rows have no arrival time, which ranks them below every report."""
+def _no_time() -> Column:
+    """Seeded rows have no arrival time, which ranks them below every report. Reported rows have no load time."""
     return F.lit(None).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from gridledger.operators import extraction, registry
 from gridledger.operators.keys import union_by_name
 from gridledger.session import run_together
 from gridledger.sources.csv_files import read_csv, write_csv
-from gridledger.sources.storage import materialize
+from gridledger.sources.storage import scratch_tables
 from gridledger.sources.versioned import VersionedTable, by_month
 
 _ENTRY_COLUMNS = ("entry_id", "file_id", "row_idx", "grid_id", *STATION_FIELDS, "area")
@@ -25,18 +25,18 @@ def extend_registry(
 ) -> DataFrame:
     """Append the stations that ``registry`` lacks to it, and their files to ``new_station_log``.
 
-    The first run seeds the registry with ``known_stations``. The log catches up with the registry on
-    every run, so a stop between the two loses nothing.
+    Entries of ``known_stations`` that it lacks go in first. The log catches up with the registry on every run, so a
+    stop between the two loses nothing.
     """
     spark = known_stations.sparkSession
     table, log = VersionedTable(spark, f"{output}/registry"), VersionedTable(spark, f"{output}/new_station_log")
     workbooks = files.where(has_extension("file_name")).select("file_id", "file_name")
     listed = extraction.station_rows(cells, layout.stations).join(workbooks, "file_id")
     seen = registry.first_seen(listed, area_from_below)
+    stored = table.read() if table.version else known_stations.limit(0)
+    entered = known_stations.join(stored, "entry_id", "left_anti")
     # The stored registry has the columns of both kinds of entry; those that a row lacks are null.
-    seed = union_by_name(known_stations, seen.limit(0))
-    _, seen = run_together(spark, lambda: table.create(seed), lambda: materialize(seen))
-    table.append(registry.unknown_stations(seen, table.read()).to(table.read().schema))
+    table.append(union_by_name(entered, registry.unknown_stations(seen, union_by_name(known_stations, stored))))
 
     added = table.read().where("file_id IS NOT NULL").select("grid_id", "file_id", "file_name", "power_station")
     log.append(registry.unknown_stations(added, log.read()) if log.version else added)
@@ -54,7 +54,8 @@ def update_station_versions(
     sightings = VersionedTable(spark, f"{output}/station_sightings", by_month("file_date"))
     versions = VersionedTable(spark, f"{output}/station_versions")
     incoming = registry.dated_sightings(extraction.station_rows(cells, layout.stations), files)
-    sightings.merge(materialize(incoming) if sightings.version else incoming, registry.daily_sightings)
+    with scratch_tables(spark) as scratch:
+        sightings.merge(scratch.store(incoming) if sightings.version else incoming, registry.daily_sightings)
 
     if not versions.version:
         versions.replace_partitions(registry.versions(sightings.read()), str(sightings.version))

@@ -38,10 +38,9 @@ class SharedPath:
         """The names directly inside this folder."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def last_match(self) -> "SharedPath | None":
-        """Of the paths that this pattern matches, the last by name."""
-        matches = self._files.globStatus(self._path)
-        return SharedPath(self._spark, matches[-1].getPath().toString()) if matches else None
+    def matches(self) -> list[str]:
+        """The qualified paths that this pattern matches."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path) or ()]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -103,6 +102,10 @@ class Scratch:
         self._homes[table] = folder
         return table
 
+    def store_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """``store`` several independent results side by side."""
+        return run_together(tables[0].sparkSession, *[partial(self.store, rows) for rows in tables])
+
     def release(self, *tables: DataFrame) -> None:
         """Free stored tables early, once their last reader has finished."""
         for table in tables:
@@ -140,6 +143,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add to a Parquet table the rows whose key it lacks, so that a repeated delivery adds nothing."""
+    if SharedPath(rows.sparkSession, path).exists():
+        rows = rows.join(rows.sparkSession.read.schema(rows.schema).parquet(path), list(key), "left_anti")
+    rows.write.parquet(path, mode="append")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, and keep them there for as long as the application runs."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")

@@ -7,7 +7,8 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from bisect import bisect
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,12 @@ from gridledger.functions.columns import ColumnOrName
 from gridledger.functions.dates import month_of
 from gridledger.sources.storage import SharedPath, publish
 
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 1024
+# After this many appends their rows are rewritten as one folder, and so on for those folders in turn.
+APPENDS_PER_MERGE = 8
 
 _PARTITION = "partition"
+_OUT_OF = "-of-"
 
 
 def by_month(day: ColumnOrName) -> Column:
@@ -29,8 +33,8 @@ def by_month(day: ColumnOrName) -> Column:
 
 
 def by_bucket(key: str, buckets: int) -> Column:
-    """Partition by a hash of the key. A table keeps its number of buckets for life."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+    """Partition by a hash of the key. A table keeps its number of buckets for life, and refuses any other."""
+    return F.concat_ws(_OUT_OF, F.pmod(F.xxhash64(key), F.lit(buckets)), F.lit(buckets))
 
 
 @dataclass(frozen=True)
@@ -53,8 +57,7 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._partition = partition
-        latest = SharedPath(spark, f"{path}/versions/*.json").last_match()
-        self._manifest = _Manifest(**json.loads(latest.read_text())) if latest else _Manifest()
+        self._manifest = self._latest_manifest()
 
     @property
     def version(self) -> int:
@@ -86,16 +89,15 @@ class VersionedTable:
         finished = [name for name in written if int(name.partition("-")[0]) <= self.version]
         return sorted(f"{self._path}/data/{name}" for name in finished if name not in live)
 
-    def create(self, rows: DataFrame) -> None:
-        """Give the table its first rows, unless it exists already."""
-        if not self.version:
-            self.replace_partitions(rows)
-
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows as a partition of their own, rewriting nothing. For tables without a partition expression."""
+        """Add rows to a table without a partition expression. Its folders grow with the logarithm of the appends."""
         if self._partition is not None:
             raise ValueError("a partitioned table takes new rows through merge")
-        self._commit(rows, tag, f"append-{self.version + 1}")
+        version, span = self.version + 1, 1
+        while version % (span * APPENDS_PER_MERGE) == 0:
+            span *= APPENDS_PER_MERGE
+        absorbed = self.partitions(changed_after=version - span)
+        self._commit(rows.unionByName(self.read(absorbed)) if absorbed else rows, tag, f"append-{version}", absorbed)
 
     def replace_partitions(self, rows: DataFrame, tag: str | None = None) -> None:
         """Replace each partition in which ``rows`` has a row, and leave the others alone."""
@@ -115,24 +117,41 @@ class VersionedTable:
     def follow(self, source: "VersionedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Keep this table equal to ``derive`` of a source, reading only what changed there since the last call.
 
-        The two must be partitioned alike, or both grow by appending.
+        The two must be partitioned alike.
         """
         changes = derive(source.read(source.partitions(changed_after=int(self.tag or 0))))
-        commit = self.append if self._partition is None else self.replace_partitions
-        commit(changes, str(source.version))
+        self.replace_partitions(changes, str(source.version))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._path}/versions/{version:012d}.json"
+
+    def _latest_manifest(self) -> _Manifest:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not SharedPath(self._spark, self._manifest_path(version)).exists()
+
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        if not (version := bisect(range(1, limit), False, lo=limit // 2, key=is_absent)):
+            return _Manifest()
+        return _Manifest(**json.loads(SharedPath(self._spark, self._manifest_path(version)).read_text()))
 
-    def _commit(self, rows: DataFrame, tag: str | None, sole_partition: str) -> None:
+    def _commit(self, rows: DataFrame, tag: str | None, sole_partition: str, absorbed: Collection[str] = ()) -> None:
         if tag is not None and tag == self.tag:
             return
         version = self.version + 1
         written = self._write(rows, f"data/{version}-{uuid.uuid4().hex}", sole_partition)
+        if len({name.partition(_OUT_OF)[2] for name in [*self.partitions(), *written]}) > 1:
+            raise ValueError(f"{self._path} was created with another number of buckets")
+        folders = self._manifest.folders | written
         changed_in = self._manifest.changed_in | dict.fromkeys(written, version)
-        manifest = _Manifest(version, tag, rows.schema.jsonValue(), self._manifest.folders | written, changed_in)
-        publish(
-            self._spark,
-            f"{self._path}/versions/{version:012d}.json",
-            lambda path: SharedPath(self._spark, path).create_text(json.dumps(asdict(manifest))),
-        )
+        for name in absorbed:
+            del folders[name], changed_in[name]
+        manifest = _Manifest(version, tag, rows.schema.jsonValue(), folders, changed_in)
+        text = json.dumps(asdict(manifest))
+        publish(self._spark, self._manifest_path(version), lambda path: SharedPath(self._spark, path).create_text(text))
         self._manifest = manifest
 
     def _write(self, rows: DataFrame, folder: str, sole_partition: str) -> dict[str, str]:

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gridledger.operators.extraction import area_rows, plant_records
+from gridledger.operators.history import unkeyed
 from gridledger.plans import history, registry
 from gridledger.queries import demand_sql, generation_sql, stations_sql
 from gridledger.sources.tables import read_tables
@@ -23,21 +25,36 @@ def deliveries(cells):
     return [cells.where(F.col("file_id") % 2 == half) for half in (0, 1, 0)]
 
 
+def growing(rows, key="file_id"):
+    """A third of the rows, two thirds, and all of them."""
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(3)) <= share) for share in range(3)]
+
+
 def test_area_upserts_in_any_order(spark, awkward_dir, tmp_path):
     area_history, cells, files = read_tables(spark, awkward_dir, "area_history", "sheet_cells", "report_files")
-    for delivery in deliveries(cells):
-        merged = history.upsert_area_history(area_history, delivery, files, str(tmp_path))
+    for loaded, delivery in zip(growing(area_history), deliveries(cells)):
+        merged = history.upsert_area_history(loaded, delivery, files, str(tmp_path))
     assert_matches_sql(merged, open_database(awkward_dir), demand_sql.AREA_HISTORY_UPSERT)
     set_aside = rows_of(spark.read.parquet(str(tmp_path / "unkeyed_area_rows")), "report_date", "area")
     assert set_aside and all(dated is None or area in (None, "SubTOTAL") for dated, area in set_aside)
+    assert len(set_aside) == unkeyed(area_rows(cells), "area").join(files, "file_id").count()
 
 
 def test_plant_reloads_in_any_order(spark, awkward_dir, tmp_path):
     plant_history, cells, files = read_tables(spark, awkward_dir, "plant_history", "sheet_cells", "report_files")
-    for delivery in deliveries(cells):
-        reloaded = history.reload_plant_history(plant_history, delivery, files, str(tmp_path))
+    for loaded, delivery in zip(growing(plant_history), deliveries(cells)):
+        reloaded = history.reload_plant_history(loaded, delivery, files, str(tmp_path))
     assert_matches_sql(reloaded, open_database(awkward_dir), generation_sql.PLANT_HISTORY_RELOAD)
-    assert set(rows_of(spark.read.parquet(str(tmp_path / "undated_plant_records")), "report_date")) == {(None,)}
+    undated = rows_of(plant_records(cells).where("report_date IS NULL").join(files, "file_id"), "file_id", "col_idx")
+    set_aside = spark.read.parquet(str(tmp_path / "undated_plant_records"))
+    assert undated and rows_of(set_aside, "file_id", "col_idx") == undated
+
+
+def test_entries_added_to_the_known_stations_reach_the_stored_registry(spark, awkward_dir, tmp_path):
+    known, cells, files = read_tables(spark, awkward_dir, "known_stations", "sheet_cells", "report_files")
+    registry.extend_registry(growing(known, "entry_id")[0], cells.limit(0), files, str(tmp_path))
+    extended = registry.extend_registry(known, cells, files, str(tmp_path))
+    assert_matches_sql(extended, open_database(awkward_dir), stations_sql.REGISTRY_EXTEND)
 
 
 def test_late_reports_give_the_versions_of_a_full_rebuild(spark, awkward_dir, tmp_path):

@@ -11,7 +11,7 @@ from gridledger.operators.keys import latest_per_key
 from gridledger.sources import versioned
 from gridledger.sources.csv_files import read_csv, write_csv
 from gridledger.sources.storage import scratch_folder, scratch_tables
-from gridledger.sources.versioned import VersionedTable, by_month
+from gridledger.sources.versioned import VersionedTable, by_bucket, by_month
 from tests.support import day, frame, rows_of
 
 
@@ -53,8 +53,7 @@ def highest(rows):
 
 
 def test_a_merge_rewrites_only_the_months_it_touches(open_table, readings):
-    open_table().create(readings((0, 1), (40, 1), (41, 1)))
-    open_table().create(readings((1, 9)))
+    open_table().replace_partitions(readings((0, 1), (40, 1), (41, 1)))
     open_table().merge(readings((40, 2), (70, 2)), highest)
     assert rows_of(open_table().read()) == [(day(0), 1), (day(40), 2), (day(41), 1), (day(70), 2)]
     assert sorted(open_table().partitions(changed_after=1)) == ["2018-02-01", "2018-03-01"]
@@ -64,7 +63,7 @@ def test_a_stop_before_the_manifest_leaves_the_old_table(open_table, readings, m
     def stop(*_):
         raise InterruptedError
 
-    open_table().create(readings((0, 1), (40, 1)))
+    open_table().replace_partitions(readings((0, 1), (40, 1)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(versioned, "publish", stop)
         open_table().merge(readings((0, 2), (40, 2)), highest)
@@ -81,11 +80,26 @@ def test_a_repeated_tag_is_applied_once(spark, tmp_path, readings):
     assert VersionedTable(spark, str(tmp_path)).read().count() == 2
 
 
+def test_many_appends_keep_every_row_in_few_folders(spark, tmp_path, readings, monkeypatch):
+    monkeypatch.setattr(versioned, "APPENDS_PER_MERGE", 2)
+    for number in range(1, 14):
+        VersionedTable(spark, str(tmp_path)).append(readings((0, number)))
+        assert len(VersionedTable(spark, str(tmp_path)).partitions()) == number.bit_count()
+    assert rows_of(VersionedTable(spark, str(tmp_path)).read(), "value") == [(number,) for number in range(1, 14)]
+
+
+def test_another_number_of_buckets_is_refused(spark, tmp_path, readings):
+    VersionedTable(spark, str(tmp_path), by_bucket("day", 4)).merge(readings((0, 1)), highest)
+    with pytest.raises(ValueError, match="another number of buckets"):
+        VersionedTable(spark, str(tmp_path), by_bucket("day", 8)).merge(readings((0, 2)), highest)
+    assert rows_of(VersionedTable(spark, str(tmp_path)).read(), "value") == [(1,)]
+
+
 def test_a_second_writer_is_refused(open_table, readings):
     one, another = open_table(), open_table()
-    one.create(readings((0, 1)))
+    one.replace_partitions(readings((0, 1)))
     with pytest.raises(FileExistsError):
-        another.create(readings((0, 2)))
+        another.replace_partitions(readings((0, 2)))
 
 
 def test_a_summary_catches_up_with_several_changes(open_table, readings):
