@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     below = option("--area-from-below", action="store_true", help="label stations by the subtotal below them")
     checkpoint = option("--checkpoint", required=True, help="folder that keeps the job's progress between runs")
     batch_size = option("--files-per-batch", type=int, help="work through a backlog this many files at a time")
+    buckets = option("--buckets", type=int, default=argparse.SUPPRESS, help="parts of a new table that is kept by hash")
     start = option("--start", type=date.fromisoformat, required=True, help="first day to forecast")
     days = option("--days", type=int, default=7, help="number of days to forecast")
 
@@ -96,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     command("monthly-downloads", _monthly, pages, option("--last-page", type=int, default=LAST_MONTHLY_PAGE))
     command("ingest", _ingest, source, checkpoint, batch_size)
     command("update", _update, option("name", choices=UPDATES), data_dir)
-    command("stream", _stream, option("name", choices=STREAMS), data_dir, checkpoint, batch_size)
+    command("stream", _stream, option("name", choices=STREAMS), data_dir, checkpoint, batch_size, buckets)
     command("forecast-demand", _forecast_demand, data_dir, start, days)
     command("forecast-fuel", _forecast_fuel, data_dir, start, days)
     command("query", _query, option("name", choices=sorted(find_queries()), metavar="name"), data_dir)
@@ -142,6 +143,8 @@ def _update(spark: SparkSession, name: str, data_dir: str, output: str) -> DataF
 def _stream(spark: SparkSession, name: str, data_dir: str, files_per_batch: int | None, **options) -> DataFrame:
     """Bring a stored table up to date from what has arrived in the input tables since the last run."""
     job, streamed, whole = STREAMS[name]
+    if "buckets" in options and "buckets" not in inspect.signature(job).parameters:
+        raise SystemExit(f"the tables of {name} are not kept in buckets")
     streams = [stream_table(spark, data_dir, table, files_per_batch) for table in streamed]
     return job(*streams, *read_tables(spark, data_dir, *whole), **options)
 

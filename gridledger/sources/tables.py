@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_WORKBOOKS = """
+    file_id bigint, folder_id bigint, grid_id bigint, file_name string, modified_at timestamp_ntz, content binary"""
 SCHEMAS = {
     "report_folders": "folder_id bigint, grid_id bigint, folder_path string, daily_url string, monthly_url string",
     "report_files": """
         file_id bigint, folder_id bigint, grid_id bigint, file_name string, size_bytes bigint,
         modified_at timestamp_ntz""",
-    "workbooks": """
-        file_id bigint, folder_id bigint, grid_id bigint, file_name string, modified_at timestamp_ntz,
-        content binary""",
+    "workbooks": _WORKBOOKS,
     "sheet_cells": "file_id bigint, grid_id bigint, sheet string, row_idx int, col_idx int, kind string, value string",
     "listing_pages": """
         page_id bigint, folder_id bigint, feed string, page_no int, url string, fetched_at timestamp_ntz,
@@ -27,7 +27,13 @@ SCHEMAS = {
         fuel_cost double, day_peak double, evening_peak double, forecast_day_peak double,
         forecast_evening_peak double, loaded_at timestamp_ntz""",
     "fuel_rates": "fuel_type string, unit string, units_per_kwh double",
+    "station_days": """
+        file_id bigint, row_idx int, grid_id bigint, report_date date, power_station string, area string,
+        installed_capacity double, energy_kwh double, loaded_at timestamp_ntz""",
+    "monthly_workbooks": _WORKBOOKS,
 }
+# A backlog is worked through in batches of this size, so that a stop loses one batch at most.
+BYTES_PER_BATCH = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,4 +56,6 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None =
     """A reader of arriving files that takes them however old they look."""
     # By default Spark ignores a new file whose time stamp is a week older than the newest it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridledger.operators import coverage, listings
 from gridledger.operators.runs import chain_spans
+from gridledger.sources.storage import scratch_tables
 from gridledger.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_bucket
 from gridledger.streaming.runner import catch_up
 
@@ -28,7 +29,10 @@ def maintain_download_queue(pages: DataFrame, files: DataFrame, checkpoint: str,
 
     def apply(batch: DataFrame, tag: str | None) -> None:
         settled = files.select(name).union(queue.read().select(name)) if queue.version else files
-        links = listings.download_links(listings.page_links(batch))
-        queue.append(listings.pending_downloads(links, settled).select(*name, "url", "page_id"), tag)
+        with scratch_tables(batch.sparkSession) as scratch:
+            # Only the batch's own folders matter. Once stored, they are known to be few, and can be broadcast.
+            settled = settled.join(scratch.store(batch.select("folder_id").distinct()), "folder_id", "left_semi")
+            links = listings.download_links(listings.page_links(batch))
+            queue.append(listings.pending_downloads(links, settled).select(*name, "url", "page_id"), tag)
 
     return catch_up(pages.where(F.col("feed") == listings.DAILY), checkpoint, apply, queue)

@@ -22,3 +22,10 @@ def catch_up(
     if not result.version:
         apply(stream.sparkSession.createDataFrame([], stream.schema), None)
     return result.read()
+
+
+def append_waiting(stream: DataFrame, checkpoint: str, path: str) -> DataFrame:
+    """Append each waiting row exactly once to a Parquet table, through Spark's own file sink, and return the table."""
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start(path).awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)

@@ -9,27 +9,27 @@ from gridledger.layout import STANDARD, STATION_ATTRIBUTES, ReportLayout
 from gridledger.operators import extraction, history, validation
 from gridledger.operators.keys import union_by_name
 from gridledger.operators.registry import STATION
-from gridledger.sources.storage import materialize
+from gridledger.sources.storage import scratch_tables
+from gridledger.sources.tables import file_stream
 from gridledger.sources.versioned import DEFAULT_BUCKETS, VersionedTable, by_bucket, by_month
 from gridledger.sources.workbooks import OK, decode_workbooks, rejects_of
-from gridledger.streaming.runner import catch_up
+from gridledger.streaming.runner import append_waiting, catch_up
 
 
 def ingest_cells(workbooks: DataFrame, checkpoint: str, output: str, layout: ReportLayout = STANDARD) -> DataFrame:
     """Append new workbooks to the ``cells`` and ``rejects`` tables, and return what is stored for each file."""
-    cells, rejects = (VersionedTable(workbooks.sparkSession, f"{output}/{name}") for name in ("cells", "rejects"))
     sheets = {"forecast_cells": layout.areas.sheet, "generation_cells": layout.plants.sheet}
-
-    def apply(batch: DataFrame, tag: str | None) -> None:
-        cells.append(decode_workbooks(batch, [*sheets.values(), layout.stations.sheet]), tag)
-        rejects.follow(cells, rejects_of)
-
-    stored = catch_up(workbooks.select("file_id", "grid_id", "file_name", "content"), checkpoint, apply, cells)
+    arrivals = workbooks.select("file_id", "grid_id", "file_name", "content")
+    decoded = decode_workbooks(arrivals, [*sheets.values(), layout.stations.sheet])
+    stored = append_waiting(decoded, f"{checkpoint}/cells", f"{output}/cells")
+    # Rejects follow the stored cells, so that no workbook is decoded twice.
+    new_cells = file_stream(workbooks.sparkSession, stored.schema.toDDL()).parquet(f"{output}/cells")
+    rejects = append_waiting(rejects_of(new_cells), f"{checkpoint}/rejects", f"{output}/rejects")
     # Status rows have no index, so a sheet without cells counts 0 rather than going missing.
     per_sheet = stored.groupBy("file_id", "sheet").agg(F.count("row_idx").alias("cells"))
     counts = [F.sum(F.when(F.col("sheet") == sheet, F.col("cells"))).alias(name) for name, sheet in sheets.items()]
     status = F.coalesce(F.max("reason"), F.lit(OK)).alias("status")
-    return union_by_name(per_sheet, rejects.read()).groupBy("file_id").agg(status, *counts)
+    return union_by_name(per_sheet, rejects).groupBy("file_id").agg(status, *counts)
 
 
 def maintain_area_demand(
@@ -72,8 +72,9 @@ def _decoding(
     """A batch handler that decodes once, hands the sheet table to ``merge`` and logs the files it had to skip."""
 
     def apply(batch: DataFrame, tag: str | None) -> None:
-        lines = materialize(validation.tabulate_for(batch, intake, ["grid_id", "modified_at"]))
-        merge(lines, tag)
-        VersionedTable(batch.sparkSession, log_path).append(validation.skip_log_from(lines, intake), tag)
+        with scratch_tables(batch.sparkSession) as scratch:
+            lines = scratch.store(validation.tabulate_for(batch, intake, ["grid_id", "modified_at"]))
+            merge(lines, tag)
+            VersionedTable(batch.sparkSession, log_path).append(validation.skip_log_from(lines, intake), tag)
 
     return apply

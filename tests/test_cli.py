@@ -26,6 +26,7 @@ COMMANDS = {
     "ingest --archive {archive} --checkpoint {archive}-progress": "cells",
     "update registry --data-dir {data}": "registry",
     "stream download-queue --data-dir {data} --checkpoint {archive}-progress --files-per-batch 1": "download_queue",
+    "stream coverage --data-dir {data} --checkpoint {archive}-progress --buckets 5": "folder_coverage",
     "forecast-demand --data-dir {data} --start 2018-12-01 --days 2": "demand_forecast",
     "forecast-fuel --data-dir {data} --start 2018-12-01": "fuel_need_forecast",
     "query capacity_cube --data-dir {data}": "capacity_cube",

@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -21,7 +22,6 @@ LONG_AGO = 1_000_000_000
 
 # Per query: its job, the tables it streams, those it reads as fixed, and a table at whose commit to stop it.
 JOBS = {
-    "incremental_ingest": (workbooks.ingest_cells, ["workbooks"], [], "cells"),
     "stream_area_upsert": (workbooks.maintain_area_demand, ["workbooks"], [], "area_demand"),
     "stream_station_registry": (workbooks.maintain_station_registry, ["workbooks"], [], "station_registry"),
     "stream_coverage": (archive.maintain_coverage, ["report_files"], [], "held_spans"),
@@ -61,6 +61,30 @@ def test_shuffled_batches_with_a_stop_equal_one_run(spark, data_dir, tmp_path, s
     assert_same_rows(rows_of(resumed), rows_of(at_once))
 
 
+def test_ingest_in_batches_with_a_stop_equals_one_run(spark, data_dir, tmp_path, monkeypatch):
+    rows = pq.read_table(f"{data_dir}/workbooks.parquet")
+
+    def deliver_and_run(*parts: int):
+        for part in parts:
+            store_table(tmp_path, "workbooks", rows.take(list(range(part, len(rows), 4))), part)
+        stream = stream_table(spark, str(tmp_path), "workbooks", files_per_batch=1)
+        return workbooks.ingest_cells(stream, str(tmp_path / "checkpoint"), str(tmp_path / "output"))
+
+    def stop(_):
+        raise InterruptedError
+
+    deliver_and_run(0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(workbooks, "rejects_of", stop)
+        deliver_and_run(1, 2)
+    # As if the stop had come after the last batch was written, but before that was noted.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "checkpoint" / "cells" / "commits" / name).unlink()
+    assert rows_of(deliver_and_run(3)) == rows_of(streams.incremental_ingest(spark, data_dir))
+    rejects = rows_of(spark.read.parquet(str(tmp_path / "output" / "rejects")))
+    assert len(set(rejects)) == len(rejects) > 0
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Deliver one more file of rows to a table, and run a job on what is new."""
@@ -104,7 +128,7 @@ def test_a_folder_of_real_files_is_ingested_as_it_fills(spark, tmp_path):
     assert run() == [("ok", 16, 15)]
     (folder / "b+c é.xls").write_bytes(reports.LEGACY_WORKBOOK)
     assert run() == [("ok", 16, 15), ("unsupported_format", 0, 0)]
-    assert set(rows_of(VersionedTable(spark, str(tmp_path / "rejects")).read(), "file_name")) == {("b+c é.xls",)}
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "rejects")), "file_name")) == {("b+c é.xls",)}
 
 
 def test_an_older_issue_fills_in_but_never_overwrites(spark, feed, tmp_path):
@@ -126,6 +150,19 @@ def test_a_late_file_with_a_lower_name_takes_over_the_registry(feed):
     assert registry == [(1, "Alpha", None, "State", 1.0, 1.0, 2, "2021-01-01.xls", 2)]
 
 
+def test_a_small_batch_rewrites_little_and_leaves_no_scratch(spark, feed, tmp_path):
+    def arrivals(keys):
+        return [(key, key % 40, key % 40, f"{key}.xlsm", moment(), reports.workbook(report())) for key in keys]
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    feed(workbooks.maintain_station_registry, "workbooks", arrivals(range(40)))
+    assert len(feed(workbooks.maintain_station_registry, "workbooks", arrivals([47]))) == 40
+    registry = VersionedTable(spark, str(tmp_path / "output" / "station_registry"))
+    assert len(registry.partitions()) > 35 and len(registry.partitions(changed_after=1)) == 1
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_late_alert_joins_two_episodes(feed):
     def alert(offset, supply):
         return offset, 0, 1, day(offset), "North", 100.0, supply, moment()
