@@ -14,42 +14,44 @@ from pyspark.sql import functions as F
 from gridledger.operators.groups import apply_per_group
 from gridledger.operators.keys import salted_join
 from gridledger.session import ship_with_tasks
-from gridledger.sources.storage import materialize
+from gridledger.sources.storage import Scratch, materialize, scratch_tables
 
 ship_with_tasks(__name__)
 
 MAX_ROWS_IN_TASK = 200_000
 
 
-def connected_components(edges: DataFrame, groups: Sequence[str], max_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
     """For undirected edges ``(node, other)``, each ``node`` on an edge and the lowest node of its ``component``."""
-    small, large = _split_by_size(edges.select(*groups, "node", "other").where("node <> other"), groups, max_in_task)
-    stars = apply_per_group(small, groups, _stars_in_task, small.schema)
-    if large is not None:
-        stars = stars.unionByName(_stars_by_joins(large, groups))
-    return stars.withColumnRenamed("other", "component")
+    with scratch_tables(edges.sparkSession) as scratch:
+        small, large = _split_by_size(edges.select(*groups, "node", "other").where("node <> other"), groups, scratch)
+        stars = apply_per_group(small, groups, _stars_in_task, small.schema)
+        if large is not None:
+            stars = stars.unionByName(_stars_by_joins(large, groups, scratch))
+        return materialize(stars.withColumnRenamed("other", "component"))
 
 
-def follow_links(nodes: DataFrame, groups: Sequence[str], max_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
+def follow_links(nodes: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Walk from the row with ``is_start`` in each group, always on to the ``node`` that ``link`` names.
 
     Returns the visited rows with their ``step`` from 1. A walk's last row has an ``ending``: ``no_link``,
     ``dead_link`` or ``loop``. Nodes must be unique within a group.
     """
-    small, large = _split_by_size(nodes, groups, max_in_task)
-    walked = small.withColumns({"step": F.lit(None).cast("int"), "ending": F.lit(None).cast("string")})
-    walks = apply_per_group(small, groups, _walk_in_task, walked.schema)
-    return walks if large is None else walks.unionByName(_walk_by_joins(large, groups))
+    with scratch_tables(nodes.sparkSession) as scratch:
+        small, large = _split_by_size(nodes, groups, scratch)
+        walked = small.withColumns({"step": F.lit(None).cast("int"), "ending": F.lit(None).cast("string")})
+        walks = apply_per_group(small, groups, _walk_in_task, walked.schema)
+        return materialize(walks if large is None else walks.unionByName(_walk_by_joins(large, groups, scratch)))
 
 
-def _split_by_size(rows: DataFrame, groups: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups up to the limit, and those of larger groups if there are any."""
-    rows = materialize(rows)
-    large = rows.groupBy(*groups).count().where(F.col("count") > limit)
+def _split_by_size(rows: DataFrame, groups: Sequence[str], scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit into a task, and those of larger groups if there are any."""
+    rows = scratch.store(rows)
+    large = rows.groupBy(*groups).count().where(F.col("count") > MAX_ROWS_IN_TASK)
     if large.isEmpty():
         return rows, None
-    large = materialize(large)
-    return rows.join(large, list(groups), "left_anti"), materialize(rows.join(large, list(groups), "left_semi"))
+    large = scratch.store(large)
+    return rows.join(large, list(groups), "left_anti"), scratch.store(rows.join(large, list(groups), "left_semi"))
 
 
 def _stars_in_task(edges: pa.RecordBatch) -> pa.RecordBatch:
@@ -71,7 +73,7 @@ def _stars_in_task(edges: pa.RecordBatch) -> pa.RecordBatch:
     return group.append_column("other", pa.array([root(node) for node in parents], node_type))
 
 
-def _stars_by_joins(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _stars_by_joins(edges: DataFrame, groups: Sequence[str], scratch: Scratch) -> DataFrame:
     """Alternate large-star and small-star steps (Kiveris et al., 2014) until each component is one star."""
     key = [*groups, "node"]
 
@@ -84,9 +86,11 @@ def _stars_by_joins(edges: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     while True:
         both_ways = with_lowest_neighbour(edges.unionByName(edge(edges, "other", "node")))
-        downward = materialize(edge(both_ways.where("other > node"), "other", "lowest").distinct())
+        downward = scratch.store(edge(both_ways.where("other > node"), "other", "lowest").distinct())
+        scratch.release(edges)
         lowered = with_lowest_neighbour(downward).withColumn("end", F.explode(F.array("node", "other")))
-        edges = materialize(edge(lowered, "end", "lowest").where("node <> other").distinct())
+        edges = scratch.store(edge(lowered, "end", "lowest").where("node <> other").distinct())
+        scratch.release(downward)
         stars = edges.unionByName(edge(edges, "other", "other").distinct())
         if stars.groupBy(*key).count().where("count > 1").isEmpty():
             return stars
@@ -107,20 +111,29 @@ def _walk_in_task(nodes: pa.RecordBatch) -> pa.RecordBatch:
     return visited.append_column("ending", pa.array(endings, pa.string()))
 
 
-def _walk_by_joins(nodes: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _walk_by_joins(nodes: DataFrame, groups: Sequence[str], scratch: Scratch) -> DataFrame:
     """Pointer doubling: ``hops`` leads ``stride`` links ahead, and ``reached`` holds the first ``stride`` steps."""
     by_node, by_link = [*groups, "node"], [*groups, "link"]
-    reached = nodes.where("is_start").select(*by_node, F.lit(1).alias("step"))
-    hops = nodes.where("link IS NOT NULL").select(*by_node, "link")
+
+    def advanced(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        later = scratch.store(rows)
+        scratch.release(earlier)
+        return later
+
+    reached, hops = scratch.store_all(
+        nodes.where("is_start").select(*by_node, F.lit(1).alias("step")),
+        nodes.where("link IS NOT NULL").select(*by_node, "link"),
+    )
     stride = 1
     while True:
         ahead = reached.join(hops, by_node).select(*by_link, F.col("step") + stride)
-        reached = materialize(reached.union(ahead).groupBy(*by_node).agg(F.min("step").alias("step")))
+        reached = advanced(reached, reached.union(ahead).groupBy(*by_node).agg(F.min("step").alias("step")))
         stride *= 2
         if reached.where(F.col("step") == stride).isEmpty():
             break
-        onward = hops.toDF(*by_link, "onward")
-        hops = materialize(hops.join(onward, by_link).select(*by_node, F.col("onward").alias("link")))
+        # Any number of nodes may link to one.
+        doubled = salted_join(hops, hops.toDF(*by_link, "onward"), by_link, "node")
+        hops = advanced(hops, doubled.select(*by_node, F.col("onward").alias("link")))
     visited = nodes.join(reached, by_node)
     next_steps = visited.select(*by_node, "step").toDF(*by_link, "next_step")
     ending = (
@@ -128,4 +141,4 @@ def _walk_by_joins(nodes: DataFrame, groups: Sequence[str]) -> DataFrame:
         .when(F.col("next_step").isNull(), "dead_link")
         .when(F.col("next_step") <= F.col("step"), "loop")
     )
-    return visited.join(next_steps, by_link, "left").withColumn("ending", ending).drop("next_step")
+    return salted_join(visited, next_steps, by_link, "node", "left").withColumn("ending", ending).drop("next_step")

@@ -7,13 +7,11 @@ from gridledger.functions.text import squeezed
 from gridledger.operators.graphs import connected_components
 from gridledger.operators.keys import salted_join
 from gridledger.operators.sheets import drop_total_rows
-from gridledger.sources.storage import materialize
+from gridledger.sources.storage import materialize, scratch_tables
 
 # In a shorter name, one letter is too likely to make another station.
 MIN_TYPO_LENGTH = 8
 
-_MAX_KEY_LENGTH = 100
-
 
 def station_names(registry: DataFrame, plant_history: DataFrame) -> DataFrame:
     """The distinct ``name`` values of each grid's stations and plants, without totals."""
@@ -27,19 +25,18 @@ def spelling_groups(names: DataFrame) -> DataFrame:
     Names are linked if they differ only in case and white space, or beyond that by one typo that leaves
     their digits alone, so ``No.1`` and ``No.2`` stay apart. A group is whatever chains of links connect.
     """
-    names = materialize(names.withColumn("node", spelling_key("name")))
-    components = connected_components(typo_links(names), ["grid_id"])
-    members = names.join(components, ["grid_id", "node"], "left")
-    members = materialize(members.select("grid_id", "name", F.coalesce("component", "node").alias("component")))
+    with scratch_tables(names.sparkSession) as scratch:
+        names = scratch.store(names.withColumn("node", spelling_key("name")))
+        members = names.join(connected_components(typo_links(names), ["grid_id"]), ["grid_id", "node"], "left")
+        members = materialize(members.select("grid_id", "name", F.coalesce("component", "node").alias("component")))
     group = ["grid_id", "component"]
     groups = members.groupBy(*group).agg(F.min("name").alias("group_name"), F.count("*").alias("group_size"))
     return salted_join(members, groups, group, "name").select("grid_id", "name", "group_name", "group_size")
 
 
 def spelling_key(name: str) -> Column:
-    """What names that differ only in case and white space have in common; a digest of it if that is long."""
-    form = squeezed(name)
-    return F.when(F.length(form) <= _MAX_KEY_LENGTH, form).otherwise(F.concat(F.lit("digest "), F.sha2(form, 256)))
+    """What names that differ only in case and white space have in common, as a digest of fixed length."""
+    return F.md5(squeezed(name))
 
 
 def typo_links(names: DataFrame) -> DataFrame:

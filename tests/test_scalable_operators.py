@@ -17,8 +17,11 @@ from gridledger.operators.ordering import SLICE, running_totals, slice_in_order,
 from gridledger.operators.runs import chain_spans
 from tests.support import day, frame, in_order, rows_of
 
-# Limits that send every group to the joins, only the large groups, or none.
-IN_TASK_LIMITS = [0, 30, 1000]
+
+@pytest.fixture(params=[0, 30, 1000])
+def in_task_limit(request, monkeypatch):
+    """Limits that send every group to the joins, only the large groups, or none."""
+    monkeypatch.setattr("gridledger.operators.graphs.MAX_ROWS_IN_TASK", request.param)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -74,8 +77,7 @@ def test_chains_are_the_runs_of_the_days_that_spans_cover(spark, spans, max_step
     assert rows_of(chain_spans(rows, ["key"], max_step=max_step)) == [(1, day(a), day(b)) for a, b in zip(starts, ends)]
 
 
-@pytest.mark.parametrize("max_in_task", IN_TASK_LIMITS)
-def test_components_of_a_long_chain_a_hub_and_random_graphs(spark, max_in_task):
+def test_components_of_a_long_chain_a_hub_and_random_graphs(spark, in_task_limit):
     random = Random(4)
     chain = random.sample(range(100), 100)
     edges = [(1, a, b) for a, b in zip(chain, chain[1:])] + [(2, 99, n) for n in range(50)] + [(3, 1, 1), (3, 1, 2)] * 2
@@ -86,12 +88,11 @@ def test_components_of_a_long_chain_a_hub_and_random_graphs(spark, max_in_task):
     for group, a, b in edges:
         merged = members[group, a] | members[group, b] | {a, b}
         members.update({(group, node): merged for node in merged})
-    components = connected_components(frame(spark, "key int, node string, other string", edges), ["key"], max_in_task)
+    components = connected_components(frame(spark, "key int, node string, other string", edges), ["key"])
     assert rows_of(components) == sorted((*key, min(nodes)) for key, nodes in members.items())
 
 
-@pytest.mark.parametrize("max_in_task", IN_TASK_LIMITS)
-def test_walks_end_at_a_missing_link_a_dead_link_or_a_loop(spark, max_in_task):
+def test_walks_end_at_a_missing_link_a_dead_link_or_a_loop(spark, in_task_limit):
     walks = {
         1: (list(range(0, 140, 2)), None, "no_link"),
         2: (list(range(32, 0, -1)), 17, "loop"),
@@ -104,5 +105,5 @@ def test_walks_end_at_a_missing_link_a_dead_link_or_a_loop(spark, max_in_task):
         nodes += [(key, node, link, node == path[0]) for node, link in zip(path, [*path[1:], last_link])]
         nodes.append((key, 501, path[0], None))
         expected += [(key, node, step, ending if node == path[-1] else None) for step, node in enumerate(path, 1)]
-    visited = follow_links(frame(spark, "key int, node int, link int, is_start boolean", nodes), ["key"], max_in_task)
+    visited = follow_links(frame(spark, "key int, node int, link int, is_start boolean", nodes), ["key"])
     assert rows_of(visited, "key", "node", "step", "ending") == in_order(expected)
