@@ -88,4 +88,18 @@ class ReportLayout:
     plants: PlantLayout = PlantLayout()
 
 
+@dataclass(frozen=True)
+class MonthlyLayout:
+    """The monthly report. Each sheet has a name in its first column, and its measures in the next."""
+
+    measures: tuple[tuple[str, tuple[str, ...]], ...] = (
+        ("Areas", ("demand", "supply")),
+        ("Plants", ("energy_kwh", "fuel_cost")),
+    )
+    first_row: int = 4
+    month_row: int = 1
+    month_column: int = 1
+
+
 STANDARD = ReportLayout()
+MONTHLY = MonthlyLayout()

@@ -1,192 +1,187 @@
 """Following a station across renamings, splits and mergers.
 
-A *handover* is a zone's reporting day on which some names have gone and others are new. Stations are
-matched only within one handover, by capacity, output, area, fuel and name together. Names that differ
-only in case or white space count as one station, which is a ``node`` of the lineage graph.
+Spellings are grouped first, so a typo neither ends a station's life nor starts one. An *event* then hands over from
+stations that leave a zone's reports to others that enter them soon after: one to one, one to several or several to
+one. Five signs speak for an event: capacity, output, area, the first word of the name, and promptness. Stations that
+merely open and close side by side share some of these by chance, so an event needs a majority of three.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.functions.text import UNKNOWN_FUEL, fuel_name, squeezed
+from gridledger.functions.text import SPACE, ascii_lower, squeezed, stripped
 from gridledger.operators.graphs import connected_components
-from gridledger.operators.history import PLANT_DAY, keyed
-from gridledger.operators.keys import union_by_name
-from gridledger.operators.registry import STATION, registry_entries
-from gridledger.operators.spellings import spelling_key, typo_links
-from gridledger.sources.storage import materialize, materialize_all
+from gridledger.operators.history import keyed
+from gridledger.operators.keys import first_per_key, union_by_name
+from gridledger.operators.spellings import spelling_groups
+from gridledger.sources.storage import Scratch, materialize, scratch_tables
 
 # Two sizes agree if the smaller is at least this share of the larger.
-AGREEMENT = {"capacity": 0.9, "output": 0.7}
-# The least mean agreement of name, capacity, output and area at which two stations are taken as one.
-MIN_SCORE = 0.6
-# A day this far from a station's other days is taken for a typing slip, such as swapped day and month.
+AGREEMENT = {"capacity": 0.98, "output": 0.75}
+# A successor appears within so many of the zone's reporting days, and promptly within so many.
+MAX_GAP, PROMPT_GAP = 35, 7
+MAX_PARTS = 4
+# A day with fewer than two others this near is taken for a typing slip, such as swapped day and month.
 STRAY_DAYS = 7
 
-_NODE = ["grid_id", "node"]
+_STATION = ["grid_id", "station"]
 _ZONE = ["grid_id", "folder_id"]
-_HANDOVER = [*_ZONE, "changed_on"]
 
 
-def station_lineage(plant_rows: DataFrame, station_rows: DataFrame, registry: DataFrame, files: DataFrame) -> DataFrame:
-    """Every plant name with its ``lineage``, a key shared by all names of one station through time.
+def station_lineage(sightings: DataFrame, descriptions: DataFrame, files: DataFrame) -> DataFrame:
+    """Every sighted name with its ``lineage``: the lowest name of all the stations that events connect with it.
 
-    A name has one row per ``predecessor``, with the ``relation`` (``renamed``, ``split`` or ``merged``), the
-    day of the change and a ``score`` up to 1; or one row with nulls there. Typos join a lineage too.
+    ``sightings`` has a ``name`` with its ``energy_kwh`` per file and ``report_date``, and ``descriptions`` a ``name``
+    with its ``area`` and ``installed_capacity``. A station's first name has one row per ``predecessor``, with the
+    ``relation`` (``renamed``, ``split`` or ``merged``), the day of the change and a ``score`` up to 1; or one row with
+    nulls there. Its later spellings are ``respelled`` from that first name.
     """
-    days, attributes = materialize_all(_station_days(plant_rows, files), _attributes(station_rows, registry))
-    stations = materialize(_lives(days).join(attributes, _NODE, "left").withColumn("name", F.array_min("names")))
-    links, typos = materialize_all(_successions(stations), typo_links(stations))
-    components = connected_components(links.select(typos.columns).union(typos), ["grid_id"])
-    return (
-        stations.join(components, _NODE, "left")
-        .join(links, _NODE, "left")
-        .select(
-            "grid_id",
-            F.explode("names").alias("name"),
-            F.coalesce("component", "node").alias("lineage"),
-            "first_day",
-            "last_day",
-            "predecessor",
-            "relation",
-            "changed_on",
-            "score",
+    with scratch_tables(files.sparkSession) as scratch:
+        days = keyed(sightings, "name").groupBy("grid_id", "name", "report_date")
+        days = days.agg(F.max("energy_kwh").alias("energy_kwh"), F.max("file_id").alias("file_id"))
+        days = days.join(files.select("file_id", "folder_id"), "file_id", "left").drop("file_id")
+        described = descriptions.groupBy("grid_id", "name", "area", "installed_capacity").count()
+        days, described = scratch.store_all(days, described)
+        groups = spelling_groups(days.select("grid_id", "name").distinct())
+        names = scratch.store(groups.selectExpr("grid_id", "name", "group_name AS station"))
+        days, described = (rows.join(names, ["grid_id", "name"]) for rows in (days, described))
+        stations = scratch.store(_lives(days).join(_attributes(described), _STATION, "left"))
+        links = scratch.store(_links(_best_events(_events(stations, scratch), scratch)))
+        edges = links.selectExpr("grid_id", "station AS node", "other")
+        lineages = connected_components(edges, ["grid_id"]).withColumnRenamed("node", "station")
+
+        def for_first_name(column: str, otherwise: Column | None = None) -> Column:
+            return F.when(F.col("name") == F.col("first_name"), F.col(column)).otherwise(otherwise).alias(column)
+
+        traced = names.join(stations, _STATION).join(lineages, _STATION, "left")
+        return materialize(
+            traced.join(links, [*_STATION, "name"], "left").select(
+                "grid_id",
+                "name",
+                F.coalesce("component", "station").alias("lineage"),
+                "first_day",
+                "last_day",
+                for_first_name("predecessor", F.col("first_name")),
+                for_first_name("relation", F.lit("respelled")),
+                "changed_on",
+                "score",
+            )
         )
-    )
-
-
-def _station_days(plant_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per name and day, with its peak and the folder that reported it."""
-    peak = F.max(F.greatest("day_peak", "evening_peak")).alias("peak")
-    days = keyed(plant_rows, "power_plant_name").groupBy(*PLANT_DAY).agg(peak, F.max("file_id").alias("file_id"))
-    located = days.join(files.select("file_id", "folder_id"), "file_id", "left").drop("file_id")
-    return located.withColumn("node", spelling_key("power_plant_name"))
 
 
 def _lives(days: DataFrame) -> DataFrame:
-    """Per station: its names, zone, first and last day, typical output, and the zone's first day without it."""
-    nearby = Window.partitionBy(*_NODE).orderBy(F.unix_date("report_date")).rangeBetween(-STRAY_DAYS, STRAY_DAYS)
-    lives = (
-        days.withColumn("steady_day", F.when(F.count("*").over(nearby) > 1, F.col("report_date")))
-        .groupBy(*_NODE)
-        .agg(
-            F.collect_set("power_plant_name").alias("names"),
-            F.mode("folder_id", deterministic=True).alias("folder_id"),
-            F.coalesce(F.min("steady_day"), F.min("report_date")).alias("first_day"),
-            F.coalesce(F.max("steady_day"), F.max("report_date")).alias("last_day"),
-            F.median(F.when(F.col("peak") > 0, F.col("peak"))).alias("output"),
-        )
+    """Per station: its zone, typical output, and first and last name and day, also as the zone's ``*_turn``."""
+    nearby = Window.partitionBy(*_STATION).orderBy(F.unix_date("report_date")).rangeBetween(-STRAY_DAYS, STRAY_DAYS)
+    is_stray = F.col("is_stray")
+    first, last = F.min(F.struct(is_stray, "report_date", "name")), F.max(F.struct(~is_stray, "report_date", "name"))
+    lives = days.withColumn("is_stray", F.count("*").over(nearby) < 3).groupBy(*_STATION).agg(
+        F.mode("folder_id", deterministic=True).alias("folder_id"),
+        F.median(F.when(F.col("energy_kwh") > 0, F.col("energy_kwh"))).alias("output"),
+        first["name"].alias("first_name"),
+        first["report_date"].alias("first_day"),
+        last["name"].alias("last_name"),
+        last["report_date"].alias("last_day"),
     )
-    zone_days = days.select(*_ZONE, F.col("report_date").alias("last_day")).distinct()
-    zone_days = zone_days.withColumn("gone_on", F.lead("last_day").over(Window.partitionBy(_ZONE).orderBy("last_day")))
-    return lives.join(zone_days, [*_ZONE, "last_day"], "left")
-
-
-def _attributes(station_rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each station's area, fuel and capacity, from its commonest description in reports and registry that has one."""
-    stated = union_by_name(station_rows.withColumnRenamed("area_below", "area"), registry_entries(registry))
-    descriptions = stated.groupBy(*STATION, "area", "fuel_type", "installed_capacity").count()
-    values = {
-        "area": F.col("area"),
-        "fuel": F.nullif(fuel_name("fuel_type"), F.lit(UNKNOWN_FUEL)),
-        "capacity": F.when(F.col("installed_capacity") > 0, F.col("installed_capacity")),
-    }
+    turn = F.row_number().over(Window.partitionBy(*_ZONE).orderBy("report_date"))
+    turns = days.select(*_ZONE, "report_date").distinct().withColumn("turn", turn)
+    for end in ("first", "last"):
+        lives = lives.join(turns.toDF(*_ZONE, f"{end}_day", f"{end}_turn"), [*_ZONE, f"{end}_day"], "left")
+    return lives
+
+
+def _attributes(described: DataFrame) -> DataFrame:
+    """Each station's area and capacity, from its commonest description that has one."""
+    values = {"area": F.col("area"), "capacity": F.when(F.col("installed_capacity") > 0, F.col("installed_capacity"))}
     commonest = [
         F.max_by(value, F.when(value.isNotNull(), F.struct("count", value))).alias(name)
         for name, value in values.items()
     ]
-    return descriptions.groupBy("grid_id", spelling_key("power_station").alias("node")).agg(*commonest)
-
+    return described.groupBy(*_STATION).agg(*commonest)
 
-def _successions(stations: DataFrame) -> DataFrame:
-    """Links from each new station (``node``) to those it succeeds (``other``). Renamings are settled first."""
-    station = F.struct("node", "name", "area", "fuel", *AGREEMENT)
-    gone = stations.select(*_ZONE, F.col("gone_on").alias("changed_on"), "node", station.alias("old")).dropna()
-    arrived = stations.select(*_ZONE, F.col("first_day").alias("changed_on"), "node", station.alias("new")).dropna()
-    renamings = materialize(_renamings(gone, arrived))
-    gone = gone.join(renamings.select("grid_id", F.col("other").alias("node")), _NODE, "left_anti")
-    return renamings.union(_splits_and_mergers(gone, arrived.join(renamings, _NODE, "left_anti")))
 
+def _events(stations: DataFrame, scratch: Scratch) -> DataFrame:
+    """The credible events, as lists of ``olds`` and ``news`` with a ``score``.
 
-def _renamings(gone: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Pair a gone and a new station that are each other's best match.
-
-    Sizes that agree lie in the same or in adjacent bands of a log scale, so only those ever meet.
+    Stations meet by zone and reporting day, and those of one such day stand on one sheet, which bounds the joins.
     """
 
-    def in_bands(stations: DataFrame, side: str, steps: list[int]) -> DataFrame:
-        bands = [
-            F.struct(F.lit(size), F.floor(F.ln(f"{side}.{size}") / -math.log(share)) + step)
-            for size, share in AGREEMENT.items()
-            for step in steps
-        ]
-        return stations.select(*_HANDOVER, side, F.inline(F.array(bands)).alias("size", "band"))
-
-    capacity, output = (_ratio("old", "new", size) for size in AGREEMENT)
-    name = _name_similarity("old.name", "new.name")
-    evidence = [name, capacity, output, F.expr("double(old.area = new.area)")]
-    score = F.try_divide(sum(map(F.zeroifnull, evidence)), sum(item.isNotNull().cast("int") for item in evidence))
-    pairs = (
-        in_bands(gone, "old", [-1, 0, 1])
-        .join(in_bands(arrived, "new", [0]), [*_HANDOVER, "size", "band"])
-        .where("coalesce(old.area = new.area, true) AND coalesce(old.fuel = new.fuel, true)")
-        .where((capacity >= AGREEMENT["capacity"]) | (output >= AGREEMENT["output"]))
+    def as_party(end: str) -> Column:
+        name = F.col(f"{end}_name")
+        site = F.split(ascii_lower(stripped(name)), SPACE, 2)[0].alias("site")
+        when = [F.col(f"{end}_{unit}").alias(unit) for unit in ("day", "turn")]
+        return F.struct("station", name.alias("name"), site, "area", *AGREEMENT, *when)
+
+    following = F.explode(F.sequence(F.col("last_turn") + 1, F.col("last_turn") + MAX_GAP)).alias("first_turn")
+    gone = stations.select(*_ZONE, following, as_party("last").alias("old"))
+    arrived = stations.select(*_ZONE, "first_turn", as_party("first").alias("new"))
+    pairs = scratch.store(gone.join(arrived, [*_ZONE, "first_turn"]).select("grid_id", "old", "new"))
+    events = union_by_name(
+        pairs.selectExpr("grid_id", "array(old) AS olds", "array(new) AS news"),
+        _parts_that_add_up(pairs, "old", "new"),
+        _parts_that_add_up(pairs, "new", "old"),
     )
-    links = _links(pairs, "renamed", score).where(F.col("score") >= MIN_SCORE).distinct()
-    places = [
-        F.row_number().over(Window.partitionBy("grid_id", end).orderBy(F.desc("score"), "node", "other"))
-        for end in ("node", "other")
-    ]
-    return links.withColumn("place", F.greatest(*places)).where("place = 1").drop("place")
 
+    def ratio(size: str) -> Column:
+        before, after = (F.expr(f"aggregate({side}.{size}, 0D, (sum, part) -> sum + part)") for side in ("olds", "news"))
+        return F.when(before < after, before / after).otherwise(after / before)
 
-def _splits_and_mergers(gone: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Link one station to several in the same area and handover if their sizes add up to its own.
-
-    The stations of a handover stand on two sheets of one zone, which bounds the window.
-    """
-    place = Window.partitionBy(*_HANDOVER, F.coalesce("old.area", "new.area"))
-
-    def summed(side: str) -> Column:
-        stations = F.count(side).over(place)
-        sizes = [
-            F.when(F.count(f"{side}.{size}").over(place) == stations, F.sum(f"{side}.{size}").over(place)).alias(size)
-            for size in AGREEMENT
-        ]
-        return F.struct(stations.alias("stations"), F.min(side).over(place).alias("first"), *sizes)
-
-    capacity, output = (_ratio("before", "after", size) for size in AGREEMENT)
-    changes = union_by_name(gone, arrived).withColumns({"before": summed("old"), "after": summed("new")})
-    balanced = changes.where(F.coalesce(capacity >= AGREEMENT["capacity"], output >= AGREEMENT["output"]))
-    splits = balanced.where("new IS NOT NULL AND before.stations = 1 AND after.stations > 1")
-    mergers = balanced.where("old IS NOT NULL AND before.stations > 1 AND after.stations = 1")
-    score = F.coalesce(capacity, output)
-    return _links(splits.withColumn("old", F.col("before.first")), "split", score).union(
-        _links(mergers.withColumn("new", F.col("after.first")), "merged", score)
+    signs = [
+        *[ratio(size) >= share for size, share in AGREEMENT.items()],
+        F.arrays_overlap("olds.area", "news.area"),
+        F.arrays_overlap("olds.site", "news.site"),
+        F.array_min("news.turn") - F.array_max("olds.turn") <= PROMPT_GAP,
+    ]
+    in_favour, against = (sum(sign.eqNullSafe(vote).cast("int") for sign in signs) for vote in (True, False))
+    score = (in_favour + F.zeroifnull(ratio("output"))) / (len(signs) + 1)
+    return events.where(in_favour - against >= 3).withColumn("score", score)
+
+
+def _parts_that_add_up(pairs: DataFrame, whole: str, part: str) -> DataFrame:
+    """For each station, the sets of others in its area whose capacities add up to its own."""
+    near = pairs.where(f"{part}.capacity < {whole}.capacity AND coalesce(old.area = new.area, true)")
+    near = near.selectExpr("grid_id", f"{whole}.station AS station", f"{whole} AS whole", f"{part} AS part")
+    sets = [near.selectExpr(*_STATION, "whole", "array(part) AS parts", "part.capacity AS capacity")]
+    while len(sets) < MAX_PARTS:
+        grown = sets[-1].join(near.drop("whole"), _STATION).where("part.station > element_at(parts, -1).station")
+        grown = grown.withColumns({"parts": F.expr("parts || array(part)"), "capacity": F.expr("capacity + part.capacity")})
+        sets.append(grown.where(f"capacity * {AGREEMENT['capacity']} <= whole.capacity").drop("part"))
+    matching = union_by_name(*sets[1:]).where(f"capacity >= {AGREEMENT['capacity']} * whole.capacity")
+    return matching.selectExpr("grid_id", f"array(whole) AS {whole}s", f"parts AS {part}s")
+
+
+def _best_events(events: DataFrame, scratch: Scratch) -> DataFrame:
+    """A station leaves once and arrives once. Take the events that are best for all their stations, and repeat."""
+    ends = F.expr("transform(olds.station, name -> '<' || name) || transform(news.station, name -> '>' || name)")
+    event = ["grid_id", "ends"]
+    events = scratch.store(events.withColumn("ends", ends))
+    taken = events.limit(0)
+    while not events.isEmpty():
+        claims = events.select(*event, "score", F.explode("ends").alias("end"))
+        granted = first_per_key(claims, ["grid_id", "end"], F.desc("score"), "ends").groupBy(event).count()
+        winners = scratch.store(events.join(granted.where("count = size(ends)"), event, "left_semi"))
+        settled = claims.join(winners.select("grid_id", F.explode("ends").alias("end")), ["grid_id", "end"])
+        events, taken = scratch.store(events.join(settled, event, "left_anti")), taken.unionByName(winners)
+    return taken
+
+
+def _links(events: DataFrame) -> DataFrame:
+    """One row per new station and predecessor. A slip in a name too short for a spelling group is no renaming."""
+    before, after = F.lower(squeezed("old.name")), F.lower(squeezed("new.name"))
+    numbers = [F.regexp_extract_all(name, F.lit(r"\d+"), 0) for name in (before, after)]
+    is_renumbered = (F.size(numbers[0]) == F.size(numbers[1])) & (numbers[0] != numbers[1])
+    relation = (
+        F.when(F.size("news") > 1, "split")
+        .when(F.size("olds") > 1, "merged")
+        .when((F.levenshtein(before, after, 2) >= 0) & ~is_renumbered, "respelled")
+        .otherwise("renamed")
     )
-
-
-def _links(pairs: DataFrame, relation: str, score: Column) -> DataFrame:
-    return pairs.select(
+    return events.withColumn("old", F.explode("olds")).withColumn("new", F.explode("news")).select(
         "grid_id",
-        "new.node",
-        F.col("old.node").alias("other"),
+        "new.station",
+        "new.name",
+        F.col("old.station").alias("other"),
         F.col("old.name").alias("predecessor"),
-        F.lit(relation).alias("relation"),
-        "changed_on",
-        score.alias("score"),
+        relation.alias("relation"),
+        F.col("new.day").alias("changed_on"),
+        "score",
     )
-
-
-def _name_similarity(one: str, another: str) -> Column:
-    """The share of their pairs of adjacent characters that two names have in common (Dice's coefficient)."""
-    pairs = [F.array_distinct(F.regexp_extract_all(squeezed(name), F.lit("(?=(..))"))) for name in (one, another)]
-    return F.try_divide(2 * F.size(F.array_intersect(*pairs)), sum(map(F.size, pairs)))
-
-
-def _ratio(one: str, another: str, size: str) -> Column:
-    """The smaller of two positive sizes over the larger; null if either is unknown."""
-    ratio = F.col(f"{one}.{size}") / F.col(f"{another}.{size}")
-    return F.when(ratio > 1, 1 / ratio).otherwise(ratio)

@@ -1,68 +1,85 @@
-"""Setting monthly reports beside the totals that the daily reports add up to."""
+"""Reading monthly reports, and holding their totals against their own lines and against the daily figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridledger.functions.columns import once
-from gridledger.functions.dates import month_from_name, month_of
-from gridledger.operators.keys import union_by_name
-from gridledger.operators.listings import MONTHLY, current_pages, download_links
+from gridledger.functions.dates import cell_date, month_from_name, month_of
+from gridledger.functions.text import ascii_lower, number, stripped
+from gridledger.layout import MONTHLY, MonthlyLayout
+from gridledger.operators import sheets
+from gridledger.operators.keys import latest_per_key, union_by_name
 
-# A stated total agrees with the daily figures if it is within this share of them.
-TOLERANCE = 0.02
+# A total agrees with a month of daily figures if it is within the first share of them. The second applies where days
+# are missing, and their mean has to stand in for them.
+TOLERANCE, TOLERANCE_WITH_GAPS = 0.02, 0.1
+# With a smaller share of the month's days, nothing is concluded.
+MIN_COVERAGE = 0.5
 
-_MONTH = ["grid_id", "month"]
+_FIGURE = ["grid_id", "folder_id", "month", "measure"]
 
 
-def monthly_reports(pages: DataFrame, folders: DataFrame) -> DataFrame:
-    """Each month for which a folder's listing links a report, with the ``url`` of the first such link."""
-    month = month_from_name(F.replace("file_name", F.lit("%20"), F.lit(" ")))
-    links = download_links(current_pages(pages, MONTHLY)).withColumn("month", once(month))
-    reports = links.groupBy("folder_id", "month").agg(F.min_by("url", F.struct("page_no", "pos")).alias("url"))
-    return reports.where("month IS NOT NULL").join(folders.select("folder_id", "grid_id"), "folder_id")
+def monthly_lines(cells: DataFrame, layout: MonthlyLayout = MONTHLY) -> DataFrame:
+    """One row per named line and ``measure`` of every report. A sheet without a month takes that in its file's name."""
 
+    def lines_of(sheet: str, measures: tuple[str, ...]) -> DataFrame:
+        columns = {name: index for index, name in enumerate(("name", *measures))} | {"month": layout.month_column}
+        rows = sheets.sheet_table(cells.where(F.col("sheet") == sheet), columns)
+        stated = sheets.broadcast_cell(month_of(cell_date("month")), F.col("row_idx") == layout.month_row)
+        rows = rows.withColumn("month", F.coalesce(stated, month_from_name("file_name")))
+        figures = [F.struct(F.lit(name).alias("measure"), number(name).alias("value")) for name in measures]
+        is_total = (ascii_lower(stripped("name")) == "total").alias("is_total")
+        named = rows.where((F.col("row_idx") >= layout.first_row) & F.col("name").isNotNull())
+        return named.select(*sheets.file_columns(cells), "month", "row_idx", "name", is_total, F.inline(F.array(figures)))
 
-def reconcile_months(
-    reports: DataFrame, areas: DataFrame, plants: DataFrame, stated: DataFrame | None = None
-) -> DataFrame:
-    """Per grid and month: the reports published, the totals of the current daily rows, and a ``finding``.
+    return union_by_name(*[lines_of(sheet, measures) for sheet, measures in layout.measures])
 
-    ``stated`` holds the ``energy_kwh`` that the monthly reports print, per grid and month. With it, a month
-    that has daily figures for all its days ``agrees`` or ``differs``; without, it is merely ``complete``.
+
+def reconcile_months(lines: DataFrame, areas: DataFrame, plants: DataFrame, files: DataFrame) -> DataFrame:
+    """Per folder, month and measure: the latest report's total beside the sums of its lines and of the current days.
+
+    ``total_check`` says whether the printed total ``adds_up``, is ``wrong`` or is ``absent``; of several, the first
+    counts. ``finding`` compares that total, or the lines where there is none, with ``daily_estimate``: the daily sum
+    scaled to the whole month. Negative daily figures are slips, and are left out.
     """
-    days = union_by_name(
-        areas.select("grid_id", "report_date", "demand", "supply").where("demand > 0 AND supply >= 0"),
-        plants.select("grid_id", "report_date", "energy_kwh", "fuel_cost").where("energy_kwh >= 0"),
-    )
-    days = days.groupBy("grid_id", "report_date").agg(
-        *[F.sum(name).alias(name) for name in ("demand", "supply", "energy_kwh")],
-        F.sum(F.when(F.col("fuel_cost") >= 0, F.col("fuel_cost"))).alias("fuel_cost"),
+    stated, listed, estimate = F.col("stated_total"), F.col("listed_sum"), F.col("daily_estimate")
+    coverage = F.col("days") / F.dayofmonth(F.last_day("month"))
+    tolerance = F.when(coverage == 1, TOLERANCE).otherwise(TOLERANCE_WITH_GAPS)
+    total_check = (
+        F.when(F.col("file_id").isNull(), None)
+        .when(stated.isNull(), "absent")
+        .when(F.abs(stated - listed) < 0.5, "adds_up")
+        .otherwise("wrong")
     )
-    sources = [days.withColumn("month", month_of("report_date")), reports.select(*_MONTH, "url")]
-    if stated is None:
-        sources[0] = sources[0].withColumn("stated", F.lit(None).cast("double"))
-    else:
-        sources.append(stated.select(*_MONTH, F.col("energy_kwh").alias("stated")))
-    months = union_by_name(*sources).groupBy(*_MONTH)
-    months = months.agg(
-        F.count("url").alias("monthly_reports"),
-        F.min("url").alias("url"),
-        F.count("demand").alias("area_days"),
-        F.count("energy_kwh").alias("plant_days"),
-        F.max("demand").alias("peak_demand"),
-        F.avg("demand").alias("mean_demand"),
-        F.avg("supply").alias("mean_supply"),
-        F.sum("energy_kwh").alias("energy_kwh"),
-        F.sum("fuel_cost").alias("fuel_cost"),
-        F.sum("stated").alias("stated_energy_kwh"),
-    )
-    difference = F.abs(F.col("stated_energy_kwh") - F.col("energy_kwh"))
     finding = (
-        F.when(F.col("url").isNull() & F.col("stated_energy_kwh").isNull(), "no_monthly_report")
-        .when(F.greatest("area_days", "plant_days") == 0, "no_daily_figures")
-        .when(F.least("area_days", "plant_days") < F.dayofmonth(F.last_day("month")), "days_missing")
-        .when(difference.isNull(), "complete")
-        .when(difference <= F.col("energy_kwh") * TOLERANCE, "agrees")
+        F.when(F.coalesce(stated, listed).isNull(), "no_monthly_figure")
+        .when(F.col("days") == 0, "no_daily_figures")
+        .when(coverage < MIN_COVERAGE, "too_few_days")
+        .when(F.abs(F.coalesce(stated, listed) - estimate) <= tolerance * estimate, "agrees")
         .otherwise("differs")
     )
-    return months.withColumn("finding", finding)
+    both = _stated(lines).join(_daily_sums(areas, plants, files), _FIGURE, "full").fillna(0, ["days"])
+    both = both.withColumn("daily_estimate", F.try_divide("daily_sum", coverage))
+    return both.withColumns({"total_check": total_check, "finding": finding})
+
+
+def _stated(lines: DataFrame) -> DataFrame:
+    has_total = F.col("is_total") & F.col("value").isNotNull()
+    reports = lines.where("month IS NOT NULL").groupBy(*_FIGURE, "file_id", "modified_at").agg(
+        F.min_by("value", F.when(has_total, F.col("row_idx"))).alias("stated_total"),
+        F.sum(F.when(~F.col("is_total"), F.col("value"))).alias("listed_sum"),
+    )
+    return latest_per_key(reports, _FIGURE, "modified_at", "file_id").drop("modified_at")
+
+
+def _daily_sums(areas: DataFrame, plants: DataFrame, files: DataFrame) -> DataFrame:
+    def sound_sum(name: str) -> Column:
+        return F.sum(F.when(F.col(name) >= 0, F.col(name))).alias(name)
+
+    def per_report(rows: DataFrame, *measures: str) -> DataFrame:
+        report = ["grid_id", "file_id", "report_date"]
+        return rows.groupBy(report).agg(*map(sound_sum, measures)).unpivot(report, None, "measure", "value").dropna()
+
+    reports = per_report(areas, "demand", "supply").union(per_report(plants, "energy_kwh", "fuel_cost"))
+    located = reports.join(files.select("file_id", "folder_id"), "file_id").withColumn("month", month_of("report_date"))
+    days = F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(report_date))")))
+    return located.groupBy(_FIGURE).agg(days.alias("days"), F.sum("value").alias("daily_sum"))

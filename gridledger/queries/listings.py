@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.operators import listings, monthly
-from gridledger.operators.history import current_areas, current_plants
+from gridledger.operators import listings
 from gridledger.plans import archive
 from gridledger.sources.storage import scratch_folder
 from gridledger.sources.tables import read_table, read_tables
@@ -34,10 +33,3 @@ def gap_recovery_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each listing's next links reach, and why each walk ends."""
     return listings.crawl(*read_tables(spark, data_dir, "report_folders", "listing_pages"))
-
-
-def monthly_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly reports on each grid's listings, beside the totals of its daily figures."""
-    reports = monthly.monthly_reports(*read_tables(spark, data_dir, "listing_pages", "report_folders"))
-    areas, plants = read_tables(spark, data_dir, "area_history", "plant_history")
-    return monthly.reconcile_months(reports, current_areas(areas), current_plants(plants)).drop("stated_energy_kwh")

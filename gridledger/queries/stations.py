@@ -50,8 +50,10 @@ def station_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each plant name linked to its predecessors across renamings, splits and mergers."""
-    tables = read_tables(spark, data_dir, "sheet_cells", "plant_history", "known_stations", "report_files")
-    cells, plant_history, known, files = tables
-    plant_rows = union_by_name(plant_history, plant_records(cells))
-    return lineage.station_lineage(plant_rows, station_rows(cells), known, files)
+    """Each station name linked to its predecessors across renamings, splits and mergers."""
+    days, plants, cells = read_tables(spark, data_dir, "station_days", "plant_history", "sheet_cells")
+    known, files = read_tables(spark, data_dir, "known_stations", "report_files")
+    renames = {"power_station": "name", "power_plant_name": "name", "area_below": "area"}
+    sightings = union_by_name(*[rows.withColumnsRenamed(renames) for rows in (days, plants, plant_records(cells))])
+    descriptions = union_by_name(*[rows.withColumnsRenamed(renames) for rows in (days, known, station_rows(cells))])
+    return lineage.station_lineage(sightings, descriptions, files)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.plans import extraction
+from gridledger.plans.monthly import reconcile_monthly_reports
 from gridledger.plans.refresh import refresh_archive
 from gridledger.sources.storage import scratch_folder
 from gridledger.sources.tables import read_table, read_tables
@@ -56,3 +57,9 @@ def archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     workbooks, overrides, files, folders = tables
     output = scratch_folder(spark, "refresh")
     return refresh_archive(spark, workbooks, output, overrides=overrides, files=files, folders=folders)
+
+
+def monthly_report_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals in each folder's monthly reports, held against their own lines and against the daily figures."""
+    tables = read_tables(spark, data_dir, "monthly_workbooks", "area_history", "plant_history", "report_files")
+    return reconcile_monthly_reports(*tables, scratch_folder(spark, "monthly-totals"))

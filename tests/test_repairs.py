@@ -3,15 +3,25 @@
 from datetime import date
 from random import Random
 
-from gridledger.operators import extraction, lineage, monthly, recovery, spellings
+import pytest
+
+from gridledger.operators import extraction, lineage, recovery, spellings
 from gridledger.queries import reports as report_queries
 from gridledger.queries import stations as station_queries
 from gridledger.queries import terms_sql as t
 from gridledger.queries.stations_sql import STATION_NAME_GROUPS
-from tests.reports import REPORT_DAY, cell_rows, forecast_sheet, generation_sheet, report
+from gridledger.queries.workbooks import monthly_report_extract
+from tests.reports import REPORT_DAY, cell_rows, forecast_sheet, generation_sheet, report, workbook
 from tests.support import assert_matches_sql, day, frame, moment, open_database, rows_of, store_table, table
 
 
+@pytest.fixture(params=["in a task", "by joins"])
+def either_way(request, monkeypatch):
+    """Run a test once as it is, and once as if every graph were too large for a task."""
+    if request.param == "by joins":
+        monkeypatch.setattr("gridledger.operators.graphs.MAX_ROWS_IN_TASK", 0)
+
+
 def moved(sheet, down=0, right=0, from_row=0):
     return {((r + down, c + right) if r >= from_row else (r, c)): value for (r, c), value in sheet.items()}
 
@@ -54,7 +64,7 @@ def test_recovery_covers_exactly_the_sample_generation_sheets_that_are_out_of_sh
     assert set(rows_of(recovered, "file_id")) == set(open_database(data_dir).sql(sql).fetchall())
 
 
-def test_spelling_groups_equal_those_from_comparing_all_pairs(spark, tmp_path):
+def test_spelling_groups_equal_those_from_comparing_all_pairs(spark, tmp_path, either_way):
     random, names = Random(12), ["abcdefgh", "ab1cdefg2", "\N{GRINNING FACE}" * 8]
     for _ in range(250):
         name = random.choice(names)
@@ -74,71 +84,92 @@ def test_very_long_names_are_compared_to_their_end(spark):
     assert [size for _, size in rows_of(groups, "name", "group_size")] == [2, 2, 1, 1]
 
 
-def test_lineage_follows_renamings_splits_and_mergers_but_not_coincidences(spark):
-    # Name: area, capacity, first and last day. There is no report on day 10.
+def test_lineage_follows_renamings_splits_and_mergers_but_not_coincidences(spark, either_way):
+    # Name: area, capacity, daily energy, first and last day. There is no report on day 10.
     lives = {
-        "Alder Works": ("North", 100, 0, 9),
-        "Riverside": ("North", 100, 11, 19),
-        "Riverside East": ("North", 60, 20, 29),
-        "Riverside West": ("North", 40, 20, 29),
-        "Birch No.1": ("South", 30, 0, 14),
-        "Birch No.2": ("South", 30, 0, 14),
-        "United": ("South", 60, 15, 29),
-        "Closed Mill": ("South", 100, 0, 9),
-        "Newcomer": ("South", 9, 11, 29),
-        "Steady Station": ("North", 100, 0, 29),
+        "Alder Works": ("North", 100, 800, 0, 9),
+        "Riverside": ("North", 100, 790, 14, 24),
+        "Upper Weir": ("North", 60, 480, 25, 49),
+        "Lower Lock": ("North", 40, 320, 27, 49),
+        "Unrelated": ("North", 25, 100, 25, 49),
+        "Birch No.1": ("South", 30, 200, 0, 19),
+        "Birch No.2": ("South", 20, 150, 0, 17),
+        "United": ("South", 50, 350, 20, 49),
+        "Cedar Barge": ("South", 75, 900, 0, 19),
+        "Dockside": ("South", 75, 910, 20, 49),
+        "Closed Mill": ("East", 90, 100, 0, 9),
+        "Same Size": ("East", 90, 900, 11, 49),
+        "Steady Station": ("West", 10, 50, 0, 29),
+        "steady  Statoon": ("West", 10, 50, 30, 49),
+        "Dam": ("West", 7, 30, 0, 34),
+        "Dan": ("West", 7, 30, 35, 49),
     }
-    records = [
-        (n, place, 1, day(n), name, 1.0, 1.0, 0.8 * capacity, None, None, None, moment())
-        for place, (name, (_, capacity, first, last)) in enumerate(lives.items())
+    rows = [
+        (n, 1, name, day(n), area, capacity, energy)
+        for name, (area, capacity, energy, first, last) in lives.items()
         for n in range(first, last + 1)
         if n != 10
     ]
-    stray_day = (5, 0, 1, day(120), "Alder Works", *[None] * 6, moment())
-    typo = (6, 20, 1, day(6), "steady  Statoon", *[None] * 6, moment())
-    entries = [(n, 1, name, life[0], "Gas", float(life[1]), None, None) for n, (name, life) in enumerate(lives.items())]
-    result = lineage.station_lineage(
-        table(spark, "plant_history", [*records, stray_day, typo]),
-        extraction.station_rows(table(spark, "sheet_cells", [])),
-        table(spark, "known_stations", entries),
-        table(spark, "report_files", [(n, 1, 1, f"{n}.xlsm", 1, moment()) for n in range(30)]),
-    )
+    stray_day = (5, 1, "Alder Works", day(120), None, None, None)
+    schema = """file_id bigint, grid_id bigint, name string, report_date date, area string, installed_capacity double,
+        energy_kwh double"""
+    sightings = frame(spark, schema, [*rows, stray_day])
+    files = table(spark, "report_files", [(n, 1, 1, f"{n}.xlsm", 1, moment()) for n in range(50)])
+    result = lineage.station_lineage(sightings, sightings, files)
     assert rows_of(result.where("relation IS NOT NULL"), "name", "predecessor", "relation", "changed_on") == [
-        ("Riverside", "Alder Works", "renamed", day(11)),
-        ("Riverside East", "Riverside", "split", day(20)),
-        ("Riverside West", "Riverside", "split", day(20)),
-        ("United", "Birch No.1", "merged", day(15)),
-        ("United", "Birch No.2", "merged", day(15)),
+        ("Dan", "Dam", "respelled", day(35)),
+        ("Dockside", "Cedar Barge", "renamed", day(20)),
+        ("Lower Lock", "Riverside", "split", day(27)),
+        ("Riverside", "Alder Works", "renamed", day(14)),
+        ("United", "Birch No.1", "merged", day(20)),
+        ("United", "Birch No.2", "merged", day(20)),
+        ("Upper Weir", "Riverside", "split", day(25)),
+        ("steady  Statoon", "Steady Station", "respelled", None),
     ]
-    keys = ["alderworks"] * 4 + ["birchno.1"] * 3 + ["closedmill", "newcomer"] + ["steadystation"] * 2
-    assert dict(rows_of(result, "name", "lineage")) == dict(zip([*lives, "steady  Statoon"], keys))
+    keys = ["Alder Works"] * 4 + ["Unrelated"] + ["Birch No.1"] * 3 + ["Cedar Barge"] * 2
+    keys += ["Closed Mill", "Same Size"] + ["Steady Station"] * 2 + ["Dam"] * 2
+    assert dict(rows_of(result, "name", "lineage")) == dict(zip(lives, keys))
 
 
-def test_sample_lineage_has_every_plant_name_once_per_predecessor(spark, data_dir):
-    rows = rows_of(station_queries.station_lineage(spark, data_dir), "grid_id", "name", "predecessor")
-    sql = f"""WITH {t.EXTRACTS} SELECT DISTINCT grid_id, power_plant_name
-        FROM (FROM plant_history UNION ALL BY NAME FROM plant_records) WHERE {t.keyed("power_plant_name")}"""
+def test_sample_lineage_has_every_name_and_no_events_among_the_late_respellings(spark, data_dir):
+    traced = station_queries.station_lineage(spark, data_dir)
+    rows = rows_of(traced, "grid_id", "name", "predecessor")
+    sql = f"""WITH {t.EXTRACTS} SELECT grid_id, power_plant_name
+        FROM (FROM plant_history UNION ALL BY NAME FROM plant_records) WHERE {t.keyed("power_plant_name")}
+        UNION SELECT grid_id, power_station FROM station_days WHERE {t.keyed("power_station")}"""
     assert len(set(rows)) == len(rows)
     assert {row[:2] for row in rows} == set(open_database(data_dir).sql(sql).fetchall())
-
-
-def test_months_are_reconciled_with_their_daily_totals(spark):
-    names = ["Dec 2017.pdf", "Jan%202018.xlsx", "January 2018.pdf", "2018-02.pdf", "Mar 2018", "Apr 2018", "rules.pdf"]
-    html = "".join(f'<a href="/download/Summary {name}">' for name in names)
-    reports = monthly.monthly_reports(
-        table(spark, "listing_pages", [(1, 1, "monthly", 1, "https://reports.example/", moment(), html)]),
-        table(spark, "report_folders", [(1, 1, "/archive", None, None)]),
-    )
-    days = [n for n in range(125) if n != 100]
-    areas = table(spark, "area_history", [(n, 0, 1, day(n), "North", 5.0, 4.0, moment()) for n in days])
-    plants = table(spark, "plant_history", [(n, 1, 1, day(n), "Alpha", *[10.0] * 6, moment()) for n in days])
-    stated = frame(spark, "grid_id bigint, month date, energy_kwh double", [(1, day(0), 312.0), (1, day(31), 312.0)])
-    months = monthly.reconcile_months(reports, areas, plants, stated)
-    assert rows_of(months, "month", "monthly_reports", "energy_kwh", "finding") == [
-        (date(2017, 12, 1), 1, None, "no_daily_figures"),
-        (date(2018, 1, 1), 1, 310.0, "agrees"),
-        (date(2018, 2, 1), 1, 280.0, "differs"),
-        (date(2018, 3, 1), 1, 310.0, "complete"),
-        (date(2018, 4, 1), 1, 290.0, "days_missing"),
-        (date(2018, 5, 1), 0, 50.0, "no_monthly_report"),
+    events = rows_of(traced.where("relation <> 'respelled'"), "changed_on", "relation")
+    assert {relation for _, relation in events} == {"renamed", "split", "merged"} and events[-1][0] < date(2018, 10, 1)
+
+
+def test_monthly_totals_are_held_against_their_lines_and_the_days(spark, tmp_path):
+    def summary(month, *lines) -> dict:
+        sheet = {(row, n): value for row, line in enumerate(lines, 4) for n, value in enumerate(line)}
+        return sheet | ({(1, 1): month} if month else {})
+
+    contents = {
+        "first issue": {"Areas": summary(day(0), ("North", 1, 1), ("Total", 1, 1))},
+        "reissue": {
+            "Areas": summary("01/15/2018", ("North", 200, 124), ("Teetotal", 110, 124), (" TOTAL", 310, 2480)),
+            "Plants": summary(day(0), ("Alpha", 62, "-"), ("Remarks", "none")),
+        },
+        "Summary Feb 2018": {"Areas": summary(None, ("North", 290, 100), ("Total", 290, 100), ("Total", 0, 0))},
+    }
+    workbooks = [(n, 1, 1, name, moment(n), workbook(sheets)) for n, (name, sheets) in enumerate(contents.items())]
+    store_table(tmp_path, "monthly_workbooks", [*workbooks, (9, 1, 1, "Summary Mar 2018", moment(), b"")])
+    days = [*range(52), 59]
+    store_table(tmp_path, "area_history", [(n, 0, 1, day(n), "North", 10.0, 8.0, moment()) for n in days * 2])
+    store_table(tmp_path, "plant_history", [(0, 1, 1, day(0), "Alpha", 2.0, -1.0, *[None] * 4, moment())])
+    store_table(tmp_path, "report_files", [(n, 1, 1, str(n), 1, moment()) for n in days])
+    totals = monthly_report_extract(spark, str(tmp_path))
+    assert rows_of(totals, "month", "measure", "stated_total", "listed_sum", "daily_sum", "total_check", "finding") == [
+        (day(0), "demand", 310.0, 310.0, 310.0, "adds_up", "agrees"),
+        (day(0), "energy_kwh", None, 62.0, 2.0, "absent", "too_few_days"),
+        (day(0), "fuel_cost", None, None, None, "absent", "no_monthly_figure"),
+        (day(0), "supply", 2480.0, 248.0, 248.0, "wrong", "differs"),
+        (day(31), "demand", 290.0, 290.0, 210.0, "adds_up", "agrees"),
+        (day(31), "supply", 100.0, 100.0, 168.0, "adds_up", "differs"),
+        (day(59), "demand", None, None, 10.0, None, "no_monthly_figure"),
+        (day(59), "supply", None, None, 8.0, None, "no_monthly_figure"),
     ]
