@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridledger.layout import REPORT_SHEETS
 from gridledger.operators.listings import LAST_DAILY_PAGE, LAST_MONTHLY_PAGE
 from gridledger.operators.validation import DEFAULT_START_DATE
-from gridledger.plans import archive, extraction, forecasts, history, registry
-from gridledger.plans.refresh import refresh_archive
+from gridledger.plans import archive, extraction, forecasts, history, monthly, registry
+from gridledger.plans.refresh import catch_up_archive, refresh_archive
 from gridledger.queries import find_queries
 from gridledger.session import build_session
 from gridledger.sources.archive import stream_archive
@@ -25,6 +25,9 @@ from gridledger.streaming.workbooks import ingest_cells, maintain_area_demand, m
 # The jobs of ``update``, each with the input tables it reads.
 UPDATES = {
     "area-history": (history.upsert_area_history, ["area_history", "sheet_cells", "report_files"]),
+    "monthly-totals": (
+        monthly.reconcile_monthly_reports, ["monthly_workbooks", "area_history", "plant_history", "report_files"],
+    ),
     "plant-history": (history.reload_plant_history, ["plant_history", "sheet_cells", "report_files"]),
     "plant-validation": (history.validate_plant_history, ["plant_history"]),
     "registry": (registry.extend_registry, ["known_stations", "sheet_cells", "report_files"]),
@@ -71,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--output", required=True, help="folder in which the datasets are written")
 
     source = option("--archive", required=True, help="a folder of reports, a pattern of folders, a file or a table")
+    path = option("--path", required=True, help="a folder of reports, or a pattern of folders")
+    folders = option("--folders", required=True, help="Parquet table that gives the id of each folder path")
+    changes = option("--changes", action="store_true", help="show what changed since the last run")
     data_dir = option("--data-dir", required=True, help="folder of the input tables")
     pages = option("--pages", required=True, help="Parquet table of fetched listing pages")
     since = option("--start-date", type=date.fromisoformat, default=DEFAULT_START_DATE, help="first generation file")
@@ -83,8 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     start = option("--start", type=date.fromisoformat, required=True, help="first day to forecast")
     days = option("--days", type=int, default=7, help="number of days to forecast")
 
-    command("refresh", _refresh, source, since, overrides, below)
-    command("list-files", archive.catalog_files, option("--path", required=True, help="folder or pattern"), since)
+    command("refresh", _refresh, source, since, overrides, below, changes)
+    command("list-files", archive.catalog_files, path, since)
+    command("audit-downloads", _audit_downloads, path, pages, folders)
     command("names", _names, source, overrides, option("--strict", action="store_true", help="refuse doubtful dates"))
     command("coverage", archive.report_coverage, source)
     command("cells", extraction.extract_cells, source, option("--sheets", nargs="+", default=REPORT_SHEETS))
@@ -104,9 +111,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _refresh(spark: SparkSession, overrides: str | None, **options) -> DataFrame:
-    """Tidy the names, check coverage and extract all datasets; run it again to resume."""
-    return refresh_archive(spark, overrides=_read_overrides(spark, overrides), **options)
+def _refresh(spark: SparkSession, overrides: str | None, changes: bool, **options) -> DataFrame:
+    """Tidy the names, check coverage and extract all datasets; run it again to resume or to catch up."""
+    job = catch_up_archive if changes else refresh_archive
+    return job(spark, overrides=_read_overrides(spark, overrides), **options)
+
+
+def _audit_downloads(spark: SparkSession, path: str, pages: str, folders: str, output: str) -> DataFrame:
+    """Find empty and broken files, the gaps they hide and where to fetch them again."""
+    return archive.audit_downloads(spark, path, spark.read.parquet(pages), output, spark.read.parquet(folders))
 
 
 def _names(spark: SparkSession, overrides: str | None, **options) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Jobs on the archive's listing: cataloguing, naming, coverage and downloads. None opens or changes a report."""
+"""Jobs on the archive's listing: cataloguing, naming, coverage and downloads. None changes a report."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridledger.operators import catalog, coverage, listings
+from gridledger.operators import catalog, coverage, downloads, listings
 from gridledger.operators.validation import DEFAULT_START_DATE, all_intakes, intake_flags
 from gridledger.session import run_together
-from gridledger.sources.archive import Archive, open_archive, scan_folders, with_folder_paths
+from gridledger.sources.archive import Archive, list_archive, open_archive, scan_folders, with_folder_paths
 from gridledger.sources.storage import write_table
 
 
@@ -18,23 +19,36 @@ def catalog_files(
     folders: DataFrame | None = None,
     start_date: date = DEFAULT_START_DATE,
 ) -> DataFrame:
-    """List folders of reports into a ``file_catalog`` table, marking which extractions would open each file."""
-    flags = intake_flags(all_intakes(start_date))
-    return write_table(scan_folders(spark, path, folders).drop("content").withColumns(flags), f"{output}/file_catalog")
+    """List the non-empty files of folders into a ``file_catalog`` table, marking which extractions would open each."""
+    files = scan_folders(spark, path, folders).where("size_bytes > 0")
+    return write_table(files.withColumns(intake_flags(all_intakes(start_date))), f"{output}/file_catalog")
+
+
+def audit_downloads(
+    spark: SparkSession, path: str, pages: DataFrame, output: str, folders: DataFrame | None = None
+) -> DataFrame:
+    """Open every file; write all to ``download_audit``, and those to fetch again to ``failed_downloads``.
+
+    ``folders`` ties each ``folder_path`` to the ``folder_id`` of its listing pages.
+    """
+    files = open_archive(spark, scan_folders(spark, path, folders, hidden=True))
+    audit = write_table(downloads.audit_files(files, pages), f"{output}/download_audit")
+    write_table(audit.where(F.col("status").isin(*downloads.FAILED)), f"{output}/failed_downloads")
+    return audit
 
 
 def catalog_names(
     spark: SparkSession, archive: Archive, output: str, overrides: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the date-based name that each file should have, or why it has none, to ``name_catalog``."""
-    files = open_archive(spark, archive).drop("grid_id", "content", "size_bytes", "modified_at")
+    files = list_archive(spark, archive).drop("grid_id", "content", "size_bytes", "modified_at")
     names = catalog.name_catalog(files, overrides, strict).select(*files.columns, "target", "status")
     return write_table(names, f"{output}/name_catalog")
 
 
 def report_coverage(spark: SparkSession, archive: Archive, output: str) -> DataFrame:
     """Write each folder's span and missing days to ``coverage``, and misdated names to ``impossible_names``."""
-    files = open_archive(spark, archive).drop("content")
+    files = list_archive(spark, archive).drop("content")
     days, order = with_folder_paths(coverage.coverage(files), files), ["folder_id", "missing_date"]
     report, _ = run_together(
         spark,
@@ -46,7 +60,7 @@ def report_coverage(spark: SparkSession, archive: Archive, output: str) -> DataF
 
 def sort_archive(spark: SparkSession, archive: Archive, output: str) -> DataFrame:
     """Write the dated files to ``sorted_reports``, whose part files follow each other in date order."""
-    numbered = coverage.in_date_order(open_archive(spark, archive))
+    numbered = coverage.in_date_order(list_archive(spark, archive))
     return write_table(numbered.orderBy("position"), f"{output}/sorted_reports")
 
 
@@ -54,7 +68,7 @@ def plan_daily_downloads(
     spark: SparkSession, pages: DataFrame, archive: Archive, output: str, last_page: int = listings.LAST_DAILY_PAGE
 ) -> DataFrame:
     """Write the daily reports that are linked but not yet held to ``daily_manifest``."""
-    manifest = listings.daily_manifest(pages, open_archive(spark, archive), last_page)
+    manifest = listings.daily_manifest(pages, list_archive(spark, archive), last_page)
     return write_table(manifest, f"{output}/daily_manifest")
 
 

@@ -21,8 +21,8 @@ from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.registry import first_seen
 from gridledger.plans import datasets
 from gridledger.session import run_together
-from gridledger.sources.archive import Archive, open_archive
-from gridledger.sources.storage import materialize, write_table
+from gridledger.sources.archive import Archive, list_archive, open_archive, open_files
+from gridledger.sources.storage import scratch_tables, write_table
 from gridledger.sources.workbooks import cells_of, decode_workbooks, rejects_of
 
 
@@ -90,7 +90,8 @@ def extract_latest_generation(
         records = extraction.plant_records_from(table, layout.plants, typed)
         return records.select("folder_id", "col_idx", "file_id", *datasets.GENERATION.headers)
 
-    newest = latest_per_key(open_archive(spark, archive), ["folder_id"], "modified_at", "file_id")
+    files = list_archive(spark, archive)
+    newest = open_files(files, latest_per_key(files.drop("content"), ["folder_id"], "modified_at", "file_id"))
     intake = replace(validation.generation_intake(None, layout), extensions=None)
     return _run(newest, intake, ["folder_id"], extract, output, [datasets.LATEST_GENERATION])
 
@@ -139,11 +140,12 @@ def _run(
 ) -> DataFrame:
     """Decode once; write the extracted rows as a table named like the first dataset, then the CSVs and the log."""
     path = f"{output}/{csvs[0].name}"
-    table = materialize(validation.tabulate_for(workbooks, intake, carry))
-    rows, _ = run_together(
-        workbooks.sparkSession,
-        lambda: write_table(extract(table), path),
-        lambda: write_table(validation.skip_log_from(table, intake), f"{path}_skipped"),
-    )
+    with scratch_tables(workbooks.sparkSession) as scratch:
+        table = scratch.store(validation.tabulate_for(workbooks, intake, carry))
+        rows, _ = run_together(
+            workbooks.sparkSession,
+            lambda: write_table(extract(table), path),
+            lambda: write_table(validation.skip_log_from(table, intake), f"{path}_skipped"),
+        )
     run_together(workbooks.sparkSession, *[partial(csv.write, rows, f"{output}/{csv.name}.csv") for csv in csvs])
     return rows

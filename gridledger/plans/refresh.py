@@ -1,10 +1,13 @@
-"""The whole sequence in one resumable job: tidy the names, check coverage, extract everything, summarise.
+"""The whole sequence in one job that can be rerun: tidy the names, check coverage, extract everything, summarise.
 
-Every output appears by a rename once it is complete. Running again with the same output folder skips
-the outputs that exist, so a stopped run resumes; a new state of the archive takes a new folder.
+Every output appears by a rename once it is complete, and carries a fingerprint of the inputs and settings that made
+it. A rerun into the same folder keeps the outputs whose fingerprint still fits, so a stopped run resumes. It rebuilds
+the others, moving the old ones to ``_superseded``, and decodes only the workbooks that are new or have changed.
 """
 
-from collections.abc import Callable, Mapping
+import hashlib
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -18,9 +21,26 @@ from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.registry import first_seen
 from gridledger.plans import datasets
 from gridledger.session import run_together
-from gridledger.sources.archive import Archive, open_archive, with_folder_paths
-from gridledger.sources.storage import SharedPath, publish
-from gridledger.sources.workbooks import cells_of
+from gridledger.sources.archive import (
+    Archive,
+    content_version,
+    list_archive,
+    open_archive,
+    open_files,
+    with_folder_paths,
+)
+from gridledger.sources.storage import SharedPath, materialize, publish, scratch_tables
+from gridledger.sources.workbooks import cells_of, decode_workbooks, statuses_of
+
+# Per dataset: its table in the output folder, and the columns that identify one of its rows.
+_PUBLISHED = {
+    "names": ("name_catalog", ["file_id", "file_name"]),
+    "missing_days": ("missing_days", ["missing_date"]),
+    "area": (datasets.AREAS.name, ["file_id", "row_idx"]),
+    "generation": (datasets.GENERATION.name, ["file_id", "col_idx"]),
+    "registry": (datasets.REGISTRY.name, ["file_id", "row_idx"]),
+}
+_CELLS = "file_id bigint, version bigint, sheet string, row_idx int, col_idx int, kind string, value string"
 
 
 def refresh_archive(
@@ -36,62 +56,75 @@ def refresh_archive(
 ) -> DataFrame:
     """Name, check and extract an archive, and return what each folder yielded.
 
-    ``files`` is the full listing if ``archive`` holds only the workbooks still to be decoded.
+    ``files`` is the full listing if ``archive`` holds only some of the workbooks.
     ``folders`` names the folders to summarise, including those without any file.
     """
-    run = _Run(spark, output, f"{start_date=} {area_from_below=} {layout=}")
-    workbooks = open_archive(spark, archive)
+    intakes = validation.all_intakes(start_date, layout)
+    sheets = sorted({intake.sheet for intake in intakes})
+    workbooks = list_archive(spark, archive)
     listing = (workbooks if files is None else files).drop("content", "size_bytes", "modified_at")
-    kept = catalog.tidy_files(run.table("name_catalog", catalog.name_catalog(listing, overrides)))
+    workbooks = workbooks.withColumn("version", F.xxhash64(content_version(workbooks), F.lit(sheets)))
 
-    intakes = validation.all_intakes(start_date, layout)
-    flags = validation.intake_flags(intakes)
-    renamed = workbooks.select("file_id", "content").join(kept, "file_id").withColumns(flags)
-    missing, decoded = run_together(
-        spark,
-        lambda: run.table("missing_days", coverage.missing_days(kept)),
-        lambda: run.table("cells", validation.decode_for(renamed, intakes, ["folder_id", "grid_id", *flags])),
-    )
-
-    def cells_where(flag: str) -> DataFrame:
-        return cells_of(decoded).where(flag).drop(*flags)
-
-    def extract_areas() -> DataFrame:
-        rows = extraction.area_rows(cells_where("for_area").drop("file_name"), layout.areas)
-        return run.table(datasets.AREAS.name, rows, datasets.AREAS)
-
-    def extract_plants() -> DataFrame:
-        records = extraction.plant_records(cells_where("for_generation").drop("file_name"), layout.plants)
-        return run.table(datasets.GENERATION.name, records, datasets.GENERATION)
-
-    def extract_stations() -> DataFrame:
-        rows = run.table("station_rows", extraction.station_rows(cells_where("for_registry"), layout.stations))
-        run.table(datasets.REGISTRY.name, first_seen(rows, area_from_below), datasets.REGISTRY, datasets.NEW_STATIONS)
-        return rows.select("folder_id", "power_station").distinct()
-
-    def log_skips() -> DataFrame:
-        return run.table("skipped_files", validation.skip_log(sheet_outlines(decoded, layout), intakes))
-
-    areas, plants, stations, _ = run_together(spark, extract_areas, extract_plants, extract_stations, log_skips)
-    counted = {
-        "kept_files": kept,
-        "missing_days": missing,
-        "area_rows": areas,
-        "plant_records": plants,
-        "stations": stations,
-    }
+    with scratch_tables(spark) as scratch:
+
+        def name_files() -> tuple[_Run, DataFrame, DataFrame]:
+            versions = scratch.store(workbooks.select("file_id", "version"))
+            inputs = [listing, versions] if overrides is None else [listing, versions, overrides]
+            run = _Run(spark, output, _fingerprint(inputs, (start_date, area_from_below, layout)))
+            return run, versions, catalog.tidy_files(run.table("name_catalog", catalog.name_catalog(listing, overrides)))
+
+        (run, versions, kept), decoded = run_together(spark, name_files, partial(_decode_new, workbooks, sheets, output))
+        # Cells go by version, as a changed file has several. Names join them only once they are rows.
+        decoded = decoded.withColumn("file_id", F.col("version")).drop("version")
+        named = versions.join(kept.select("file_id", "folder_id", "grid_id", "file_name"), "file_id")
+
+        def with_names(rows: DataFrame, intake: validation.Intake | None = None) -> DataFrame:
+            chosen = named if intake is None else named.where(intake.opens())
+            return chosen.join(rows.withColumnRenamed("file_id", "version"), "version").drop("version")
+
+        def extract_areas() -> DataFrame:
+            rows = with_names(extraction.area_rows(cells_of(decoded), layout.areas), intakes[0])
+            return run.table(datasets.AREAS.name, rows, datasets.AREAS)
+
+        def extract_plants() -> DataFrame:
+            records = with_names(extraction.plant_records(cells_of(decoded), layout.plants), intakes[1])
+            return run.table(datasets.GENERATION.name, records, datasets.GENERATION)
+
+        def extract_stations() -> DataFrame:
+            rows = with_names(extraction.station_rows(cells_of(decoded), layout.stations), intakes[2])
+            rows = run.table("station_rows", rows)
+            registry = first_seen(rows, area_from_below)
+            run.table(datasets.REGISTRY.name, registry, datasets.REGISTRY, datasets.NEW_STATIONS)
+            return rows.select("folder_id", "power_station").distinct()
+
+        def log_skips() -> DataFrame:
+            return run.table("skipped_files", validation.skip_log(with_names(sheet_outlines(decoded, layout)), intakes))
+
+        def find_gaps() -> DataFrame:
+            return run.table("missing_days", coverage.missing_days(kept))
+
+        *results, _ = run_together(spark, find_gaps, extract_areas, extract_plants, extract_stations, log_skips)
+    counted = dict(zip(["kept_files", "missing_days", "area_rows", "plant_records", "stations"], [kept, *results]))
     return with_folder_paths(_count_per_folder(listing if folders is None else folders, counted), listing)
 
 
+def catch_up_archive(spark: SparkSession, archive: Archive, output: str, **options) -> DataFrame:
+    """``refresh_archive``, but return per folder and dataset the published rows ``kept``, ``added`` and ``removed``."""
+    with scratch_tables(spark) as scratch:
+        before = scratch.store(_published_rows(spark, output))
+        refresh_archive(spark, archive, output, **options)
+        runs = before.withColumn("run", F.lit(1)).union(_published_rows(spark, output).withColumn("run", F.lit(2)))
+        rows = runs.groupBy("folder_id", "dataset", "row").agg(F.bit_or("run").alias("runs"))
+        changes = {"kept": 1 | 2, "added": 2, "removed": 1}
+        counts = [F.count_if(F.col("runs") == mask).alias(name) for name, mask in changes.items()]
+        return materialize(rows.groupBy("folder_id", "dataset").agg(*counts))
+
+
 class _Run:
-    """The outputs of one refresh, each of which is made at most once."""
+    """The outputs of one state of the inputs, each of which is made at most once."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: str):
-        self._spark = spark
-        self._folder = folder
-        path = self._once("settings.txt", lambda staging: SharedPath(spark, staging).create_text(settings))
-        if SharedPath(spark, path).read_text() != settings:
-            raise ValueError(f"{folder} holds a run with another start date or other options; use a new output folder")
+    def __init__(self, spark: SparkSession, folder: str, fingerprint: str):
+        self._spark, self._folder, self._fingerprint = spark, folder, fingerprint
 
     def table(self, name: str, rows: DataFrame, *csvs: datasets.CsvDataset) -> DataFrame:
         """Publish a table and any CSV datasets made from it, and return the table as stored."""
@@ -102,11 +135,52 @@ class _Run:
 
     def _once(self, name: str, write: Callable[[str], object]) -> str:
         path = f"{self._folder}/{name}"
-        if not SharedPath(self._spark, path).exists():
-            publish(self._spark, path, write)
+        current, mark = SharedPath(self._spark, path), SharedPath(self._spark, f"{path}/_fingerprint")
+
+        def replace(staging: str) -> None:
+            write(staging)
+            SharedPath(self._spark, f"{staging}/_fingerprint").create_text(self._fingerprint)
+            if current.exists():
+                current.rename(f"{self._folder}/_superseded/{name}-{uuid.uuid4().hex}")
+
+        if not mark.exists() or mark.read_text() != self._fingerprint:
+            publish(self._spark, path, replace)
         return path
 
 
+def _fingerprint(tables: Sequence[DataFrame], settings: tuple) -> str:
+    """A digest of the settings and of all rows of the tables, in any order."""
+    hashes = [rows.select(F.xxhash64(F.lit(number), "*").alias("hash")) for number, rows in enumerate(tables)]
+    (total,) = union_by_name(*hashes).agg(F.sum(F.col("hash").cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(f"{total} {settings}".encode()).hexdigest()
+
+
+def _decode_new(workbooks: DataFrame, sheets: Sequence[str], output: str) -> DataFrame:
+    """Add the versions that ``cells`` lacks to it as one more batch, and return the cells of all batches."""
+    spark, path = workbooks.sparkSession, f"{output}/cells"
+    if batches := len(SharedPath(spark, f"{path}/batch=*").matches()):
+        known = statuses_of(spark.read.schema(_CELLS).parquet(path))
+        new = materialize(workbooks.select("file_id", "version").join(known, "version", "left_anti"))
+        opened = None if new.isEmpty() else open_files(workbooks, new)
+    else:
+        opened = open_archive(spark, workbooks)
+    if opened is not None:
+        decoded = decode_workbooks(opened.select("file_id", "version", "content"), sheets)
+        publish(spark, f"{path}/batch={batches}", decoded.write.parquet)
+    return spark.read.schema(_CELLS).parquet(path).drop("batch")
+
+
+def _published_rows(spark: SparkSession, output: str) -> DataFrame:
+    """What identifies each row of the datasets in an output folder, as read back from there."""
+    parts = [spark.createDataFrame([], "folder_id bigint, dataset string, row string").limit(0)]
+    for dataset, (name, key) in _PUBLISHED.items():
+        if SharedPath(spark, f"{output}/{name}").exists():
+            rows = spark.read.parquet(f"{output}/{name}")
+            rows = catalog.tidy_files(rows) if dataset == "names" else rows
+            parts.append(rows.select("folder_id", F.lit(dataset).alias("dataset"), F.concat_ws("/", *key).alias("row")))
+    return union_by_name(*parts)
+
+
 def _count_per_folder(folders: DataFrame, counted: Mapping[str, DataFrame]) -> DataFrame:
     """Count several tables' rows per folder with one aggregation instead of a join for each."""
     sources = {"folder": folders, **counted}

@@ -1,45 +1,108 @@
-"""Reading folders of report files as the ``report_files`` and ``workbooks`` tables."""
+"""Reading folders of report files as the ``report_files`` and ``workbooks`` tables.
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+A file's bytes are never shuffled. Files are chosen from the listing alone, and only then opened.
+"""
+
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridledger.sources.storage import SharedPath
+from gridledger.session import ship_with_tasks
+from gridledger.sources.storage import SharedPath, materialize
 from gridledger.sources.tables import SCHEMAS, file_stream
+from gridledger.sources.task_files import open_store
+
+ship_with_tasks(__name__)
 
 # A table, or the path of a Parquet table, a folder, a pattern of folders or a single file.
 Archive = DataFrame | str
 
+IDS_PER_BROADCAST = 4_000_000
+BYTES_PER_TASK = 32 << 20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
 
-def open_archive(spark: SparkSession, archive: Archive) -> DataFrame:
-    """One row per report file, whichever way the archive is given. A table's path ends in ``.parquet``."""
+def list_archive(spark: SparkSession, archive: Archive) -> DataFrame:
+    """One row per report file, whichever way the archive is given. A table's path ends in ``.parquet``.
+
+    A table keeps its ``content``, while listed files have a ``path`` instead. Either result is itself an archive.
+    """
     if isinstance(archive, DataFrame):
         return archive
     return spark.read.parquet(archive) if _is_table(archive) else scan_folders(spark, archive)
 
 
+def open_archive(spark: SparkSession, archive: Archive) -> DataFrame:
+    """Every file with its ``content``. A filter on other columns prunes files before they are opened."""
+    files = list_archive(spark, archive)
+    if "content" in files.columns:
+        return files
+    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    tasks = max(math.ceil(size / BYTES_PER_TASK), min(count, spark.sparkContext.defaultParallelism), 1)
+    return files.repartition(tasks, "file_id").withColumn("content", F.arrow_udf(_read_files, "binary")("path"))
+
+
+def open_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Of a listed archive, the files whose ``file_id`` is in ``wanted``, with their ``content``.
+
+    A table is scanned once for every ``IDS_PER_BROADCAST`` ids, which bounds what is broadcast.
+    """
+    ids = materialize(wanted.select("file_id"))
+    if "content" not in files.columns:
+        return open_archive(files.sparkSession, files.join(ids, "file_id", "left_semi"))
+    passes = math.ceil(ids.count() / IDS_PER_BROADCAST)
+    chosen = files.limit(0)
+    for index in range(passes):
+        share = ids.where(F.pmod(F.xxhash64("file_id"), F.lit(passes)) == index)
+        chosen = chosen.unionByName(files.join(F.broadcast(share), "file_id", "left_semi"))
+    return chosen
+
+
+def content_version(files: DataFrame) -> Column:
+    """A hash that changes with a file of a listed archive: of a table's bytes, or of a listed file's size and time."""
+    return F.xxhash64("file_id", *(["content"] if "content" in files.columns else ["size_bytes", "modified_at"]))
+
+
 def stream_archive(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The workbooks that arrive in a folder of reports, a pattern of such folders, or a table's folder."""
+    """The workbooks that arrive in a folder of reports, a pattern of such folders, or a table's folder.
+
+    Spark's file source passes over empty files in a folder.
+    """
     if _is_table(path):
         return file_stream(spark, SCHEMAS["workbooks"], files_per_batch).parquet(path)
-    return _with_own_ids(_report_files(spark, file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch), path))
+    # The recursive lookup only turns off partition discovery; the filter on depth keeps the listing flat.
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
+    arrived = reader.option("recursiveFileLookup", True).load(path)
+    is_direct = F.regexp_count(_without_scheme("path"), F.lit("/")) <= SharedPath(spark, path).depth() + 1
+    files = arrived.where(is_direct).withColumnsRenamed({"length": "size_bytes", "modificationTime": "modified_at"})
+    return _with_own_ids(_described(files).where(~_is_hidden()))
 
 
-def scan_folders(spark: SparkSession, path: str, folders: DataFrame | None = None) -> DataFrame:
+def scan_folders(spark: SparkSession, path: str, folders: DataFrame | None = None, hidden: bool = False) -> DataFrame:
     """The files directly inside the folders that ``path`` names, such as ``/archive/*/*``, or one file.
 
-    Empty files and names that start with ``.`` or ``_`` are left out. ``content`` is read only if it
-    is used, and a filter on ``file_name`` prunes files before they are opened.
+    Executors list the folders, one level deep, and the listing is stored so that a job sees one state of them.
+    Empty files count. Names that start with ``.`` or ``_`` are left out unless ``hidden`` is set.
 
     ``file_id`` is a hash of the path. ``folders`` gives the ``folder_id`` and ``grid_id`` of each
     ``folder_path``; without it, every folder is a grid of its own, with a hash for an id.
     """
-    files = _report_files(spark, spark.read, path)
+    if not (matches := SharedPath(spark, path).matches()):
+        raise FileNotFoundError(path)
+    tasks = min(len(matches), 4 * spark.sparkContext.defaultParallelism)
+    places = spark.createDataFrame(pa.table({"path": matches})).repartition(tasks, "path")
+    files = materialize(_described(places.mapInArrow(_list_files, from_arrow_schema(_LISTED))))
+    files = files if hidden else files.where(~_is_hidden())
     if folders is None:
         return _with_own_ids(files)
-    folder_path = F.rtrim(_without_scheme(F.col("folder_path")), F.lit("/")).alias("folder_path")
+    folder_path = F.rtrim(_without_scheme("folder_path"), F.lit("/")).alias("folder_path")
     return files.join(folders.select(folder_path, "folder_id", "grid_id"), "folder_path")
 
 
@@ -54,31 +117,46 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _report_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    # The recursive lookup only turns off partition discovery; the filter on depth keeps the listing flat.
-    listed = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    location = _without_scheme(_unescaped("_metadata.file_path"))
-    name = F.substring_index(location, "/", -1)
-    is_direct = F.regexp_count(location, F.lit("/")) <= SharedPath(spark, path).depth() + 1
-    return listed.where(is_direct & ~name.rlike("^[._]") & (F.col("length") > 0)).select(
+def _list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            store, location = open_store(path)
+            if (itself := store.get_file_info(location)).is_file:
+                found = {path: itself}
+            else:
+                found = {f"{path}/{entry.base_name}": entry for entry in store.get_file_info(FileSelector(location))}
+            rows = [(name, entry.size, entry.mtime) for name, entry in found.items() if entry.is_file]
+            yield from pa.Table.from_pylist([dict(zip(_LISTED.names, row)) for row in rows], _LISTED).to_batches(10_000)
+
+
+def _read_files(paths: pa.Array) -> pa.Array:
+    contents, stores = [], {}
+    for path in paths.to_pylist():
+        folder, _, name = path.rpartition("/")
+        if folder not in stores:
+            stores[folder] = open_store(folder)
+        store, location = stores[folder]
+        with store.open_input_stream(f"{location}/{name}", compression=None) as stream:
+            contents.append(stream.read())
+    return pa.array(contents, pa.binary())
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.select(
         F.xxhash64("path").alias("file_id"),
-        F.regexp_replace(location, r"/[^/]*\z", "").alias("folder_path"),
-        name.alias("file_name"),
-        "path",
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+        F.regexp_replace(_without_scheme("path"), r"/[^/]*\z", "").alias("folder_path"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "*",
+    ).withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
 
 
-def _with_own_ids(files: DataFrame) -> DataFrame:
-    return files.withColumns(dict.fromkeys(["folder_id", "grid_id"], F.xxhash64("folder_path")))
+def _is_hidden() -> Column:
+    return F.col("file_name").rlike("^[._]")
 
 
-def _unescaped(uri: str) -> Column:
-    """Undo percent-encoding. In a path, a plus sign is no space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _with_own_ids(files: DataFrame) -> DataFrame:
+    return files.withColumns(dict.fromkeys(["folder_id", "grid_id"], F.xxhash64("folder_path")))
 
 
-def _without_scheme(uri: Column) -> Column:
+def _without_scheme(uri: str) -> Column:
     return F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")

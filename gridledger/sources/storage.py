@@ -62,6 +62,7 @@ class SharedPath:
         target = SharedPath(self._spark, path)
         if target.exists():
             raise FileExistsError(path)
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self._text} to {path}")
 
@@ -162,7 +163,6 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
     """Have ``write`` fill a hidden path, then rename that to ``path``, so no reader sees half an output."""
-    folder, _, name = path.rpartition("/")
-    staging = f"{folder}/_staging-{name}-{uuid.uuid4().hex}"
+    staging = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
     write(staging)
     SharedPath(spark, staging).rename(path)

@@ -5,9 +5,12 @@ from datetime import date
 import pyarrow.parquet as pq
 
 from gridledger.operators.catalog import name_catalog
-from gridledger.plans import archive
-from gridledger.sources.archive import scan_folders
-from tests.support import moment, rows_of, table
+from gridledger.plans import archive, extraction
+from gridledger.queries import listings, listings_sql
+from gridledger.sources.archive import open_archive
+from tests import reports
+from tests.awkward_tables import store_awkward_tables
+from tests.support import assert_matches_sql, moment, open_database, rows_of, table
 
 
 def listing(spark, *names):
@@ -37,7 +40,7 @@ def test_folders_are_listed_flat_with_exact_names(spark, tmp_path):
 def test_a_filter_on_the_name_spares_other_files_from_being_opened(spark, tmp_path):
     for name in ("a b.xlsm", "gone.pdf"):
         (tmp_path / name).write_bytes(b"abc")
-    files = scan_folders(spark, str(tmp_path))
+    files = open_archive(spark, str(tmp_path))
     (tmp_path / "gone.pdf").unlink()
     assert rows_of(files.where("file_name = 'a b.xlsm'"), "content") == [(b"abc",)]
 
@@ -92,3 +95,51 @@ def test_daily_manifest_skips_held_and_repeated_names_and_the_monthly_does_not(s
     all_held = listing(spark, "a.xls", "b.xls", "d%20e.xls")
     assert archive.plan_daily_downloads(spark, pages, all_held, str(tmp_path)).isEmpty()
     assert archive.plan_monthly_downloads(pages, str(tmp_path)).count() == 4
+
+
+def linking(spark, folder_id, *hrefs):
+    html = "".join(f'<a href="/download/{href}">' for href in hrefs)
+    return table(spark, "listing_pages", [(1, folder_id, "daily", 1, "https://reports.example/", moment(), html)])
+
+
+def test_an_empty_download_counts_as_held_and_is_logged_when_opened(spark, tmp_path):
+    folder, output = tmp_path / "reports", str(tmp_path)
+    folder.mkdir()
+    for name in ("2020-01-01.xlsm", "2020-01-03.xlsm"):
+        (folder / name).touch()
+    [(folder_id, missing)] = rows_of(archive.report_coverage(spark, str(folder), output), "folder_id", "missing_date")
+    assert missing == date(2020, 1, 2)
+    pages = linking(spark, folder_id, "2020-01-01.xlsm", "2020-01-02.xlsm")
+    assert rows_of(archive.plan_daily_downloads(spark, pages, str(folder), output), "pos") == [(1,)]
+    extraction.extract_area_demand(spark, str(folder), output)
+    assert rows_of(spark.read.parquet(f"{output}/area_demand_supply_skipped"), "reason") == [("unreadable",)] * 2
+
+
+def test_failed_downloads_with_the_gaps_they_hide_and_their_links(spark, tmp_path):
+    # The contents, the damaged ones included, are made up for the test.
+    sound, site = reports.workbook({"Cover": {}}), "https://reports.example/download/"
+    cases = {
+        ".part": (b"", "empty", False, None),
+        "2020-01-01 (1).xlsm": (sound, "intact", False, None),
+        "2020-01-01.xlsm": (sound[:99], "unreadable", False, f"{site}2020-01-01.xlsm"),
+        "2020-01-02.xls": (b"<html>Not found</html>", "unreadable", True, None),
+        "2020-01-02.xlsm": (b"", "empty", True, f"{site}new/2020-01-02.xlsm"),
+        "2020-01-03.xls": (reports.LEGACY_WORKBOOK, "unsupported_format", False, None),
+    }
+    (folder := tmp_path / "reports").mkdir()
+    for name, (content, *_) in cases.items():
+        (folder / name).write_bytes(content)
+    pages = linking(spark, 7, "new/2020-01-02.xlsm", "2020-01-02.xlsm", "2020-01-01.xlsm", "2020-01-03.xls")
+    folders = table(spark, "report_folders", [(7, 1, str(folder), None, None)])
+    audit = archive.audit_downloads(spark, str(folder), pages, str(tmp_path), folders)
+    found = rows_of(audit, "file_name", "size_bytes", "status", "hides_gap", "url")
+    assert found == [(name, len(content), *rest) for name, (content, *rest) in cases.items()]
+    assert spark.read.parquet(str(tmp_path / "failed_downloads")).count() == 4
+    assert sorted(path.name for path in folder.iterdir()) == list(cases)
+
+
+def test_listings_too_long_for_a_task_are_walked_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridledger.operators.graphs.MAX_ROWS_IN_TASK", 0)
+    store_awkward_tables(tmp_path, seed=7)
+    walks = listings.listing_crawl(spark, str(tmp_path))
+    assert_matches_sql(walks, open_database(tmp_path), listings_sql.LISTING_CRAWL)

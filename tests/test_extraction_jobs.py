@@ -1,5 +1,6 @@
 """The workbook jobs, from real files to CSV. All reports, the damaged ones included, are made up for the tests."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,10 +12,11 @@ from gridledger.layout import STANDARD, AreaLayout
 from gridledger.plans import datasets, extraction, refresh
 from gridledger.queries import terms_sql as t
 from gridledger.queries import workbooks as queries
+from gridledger.sources.archive import list_archive
 from tests import reports
 from tests.awkward_tables import awkward_report
 from tests.reports import REPORT_DAY, forecast_sheet, generation_sheet, report, without
-from tests.support import assert_matches_sql, csv_lines, moment, open_database, rows_of, store_table, table
+from tests.support import assert_matches_sql, csv_lines, frame, moment, open_database, rows_of, store_table, table
 
 GENERATION_HEADER = (
     "date,power_plant_name,energy_produced(kWH),fuel_cost,day_peak,evening_peak,forecast_day_peak,forecast_evening_peak"
@@ -162,7 +164,7 @@ def test_refresh_resumes_after_a_stop_without_redoing_or_half_publishing(spark,
         patch.setattr(datasets, "write_csv", stop_after_writing)
         refresh.refresh_archive(spark, folder, str(output))
     assert not list(output.glob("*.csv"))
-    finished = {path: path.stat().st_mtime_ns for path in output.glob("[!_]*/part-*")}
+    finished = {path: path.stat().st_mtime_ns for path in output.glob("[!_]*/**/part-*")}
 
     summary = refresh.refresh_archive(spark, folder, str(output))
     assert rows_of(summary.drop("folder_id")) == [(3, 2, 1, 2, 1, folder)]
@@ -171,8 +173,54 @@ def test_refresh_resumes_after_a_stop_without_redoing_or_half_publishing(spark,
     assert len(list(output.glob("*.csv"))) == 4
     log = spark.read.parquet(str(output / "skipped_files"))
     assert rows_of(log, "job") == [("area",), ("generation",), ("registry",)]
-    with pytest.raises(ValueError, match="another start date"):
-        refresh.refresh_archive(spark, folder, str(output), date(2020, 1, 1))
+    assert not (output / "_superseded").exists()
+
+
+def test_a_rerun_follows_every_change_and_equals_a_fresh_run(spark, tmp_path):
+    def naming(station: str) -> dict:
+        return report(forecast_sheet([(station, "Gas", "State", 1, 1)], [(station, 2, 1)]))
+
+    contents = {"2021-03-01.xlsm": "Gone", "2021-03-02.xlsm": "Old", "2021-03-03.xlsm": "Same", "final.xlsm": "Final"}
+    folder = Path(archive_folder(tmp_path, {name: naming(station) for name, station in contents.items()}))
+    output, fresh = tmp_path / "out", tmp_path / "fresh"
+    refresh.refresh_archive(spark, str(folder), str(output))
+
+    (folder / "2021-03-01.xlsm").unlink()
+    (folder / "2021-03-02.xlsm").write_bytes(as_bytes(naming("Changed")))
+    (folder / "2021-03-06.xlsm").write_bytes(as_bytes(naming("Added")))
+    (folder / "2021-03-07.xlsm").touch()
+    overrides = frame(spark, "override_id int, file_name string, target string", [(1, "final.xlsm", "2021-03-04.xlsm")])
+    changes = refresh.catch_up_archive(spark, str(folder), str(output), overrides=overrides)
+    assert rows_of(changes.drop("folder_id")) == [
+        ("area", 3, 1, 1),
+        ("generation", 2, 2, 1),
+        ("missing_days", 0, 1, 0),
+        ("names", 2, 3, 2),
+        ("registry", 3, 1, 1),
+    ]
+    assert spark.read.parquet(str(output / "cells" / "batch=1")).select("file_id").distinct().count() == 3
+
+    refresh.refresh_archive(spark, str(folder), str(fresh), overrides=overrides)
+    assert "2021-03-02.xlsm,Changed" in csv_lines(output / "new_stations.csv")[1]
+    assert all(csv_lines(output / dataset.name) == csv_lines(dataset) for dataset in fresh.glob("*.csv"))
+    assert skipped(spark, output / "skipped_files") == {"2021-03-07.xlsm": "unreadable"}
+
+    later = refresh.refresh_archive(spark, str(folder), str(output), date(2021, 3, 4), overrides)
+    assert rows_of(later, "plant_records") == [(2,)] and not (output / "cells" / "batch=2").exists()
+
+
+def test_a_rerun_notices_other_bytes_in_a_table(spark, tmp_path):
+    for content, area_rows in ((b"damaged", 0), (report(), 1)):
+        summary = refresh.refresh_archive(spark, workbook_table(spark, {"a.xlsm": content}), str(tmp_path))
+        assert rows_of(summary, "area_rows") == [(area_rows,)]
+
+
+def test_only_a_folders_newest_file_is_opened(spark, tmp_path):
+    folder = archive_folder(tmp_path, {"newer.xlsm": report(), "older.xlsm": report()})
+    os.utime(f"{folder}/older.xlsm", (0, 0))
+    listed = list_archive(spark, folder)
+    Path(folder, "older.xlsm").unlink()
+    assert extraction.extract_latest_generation(spark, listed, str(tmp_path)).count() == 1
 
 
 _FIRST_SEEN = f"""
