@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import merge_spans, mix, ranges, run_bounds, span_mask, structs, sums
@@ -105,10 +105,13 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     )
     request = F.struct("fingerprint", "anchor", "copies", "first.offset", "length")
     wanted = distinct.groupBy("first.text_id").agg(F.collect_list(request).alias("wanted"))
-    excerpts = F.transform(
-        "wanted", lambda one: one.withField("text", F.substring("text", one["offset"] + 1, one["length"]))
-    )
-    found = texts.select("text_id", "text").join(wanted, "text_id").select(F.inline(excerpts))
+
+    def excerpts(text: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("text", text.substr(one["offset"] + 1, one["length"])))
+
+    # Bound to a variable, a text is copied out of its row once, and not once per segment.
+    found = texts.select("text_id", "text").join(wanted, "text_id")
+    found = found.select(F.inline(F.transform(F.array("text"), excerpts)[0]))
     return found.drop("offset").withColumnRenamed("fingerprint", "text_id")
 
 

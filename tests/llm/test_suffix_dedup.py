@@ -40,8 +40,8 @@ def test_buckets_form_the_suffix_array(depth):
 def test_odd_rows_and_the_exact_length(spark):
     texts = odd_texts()
     exact, short, halved = (prose(200, seed).encode("ascii", "ignore").decode()[:400] for seed in (21, 22, 23))
-    texts |= {12: texts[10][65_000:67_000], 13: f"<{exact}>", 14: f"[{exact}]", 15: f"<{short[1:]}>", 16: f"[{short[1:]}]"}
-    texts |= {17: halved[:200], 18: halved[200:], 19: halved}
+    texts |= {12: texts[10][65_000:-67_000], 13: f"<{exact}>", 14: f"[{exact}]"}
+    texts |= {15: f"<{short[1:]}>", 16: f"[{short[1:]}]", 17: halved[:200], 18: halved[200:], 19: halved}
     result = remove_repeated_bytes(untidy_documents(spark, texts)).toArrow()
     assert_like_brute_force(result, texts, 400)
     assert set(rows_of(result, "copies", "length", "a.b")) == {("extra",) * 3}
