@@ -5,8 +5,9 @@ each direction into intervals, and buckets the vectors that agree in all of them
 from a matrix product. Sending a vector costs as much as a thousand dot products, so tables are tuned to buckets of
 that order, which needs far fewer tables than buckets of one.
 
-No row is made for a pair. Equal vectors are compared once, a crowded bucket is split into tiles of bounded size, and
-a tile returns one row for each vector that has links in it.
+No row is made for a pair. Equal vectors are compared once. In a crowded bucket, the vectors within half the threshold
+angle of one member form a *clique*: they all link by the triangle inequality, and so are counted and not compared.
+The other pairs are split into tiles of bounded size, each of which returns one row per vector that has links in it.
 """
 
 import math
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from gridledger.llm.arrays import lists, mix
 from gridledger.llm.components import components, lowest_reachable
 from gridledger.llm.documents import one_per_id
-from gridledger.llm.tasks import Columns, map_chunks, map_groups
+from gridledger.llm.tasks import ChunkFunction, Columns, map_chunks, map_groups
 from gridledger.llm.texts import Texts
 from gridledger.sources.storage import Scratch, materialize, scratch_tables
 
 _INTERVAL_IN_RADII = 4
 _FEWEST_PROJECTIONS = 4
-_TILE = ["table", "key", "low", "high"]
+_ROUNDING = 1e-9
+_BUCKET = ["table", "key"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -55,9 +58,15 @@ def near_duplicate_vectors(
         distinct = scratch.store(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         family = HashFamily.tuned(distinct.count() / bucket_rows, threshold, recall, seed)
         schema = "node bigint, copies bigint, vector binary, keys array<bigint>"
-        tiles = _tiles(scratch.store(map_chunks(distinct, partial(_hash, family), schema)), bucket_rows, scratch)
-        compare = partial(_compare_tile, threshold, np.float32 if is_single else np.float64)
-        found = scratch.store(map_groups(tiles, _TILE, compare, "node bigint, root bigint, links bigint"))
+        hashed = scratch.store(map_chunks(distinct, partial(_hash, family), schema))
+        element = np.float32 if is_single else np.float64
+        cliques = scratch.store(_cliques(hashed, partial(_near_centre, threshold, element), bucket_rows, scratch))
+        tiles = _tiles(hashed.join(cliques.drop("copies"), "node", "left"), bucket_rows, scratch)
+        compare = partial(_compare_tile, threshold, element)
+        compared = map_groups(tiles, _TILE, compare, "node bigint, root bigint, links bigint")
+        sizes = scratch.store(cliques.groupBy("clique").agg(F.sum("copies").alias("size")))
+        counted = cliques.join(sizes, "clique").selectExpr("node", "clique AS root", "size - copies AS links")
+        found = scratch.store(compared.union(counted))
         groups = components(found.where("node <> root").select("node", "root"), scratch)
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         outcome = distinct.join(degrees, "node", "left").join(groups, "node", "left")
@@ -101,16 +110,45 @@ def _collision_chance(ratio: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
 
 
+def _members(hashed: DataFrame) -> DataFrame:
+    """One row per vector and table."""
+    members = hashed.select("*", F.posexplode("keys").alias(*_BUCKET))
+    return members.withColumn("earlier_keys", F.slice("keys", 1, F.col("table"))).drop("keys")
+
+
+def _cliques(hashed: DataFrame, near_centre: ChunkFunction, block_rows: int, scratch: Scratch) -> DataFrame:
+    """A crowded bucket's centre is its first member in a random order. A vector joins the first that is near enough."""
+    drawn = F.min(F.struct(F.xxhash64("node").alias("draw"), F.col("node").alias("clique"))).alias("drawn")
+    buckets = _members(hashed).groupBy(_BUCKET).agg(drawn, F.count("*").alias("size"))
+    centres = scratch.store(buckets.where(F.col("size") >= 2 * block_rows).select(*_BUCKET, "drawn.*"))
+    offers = _members(hashed).join(centres, _BUCKET).select("node", "draw", "clique").distinct()
+    both = offers.join(hashed.drop("keys"), "node")
+    both = both.join(hashed.selectExpr("node AS clique", "vector AS centre"), "clique")
+    near = map_chunks(both, near_centre, "node bigint, copies bigint, draw bigint, clique bigint")
+    return near.groupBy("node", "copies").agg(F.min_by("clique", "draw").alias("clique"))
+
+
 def _tiles(hashed: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Send each vector to its buckets. A crowded one is cut into blocks, and each two blocks meet in a tile."""
-    members = hashed.select("*", F.posexplode("keys").alias("table", "key"))
-    sizes = members.groupBy("table", "key").agg(F.floor(F.count("*") / block_rows).cast("int").alias("blocks"))
-    members = members.withColumn("keys", F.slice("keys", 1, F.col("table")))
-    members = members.join(scratch.store(sizes.where("blocks > 1")), ["table", "key"], "left").fillna({"blocks": 1})
-    members = members.withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    tiles = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return tiles.withColumns(ends).drop("blocks", "partner").withColumnRenamed("keys", "earlier_keys")
+    """Send each vector to its buckets. A crowded one is cut into blocks, and each two blocks meet in a tile.
+
+    Its largest clique, the ``core``, takes the blocks after the ``outer`` ones, and those need not meet each other.
+    """
+    members = _members(hashed)
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))).alias("largest")
+    buckets = members.groupBy(*_BUCKET, "clique").count().groupBy(_BUCKET).agg(largest, F.sum("count").alias("size"))
+    crowded = buckets.where(F.col("size") >= 2 * block_rows).selectExpr(
+        *_BUCKET,
+        "largest.clique AS core",
+        f"int(ceil((size - zeroifnull(largest.count)) / {block_rows})) AS outer",
+        f"int(ceil(zeroifnull(largest.count) / {block_rows})) AS inner",
+    )
+    members = members.join(scratch.store(crowded), _BUCKET, "left").fillna({"outer": 1, "inner": 0})
+    in_core, outer, draw = F.col("clique") == F.col("core"), F.col("outer"), F.hash("node")
+    block = F.when(in_core, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
+    partners = F.when(in_core, outer).otherwise(outer + F.col("inner"))
+    tiles = members.where(partners > 0).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    ends = {"block": block, "low": F.least(block, "partner"), "high": F.greatest(block, "partner")}
+    return tiles.withColumns(ends).drop("core", "outer", "inner", "partner")
 
 
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +158,10 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.einsum("ij,ij->i", vectors, vectors)
 
 
+def _matrix(column: pa.Array, element: type) -> tuple[np.ndarray, np.ndarray]:
+    return _scaled(Texts.of(column).data.view(element).reshape(len(column), -1))
+
+
 def _hash(family: HashFamily, chunk: pa.RecordBatch) -> Iterator[Columns]:
     dimensions = chunk["embedding"].value_lengths().to_numpy()
     for dimension in np.unique(dimensions):
@@ -136,21 +178,33 @@ def _hash(family: HashFamily, chunk: pa.RecordBatch) -> Iterator[Columns]:
         }
 
 
+def _near_centre(threshold: float, element: type, chunk: pa.RecordBatch) -> Iterator[Columns]:
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    sizes = np.diff(Texts.of(chunk["vector"]).bounds)
+    for size in np.unique(sizes):
+        rows = chunk.filter(sizes == size)
+        (vectors, squares), (centres, centre_squares) = (_matrix(rows[name], element) for name in ("vector", "centre"))
+        cosines = np.einsum("ij,ij->i", vectors, centres) / np.sqrt(squares * centre_squares)
+        yield rows.filter(cosines >= half_angle_cosine)
+
+
 def _compare_tile(threshold: float, element: type, tile: pa.RecordBatch) -> Iterator[Columns]:
     """Count each vector's links in a tile, and name one ``root`` for the vectors that they connect."""
     size = len(tile)
     if size < 2:
         return
-    vectors, squares = _scaled(Texts.of(tile["vector"]).data.view(element).reshape(size, -1))
+    vectors, squares = _matrix(tile["vector"], element)
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     ones, others = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     dots = vectors[ones] @ vectors[others].T
-    floors = np.outer((threshold - 1e-9) * np.sqrt(squares[ones]), np.sqrt(squares[others]))
+    floors = np.outer((threshold - _ROUNDING) * np.sqrt(squares[ones]), np.sqrt(squares[others]))
     close = np.flatnonzero(dots >= floors)
     one, other = ones[close // max(len(others), 1)], others[close % max(len(others), 1)]
     is_link = dots.ravel()[close] / np.sqrt(squares[one] * squares[other]) >= threshold
     if low == high:
         is_link &= one < other
+    cliques = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_link &= (cliques[one] != cliques[other]) | (cliques[one] < 0)
     one, other = one[is_link], other[is_link]
     # A pair counts only in the first table in which it meets.
     for keys in tile["earlier_keys"].flatten().to_numpy().reshape(size, -1).T:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from gridledger.llm import embedding_dedup
 from gridledger.llm.embedding_dedup import HashFamily, near_duplicate_vectors
 from tests.llm.brute_force import cosine_groups
 from tests.llm.corpus import with_clashing_columns
@@ -25,13 +26,27 @@ def test_chains_copies_and_a_crowd_split_into_tiles(spark, many_partitions):
     random = np.random.default_rng(0)
     base = unit(random.standard_normal((150, 32)))
     near = at_cosine(base[:60], 0.93, random)
-    crowd = base[0] + 0.055 * random.standard_normal((200, 32))
+    crowd = base[0] + random.choice([0.01, 0.03, 0.055], (300, 1)) * random.standard_normal((300, 32))
     parts = [base, 7 * near, at_cosine(near, 0.93, random), at_cosine(base[60:], 0.899, random), crowd, crowd[:5]]
     vectors = random.permutation(np.concatenate(parts)).astype(np.float32)
     rows = frame(spark, "vec_id bigint, embedding array<float>", enumerate(vectors.tolist()))
     assert rows_of(near_duplicate_vectors(rows, recall=1 - 1e-8, bucket_rows=32)) == cosine_groups(vectors, 0.9)
 
 
+def test_a_large_group_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    random, sent, tiles = np.random.default_rng(2), [], embedding_dedup._tiles
+
+    def counting(*arguments):
+        sent.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    vectors = random.standard_normal(16) + 0.02 * random.standard_normal((5000, 16))
+    rows = frame(spark, "vec_id bigint, embedding array<double>", enumerate(vectors.tolist()))
+    assert set(rows_of(near_duplicate_vectors(rows, bucket_rows=64), "n_links", "component_id")) == {(4999, 0)}
+    assert sent[0] < len(vectors)
+
+
 def test_recall_at_the_threshold_holds_for_large_tables_too():
     random = np.random.default_rng(1)
     vectors = unit(random.standard_normal((3000, 64)))
