@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from gridledger.llm.blocklist import learn_blocked_words
 from gridledger.llm.decontamination import find_leaks, split_items
 from gridledger.llm.documents import one_per_id, read_corpus_table
+from gridledger.llm.encoding import tokenizer_path
 from gridledger.llm.minhash import near_duplicate_groups
+from gridledger.llm.packing import cut_pieces, pack_pieces
 from gridledger.llm.quality import fit_quality_model, score_quality
-from gridledger.llm.queries import packing_plan
+from gridledger.llm.queries import BYTE_TOKENIZER
 from gridledger.llm.substring_dedup import remove_repeated_windows
 from gridledger.sources.storage import materialize, scratch_tables
 
@@ -45,8 +47,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens. A null text is the end id alone."""
-    return packing_plan(docs)
+    """Every piece of every document, with its ids and its place in a sequence of 2048 tokens.
+
+    A null text is the end id alone. ``packing.assemble_sequences`` joins the pieces into one row per sequence.
+    """
+    pieces = cut_pieces(docs, tokenizer_path(BYTE_TOKENIZER), end_id=0, capacity=2048)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity=2048)
 
 
 STAGES = [
