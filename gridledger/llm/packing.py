@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridledger.llm.arrays import bounds_of, owners, ranges
 from gridledger.llm.documents import one_per_id, valid_text
 from gridledger.llm.encoding import ENCODING_CHUNK_BYTES, shared_encoder
-from gridledger.llm.tasks import Columns, map_chunks
+from gridledger.llm.tasks import Columns, keep_batches_small, map_chunks
 from gridledger.llm.texts import Texts
 from gridledger.sources.storage import materialize
 
@@ -77,6 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_size: int = 32_768
                 places[:, row] = sequence * pools + pool, offset
             yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
 
+    keep_batches_small(pieces.sparkSession)
     schema = dealt.selectExpr("row", "pool AS sequence_id", "pool AS offset").schema
     return ordered.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 

@@ -14,13 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import lists, owners, run_bounds, structs, sums, unlist
 from gridledger.llm.blocklist import is_abusive
 from gridledger.llm.documents import text_bytes, valid_text
-from gridledger.llm.tasks import Columns, chunked_udf, map_chunks, map_groups
+from gridledger.llm.tasks import Columns, chunked_udf, map_groups
 from gridledger.llm.text_features import STATISTICS, hashed_features, statistics
 from gridledger.llm.weak_labels import LABELLERS, LabelModel, fit_label_model
 
@@ -49,17 +49,17 @@ def fit_quality_model(
     """
     texts = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), text_bytes())
 
-    def voted(rows: DataFrame, *carried: str) -> DataFrame:
-        counted = rows.select(*carried, chunked_udf(statistics, STATISTICS)("text").alias("counts"))
+    def voted(rows: DataFrame, **carried: Column) -> DataFrame:
+        counted = rows.withColumns(carried | {"counts": chunked_udf(statistics, STATISTICS)("text")})
         votes = [F.expr(rule).alias(name) for name, rule in labellers.items()]
         return counted.select(*carried, "counts.*").where("words > 0").select(*carried, *votes)
 
     labels = fit_label_model(voted(texts))
     rows = max(docs.count(), 1)
-    sample = voted(texts.where(F.pmod("draw", F.lit(rows)) < training_rows), "draw", "text")
-    labelled = sample.select("draw", "text", labels.posterior().alias("good"))
-    schema = "draw bigint, good double, features array<int>, values array<float>"
-    examples = map_chunks(labelled, partial(_examples, dimensions), schema)
+    # In one projection with the votes, the vectors need no second Python worker.
+    vector = chunked_udf(partial(_vectors, dimensions), "features array<int>, values array<float>")("text")
+    sample = voted(texts.where(F.pmod("draw", F.lit(rows)) < training_rows), draw=F.col("draw"), vector=vector)
+    examples = sample.select("draw", labels.posterior().alias("good"), "vector.*")
     shares = math.ceil(min(rows, training_rows) / _ROWS_PER_SHARE)
     dealt = examples.withColumn("share", F.pmod(F.xxhash64("draw"), F.lit(shares)))
     fitted = map_groups(dealt, ["share"], partial(_descend, dimensions, penalty), "feature int, weight double")
@@ -88,16 +88,16 @@ def score_quality(
     )
 
 
-def _examples(dimensions: int, chunk: pa.RecordBatch) -> Iterator[Columns]:
+def _vectors(dimensions: int, column: pa.Array) -> pa.StructArray:
     """Sparse vectors of each feature's frequency per word. One more feature, always 1, carries the intercept."""
-    features, bounds = hashed_features(chunk["text"], dimensions)
+    features, bounds = hashed_features(column, dimensions)
     features = np.vstack([features, np.full(bounds[-1], dimensions)])
     cells = np.sort(owners(bounds) * (dimensions + 1) + features, axis=None)
     runs = run_bounds(cells)
     rows, features = np.divmod(cells[runs[:-1]], dimensions + 1)
-    filled = np.searchsorted(rows, np.arange(len(chunk) + 1))
+    filled = np.searchsorted(rows, np.arange(len(column) + 1))
     values = lists((np.diff(runs) / np.diff(bounds)[rows]).astype(np.float32), filled)
-    yield {"draw": chunk["draw"], "good": chunk["good"], "features": lists(features, filled), "values": values}
+    return structs(features=lists(features, filled), values=values)
 
 
 def _descend(dimensions: int, penalty: float, share: pa.RecordBatch) -> Iterator[Columns]:

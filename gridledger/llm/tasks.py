@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -16,11 +16,22 @@ from gridledger.llm.arrays import bounds_of, run_bounds, sums, unlist
 
 # Working arrays are many times the size of the text they describe; at this size they stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 * CHUNK_BYTES
 
 Columns = Mapping[str, Any]
 ChunkFunction = Callable[[pa.RecordBatch], Iterable[Columns]]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches for the session, unless its owner has chosen one.
+
+    A batch exists several times over, outside the JVM's heap. At Spark's default that is most of a task's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def map_chunks(rows: DataFrame, function: ChunkFunction, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Call ``function`` with about ``chunk_bytes`` of whole rows at a time. It yields columns by name."""
     return map_stream(rows, lambda batches: _apply(function, chunks(batches, chunk_bytes)), schema)
@@ -48,7 +59,9 @@ def map_stream(
             output = pa.record_batch({name: columns[name] for name in target.names})
             if len(output):
                 yield output.cast(target)
+        pa.default_memory_pool().release_unused()
 
+    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -61,6 +74,7 @@ def chunked_udf(function: Callable[..., pa.Array], returns: str) -> Callable[...
         parts = [function(*chunk.columns).cast(target) for chunk in chunks([batch], CHUNK_BYTES)]
         return pa.chunked_array(parts, target).combine_chunks()
 
+    keep_batches_small(SparkSession.active())
     # The mark keeps Spark from calling the function once for a filter and once more for the output.
     return F.arrow_udf(run, returns).asNondeterministic()
 
@@ -79,7 +93,7 @@ def _apply(function: ChunkFunction, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     unfinished = []
-    for arrived in chunks(batches, max(chunk_bytes, 4 * CHUNK_BYTES)):
+    for arrived in chunks(batches, max(chunk_bytes, BATCH_BYTES)):
         batch = pa.concat_batches([*unfinished, arrived])
         firsts = run_bounds(*[batch[key].to_numpy() for key in keys])[:-1]
         cuts = firsts[run_bounds(_row_offsets(batch)[firsts] // chunk_bytes)[:-1]]
