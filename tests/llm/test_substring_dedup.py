@@ -11,8 +11,8 @@ from tests.support import rows_of
 
 
 def assert_like_brute_force(result, texts, window):
-    found = [(n, words_of(text), *counts) for n, text, *counts in rows_of(result, "doc_id", "text", "n_words", "n_removed")]
-    assert found == [
+    rows = rows_of(result, "doc_id", "text", "n_words", "n_removed")
+    assert [(doc_id, words_of(text), *counts) for doc_id, text, *counts in rows] == [
         (doc_id, kept, total := len(words_of(texts[doc_id])), total - len(kept))
         for doc_id, kept in kept_words(texts, window).items()
     ]
