@@ -122,7 +122,7 @@ def _events(stations: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
     def ratio(size: str) -> Column:
-        before, after = (F.expr(f"aggregate({side}.{size}, 0D, (sum, part) -> sum + part)") for side in ("olds", "news"))
+        before, after = (F.expr(f"aggregate({side}.{size}, 0D, (a, b) -> a + b)") for side in ("olds", "news"))
         return F.when(before < after, before / after).otherwise(after / before)
 
     signs = [
@@ -143,7 +143,8 @@ def _parts_that_add_up(pairs: DataFrame, whole: str, part: str) -> DataFrame:
     sets = [near.selectExpr(*_STATION, "whole", "array(part) AS parts", "part.capacity AS capacity")]
     while len(sets) < MAX_PARTS:
         grown = sets[-1].join(near.drop("whole"), _STATION).where("part.station > element_at(parts, -1).station")
-        grown = grown.withColumns({"parts": F.expr("parts || array(part)"), "capacity": F.expr("capacity + part.capacity")})
+        grown = grown.withColumn("parts", F.expr("parts || array(part)"))
+        grown = grown.withColumn("capacity", F.expr("capacity + part.capacity"))
         sets.append(grown.where(f"capacity * {AGREEMENT['capacity']} <= whole.capacity").drop("part"))
     matching = union_by_name(*sets[1:]).where(f"capacity >= {AGREEMENT['capacity']} * whole.capacity")
     return matching.selectExpr("grid_id", f"array(whole) AS {whole}s", f"parts AS {part}s")

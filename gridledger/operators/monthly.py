@@ -26,10 +26,10 @@ def monthly_lines(cells: DataFrame, layout: MonthlyLayout = MONTHLY) -> DataFram
         rows = sheets.sheet_table(cells.where(F.col("sheet") == sheet), columns)
         stated = sheets.broadcast_cell(month_of(cell_date("month")), F.col("row_idx") == layout.month_row)
         rows = rows.withColumn("month", F.coalesce(stated, month_from_name("file_name")))
-        figures = [F.struct(F.lit(name).alias("measure"), number(name).alias("value")) for name in measures]
+        figures = F.array([F.struct(F.lit(name).alias("measure"), number(name).alias("value")) for name in measures])
         is_total = (ascii_lower(stripped("name")) == "total").alias("is_total")
         named = rows.where((F.col("row_idx") >= layout.first_row) & F.col("name").isNotNull())
-        return named.select(*sheets.file_columns(cells), "month", "row_idx", "name", is_total, F.inline(F.array(figures)))
+        return named.select(*sheets.file_columns(cells), "month", "row_idx", "name", is_total, F.inline(figures))
 
     return union_by_name(*[lines_of(sheet, measures) for sheet, measures in layout.measures])
 

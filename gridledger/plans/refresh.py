@@ -71,9 +71,11 @@ def refresh_archive(
             versions = scratch.store(workbooks.select("file_id", "version"))
             inputs = [listing, versions] if overrides is None else [listing, versions, overrides]
             run = _Run(spark, output, _fingerprint(inputs, (start_date, area_from_below, layout)))
-            return run, versions, catalog.tidy_files(run.table("name_catalog", catalog.name_catalog(listing, overrides)))
+            names = run.table("name_catalog", catalog.name_catalog(listing, overrides))
+            return run, versions, catalog.tidy_files(names)
 
-        (run, versions, kept), decoded = run_together(spark, name_files, partial(_decode_new, workbooks, sheets, output))
+        decode = partial(_decode_new, workbooks, sheets, output)
+        (run, versions, kept), decoded = run_together(spark, name_files, decode)
         # Cells go by version, as a changed file has several. Names join them only once they are rows.
         decoded = decoded.withColumn("file_id", F.col("version")).drop("version")
         named = versions.join(kept.select("file_id", "folder_id", "grid_id", "file_name"), "file_id")
@@ -109,7 +111,7 @@ def refresh_archive(
 
 
 def catch_up_archive(spark: SparkSession, archive: Archive, output: str, **options) -> DataFrame:
-    """``refresh_archive``, but return per folder and dataset the published rows ``kept``, ``added`` and ``removed``."""
+    """``refresh_archive``, but return per folder and dataset the rows ``kept``, ``added`` and ``removed``."""
     with scratch_tables(spark) as scratch:
         before = scratch.store(_published_rows(spark, output))
         refresh_archive(spark, archive, output, **options)

@@ -7,7 +7,6 @@ from gridledger.functions.names import has_extension
 from gridledger.layout import STANDARD, STATION_FIELDS, ReportLayout
 from gridledger.operators import extraction, registry
 from gridledger.operators.keys import union_by_name
-from gridledger.session import run_together
 from gridledger.sources.csv_files import read_csv, write_csv
 from gridledger.sources.storage import scratch_tables
 from gridledger.sources.versioned import VersionedTable, by_month
