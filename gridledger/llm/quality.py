@@ -77,13 +77,13 @@ def score_quality(
     Abuse is told by the ``blocked_words``; see ``blocklist``. Null and blank texts score 0. Each row is scored on its
     own and on its whole text, so repeated rows and rows without an id stay. Other columns are passed on.
     """
-    judge = chunked_udf(partial(_judge, model, blocked_words), "quality_score double, abusive boolean")
-    verdict = F.col("kept")
-    return docs.withColumn("kept", judge(valid_text(F.col("text")))).withColumns(
+    assess = chunked_udf(partial(_assess, model, blocked_words), "quality_score double, abusive boolean")
+    outcome = F.col("kept")
+    return docs.withColumn("kept", assess(valid_text(F.col("text")))).withColumns(
         {
-            "quality_score": verdict["quality_score"],
-            "abusive": verdict["abusive"],
-            "kept": (verdict["quality_score"] >= min_score) & ~verdict["abusive"],
+            "quality_score": outcome["quality_score"],
+            "abusive": outcome["abusive"],
+            "kept": (outcome["quality_score"] >= min_score) & ~outcome["abusive"],
         }
     )
 
@@ -120,7 +120,7 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _judge(model: QualityModel, blocked_words: Sequence[str], column: pa.Array) -> pa.StructArray:
+def _assess(model: QualityModel, blocked_words: Sequence[str], column: pa.Array) -> pa.StructArray:
     features, bounds = hashed_features(column, len(model.weights))
     words = np.diff(bounds)
     log_odds = model.intercept + sums(model.weights[features].sum(axis=0), bounds) / np.maximum(words, 1)

@@ -11,14 +11,14 @@ REPEATED_WORD_WINDOWS = r"""
         FROM words QUALIFY place + 12 <= n
     ), repeats AS (
         SELECT doc_id, place, true AS is_repeat FROM windows QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id
-    ), judged AS (
+    ), marked AS (
         SELECT doc_id, place, word,
             count(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) > 0 AS is_removed
         FROM words LEFT JOIN repeats USING (doc_id, place)
     )
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
         sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
-    FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+    FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 NEAR_DUPLICATE_DOCUMENTS = r"""
     WITH RECURSIVE texts AS (

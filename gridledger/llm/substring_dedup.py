@@ -52,12 +52,12 @@ def remove_repeated_windows(
         length = min(first_length, window)
         while size := passages.agg(F.sum("size")).first()[0]:
             level = _Level(length, window, math.ceil(size / bucket_bytes))
-            # Storing the verdicts frees the shuffled windows before the texts are shuffled to meet them.
-            judged = passages.join(scratch.store(_cleared_windows(passages, level, bucket_bytes)), "doc_id", "left")
+            # Storing the bitmaps frees the shuffled windows before the texts are shuffled to meet them.
+            marked = passages.join(scratch.store(_cleared_windows(passages, level, bucket_bytes)), "doc_id", "left")
             if level.is_last:
-                removed = materialize(map_chunks(judged, partial(_removals, level), f"doc_id bigint, spans {SPANS}"))
+                removed = materialize(map_chunks(marked, partial(_removals, level), f"doc_id bigint, spans {SPANS}"))
                 break
-            passages = scratch.store(map_chunks(judged, partial(_survivors, level), _PASSAGES))
+            passages = scratch.store(map_chunks(marked, partial(_survivors, level), _PASSAGES))
             length = min(2 * length, window)
 
     cut = chunked_udf(_cut_words, f"text binary, n_words bigint, n_removed bigint, spans {SPANS}")
@@ -81,7 +81,7 @@ def _cleared_windows(passages: DataFrame, level: _Level, chunk_bytes: int) -> Da
     places = "bucket int, doc_id array<bigint>, position array<int>"
     keys = "key array<bigint>, check array<bigint>" if level.is_last else "key array<int>"
     sent = map_chunks(passages, partial(_send_windows, level), f"{places}, {keys}", chunk_bytes)
-    replies = map_groups(sent, ["bucket"], partial(_judge_bucket, level), places)
+    replies = map_groups(sent, ["bucket"], partial(_settle_bucket, level), places)
     return map_groups(replies, ["bucket"], _bitmaps, "doc_id bigint, cleared binary")
 
 
@@ -133,7 +133,7 @@ def _send_windows(level: _Level, chunk: pa.RecordBatch) -> Iterator[Columns]:
     yield _deal(records, buckets)
 
 
-def _judge_bucket(level: _Level, rows: pa.RecordBatch) -> Iterator[Columns]:
+def _settle_bucket(level: _Level, rows: pa.RecordBatch) -> Iterator[Columns]:
     records = _combine(level, _gather(rows))
     is_cleared = records["position"] != _REPEATED
     places = {name: records[name][is_cleared] for name in ("doc_id", "position")}

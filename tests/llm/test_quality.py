@@ -47,14 +47,14 @@ def test_scores_match_human_labels_of_unseen_documents(spark, data_root, data_di
     assert good_passed > 0.99 and junk_caught > 0.95 and abuse_agreed > 0.99 and clean_kept > 0.99
 
 
-def test_every_odd_row_gets_a_verdict(spark, model):
+def test_every_odd_row_gets_a_decision(spark, model):
     # The insult is made up for the test.
     texts = odd_texts() | {12: f"{prose(60, 1)} You stupid Moron. {prose(60, 2)}", 13: f"{prose(90, 3)} No trash."}
     docs = untidy_documents(spark, texts)
     scored = score_quality(docs, model, blocked_words=["stupid", "moron", "trash"]).where("`a.b` = 'extra'")
-    verdicts = rows_of(scored, "doc_id", "kept", "abusive", "quality_score")
-    assert len(verdicts) == docs.count() and all(0 <= row[3] <= 1 for row in verdicts)
-    by_id = {doc_id: verdict for doc_id, *verdict in verdicts}
+    decisions = rows_of(scored, "doc_id", "kept", "abusive", "quality_score")
+    assert len(decisions) == docs.count() and all(0 <= row[3] <= 1 for row in decisions)
+    by_id = {doc_id: decision for doc_id, *decision in decisions}
     assert all(by_id[doc_id] == [False, False, 0.0] for doc_id in (-5, 0, 1))
     assert all(by_id[doc_id][0] for doc_id in (None, 5, 6, 10, 13))
     assert by_id[8][:2] == [False, False] and by_id[12][:2] == [False, True]
