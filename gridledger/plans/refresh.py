@@ -9,7 +9,8 @@ import hashlib
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,14 @@ def refresh_archive(
             names = run.table("name_catalog", catalog.name_catalog(listing, overrides))
             return run, versions, catalog.tidy_files(names)
 
-        decode = partial(_decode_new, workbooks, sheets, output)
-        (run, versions, kept), decoded = run_together(spark, name_files, decode)
+        decode = partial(_decode_new, sheets, output)
+        if "content" in workbooks.columns:
+            # To choose a table's files by their tidy names would move their bytes, so all of them are decoded.
+            (run, versions, kept), decoded = run_together(spark, name_files, partial(decode, workbooks))
+        else:
+            run, versions, kept = name_files()
+            wanted = kept.where(reduce(or_, [intake.considers() for intake in intakes]))
+            decoded = decode(workbooks.join(wanted, "file_id", "left_semi"))
         # Cells go by version, as a changed file has several. Names join them only once they are rows.
         decoded = decoded.withColumn("file_id", F.col("version")).drop("version")
         named = versions.join(kept.select("file_id", "folder_id", "grid_id", "file_name"), "file_id")
@@ -157,7 +164,7 @@ def _fingerprint(tables: Sequence[DataFrame], settings: tuple) -> str:
     return hashlib.sha256(f"{total} {settings}".encode()).hexdigest()
 
 
-def _decode_new(workbooks: DataFrame, sheets: Sequence[str], output: str) -> DataFrame:
+def _decode_new(sheets: Sequence[str], output: str, workbooks: DataFrame) -> DataFrame:
     """Add the versions that ``cells`` lacks to it as one more batch, and return the cells of all batches."""
     spark, path = workbooks.sparkSession, f"{output}/cells"
     if batches := len(SharedPath(spark, f"{path}/batch=*").matches()):

@@ -174,6 +174,7 @@ def test_refresh_resumes_after_a_stop_without_redoing_or_half_publishing(spark,
     log = spark.read.parquet(str(output / "skipped_files"))
     assert rows_of(log, "job") == [("area",), ("generation",), ("registry",)]
     assert not (output / "_superseded").exists()
+    assert spark.read.parquet(str(output / "cells")).select("file_id").distinct().count() == 3
 
 
 def test_a_rerun_follows_every_change_and_equals_a_fresh_run(spark, tmp_path):
