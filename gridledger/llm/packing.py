@@ -61,7 +61,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_size: int = 32_768
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     pools = max(math.ceil(pieces.count() / pool_size), 1)
     dealt = pieces.select(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).alias("pool"), F.struct("*").alias("row"))
-    ordered = dealt.repartition(pools, "pool").sortWithinPartitions(
+    ordered = dealt.repartitionById(pools, F.col("pool").cast("int")).sortWithinPartitions(
         "pool", F.desc("row.length"), "row.doc_id", "row.piece"
     )
 
