@@ -77,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_size: int = 32_768
                 places[:, row] = sequence * pools + pool, offset
             yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
 
-    keep_batches_small(pieces.sparkSession)
+    if "ids" in pieces.columns:
+        keep_batches_small(pieces.sparkSession)
     schema = dealt.selectExpr("row", "pool AS sequence_id", "pool AS offset").schema
     return ordered.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 

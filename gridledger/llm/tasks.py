@@ -61,7 +61,6 @@ def map_stream(
                 yield output.cast(target)
         pa.default_memory_pool().release_unused()
 
-    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
