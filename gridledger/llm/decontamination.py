@@ -1,9 +1,9 @@
 """Finding test items in training documents: BM25 retrieval, then a check of question and answer.
 
-Items are indexed as *entries* of a few terms. Every document is cut into overlapping passages, so that any entry
-fits wholly into one of them, and every passage is a query. It retrieves all entries whose BM25 score reaches a share
-of what the entry's own text would score. BM25 knows no word order, so each retrieved item is then verified by the
-n-grams that its question and its answer have in the document.
+Items are indexed as overlapping *entries* of a few terms. Every document is cut into overlapping passages, so that
+any entry fits wholly into one of them, and every passage is a query. It retrieves all entries whose BM25 score reaches
+a share of what the entry's own text would score. BM25 knows no word order, so each retrieved item is then verified by
+the n-grams that its question and its answer have in the document.
 
 Spark computes the postings and their statistics. They are broadcast in parts of bounded size, with one pass over the
 documents per part, and the documents are never shuffled.
@@ -40,7 +40,7 @@ _LEAKS = ", ".join(f"{name} {kind}" for name, kind in _LEAK_COLUMNS.items())
 class LeakRules(NamedTuple):
     """``min_score`` is the share of an entry's own score that retrieves it.
 
-    An excerpt of twice ``entry_terms`` always holds a whole entry, and so is sure to be retrieved.
+    Entries overlap so far that every excerpt of ``long_match`` terms holds a whole one, and so is sure to be found.
 
     An *overlap* is the share of a part's terms that lie in an ``ngram`` which the document has too. A retrieved item
     has leaked if both overlaps reach ``min_overlap``, or if ``long_match`` of its terms are shared, wherever they lie.
@@ -53,6 +53,10 @@ class LeakRules(NamedTuple):
     min_overlap: float = 0.5
     long_match: int = 13
 
+    @property
+    def entry_stride(self) -> int:
+        return self.long_match - self.entry_terms + 1
+
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """For items that are one ``text``, take the first half of the words as the question and the rest as the answer."""
@@ -90,6 +94,8 @@ def find_leaks(
     """
     if not 0 < rules.entry_terms < rules.passage_terms or not 0 < rules.min_score <= 1:
         raise ValueError("passages must be longer than entries, and the least score a share above 0")
+    if rules.entry_stride < 1:
+        raise ValueError("a long match cannot be shorter than an entry")
     spark = docs.sparkSession
     texts = one_per_id(docs.select("doc_id", valid_text(F.col("text")).alias("text")))
     terms = chunked_udf(_term_lists, "array<bigint>")
@@ -97,7 +103,7 @@ def find_leaks(
     hashed = distinct.withColumns({part: terms(valid_text(F.col(part))) for part in ("question", "answer")})
     with scratch_tables(spark) as scratch:
         items = scratch.store(hashed.withColumn("item", F.monotonically_increasing_id()))
-        postings = scratch.store(_postings(items, rules.entry_terms, scratch))
+        postings = scratch.store(_postings(items, rules, scratch))
         parts = math.ceil((items.selectExpr("sum(size(question) + size(answer))").first()[0] or 0) / part_terms)
         found = [spark.createDataFrame([], _LEAKS).limit(0)]
         for part in range(parts):
@@ -112,12 +118,14 @@ def find_leaks(
         return materialize(leaks.select("doc_id", "item_id", *_MEASURES))
 
 
-def _postings(items: DataFrame, entry_terms: int, scratch: Scratch) -> DataFrame:
+def _postings(items: DataFrame, rules: LeakRules, scratch: Scratch) -> DataFrame:
     """Each term's BM25 weight in each entry, as an ``impact`` in millionths of the entry's own score."""
     whole = items.select("item", F.concat("question", "answer").alias("terms"))
-    whole = whole.selectExpr("item", "bigint(size(terms)) AS size", "posexplode(terms) AS (place, term)")
-    # A long item is cut evenly, so that no entry is a short remainder that any passage would match.
-    terms = whole.selectExpr("item", f"place * ceil(size / {entry_terms}) DIV size AS entry", "term")
+    # The last entry is moved back to its full length, as any passage would match a short remainder.
+    last = F.greatest(F.size("terms") - rules.entry_terms, F.lit(0))
+    starts = F.sequence(F.lit(0), last + rules.entry_stride - 1, F.lit(rules.entry_stride))
+    slices = F.transform(starts, lambda start: F.slice("terms", F.least(start, last) + 1, rules.entry_terms))
+    terms = whole.select("item", F.posexplode(slices).alias("entry", "term")).withColumn("term", F.explode("term"))
     counts = terms.groupBy("item", "entry", "term").agg(F.count("*").alias("frequency"))
     counts = scratch.store(counts.selectExpr("*", "sum(frequency) OVER (PARTITION BY item, entry) AS length"))
     entries, total = counts.agg(F.count_distinct("item", "entry"), F.sum("frequency")).first()
@@ -180,9 +188,11 @@ class _Searcher:
             shared = [shared_terms(part.view(np.uint64), row) for part in parts]
             overlaps = [count / len(part) if len(part) else None for count, part in zip(shared, parts)]
             has_both = all(overlap is None or overlap >= self._rules.min_overlap for overlap in overlaps)
-            if has_both or sum(shared) >= self._rules.long_match:
+            # An excerpt may run from the question into the answer, with less than an n-gram on one side.
+            in_all = max(sum(shared), shared_terms(np.concatenate(parts).view(np.uint64), row))
+            if has_both or in_all >= self._rules.long_match:
                 share = min(score / _FULL_SCORE, 1.0)
-                found.append((chunk["doc_id"][row].as_py(), self._items[item], share, *overlaps, sum(shared)))
+                found.append((chunk["doc_id"][row].as_py(), self._items[item], share, *overlaps, in_all))
         if found:
             yield dict(zip(_LEAK_COLUMNS, map(list, zip(*found))))
 

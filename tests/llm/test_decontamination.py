@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from gridledger.llm.decontamination import find_leaks, mark_contaminated, split_items
+from gridledger.llm.decontamination import LeakRules, find_leaks, mark_contaminated, split_items
 from gridledger.llm.wand import BlockMaxIndex
 from tests.llm.corpus import documents, odd_texts, prose, untidy_documents, with_clashing_columns
 from tests.support import frame, rows_of
@@ -43,6 +43,27 @@ def test_items_are_found_at_every_offset_and_in_any_spelling(spark, part_terms):
     assert question_only == (202, 35, 1.0, 1.0, 0.0)
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(entry_terms=8, long_match=16)])
+def test_every_excerpt_of_a_long_match_is_found_and_none_that_is_a_word_shorter(spark, rules):
+    items = [(n, prose(20 + n, 1000 + n), prose(20, 2000 + n)) for n in range(9)]
+    texts, expected = {}, []
+    for item_id, question, answer in items:
+        terms = f"{question} {answer}".split()
+        for length in (rules.long_match, rules.long_match - 1):
+            for start in range(len(terms) - length + 1):
+                doc_id, excerpt = len(texts), " ".join(terms[start : start + length])
+                texts[doc_id] = f"{prose(doc_id % 23, doc_id)} quote {excerpt} unquote {prose(doc_id % 7, -doc_id)}"
+                if length == rules.long_match:
+                    expected.append((doc_id, item_id, length))
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, items), rules)
+    assert rows_of(leaks, "doc_id", "item_id", "shared_terms") == expected
+
+
+def test_rules_that_could_miss_a_long_match_are_refused(spark):
+    with pytest.raises(ValueError, match="long match"):
+        find_leaks(documents(spark, {}), frame(spark, ITEMS, []), LeakRules(long_match=9))
+
+
 def test_odd_documents_and_items(spark):
     texts = odd_texts()
     deep, lone = " ".join(texts[10].split()[150_000:150_030]), prose(20, 77)
