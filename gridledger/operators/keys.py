@@ -1,6 +1,6 @@
 """Picking and joining by key in ways that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,17 +34,23 @@ def salt(rows: DataFrame, spread_by: str) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """An inner, left or anti join in which no task gets all the ``rows`` of one key.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join key.
     Here ``other`` is repeated once per salt that its key really has, so rare keys cost nothing extra.
-    ``rows`` is read twice.
+    ``rows`` is read twice. With ``store``, the repeated side is written first, so Spark knows its size and
+    leaves ``rows`` unshuffled while that side is small.
     """
     salted = rows.withColumn(_SALT, salt(rows, spread_by))
     repeated = salted.select(*keys, _SALT).distinct().join(other, list(keys))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(store(repeated) if store else repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def union_by_name(*batches: DataFrame) -> DataFrame:

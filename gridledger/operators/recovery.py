@@ -14,7 +14,7 @@ from gridledger.functions.dates import cell_date, date_from_messy_name, date_fro
 from gridledger.functions.text import ascii_lower, contains_any_case
 from gridledger.layout import AREA_MEASURES, PLANT_MEASURES, STANDARD, ReportLayout
 from gridledger.operators.extraction import area_fault, plant_fault
-from gridledger.operators.keys import first_per_key
+from gridledger.operators.keys import first_per_key, salted_join
 from gridledger.operators.outlines import sheet_outlines
 from gridledger.operators.sheets import as_numbers
 from gridledger.sources.storage import materialize
@@ -94,7 +94,9 @@ def locate_fields(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     is_date = F.col("field") == _DATE
     line = F.when(is_date, None).when(F.col("dataset") == AREAS, F.col("row_idx")).otherwise(F.col("col_idx"))
-    found = _labels(cells).join(vocabulary, "label").withColumn("line", line).drop("label", "value")
+    # The same few labels stand in every report.
+    found = salted_join(_labels(cells), vocabulary, ["label"], "file_id", store=materialize)
+    found = found.withColumn("line", line).drop("label", "value")
     fields = F.collect_set("field").over(Window.partitionBy(*_PART, "sheet", "line"))
     usable = F.arrays_overlap("fields", F.lit(list(_NAME_FIELDS))) & (F.size("fields") > 1)
     best = F.min(F.when(usable, F.struct(-F.size("fields"), "sheet", "line"))).over(Window.partitionBy(*_PART))
