@@ -5,6 +5,8 @@ by file, into one line per sheet row or column. ``*_from`` shapes those lines in
 fails the ``*_fault`` rule gives no rows; its status line lets a job log it without decoding it again.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from gridledger.layout import (
     STANDARD,
     AreaLayout,
     PlantLayout,
+    ReportLayout,
     StationLayout,
 )
 from gridledger.operators import sheets
@@ -31,16 +34,7 @@ def area_table(cells: DataFrame, layout: AreaLayout = STANDARD.areas) -> DataFra
     """The area columns of sheet rows, with the sheet's ``width``, ``anchor_row``, ``date_row`` and ``report_date``."""
     is_caption = contains_any_case("value", layout.anchor, layout.date_marker)
     matters = (F.col("col_idx") >= layout.first_column) | may_be_area_date(layout) | is_caption | F.isnull("col_idx")
-    rows = sheets.sheet_table(
-        cells.where((F.col("sheet") == layout.sheet) & matters),
-        columns={**layout.columns, "date_text": layout.date_column},
-        phrases={"is_anchor": layout.anchor, "is_date_row": layout.date_marker},
-    )
-    return (
-        rows.withColumns({"anchor_row": sheets.find_anchor("is_anchor"), "date_row": sheets.find_anchor("is_date_row")})
-        .withColumn("report_date", sheets.broadcast_cell(cell_date("date_text"), F.expr("row_idx = date_row")))
-        .drop("is_anchor", "is_date_row", "date_text")
-    )
+    return _anchored_table(cells.where((F.col("sheet") == layout.sheet) & matters), layout, layout.columns)
 
 
 def may_be_area_date(layout: AreaLayout = STANDARD.areas) -> Column:
@@ -96,6 +90,16 @@ def station_rows_from(table: DataFrame, layout: StationLayout = STANDARD.station
     return sheets.as_numbers(stations, CAPACITIES) if typed else stations
 
 
+def area_and_station_rows(cells: DataFrame, layout: ReportLayout = STANDARD) -> tuple[DataFrame, DataFrame]:
+    """``area_rows`` and ``station_rows``. Where they share a sheet, a query of both scans and shuffles it once."""
+    areas, stations = layout.areas, layout.stations
+    if areas.sheet != stations.sheet:
+        return area_rows(cells, areas), station_rows(cells, stations)
+    table = _anchored_table(cells.where(F.col("sheet") == areas.sheet), areas, {**areas.columns, **stations.columns})
+    station_lines = table.drop(*areas.columns, "anchor_row", "date_row", "report_date")
+    return area_rows_from(table.drop(*stations.columns), areas), station_rows_from(station_lines, stations)
+
+
 def plant_records(cells: DataFrame, layout: PlantLayout = STANDARD.plants, typed: bool = True) -> DataFrame:
     """One record per plant column of each file, blank and total columns included.
 
@@ -129,6 +133,20 @@ def plant_records_from(table: DataFrame, layout: PlantLayout = STANDARD.plants,
     return sheets.as_numbers(records, PLANT_MEASURES) if typed else records
 
 
+def _anchored_table(cells: DataFrame, layout: AreaLayout, columns: Mapping[str, int]) -> DataFrame:
+    """The named columns of sheet rows, with the places of the area block's captions and the date beside one."""
+    rows = sheets.sheet_table(
+        cells,
+        columns={**columns, "date_text": layout.date_column},
+        phrases={"is_anchor": layout.anchor, "is_date_row": layout.date_marker},
+    )
+    return (
+        rows.withColumns({"anchor_row": sheets.find_anchor("is_anchor"), "date_row": sheets.find_anchor("is_date_row")})
+        .withColumn("report_date", sheets.broadcast_cell(cell_date("date_text"), F.expr("row_idx = date_row")))
+        .drop("is_anchor", "is_date_row", "date_text")
+    )
+
+
 def _sheet_cells(cells: DataFrame, sheet: str, is_read: Column) -> DataFrame:
     """One sheet's cells. Those that are not read only show the sheet's size, so their values are not shuffled."""
     return cells.where(F.col("sheet") == sheet).withColumn("value", F.when(~is_read, None).otherwise(F.col("value")))

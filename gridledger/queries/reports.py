@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.operators import audits, capacity, catalog, duplicates, profiling, recovery, revisions
-from gridledger.operators.extraction import area_rows, plant_records, station_rows
+from gridledger.operators.extraction import area_and_station_rows, area_rows, plant_records, station_rows
 from gridledger.sources.tables import read_table, read_tables
 
 
@@ -51,7 +51,7 @@ def load_shed_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def reserve_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available station capacity against area demand, per grid and day."""
     cells, files = read_tables(spark, data_dir, "sheet_cells", "report_files")
-    return capacity.reserve_margins(area_rows(cells), station_rows(cells), files)
+    return capacity.reserve_margins(*area_and_station_rows(cells), files)
 
 
 def peak_over_declared_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
