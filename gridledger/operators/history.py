@@ -53,7 +53,9 @@ def with_outcome(plant_history: DataFrame) -> DataFrame:
         .when(F.least(*PLANT_MEASURES) < 0, "negative")
         .otherwise("clean")
     )
-    checked = records.join(current, ["file_id", "col_idx"], "left").withColumn("outcome", outcome)
+    # The filter keeps every row. It makes this branch count copies too, so both read one scan and one shuffle.
+    originals = records.where("copies > 0")
+    checked = originals.join(current, ["file_id", "col_idx"], "left").withColumn("outcome", outcome)
     replays = _repeat(records.withColumn("copies", F.col("copies") - 1).where("copies > 0"), "copies")
     rows = union_by_name(checked, replays.withColumn("outcome", F.lit("replayed")))
     return rows.select(*plant_history.columns, "outcome")
