@@ -14,6 +14,10 @@ from gridledger.queries.workbooks import monthly_report_extract
 from tests.reports import REPORT_DAY, cell_rows, forecast_sheet, generation_sheet, report, workbook
 from tests.support import assert_matches_sql, day, frame, moment, open_database, rows_of, store_table, table
 
+SIGHTINGS = """
+    file_id bigint, grid_id bigint, name string, report_date date, area string, installed_capacity double,
+    energy_kwh double"""
+
 
 @pytest.fixture(params=["in a task", "by joins"])
 def either_way(request, monkeypatch):
@@ -131,6 +135,48 @@ def test_lineage_follows_renamings_splits_and_mergers_but_not_coincidences(spark
     assert dict(rows_of(result, "name", "lineage")) == dict(zip(lives, keys))
 
 
+def test_a_station_belongs_to_the_lowest_folder_with_most_of_its_listed_reports(spark):
+    # Name: capacity, first day, and the folder of each day's report. The files of folder 9 are not listed.
+    lives = {
+        "Mostly Second": (10, 0, "1999922"),
+        "Heir": (10, 7, "222"),
+        "Evenly Shared": (200, 1, "222111"),
+        "Follower": (200, 7, "111"),
+        "Bystander": (200, 7, "222"),
+        "Never Listed": (3000, 0, "9999999"),
+        "Stranger": (3000, 7, "999"),
+    }
+    rows = [
+        (100 * int(folder) + n, 1, name, day(n), f"Area {capacity}", capacity, capacity)
+        for name, (capacity, first, folders) in lives.items()
+        for n, folder in enumerate(folders, first)
+    ]
+    sightings = frame(spark, SIGHTINGS, rows + rows[:1] * 5).repartition(4)
+    listed = [(100 * folder + n, folder, 1, f"{n}.xlsm", 1, moment()) for folder in (1, 2) for n in range(10)]
+    result = lineage.station_lineage(sightings, sightings, table(spark, "report_files", listed))
+    expected = dict.fromkeys(lives) | {"Heir": "Mostly Second", "Follower": "Evenly Shared"}
+    assert rows_of(result, "name", "predecessor") == sorted(expected.items())
+
+
+def test_a_successor_is_found_from_the_next_reporting_day_to_the_end_of_the_gap(spark):
+    cases = list(enumerate((last, gap) for last in (32, 33, 34, 35) for gap in (0, 1, 35, 36)))
+    rows = [
+        (n, grid, name, day(n), area, size, size)
+        for grid, (last, gap) in cases
+        for name, area, size, days in [
+            ("Weir Works", "North", 10, range(last + 1)),
+            ("Weir Barge", "North", 10, range(last + gap, 80)),
+            ("Always", "South", 500, range(80)),
+        ]
+        for n in days
+    ]
+    sightings = frame(spark, SIGHTINGS, rows)
+    files = table(spark, "report_files", [(n, 1, 1, f"{n}.xlsm", 1, moment()) for n in range(80)])
+    renamed = lineage.station_lineage(sightings, sightings, files).where("predecessor IS NOT NULL")
+    expected = [(grid, "Weir Barge", "Weir Works") for grid, (_, gap) in cases if gap in (1, 35)]
+    assert rows_of(renamed, "grid_id", "name", "predecessor") == expected
+
+
 def test_sample_lineage_has_every_name_and_no_events_among_the_late_respellings(spark, data_dir):
     traced = station_queries.station_lineage(spark, data_dir)
     rows = rows_of(traced, "grid_id", "name", "predecessor")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridledger.operators.graphs import connected_components, follow_links
-from gridledger.operators.groups import apply_per_group
+from gridledger.operators.groups import apply_per_group, packed_maxima
 from gridledger.operators.keys import salted_join
 from gridledger.operators.ordering import SLICE, running_totals, slice_in_order, with_previous
 from gridledger.operators.runs import chain_spans
@@ -107,3 +107,17 @@ def test_walks_end_at_a_missing_link_a_dead_link_or_a_loop(spark, in_task_limit)
         expected += [(key, node, step, ending if node == path[-1] else None) for step, node in enumerate(path, 1)]
     visited = follow_links(frame(spark, "key int, node int, link int, is_start boolean", nodes), ["key"])
     assert rows_of(visited, "key", "node", "step", "ending") == in_order(expected)
+
+
+@pytest.mark.parametrize("rows_per_packing", [20, 1000])
+def test_packed_series_keep_every_maximum(spark, configure, monkeypatch, rows_per_packing):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr("gridledger.operators.groups.ROWS_PER_PACKING", rows_per_packing)
+    draw = Random(3).choice
+    rows = [(draw(["a", "b", None]), day(n % 40), draw([None, -1.5, 2.0]), draw([None, n])) for n in range(300)]
+    points = frame(spark, "key string, day date, x double, y bigint", rows).coalesce(1)
+    packed = packed_maxima(points, ["key"], "day", ["x", "y"])
+    unpacked = packed.selectExpr("key", "inline(arrays_zip(lists.*))")
+    assert rows_of(unpacked.groupBy("key", "day").max("x", "y")) == rows_of(points.groupBy("key", "day").max("x", "y"))
+    assert (packed.count() == 3) == (rows_per_packing > len(rows))
+    assert packed_maxima(points.where("y < 0"), ["key"], "day", ["x", "y"]).isEmpty()
