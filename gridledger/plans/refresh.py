archive_catch_up: compare published rows in tasks of bounded size

Symptom: Counting kept, added and removed rows held a whole input split of keys in each task, which has to spill once splits are full.
Evidence: On 0.04 GB the grouping before the shuffle took 6,354,301 rows, passed on 6,345,522 and held 268 MB in one task; no other step held over 85 MB.
Fix: Compare each dataset on its own typed key columns, and deal the rows out before grouping them, to a number of tasks that follows the row count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1640 -> 1738 s, shuffle 2.78 -> 2.53 GB, spill 0.15 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 872 -> 220 MB; at 6 GB of input CPU 6675 -> 4831 s, shuffle 16.92 -> 15.99 GB, spill 1.73 -> 0.00 GB, read 19.72 -> 19.77 GB, longest task 79 -> 72 s, peak JVM execution memory of a task 1778 -> 805 MB; with hot keys, at 1 GB of input CPU 1716 -> 1485 s, shuffle 2.75 -> 2.50 GB, spill 0.05 -> 0.00 GB, read 3.15 -> 3.14 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1074 -> 220 MB.

@@ -6,6 +6,7 @@ the others, moving the old ones to ``_superseded``, and decodes only the workboo
 """
 
 import hashlib
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -33,6 +34,9 @@ from gridledger.sources.archive import (
 from gridledger.sources.storage import SharedPath, materialize, publish, scratch_tables
 from gridledger.sources.workbooks import cells_of, decode_workbooks, statuses_of
 
+# How many published rows, of both runs together, one task compares.
+ROWS_PER_TASK = 400_000
+
 # Per dataset: its table in the output folder, and the columns that identify one of its rows.
 _PUBLISHED = {
     "names": ("name_catalog", ["file_id", "file_name"]),
@@ -120,13 +124,13 @@ def refresh_archive(
 def catch_up_archive(spark: SparkSession, archive: Archive, output: str, **options) -> DataFrame:
     """``refresh_archive``, but return per folder and dataset the rows ``kept``, ``added`` and ``removed``."""
     with scratch_tables(spark) as scratch:
-        before = scratch.store(_published_rows(spark, output))
+        before = {dataset: scratch.store(rows) for dataset, rows in _published_rows(spark, output).items()}
         refresh_archive(spark, archive, output, **options)
-        runs = before.withColumn("run", F.lit(1)).union(_published_rows(spark, output).withColumn("run", F.lit(2)))
-        rows = runs.groupBy("folder_id", "dataset", "row").agg(F.bit_or("run").alias("runs"))
-        changes = {"kept": 1 | 2, "added": 2, "removed": 1}
-        counts = [F.count_if(F.col("runs") == mask).alias(name) for name, mask in changes.items()]
-        return materialize(rows.groupBy("folder_id", "dataset").agg(*counts))
+        changes = [
+            _count_changes(dataset, before.get(dataset, after.limit(0)), after)
+            for dataset, after in _published_rows(spark, output).items()
+        ]
+        return materialize(union_by_name(*changes))
 
 
 class _Run:
@@ -179,15 +183,27 @@ def _decode_new(sheets: Sequence[str], output: str, workbooks: DataFrame) -> Dat
     return spark.read.schema(_CELLS).parquet(path).drop("batch")
 
 
-def _published_rows(spark: SparkSession, output: str) -> DataFrame:
-    """What identifies each row of the datasets in an output folder, as read back from there."""
-    parts = [spark.createDataFrame([], "folder_id bigint, dataset string, row string").limit(0)]
+def _published_rows(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """Per dataset in an output folder, what identifies each of its rows, as read back from there."""
+    published = {}
     for dataset, (name, key) in _PUBLISHED.items():
         if SharedPath(spark, f"{output}/{name}").exists():
             rows = spark.read.parquet(f"{output}/{name}")
             rows = catalog.tidy_files(rows) if dataset == "names" else rows
-            parts.append(rows.select("folder_id", F.lit(dataset).alias("dataset"), F.concat_ws("/", *key).alias("row")))
-    return union_by_name(*parts)
+            published[dataset] = rows.select("folder_id", *key)
+    return published
+
+
+def _count_changes(dataset: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per folder, how many different rows of a dataset were ``kept``, ``added`` and ``removed``."""
+    runs = before.withColumn("run", F.lit(1)).union(after.withColumn("run", F.lit(2)))
+    # A row's match lies in the other run's files, so grouping before the shuffle would hold a whole input split
+    # and merge nothing. Tasks are sized by rows, as these keys compress too well for their bytes to be a guide.
+    tasks = max(math.ceil(runs.count() / ROWS_PER_TASK), 1)
+    rows = runs.repartition(tasks, *after.columns).groupBy(*after.columns).agg(F.bit_or("run").alias("runs"))
+    changes = {"kept": 1 | 2, "added": 2, "removed": 1}
+    counts = [F.count_if(F.col("runs") == mask).alias(name) for name, mask in changes.items()]
+    return rows.groupBy("folder_id").agg(*counts).select("folder_id", F.lit(dataset).alias("dataset"), *changes)
 
 
 def _count_per_folder(folders: DataFrame, counted: Mapping[str, DataFrame]) -> DataFrame:

@@ -210,6 +210,23 @@ def test_a_rerun_follows_every_change_and_equals_a_fresh_run(spark, tmp_path):
     assert rows_of(later, "plant_records") == [(2,)] and not (output / "cells" / "batch=2").exists()
 
 
+def test_changes_count_a_repeated_row_once_and_match_null_keys(spark, tmp_path):
+    def listing(*files):
+        rows = [(file_id, folder_id, 1, name, 1, moment()) for file_id, folder_id, name in files]
+        return table(spark, "report_files", rows)
+
+    lasting = [(1, None, "2021-03-01.xlsm"), (2, None, "2021-03-05.xlsm"), (3, 7, None), (None, 7, "notes.txt")] * 2
+    workbooks, output = table(spark, "workbooks", []), str(tmp_path)
+    refresh.refresh_archive(spark, workbooks, output, files=listing(*lasting, (4, 8, "gone.txt")))
+    changes = refresh.catch_up_archive(spark, workbooks, output, files=listing(*lasting, (5, None, "2021-03-03.xlsm")))
+    assert rows_of(changes) == [
+        (None, "missing_days", 2, 0, 1),
+        (None, "names", 2, 1, 0),
+        (7, "names", 2, 0, 0),
+        (8, "names", 0, 0, 1),
+    ]
+
+
 def test_a_rerun_notices_other_bytes_in_a_table(spark, tmp_path):
     for content, area_rows in ((b"damaged", 0), (report(), 1)):
         summary = refresh.refresh_archive(spark, workbook_table(spark, {"a.xlsm": content}), str(tmp_path))
