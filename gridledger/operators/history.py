plant_history_validation: shuffle whole records once

Symptom: Validating 0.02 GB of plant records wrote 240 MB of shuffle and read 325 MB.
Evidence: Whole records moved once to count copies (85 MB, read twice) and again to meet the ids of the current records (101 MB).
Fix: Shuffle records by file, then number copies and join in that same sort. A count of file ids picks out oversized files, whose copies are still merged before they move, so a much replayed row fills no task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 458 -> 272 s, shuffle 2.94 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 3114 -> 981 s, shuffle 18.06 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.68 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 856 -> 322 s, shuffle 2.86 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.31 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 419 -> 503 MB.

@@ -1,6 +1,6 @@
 """The loaded area and plant histories: which rows are current, which are sound, and what was loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import has_extension
@@ -40,24 +40,40 @@ def latest_area_issues(area_rows: DataFrame) -> DataFrame:
     return latest_per_key(area_rows, AREA_DAY, "modified_at", "file_id", "row_idx")
 
 
-def with_outcome(plant_history: DataFrame) -> DataFrame:
-    """Every loaded plant record with an ``outcome``: ``clean``, or the first reason to quarantine it."""
-    records = plant_history.groupBy(*plant_history.columns).agg(F.count("*").alias("copies"))
-    current = current_plants(plant_history).select("file_id", "col_idx", F.lit(True).alias("is_current"))
+def with_outcome(plant_history: DataFrame, in_hot_file: Column | None = None) -> DataFrame:
+    """Every loaded plant record with an ``outcome``: ``clean``, or the first reason to quarantine it.
+
+    ``in_hot_file`` tells by ``file_id`` which files may be too large for one task; without it, any may be.
+    Their copies are counted before they move, which takes a second shuffle. It changes no outcome.
+    """
+    hot = F.lit(True) if in_hot_file is None else in_hot_file
+    columns = ["file_id", "col_idx", *plant_history.drop("file_id", "col_idx").columns]
+    current = current_plants(plant_history)
     outcome = (
-        F.when(F.col("report_date").isNull(), "no_date")
+        F.when(F.col("copy") > 1, "replayed")
+        .when(F.col("report_date").isNull(), "no_date")
         .when(F.col("power_plant_name").isNull(), "no_name")
         .when(is_total("power_plant_name"), "total")
-        .when(F.col("is_current").isNull(), "superseded")
+        .when(F.col("current_file").isNull(), "superseded")
         .when(F.coalesce(*PLANT_MEASURES).isNull(), "no_measures")
         .when(F.least(*PLANT_MEASURES) < 0, "negative")
         .otherwise("clean")
     )
+
+    def check(rows: DataFrame, in_files: Column) -> DataFrame:
+        ids = current.where(in_files).selectExpr("file_id AS current_file", "col_idx AS current_column")
+        is_current = F.expr("file_id = current_file AND col_idx = current_column AND copy = 1")
+        return rows.join(ids, is_current, "left").withColumn("outcome", outcome)
+
+    # One shuffle and one sort serve both the numbering of copies and the join.
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(0)))
+    numbered = plant_history.where(~hot).repartition("file_id").withColumn("copy", copy)
+
+    records = plant_history.where(hot).groupBy(*columns).agg(F.count("*").alias("copies"))
     # The filter keeps every row. It makes this branch count copies too, so both read one scan and one shuffle.
-    originals = records.where("copies > 0")
-    checked = originals.join(current, ["file_id", "col_idx"], "left").withColumn("outcome", outcome)
+    originals = records.where("copies > 0").withColumn("copy", F.lit(1))
     replays = _repeat(records.withColumn("copies", F.col("copies") - 1).where("copies > 0"), "copies")
-    rows = union_by_name(checked, replays.withColumn("outcome", F.lit("replayed")))
+    rows = union_by_name(check(numbered, ~hot), check(originals, hot), replays.withColumn("outcome", F.lit("replayed")))
     return rows.select(*plant_history.columns, "outcome")
 
 

@@ -11,6 +11,10 @@ from gridledger.functions.text import ColumnOrName
 _SALT = "_salt"
 # Salts are hashed to partitions, so it takes several per partition for collisions to even out.
 _SALTS_PER_PARTITION = 8
+# More rows than a sheet has columns, and still few for one task.
+_HOT_ROWS = 20_000
+# A key that is not among this many largest owns less than a thousandth of the rows.
+_MOST_HOT_KEYS = 1_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, keep_ties: bool = False) -> DataFrame:
@@ -27,6 +31,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str, keep_ties:
     return first_per_key(rows, keys, *map(F.desc, order), keep_ties=keep_ties)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key, null included, is one of the few that own very many rows. Counts the keys right away."""
+    hashed = F.xxhash64(key)
+    largest = rows.groupBy(key).count().where(F.col("count") > _HOT_ROWS).orderBy(F.desc("count"))
+    return hashed.isin([value for (value,) in largest.select(hashed).take(_MOST_HOT_KEYS)])
+
+
 def salt(rows: DataFrame, spread_by: str) -> Column:
     """A repeatable number that deals a key's rows out over all shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from gridledger.layout import PLANT_MEASURES, STANDARD, ReportLayout
 from gridledger.operators import extraction, generation, history
-from gridledger.operators.keys import latest_per_key, salted_join, union_by_name
-from gridledger.session import run_together
+from gridledger.operators.keys import has_hot_key, latest_per_key, salted_join, union_by_name
+from gridledger.session import configured, run_together
 from gridledger.sources.storage import append_new, scratch_tables, write_table
 from gridledger.sources.versioned import VersionedTable, by_month
 
+# Without this, rows that already lie by file are shuffled again for a join on file and column.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def upsert_area_history(
     area_history: DataFrame, cells: DataFrame, files: DataFrame, output: str, layout: ReportLayout = STANDARD
@@ -119,8 +122,10 @@ def validate_plant_history(plant_history: DataFrame, output: str) -> DataFrame:
     One write replaces both tables: ``validated_plant_records/decision=clean`` and ``decision=quarantined``.
     """
     decision = F.when(F.col("outcome") == "clean", "clean").otherwise("quarantined")
-    checked = history.with_outcome(plant_history).withColumn("decision", decision)
-    published = write_table(checked, f"{output}/validated_plant_records", partition_by=["decision"])
+    checked = history.with_outcome(plant_history, has_hot_key(plant_history, "file_id"))
+    checked = checked.withColumn("decision", decision)
+    with configured(plant_history.sparkSession, _JOIN_IN_PLACE):
+        published = write_table(checked, f"{output}/validated_plant_records", partition_by=["decision"])
     return published.groupBy("grid_id", "outcome").agg(
         F.count("*").alias("records"), F.count_distinct("file_id").alias("files")
     )

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gridledger.operators import keys
 from gridledger.operators.extraction import area_rows, plant_records
 from gridledger.operators.history import unkeyed
 from gridledger.plans import history, registry
@@ -10,7 +11,17 @@ from gridledger.queries import demand_sql, generation_sql, stations_sql
 from gridledger.sources.tables import read_tables
 from gridledger.sources.versioned import VersionedTable
 from tests.awkward_tables import store_awkward_tables
-from tests.support import assert_matches_sql, csv_lines, day, frame, moment, open_database, rows_of, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_lines,
+    day,
+    frame,
+    moment,
+    open_database,
+    rows_of,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +98,35 @@ def test_validation_keeps_every_replay_and_a_rerun_replaces_both_tables(spark, t
     assert rows_of(spark.read.parquet(str(tables))) == [(*record, "clean", "clean")]
 
 
+@pytest.mark.parametrize("hot_rows", [0, 2, 100], ids=["all files hot", "some files hot", "no file hot"])
+def test_validation_of_null_keys_and_repeated_ids(spark, tmp_path, monkeypatch, hot_rows):
+    def record(file_id, col_idx, name, energy=1.0, grid_id=1, dated=day(0)):
+        return (file_id, col_idx, grid_id, dated, name, energy, *[None] * 5, moment())
+
+    expected = [
+        (*record(1, 1, "Alpha"), "superseded"),
+        (*record(1, 1, "Alpha"), "replayed"),
+        (*record(1, 2, None), "no_name"),
+        (*record(2, 1, "Alpha", energy=None), "no_measures"),
+        (*record(2, 1, "Alpha", energy=None), "replayed"),
+        (*record(3, 1, "Beta"), "clean"),
+        (*record(3, 1, "Beta", energy=-1.0), "negative"),
+        (*record(4, 1, "Alpha", grid_id=None), "clean"),
+        (*record(5, None, "Grand Total"), "total"),
+        (*record(None, 1, "Gamma"), "superseded"),
+        (*record(None, 2, None, dated=None), "no_date"),
+        (*record(None, 2, None, dated=None), "replayed"),
+    ]
+    monkeypatch.setattr(keys, "_HOT_ROWS", hot_rows, raising=False)
+    history.validate_plant_history(table(spark, "plant_history", [row[:-1] for row in expected]), str(tmp_path))
+    published = spark.read.parquet(str(tmp_path / "validated_plant_records"))
+    assert_same_rows(rows_of(published.drop("decision")), expected)
+
+
+def test_validation_of_an_empty_history(spark, tmp_path):
+    assert history.validate_plant_history(table(spark, "plant_history", []), str(tmp_path)).isEmpty()
+
+
 def test_batches_are_stored_with_their_own_columns_and_matched_by_name(spark, tmp_path):
     batches = {"one": frame(spark, "a int, b int", [(1, 2)] * 2), "two": frame(spark, "c int, a int", [(3, 4)])}
     appended = history.append_batches(batches, str(tmp_path))
