@@ -11,6 +11,7 @@ from gridledger.queries import demand_sql, generation_sql, stations_sql
 from gridledger.sources.tables import read_tables
 from gridledger.sources.versioned import VersionedTable
 from tests.awkward_tables import store_awkward_tables
+from tests.reports import cell_rows, forecast_sheet, report
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -51,6 +52,30 @@ def test_area_upserts_in_any_order(spark, awkward_dir, tmp_path):
     assert len(set_aside) == unkeyed(area_rows(cells), "area").join(files, "file_id").count()
 
 
+@pytest.mark.parametrize("grid_id", [1, None])
+def test_area_upsert_of_null_keys_and_repeated_rows(spark, tmp_path, grid_id):
+    loaded = [(1, row, grid_id, day(0), area, 9.0, 8.0, moment()) for row, area in enumerate(["A", "B", "C", None])]
+    reported = {2: [("B", 5, None, 0), ("D", 4, 3, 1)], 3: [("C", 2, 1, 1)]}
+    sheets = {file_id: report(forecast_sheet(areas=areas, day=day(0))) for file_id, areas in reported.items()}
+    cells = table(spark, "sheet_cells", [cell for item in sheets.items() for cell in cell_rows(*item, grid_id)])
+    # Without an arrival time, file 3 ranks below the loaded row.
+    files = table(spark, "report_files", [(2, 1, grid_id, "b", 1, moment()), (3, 1, grid_id, "c", 1, None)] * 2)
+    for _ in range(2):
+        merged = history.upsert_area_history(table(spark, "area_history", loaded * 2), cells, files, str(tmp_path))
+        assert rows_of(merged) == [
+            (grid_id, "A", day(0), 9.0, 8.0, 1, "kept"),
+            (grid_id, "B", day(0), 5.0, None, 2, "updated"),
+            (grid_id, "C", day(0), 9.0, 8.0, 1, "updated"),
+            (grid_id, "D", day(0), 4.0, 3.0, 2, "inserted"),
+        ]
+
+
+def test_area_upsert_of_empty_tables(spark, tmp_path):
+    tables = [table(spark, name, []) for name in ("area_history", "sheet_cells", "report_files")]
+    for _ in range(2):
+        assert history.upsert_area_history(*tables, str(tmp_path)).isEmpty()
+
+
 def test_plant_reloads_in_any_order(spark, awkward_dir, tmp_path):
     plant_history, cells, files = read_tables(spark, awkward_dir, "plant_history", "sheet_cells", "report_files")
     for loaded, delivery in zip(growing(plant_history), deliveries(cells)):
